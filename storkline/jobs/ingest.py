@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storkline.contract import OK, Contract
 from storkline.errors import ContractViolation
 from storkline.functions.dates import resolve_ingest_date
-from storkline.jobs.landing import land_file, land_resolved, raw_zone, resolve_requests
+from storkline.jobs.landing import land_file, land_resolved, landed_files, raw_zone, resolve_requests
 from storkline.jobs.silver_files import check_files, publish_files
 from storkline.register import BIRTHS, SHEET_NAME, SOURCE_NAME
 from storkline.sources.sheets import read_workbooks
@@ -49,11 +49,7 @@ def ingest(
     requested = resolved.select(*_PARTITION).distinct()
     manifest = land_resolved(resolved, sources, raw_path)
 
-    zone = raw_zone(spark, raw_path)
-    if zone.exists():
-        files = zone.read(partition_values(requested)).where(F.col("file_name") == source_name)
-    else:
-        files = manifest.withColumn("content", F.lit(b""))
+    files = landed_files(raw_zone(spark, raw_path), partition_values(requested)).where(F.col("file_name") == source_name)
     verdicts = _publish(files.join(requested, _PARTITION, "left_semi"), silver_path, sheet_name, contract)
 
     raw_files = manifest.groupBy(*_PARTITION).agg(F.count("*").alias("raw_files"))

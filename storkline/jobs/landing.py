@@ -20,6 +20,10 @@ from storkline.storage.table import COMMIT_ID, Table
 LANDING = ["dataset_id", "ingest_date", "file_name"]
 REQUEST_ORDER = ["requested_at", "request_id"]
 
+_RAW_FILE = """
+    source_path string, requested_at timestamp_ntz, request_id bigint, dataset_id bigint, ingest_date date,
+    file_name string, modified_at timestamp_ntz, content binary"""
+
 
 def raw_zone(spark: SparkSession, raw_path: str) -> Table:
     return Table(spark, raw_path, partition_by="ingest_date", split_by=["dataset_id", "file_name"])
@@ -53,7 +57,17 @@ def pending_landings(resolved: DataFrame, landed: DataFrame | None = None) -> Da
     return earliest if landed is None else earliest.join(landed, LANDING, "left_anti")
 
 
-def _manifest(files: DataFrame) -> DataFrame:
+def landed_files(zone: Table, dates: list[date]) -> DataFrame:
+    """The committed files of these ingest dates; none if nothing has ever landed."""
+    return zone.read(dates) if zone.exists() else zone.spark.createDataFrame([], _RAW_FILE)
+
+
+def manifest(zone: Table) -> DataFrame:
+    """Every committed file without its content, but with its size and digest."""
+    return zone.log() if zone.exists() else _described(landed_files(zone, []))
+
+
+def _described(files: DataFrame) -> DataFrame:
     return files.withColumns(
         {
             "size_bytes": F.length("content").cast("bigint"),
@@ -69,13 +83,11 @@ def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
     Sizes and digests are taken from the written copies. With nothing pending, nothing is written.
     """
     pending = stage(pending)
-    files = pending.join(sources.select("source_path", "modified_at", "content"), "source_path")
     if pending.isEmpty():
-        manifest = zone.log() if zone.exists() else _manifest(files.limit(0))
-        return manifest.withColumn("is_new", F.lit(False))
-    written = zone.write(files)
-    zone.commit(written, _manifest(written.rows))
-    return zone.log().withColumn("is_new", F.col(COMMIT_ID) == written.commit_id)
+        return manifest(zone).withColumn("is_new", F.lit(False))
+    written = zone.write(pending.join(sources.select("source_path", "modified_at", "content"), "source_path"))
+    zone.commit(written, _described(written.rows))
+    return manifest(zone).withColumn("is_new", F.col(COMMIT_ID) == written.commit_id)
 
 
 def land_resolved(resolved: DataFrame, sources: DataFrame, raw_path: str, force: bool = False) -> DataFrame:

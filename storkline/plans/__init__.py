@@ -3,3 +3,20 @@
 Queries that write do so in a new scratch folder. To keep the output, call the job behind the query with
 paths of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storkline.plans import certificates, gold, landing, models, quality, silver, streaming, warehouse
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: member
+        for module in (landing, silver, quality, certificates, gold, warehouse, streaming, models)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -46,19 +46,18 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, raw_path: str, ingest_date: date) -> DataFrame:
-    """The raw files of one ingest date. Raises if there are none.
+    """The raw files of one ingest date. Raises if that date was never landed.
 
     `raw_path` is a raw zone that the landing job wrote, a folder of loose files in `ingest_date=<day>`
     subfolders, or a `.parquet` table of source files that all belong to this date.
     """
     dated_folder = f"{raw_path}/ingest_date={ingest_date}"
-    files = None
-    if Table(spark, raw_path).exists():
+    if Table(spark, raw_path).exists() and not Table.open(spark, raw_path).log([ingest_date]).isEmpty():
         files = Table.open(spark, raw_path).read([ingest_date])
     elif Location(spark, dated_folder).exists():
         files = read_folder(spark, dated_folder)
     elif raw_path.endswith(".parquet") and Location(spark, raw_path).exists():
         files = spark.read.parquet(raw_path)
-    if files is None or files.isEmpty():
+    else:
         raise MissingInput(f"no raw files for {ingest_date} under {raw_path}")
     return files.withColumn("ingest_date", F.lit(ingest_date))

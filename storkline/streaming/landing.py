@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storkline.jobs.landing import LANDING, land_resolved, raw_zone, resolve_requests
+from storkline.jobs.landing import LANDING, land_resolved, manifest, raw_zone, resolve_requests
 from storkline.storage.table import Table
 from storkline.streaming.running import start_batches
 
@@ -37,4 +37,4 @@ def landings(spark: SparkSession, raw_path: str) -> DataFrame:
         .groupBy(*LANDING)
         .agg(F.count_distinct("request_id").alias("requests"), F.min("requested_at").alias("first_requested_at"))
     )
-    return asked.join(raw_zone(spark, raw_path).log().select(*LANDING, "source_path", "sha256"), LANDING)
+    return asked.join(manifest(raw_zone(spark, raw_path)).select(*LANDING, "source_path", "sha256"), LANDING)
