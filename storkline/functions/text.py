@@ -52,6 +52,13 @@ def token_to_null(cell: Column) -> Column:
     return F.when(~is_null_token(cell), cell)
 
 
+def _surely_unpadded(text: Column) -> Column:
+    """Whether both ends are visible ASCII, as in most cells. Trimming would decode the whole text to find out."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+
+
 def clean_text(cell: Column) -> Column:
     """A raw cell as silver keeps it. Apply once only: ' NA ' gives 'NA', which a second pass would null."""
-    return blank_to_null(token_to_null(cell))
+    trimmed = trim(cell)
+    return F.when(is_null_token(cell), None).when(_surely_unpadded(cell), cell).when(trimmed != "", trimmed)

@@ -8,6 +8,7 @@ from storkline.jobs.silver_rows import backfill
 from storkline.operators.conform import rows_in_range
 from storkline.operators.versions import last_versions
 from storkline.register import CERTIFICATE
+from storkline.storage.commits import COMMIT_ID
 from storkline.storage.table import Table, partition_values
 
 PERIOD = ["ano", "periodo_de_reporte"]
@@ -37,7 +38,7 @@ def raw_to_gold(
     """Backfill silver, then count the births that it has committed. Returns the counts and the verdicts."""
     verdicts = backfill(spark, raw_path, silver_path)
     births = last_versions(Table.open(spark, silver_path).read())
-    return Table(spark, gold_path).publish(counts_with_subtotals(births)).rows, verdicts
+    return Table(spark, gold_path).publish(counts_with_subtotals(births)), verdicts
 
 
 def _changes(placements: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def _changes(placements: DataFrame) -> DataFrame:
 def refresh_counts(raw: DataFrame, gold_path: str) -> tuple[DataFrame, DataFrame]:
     """Bring the stored counts up to date with the ingest dates in `raw`. Returns counts and revision log.
 
-    `<gold>/placements` remembers in which period each date put each birth. Only the births that were placed
-    since the earliest date in `raw` are followed up, and older revisions are kept as they are. Every step
-    replaces what it wrote before, so dates may come again or out of order, and a stopped run is rerun.
+    `<gold>/placements` remembers in which period each date put each birth. Only the births placed since the
+    earliest date that the log has not caught up with are followed, and older revisions are kept as they are.
+    So dates may come again or out of order, and the next run finishes the work of a stopped one.
     """
     spark = raw.sparkSession
     placements = Table(spark, f"{gold_path}/placements", "ingest_date")
@@ -72,7 +73,8 @@ def refresh_counts(raw: DataFrame, gold_path: str) -> tuple[DataFrame, DataFrame
 
     stored = placements.read()
     if revisions.exists():
-        since = min(partition_values(raw), default=None)
+        unlogged = placements.log().where(F.col(COMMIT_ID) > revisions.notes()["placements"])
+        since = min(partition_values(unlogged), default=None)
         if since is None:
             return counts.read(), revisions.read()
         recent = F.col("ingest_date") >= since
@@ -82,7 +84,8 @@ def refresh_counts(raw: DataFrame, gold_path: str) -> tuple[DataFrame, DataFrame
     else:
         changes = _changes(stored)
 
-    to_date = Window.partitionBy(*PERIOD).orderBy("ingest_date")
-    log = revisions.publish(changes.withColumn("births", F.sum("births_change").over(to_date))).rows
+    to_date = F.sum("births_change").over(Window.partitionBy(*PERIOD).orderBy("ingest_date"))
+    caught_up = {"placements": placements.commits.commit_ids()[-1]}
+    log = revisions.publish(changes.withColumn("births", to_date), notes=caught_up)
     totals = log.groupBy(*PERIOD).agg(F.sum("births_change").alias("births")).where("births > 0")
-    return counts.publish(totals).rows, log
+    return counts.publish(totals), log

@@ -1,4 +1,4 @@
-"""Source to silver in one go: land, then conform, check and publish from the raw zone.
+"""Source to silver: land, then conform, check and publish one named workbook per dataset and ingest date.
 
 Each stage commits after its data and can be repeated, so a stopped run is simply started again.
 """
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storkline.contract import OK, Contract
-from storkline.errors import ContractViolation
+from storkline.errors import ContractViolation, MissingInput
 from storkline.functions.dates import resolve_ingest_date
 from storkline.jobs.landing import land_file, land_resolved, landed_files, raw_zone, resolve_requests
 from storkline.jobs.silver_files import check_files, publish_files
+from storkline.operators.sheets import OTHER_COLUMNS
 from storkline.register import BIRTHS, SHEET_NAME, SOURCE_NAME
+from storkline.sources.files import file_name, read_raw_files
 from storkline.sources.sheets import read_workbooks
 from storkline.storage.scratch import stage
 from storkline.storage.table import Table, partition_values
@@ -22,11 +24,14 @@ from storkline.storage.table import Table, partition_values
 _PARTITION = ["dataset_id", "ingest_date"]
 
 
+def _silver(spark: SparkSession, silver_path: str) -> Table:
+    return Table(spark, silver_path, partition_by="ingest_date", split_by=["dataset_id"])
+
+
 def _publish(files: DataFrame, silver_path: str, sheet_name: str, contract: Contract) -> DataFrame:
     """Publish one raw workbook per dataset and date. Returns the verdicts."""
-    blocks = read_workbooks(files.select(*_PARTITION, "content"), sheet_name)
-    checked = check_files(blocks, silver_path, contract)
-    publish_files(checked, checked.passed, Table(files.sparkSession, silver_path, "ingest_date", ["dataset_id"]))
+    checked = check_files(read_workbooks(files.select(*_PARTITION, "content"), sheet_name), silver_path, contract)
+    publish_files(checked, checked.passed, _silver(files.sparkSession, silver_path))
     return checked.verdicts
 
 
@@ -45,16 +50,17 @@ def ingest(
     the rows and columns that silver now holds for it.
     """
     spark = requests.sparkSession
-    resolved = stage(resolve_requests(requests, sources).where(F.col("ingest_date").isNotNull()))
+    resolved = stage(resolve_requests(requests, sources)).dropna(subset="ingest_date")
     requested = resolved.select(*_PARTITION).distinct()
     manifest = land_resolved(resolved, sources, raw_path)
 
-    files = landed_files(raw_zone(spark, raw_path), partition_values(requested)).where(F.col("file_name") == source_name)
-    verdicts = _publish(files.join(requested, _PARTITION, "left_semi"), silver_path, sheet_name, contract)
+    files = landed_files(raw_zone(spark, raw_path), partition_values(resolved))
+    named = files.where(F.col("file_name") == source_name).join(requested, _PARTITION, "left_semi")
+    verdicts = _publish(named, silver_path, sheet_name, contract)
 
     raw_files = manifest.groupBy(*_PARTITION).agg(F.count("*").alias("raw_files"))
     statuses = verdicts.select(*_PARTITION, F.col("verdict").alias("status"))
-    published = Table.open(spark, silver_path).log().select(*_PARTITION, "row_count", "column_count")
+    published = _silver(spark, silver_path).log().select(*_PARTITION, "row_count", "column_count")
     return (
         requested.join(raw_files, _PARTITION, "left")
         .join(statuses, _PARTITION, "left")
@@ -63,6 +69,33 @@ def ingest(
     )
 
 
+def publish_landed(
+    spark: SparkSession,
+    raw_path: str,
+    silver_path: str,
+    ingest_date: date | str | None = None,
+    source_name: str = SOURCE_NAME,
+    dataset_id: int = 0,
+    sheet_name: str = SHEET_NAME,
+    contract: Contract = BIRTHS,
+) -> Row:
+    """Publish one dataset's raw workbook of one ingest date, by default today's, and return its run profile.
+
+    Raises if the workbook was not landed or is rejected; earlier output then stays in place.
+    """
+    day = resolve_ingest_date(ingest_date)
+    files = read_raw_files(spark, raw_path, day)
+    if "dataset_id" not in files.columns:
+        files = files.withColumn("dataset_id", F.lit(dataset_id).cast("bigint"))
+    source = files.where((F.col("dataset_id") == dataset_id) & (file_name(F.col("source_path")) == source_name))
+    if source.isEmpty():
+        raise MissingInput(f"no raw file {source_name} of dataset {dataset_id} for {day} under {raw_path}")
+    profile = _publish(source, silver_path, sheet_name, contract).first()
+    if profile.verdict != OK:
+        raise ContractViolation(profile.verdict, f"{source_name} was not published: {profile.asDict()}")
+    return profile
+
+
 def ingest_file(
     spark: SparkSession,
     source_path: str,
@@ -75,11 +108,21 @@ def ingest_file(
     contract: Contract = BIRTHS,
 ) -> Row:
     """Land and publish one workbook, and return its run profile. Raises if it is missing or rejected."""
-    day = resolve_ingest_date(ingest_date)
+    day, source_name = resolve_ingest_date(ingest_date), posixpath.basename(source_path)
     land_file(spark, source_path, raw_path, day, dataset_id, force)
-    is_source = (F.col("dataset_id") == dataset_id) & (F.col("file_name") == posixpath.basename(source_path))
-    landed = raw_zone(spark, raw_path).read([day]).where(is_source)
-    profile = _publish(landed, silver_path, sheet_name, contract).first()
-    if profile.verdict != OK:
-        raise ContractViolation(profile.verdict, f"{source_path} was not published: {profile.asDict()}")
-    return profile
+    return publish_landed(spark, raw_path, silver_path, day, source_name, dataset_id, sheet_name, contract)
+
+
+def published_sheet(
+    spark: SparkSession, silver_path: str, ingest_date: date | str, dataset_id: int = 0, contract: Contract = BIRTHS
+) -> DataFrame:
+    """One dataset's cleaned sheet of one ingest date, with its own columns and rows in their own order."""
+    silver, days = _silver(spark, silver_path), [resolve_ingest_date(ingest_date)]
+    entry = silver.log(days).where(F.col("dataset_id") == dataset_id).first()
+    if entry is None:
+        raise MissingInput(f"dataset {dataset_id} has nothing published for {days[0]} under {silver_path}")
+    columns = [
+        F.col(name) if name in contract.columns else F.col(OTHER_COLUMNS)[name].alias(name)
+        for name in entry.column_names
+    ]
+    return silver.read(days).where(F.col("dataset_id") == dataset_id).orderBy("row_no").select(*columns)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from storkline.errors import MissingInput
 from storkline.functions.dates import resolve_ingest_date, run_date
-from storkline.operators.skew import join_summary, top_rows
+from storkline.operators.skew import join_bulky, join_summary, top_rows
 from storkline.sources.files import file_name, read_file
 from storkline.sources.listing import raw_listing
 from storkline.storage.scratch import stage
-from storkline.storage.table import COMMIT_ID, Table
+from storkline.storage.table import Table, partition_values
 
 LANDING = ["dataset_id", "ingest_date", "file_name"]
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -58,13 +58,17 @@ def pending_landings(resolved: DataFrame, landed: DataFrame | None = None) -> Da
 
 
 def landed_files(zone: Table, dates: list[date]) -> DataFrame:
-    """The committed files of these ingest dates; none if nothing has ever landed."""
-    return zone.read(dates) if zone.exists() else zone.spark.createDataFrame([], _RAW_FILE)
+    """The files of these ingest dates that are both committed and still there."""
+    return zone.read(dates, missing_ok=True) if zone.exists() else _no_files(zone.spark)
 
 
 def manifest(zone: Table) -> DataFrame:
     """Every committed file without its content, but with its size and digest."""
-    return zone.log() if zone.exists() else _described(landed_files(zone, []))
+    return zone.log() if zone.exists() else _described(_no_files(zone.spark))
+
+
+def _no_files(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _RAW_FILE).limit(0)
 
 
 def _described(files: DataFrame) -> DataFrame:
@@ -78,23 +82,31 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
-    """Write and commit the pending landings. Returns the zone's manifest, with `is_new` true for these.
+    """Write and commit the pending landings, and return their manifest entries.
 
     Sizes and digests are taken from the written copies. With nothing pending, nothing is written.
     """
     pending = stage(pending)
     if pending.isEmpty():
-        return manifest(zone).withColumn("is_new", F.lit(False))
-    written = zone.write(pending.join(sources.select("source_path", "modified_at", "content"), "source_path"))
-    zone.commit(written, _described(written.rows))
-    return manifest(zone).withColumn("is_new", F.col(COMMIT_ID) == written.commit_id)
+        return _described(_no_files(zone.spark))
+    written = zone.write(join_bulky(pending, sources.select("source_path", "modified_at", "content"), "source_path"))
+    return zone.commit(written, _described(written.rows))
 
 
 def land_resolved(resolved: DataFrame, sources: DataFrame, raw_path: str, force: bool = False) -> DataFrame:
-    """Land what the resolved requests ask for and the zone lacks. Returns the manifest, with `is_new`."""
+    """Land what the resolved requests ask for, unless it is both committed and still there.
+
+    Returns the manifest entries of the requested dates, with `is_new` true for those of this run.
+    """
     zone = raw_zone(resolved.sparkSession, raw_path)
-    landed = zone.log() if zone.exists() and not force else None
-    return _copy(pending_landings(resolved, landed), sources, zone)
+    if not zone.exists():
+        return _copy(pending_landings(resolved), sources, zone).withColumn("is_new", F.lit(True))
+
+    dates = partition_values(resolved)
+    held = stage(zone.log(dates).join(landed_files(zone, dates), LANDING, "left_semi"))
+    new = _copy(pending_landings(resolved, None if force else held), sources, zone)
+    kept = held.join(new, LANDING, "left_anti").withColumn("is_new", F.lit(False))
+    return kept.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
 
 def land(requests: DataFrame, sources: DataFrame, raw_path: str, force: bool = False) -> DataFrame:
@@ -116,7 +128,7 @@ def land(requests: DataFrame, sources: DataFrame, raw_path: str, force: bool = F
         .when(served, "skipped")
         .otherwise("missing_source")
     )
-    return join_summary(resolved, copies, LANDING).select(
+    return resolved.join(copies, LANDING, "left").select(
         "request_id",
         *LANDING,
         status.alias("status"),
@@ -149,23 +161,33 @@ def land_file(
     return status
 
 
+def _against_listing(resolved: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every requested landing, with whether its folder in the listing `had_marker` and `had_file`."""
+    listed, marked = raw_listing(entries)
+    requested = resolved.select(*LANDING).dropna(subset="ingest_date").distinct()
+    with_file = requested.join(listed.select(*LANDING, F.lit(True).alias("had_file")), LANDING, "left")
+    with_marker = join_summary(with_file, marked.withColumn("had_marker", F.lit(True)), marked.columns)
+    return with_marker.fillna(False, ["had_marker", "had_file"])
+
+
+def plan_resume(requests: DataFrame, sources: DataFrame, entries: DataFrame) -> DataFrame:
+    """The requests that `resume_landing` would land. This is its dry run: no content is read or written."""
+    resolved = stage(resolve_requests(requests, sources))
+    done = _against_listing(resolved, entries).where("had_marker AND had_file")
+    return pending_landings(resolved, done).select(*LANDING, "request_id", "source_path")
+
+
 def resume_landing(requests: DataFrame, sources: DataFrame, entries: DataFrame, raw_path: str) -> DataFrame:
     """Finish the work of stopped runs, going by a listing of the raw folders that they left.
 
     A landing is done only if its folder lists both the file and the marker. All others land now, replacing
     any earlier copy. Returns one row per requested landing with what was found and the `action` taken.
     """
-    resolved = stage(resolve_requests(requests, sources).where(F.col("ingest_date").isNotNull()))
-    listed, marked = raw_listing(entries)
-    requested = resolved.select(*LANDING).distinct()
-    with_file = requested.join(listed.select(*LANDING, F.lit(True).alias("had_file")), LANDING, "left")
-    with_marker = join_summary(with_file, marked.withColumn("had_marker", F.lit(True)), marked.columns)
-    landings = stage(with_marker.fillna(False, ["had_marker", "had_file"]))
-
+    resolved = stage(resolve_requests(requests, sources))
+    landings = stage(_against_listing(resolved, entries))
     done = F.col("had_marker") & F.col("had_file")
-    pending = pending_landings(resolved, landings.where(done))
-    copies = _copy(pending, sources, raw_zone(requests.sparkSession, raw_path)).where("is_new")
-    action = F.when(done, "skipped").when(F.col("is_new"), "landed").otherwise("missing_source")
+    copies = _copy(pending_landings(resolved, landings.where(done)), sources, raw_zone(requests.sparkSession, raw_path))
+    action = F.when(done, "skipped").when(F.col("sha256").isNotNull(), "landed").otherwise("missing_source")
     return landings.join(copies, LANDING, "left").select(
         *LANDING, "had_marker", "had_file", action.alias("action"), "source_path", "sha256"
     )

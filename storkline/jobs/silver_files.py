@@ -1,6 +1,6 @@
 """The silver job over delivered files: conform each, check the contract, publish those that pass.
 
-Every file is decoded once. Its verdict is recorded in the table `<silver>/_verdicts` before any of its rows
+Every file is decoded once. Its verdict is recorded in the log `<silver>/_verdicts` before any of its rows
 is written, and a rejected file neither stops the others nor replaces earlier output.
 """
 
@@ -17,6 +17,7 @@ from storkline.operators.skew import top_rows
 from storkline.register import BIRTHS, SHEET_NAME
 from storkline.sources.files import read_raw_files
 from storkline.sources.sheets import file_columns, read_csv_texts, read_workbooks
+from storkline.storage.commits import COMMIT_ID, CommitLog
 from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 
@@ -44,18 +45,18 @@ class CheckedFiles:
         return self.rows.join(files, self.identity, "left_semi")
 
 
-def verdict_table(spark: SparkSession, silver_path: str) -> Table:
-    """The latest verdict on every file that was offered to a silver table."""
-    return Table.open(spark, f"{silver_path}/_verdicts")
+def verdict_log(spark: SparkSession, silver_path: str) -> CommitLog:
+    """The verdicts on all files that were offered to a silver table; each file's latest is current."""
+    return CommitLog(spark, f"{silver_path}/_verdicts")
 
 
 def check_files(blocks: DataFrame, silver_path: str, contract: Contract = BIRTHS) -> CheckedFiles:
     """Conform and judge the files behind `blocks`, which have an `ingest_date`, and record the verdicts."""
     identity = file_columns(blocks)
     conformed = stage(conform_sheets(blocks, contract))
-    within_date = [name for name in identity if name != "ingest_date"]
-    verdicts = Table(blocks.sparkSession, f"{silver_path}/_verdicts", "ingest_date", within_date)
-    return CheckedFiles(identity, data_rows(conformed), verdicts.publish(judge_sheets(conformed, contract)).rows)
+    log = verdict_log(blocks.sparkSession, silver_path)
+    verdicts = log.append(log.new_id(), judge_sheets(conformed, contract), identity)
+    return CheckedFiles(identity, data_rows(conformed), verdicts)
 
 
 def publish_files(checked: CheckedFiles, files: DataFrame, silver: Table) -> None:
@@ -132,7 +133,7 @@ def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BI
         )
     )
     rows = checked.rows_of(checked.passed)
-    free_names = columns.where(~F.col("column_name").isin(*rows.columns, "commit_id"))
+    free_names = columns.where(~F.col("column_name").isin(*rows.columns, COMMIT_ID))
     commonest = free_names.orderBy(F.desc("file_count"), "column_name").take(MAX_PASS_THROUGH_COLUMNS)
     combined = CheckedFiles(checked.identity, widen(checked.rows, [row[0] for row in commonest]), checked.verdicts)
     publish_files(combined, checked.passed, Table(exports.sparkSession, table_path, "ingest_date", ["file_id"]))
@@ -152,9 +153,7 @@ def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BI
     )
 
 
-def unpack_workbooks(
-    workbooks: DataFrame, report_path: str, sheet_name: str = SHEET_NAME
-) -> DataFrame:
+def unpack_workbooks(workbooks: DataFrame, report_path: str, sheet_name: str = SHEET_NAME) -> DataFrame:
     """The raw cells of every readable workbook. The unreadable ones are listed, with why, at `report_path`."""
     blocks = stage(read_workbooks(workbooks.select("source_path", "content"), sheet_name))
     unreadable = blocks.where(F.col("problem").isNotNull()).select("source_path", "problem")

@@ -6,17 +6,17 @@ Cleaning is a projection and raw tables are laid out by date, so rows go from sc
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storkline.contract import OK, Contract
 from storkline.errors import MissingInput
 from storkline.functions.dates import resolve_ingest_date
-from storkline.operators.conform import check, conform, split_by_rules
+from storkline.operators.conform import check, conform, enforce, split_by_rules
 from storkline.register import BIRTHS, VERSION_ORDER
 from storkline.sources.tables import read_rows
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table, partition_values
+from storkline.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,27 @@ def _raw_rows(spark: SparkSession, raw_path: str, ingest_date: date | str | None
     return rows
 
 
+def _publish_dates(rows: DataFrame, dates: DataFrame, silver_path: str) -> Table:
+    """Replace these ingest dates with `rows`. The log keeps each date's run profile: its rows and columns."""
+    silver = Table(rows.sparkSession, silver_path, "ingest_date")
+    profile = {"column_count": F.lit(len(rows.columns)), "column_names": F.lit(rows.columns)}
+    silver.publish(rows, dates.withColumns(profile), clustered=True)
+    return silver
+
+
+def publish_extract(
+    raw: DataFrame, silver_path: str, ingest_date: date | str | None = None, contract: Contract = BIRTHS
+) -> Row:
+    """Publish a whole table as one ingest date, by default today's, and return its run profile.
+
+    Raises with the first broken rule before anything is written.
+    """
+    day = resolve_ingest_date(ingest_date)
+    rows = enforce(raw, contract).withColumn("ingest_date", F.lit(day))
+    dates = raw.sparkSession.range(1, numPartitions=1).select(F.lit(day).alias("ingest_date"))
+    return _publish_dates(rows, dates, silver_path).log([day]).first()
+
+
 def backfill(
     spark: SparkSession,
     raw_path: str,
@@ -51,9 +72,7 @@ def backfill(
         logger.warning("not published: %s", ", ".join(f"{day} ({rejected[day]})" for day in sorted(rejected)))
 
     accepted = ~F.col("ingest_date").isin(list(rejected))
-    rows = conform(raw.where(accepted), contract)
-    dates = verdicts.where(accepted).select("ingest_date", F.lit(rows.columns).alias("column_names"))
-    Table(spark, silver_path, "ingest_date").publish(rows, dates, clustered=True)
+    _publish_dates(conform(raw.where(accepted), contract), verdicts.where(accepted).select("ingest_date"), silver_path)
     return verdicts
 
 
@@ -73,10 +92,9 @@ def publish_with_quarantine(
     raw = _raw_rows(spark, raw_path, ingest_date)
     good, bad = split_by_rules(raw, contract)
     dates = stage(raw.select("ingest_date").distinct())
-    silver, quarantine = Table(spark, silver_path, "ingest_date"), Table(spark, quarantine_path, "ingest_date")
+    quarantine = Table(spark, quarantine_path, "ingest_date")
     quarantine.publish(bad, dates)
-    silver.publish(good, dates, clustered=True)
-    return silver, quarantine
+    return _publish_dates(good, dates, silver_path), quarantine
 
 
 def publish_without_repeats(raw: DataFrame, table_path: str, contract: Contract = BIRTHS) -> DataFrame:
@@ -94,4 +112,4 @@ def publish_without_repeats(raw: DataFrame, table_path: str, contract: Contract
         F.max("ingest_date").alias("last_ingest_date"),
     )
     survivors = groups.select("first.*", *content, "copies", "last_ingest_date")
-    return Table(raw.sparkSession, table_path).publish(survivors).rows
+    return Table(raw.sparkSession, table_path).publish(survivors)

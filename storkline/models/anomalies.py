@@ -1,8 +1,8 @@
 """Flag extracts that keep the contract yet are unlike their hospital's others.
 
 An extract is described by its volume and by shares: of null cells per column and of rows in telling bands of
-values. Each share gets a z-score that allows for the extract's size, so a short sheet is not flagged for
-chance. Scores are then measured against the hospital's median and spread, which odd extracts hardly move.
+values. Each share gets a z-score against the hospital's other extracts that allows for its size, so a short
+sheet is not flagged for chance. Scores are measured from the hospital's median, which odd extracts hardly move.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,10 @@ VOLUME = "row_count"
 # The distance between the quartiles of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 # Volumes are taken to vary by at least this much on the log scale, however regular a hospital has been.
-_LEAST_VOLUME_SPREAD = 0.25
+_LEAST_VOLUME_SPREAD = 0.5
+# An extract weighs as at most this many rows, so that a long one neither sets the norm nor is flagged for trifles.
+_MOST_WEIGHT = 200
+_HABIT = ["hospital_id", "signal"]
 
 
 def _signals() -> dict[str, Column]:
@@ -65,21 +68,25 @@ def _summaries(extracts: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def _log_likelihood(hits: Column, trials: Column) -> Column:
+    """Of so many hits, at the share that fits them best."""
+    return sum(F.coalesce(part * F.log(F.try_divide(part, trials)), F.lit(0.0)) for part in (hits, trials - hits))
+
+
 def _share_scores(summaries: DataFrame) -> DataFrame:
-    """The signed root of the binomial deviance of each share from the hospital's pooled share."""
-    hits, trials, usual = F.col("hits"), F.col("trials"), F.col("pooled")
-    by_signal = F.arrays_zip(F.lit(list(_signals())).alias("signal"), hits, trials)
-    shares = summaries.select("extract_id", "hospital_id", F.inline(by_signal)).where(trials > 0)
-    pooled = shares.groupBy("hospital_id", "signal").agg(((F.sum(hits) + 0.5) / (F.sum(trials) + 1)).alias("pooled"))
-
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    deviance = 2 * (surprise(hits, trials * usual) + surprise(trials - hits, trials * (1 - usual)))
-    z = F.signum(hits - trials * usual) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
-    return join_summary(shares, pooled, ["hospital_id", "signal"]).select(
-        "extract_id", "hospital_id", "signal", (hits / trials).alias("observed"), z.alias("z")
-    )
+    """The signed root of the G statistic between each share and that of the hospital's other extracts."""
+    observed = F.col("hits") / F.col("trials")
+    trials = F.least("trials", F.lit(_MOST_WEIGHT))
+    hits = observed * trials
+    by_signal = F.arrays_zip(F.lit(list(_signals())).alias("signal"), "hits", "trials")
+    shares = summaries.select("extract_id", "hospital_id", F.inline(by_signal)).where("trials > 0")
+    totals = shares.groupBy(*_HABIT).agg(F.sum(hits).alias("all_hits"), F.sum(trials).alias("all_trials"))
+
+    all_hits, all_trials = F.col("all_hits"), F.col("all_trials")
+    apart = _log_likelihood(hits, trials) + _log_likelihood(all_hits - hits, all_trials - trials)
+    g_statistic = F.greatest(2 * (apart - _log_likelihood(all_hits, all_trials)), F.lit(0.0))
+    z = F.signum(observed - all_hits / all_trials) * F.sqrt(g_statistic)
+    return join_summary(shares, totals, _HABIT).select("extract_id", *_HABIT, observed.alias("observed"), z.alias("z"))
 
 
 def score_extracts(extracts: DataFrame, raw: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -94,14 +101,15 @@ def score_extracts(extracts: DataFrame, raw: DataFrame, threshold: float = 5.0)
     measured = _share_scores(summaries).union(volumes)
 
     quartiles = F.percentile_approx("z", [0.25, 0.5, 0.75])
-    habits = measured.groupBy("hospital_id", "signal").agg(
+    volume_spread = F.when(F.col("signal") == VOLUME, (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE)
+    habits = measured.groupBy(*_HABIT).agg(
         quartiles[1].alias("centre"),
-        F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(1.0)).alias("spread"),
+        F.greatest(volume_spread, F.lit(1.0)).alias("spread"),
         F.percentile_approx("observed", 0.5).alias("usual"),
     )
     score = (F.abs(F.col("z") - F.col("centre")) / F.col("spread")).alias("score")
     oddest = (
-        join_summary(measured, habits, ["hospital_id", "signal"])
+        join_summary(measured, habits, _HABIT)
         .groupBy("extract_id")
         .agg(F.max(F.struct(score, "signal", "observed", "usual")).alias("oddest"))
     )

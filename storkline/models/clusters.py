@@ -35,7 +35,8 @@ def municipality_traits(births: DataFrame, municipalities: DataFrame, min_births
 def cluster_traits(traits: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Add `cluster_no` by k-means on the standardised TRAITS, taking the best of several starts."""
     traits = stage(traits.orderBy("municipality_id"))
-    moments = traits.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
+    figures = [F.count_distinct(*TRAITS), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]]
+    different_points, *moments = traits.agg(*figures).first()
     varying = [
         (F.col(name) - mean) / deviation
         for name, (mean, deviation) in zip(TRAITS, moments)
@@ -44,5 +45,6 @@ def cluster_traits(traits: DataFrame, clusters: int = 5, starts: int = 3) -> Dat
     if not varying:
         return traits.withColumn("cluster_no", F.lit(0))
     points = with_features(traits, varying)
-    models = [KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points) for seed in range(starts)]
+    k_means = KMeans(k=min(clusters, different_points), solver="row", predictionCol="cluster_no")
+    models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

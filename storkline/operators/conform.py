@@ -2,10 +2,11 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, FractionalType, StringType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, StringType
 
 from storkline.contract import OK, Contract, any_broken, first_failure
 from storkline.errors import ContractViolation
@@ -30,9 +31,11 @@ def normalise_headers(raw: DataFrame) -> DataFrame:
     return raw.toDF(*names)
 
 
-def _conformed(field: StructField, contract: Contract) -> Column:
-    cell, kind = F.col(f"`{field.name}`"), field.dataType
-    if field.name in contract.integers:
+@lru_cache(maxsize=1024)
+def _conformed(name: str, kind: DataType, contract: Contract) -> Column:
+    """The expression that cleans one column. Building it takes hundreds of calls into the JVM, so it is kept."""
+    cell = F.col(f"`{name}`")
+    if name in contract.integers:
         if isinstance(kind, StringType):
             return to_integer(cell)
         return exact_integer(cell) if isinstance(kind, FractionalType) else cell.cast("bigint")
@@ -40,12 +43,12 @@ def _conformed(field: StructField, contract: Contract) -> Column:
         return clean_text(cell)
     if isinstance(kind, (FloatType, DoubleType)):
         cell = finite(cell)
-    return cell.cast("string") if field.name in contract.categoricals else cell
+    return cell.cast("string") if name in contract.categoricals else cell
 
 
 def _conformed_columns(named: DataFrame, contract: Contract) -> list[Column]:
     kept = [field for field in named.schema if not field.name.startswith(PLACEHOLDER)]
-    return [_conformed(field, contract).alias(field.name) for field in kept]
+    return [_conformed(field.name, field.dataType, contract).alias(field.name) for field in kept]
 
 
 def _loses_fraction(named: DataFrame, contract: Contract) -> Column:
@@ -82,13 +85,11 @@ def check(raw: DataFrame, contract: Contract = BIRTHS, by: Sequence[str] = ()) -
     named = normalise_headers(raw)
     contract.require(named.columns)
     rules = contract.ranges_on(named.columns)
-    counts = [F.count("*").alias("row_count")]
+    counts, failures = [F.count("*").alias("row_count")], {"fractional": F.bool_or("_fractional")}
     for rule in rules:
         counts.append(F.count(rule.column).alias(f"{rule.column}_checked"))
         counts.append(F.count_if(rule.broken()).alias(rule.violations))
-    failures = {"fractional": F.bool_or("_fractional")} | {
-        rule.name: F.count_if(rule.broken()) > 0 for rule in rules
-    }
+        failures[rule.name] = F.count_if(rule.broken()) > 0
     return (
         named.select(*_conformed_columns(named, contract), _loses_fraction(named, contract).alias("_fractional"))
         .groupBy(*by)

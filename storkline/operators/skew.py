@@ -9,21 +9,26 @@ from storkline.storage.scratch import stage
 
 SLICE_ROWS = 100_000
 MAX_CUTS = 8191
+COPIES_PER_TASK = 1000
+_MAX_TASKS = 20_000
 _SALTS = 256
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is small in bytes but costly per row.
+def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are small in bytes but costly to process.
 
-    An input that has many splits anyway is not shuffled.
+    If the `source` that they come from has many splits anyway, nothing is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if source.rdd.getNumPartitions() <= cores else rows
 
 
-def top_rows(
-    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], count: int = 1
-) -> DataFrame:
+def task_group() -> Column:
+    """A salt that all rows of a task share. Grouped by it, the tasks' sketches are merged in many places."""
+    return F.pmod(F.spark_partition_id(), _SALTS).alias("task_group")
+
+
+def top_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first `count` rows of every key.
 
     Spark applies a small limit in each task before the shuffle, so a hot key sends few rows. A limit too
@@ -48,6 +53,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how:
     return rows.join(stage(summary), key, how)
 
 
+def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Inner-join narrow rows with a table that has one large row per key, such as a file's content.
+
+    A hot key is small on both sides and huge only in the result, so adaptive execution cannot see it. Its
+    large row is handed to as many tasks as its copies need. `rows` should be cheap to read again.
+    """
+    parts = F.ceil(F.count("*") / copies_per_task).alias("_parts")
+    hot = rows.groupBy(key).agg(parts).where("_parts > 1")
+    if hot.isEmpty():
+        return rows.join(bulky, key)
+
+    hot, salted_key = stage(hot), [key, "_part"]
+    tasks = min(hot.agg(F.sum("_parts")).first()[0], _MAX_TASKS)
+    salted = rows.join(hot, key).withColumn("_part", F.pmod(F.xxhash64(*rows.columns), "_parts"))
+    handed_out = bulky.join(hot, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    left, right = (side.drop("_parts").repartition(tasks, *salted_key) for side in (salted, handed_out))
+    return rows.join(hot, key, "left_anti").join(bulky, key).unionByName(left.join(right, salted_key).drop("_part"))
+
+
 def _count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array of at most MAX_CUTS are less than `value`, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])

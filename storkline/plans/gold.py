@@ -14,7 +14,7 @@ def _births(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(gold: DataFrame) -> DataFrame:
-    return Table(gold.sparkSession, scratch_folder(gold.sparkSession)).publish(gold).rows
+    return Table(gold.sparkSession, scratch_folder(gold.sparkSession)).publish(gold)
 
 
 def raw_to_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storkline.operators.conform import conform
+from storkline.operators.skew import task_group
 from storkline.register import CERTIFICATE, MEASURES, TEXT_COLUMNS
 from storkline.storage.table import Table
 
@@ -13,10 +14,11 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 # 2^14 registers give a standard error of 0.8% in 16 KB.
 _REGISTER_BITS = 14
-# Ranks are off by at most one part in this many.
-_RANK_ACCURACY = 1000
+# Ranks are off by under 0.15% with 99% confidence.
+_RANK_SKETCH_SIZE = 2000
 # Counts are off by at most 3.5 parts in this many.
 _TRACKED_VALUES = 3000
+_REPORTED_VALUES = 600
 
 
 def _by_column(columns: Sequence[str], **figures) -> Column:
@@ -62,31 +64,45 @@ def numeric_quantiles(
     columns: Sequence[str] = ("edad_madre", "edad_padre", *MEASURES),
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
-    """Approximate percentiles of the cleaned columns, per hospital and, under a null hospital, overall."""
+    """Approximate percentiles of the cleaned columns, per hospital and, under a null hospital, overall.
 
-    def estimates(name: str) -> Column:
-        return F.percentile_approx(F.col(name).cast("double"), [pct / 100 for pct in percentiles], _RANK_ACCURACY)
+    KLL sketches are merged in steps, by group of tasks, by hospital and overall, so no task gathers them all.
+    """
 
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.col(name).cast("double"), _RANK_SKETCH_SIZE)
+
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates)).alias("pct", "estimate")
     return (
         conform(raw)
-        .rollup("hospital_id")
-        .agg(_by_column(columns, estimates=estimates))
+        .groupBy("hospital_id", task_group())
+        .agg(_by_column(columns, sketch=sketch))
         .select("hospital_id", F.inline("columns"))
-        .select("*", F.explode(by_percentile).alias("pct", "estimate"))
+        .where("value_count > 0")
+        .groupingSets([["column_name", "hospital_id"], ["column_name"]], "column_name", "hospital_id")
+        .agg(F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select("hospital_id", "column_name", "value_count", by_percentile)
         .select("hospital_id", "column_name", "pct", "value_count", "estimate")
     )
 
 
 def frequent_values(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """The raw spellings that fill at least 1% of a column's non-null cells, and none that fills under 0.5%."""
+    """The raw spellings that fill at least 1% of a column's non-null cells, and none that fills under 0.5%.
+
+    Each group of tasks misjudges a value by under 0.2% of its own cells, so the sum of their counts does too.
+    """
 
     def commonest(name: str) -> Column:
-        return F.call_function("approx_top_k", F.col(name), F.lit(200), F.lit(_TRACKED_VALUES))
+        return F.call_function("approx_top_k", F.col(name), F.lit(_REPORTED_VALUES), F.lit(_TRACKED_VALUES))
 
     return (
-        raw.agg(_by_column(columns, commonest=commonest))
+        raw.groupBy(task_group())
+        .agg(_by_column(columns, commonest=commonest))
         .select(F.inline("columns"))
-        .select("column_name", F.inline("commonest").alias("cell_text", "estimated_rows"), "value_count")
+        .withColumn("value_count", F.sum("value_count").over(Window.partitionBy("column_name")))
+        .select("column_name", "value_count", F.inline("commonest").alias("cell_text", "rows"))
+        .groupBy("column_name", "cell_text")
+        .agg(F.sum("rows").alias("estimated_rows"), F.max("value_count").alias("value_count"))
         .where(F.col("cell_text").isNotNull() & (F.col("estimated_rows") >= 0.0075 * F.col("value_count")))
     )

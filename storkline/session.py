@@ -5,13 +5,19 @@ from pyspark.sql import SparkSession
 
 def get_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The application's session: as submitted to a cluster, or on `local_cores` cores of this machine."""
-    config = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    config = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column operation triples the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     if local_cores:
         config |= {
             "spark.master": f"local[{local_cores}]",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": local_cores,
-            # On a local disk, opening a file or listing a folder is far cheaper than Spark assumes.
+            # On one machine, starting a task, opening a file and listing a folder are cheaper than Spark assumes.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,
         }

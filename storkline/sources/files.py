@@ -22,9 +22,9 @@ def _as_sources(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(F.col("path").alias("source_path"), modified_at, "content")
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files below a drop folder. Spark passes over empty files and names that start with '_' or '.'."""
-    return _as_sources(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+def read_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """The files in a folder. Spark passes over empty files and names that start with '_' or '.'."""
+    return _as_sources(spark.read.load(path, "binaryFile", recursiveFileLookup=recursive))
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +55,7 @@ def read_raw_files(spark: SparkSession, raw_path: str, ingest_date: date) -> Dat
     if Table(spark, raw_path).exists() and not Table.open(spark, raw_path).log([ingest_date]).isEmpty():
         files = Table.open(spark, raw_path).read([ingest_date])
     elif Location(spark, dated_folder).exists():
-        files = read_folder(spark, dated_folder)
+        files = read_folder(spark, dated_folder, recursive=False)
     elif raw_path.endswith(".parquet") and Location(spark, raw_path).exists():
         files = spark.read.parquet(raw_path)
     else:

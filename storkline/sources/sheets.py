@@ -82,7 +82,7 @@ def read_workbooks(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
                 yield _block_batch(batch, owners, blocks)
 
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
-    return spread(files).mapInArrow(unpack, schema)
+    return spread(files, files).mapInArrow(unpack, schema)
 
 
 def _unquote(field: Column) -> Column:
@@ -117,17 +117,16 @@ def read_csv_texts(files: DataFrame) -> DataFrame:
     problem = F.when(text == "", "the file holds no record").when(
         ~_is_rectangular(text, F.size(headers)), "a record is malformed or not as wide as the header"
     )
-    return (
-        spread(files)
-        .withColumn("content", F.regexp_replace(F.coalesce(text, F.lit("")), r"\A\ufeff?[\r\n]*+", ""))
+    blocks = (
+        files.withColumn("content", F.regexp_replace(F.coalesce(text, F.lit("")), r"\A\ufeff?[\r\n]*+", ""))
         .withColumn("headers", _fields(F.regexp_extract(text, rf"\A{_RECORD}", 0)))
         .withColumn("problem", problem)
         .select(*identity, "problem", "headers", F.posexplode_outer(block_texts).alias("block_no", "block"))
-        .select(
-            *identity,
-            "problem",
-            F.when(readable, headers).alias("headers"),
-            F.greatest(F.col("block_no").cast("bigint") * BLOCK_ROWS, F.lit(1)).alias("first_row_no"),
-            F.transform(data_records, _fields).alias("rows"),
-        )
+    )
+    return spread(blocks, files).select(
+        *identity,
+        "problem",
+        F.when(readable, headers).alias("headers"),
+        F.greatest(F.col("block_no").cast("bigint") * BLOCK_ROWS, F.lit(1)).alias("first_row_no"),
+        F.transform(data_records, _fields).alias("rows"),
     )

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from storkline.errors import MissingInput
+from storkline.storage.commits import COMMIT_ID
 from storkline.storage.filesystem import Location
 from storkline.storage.table import Table
 
@@ -48,9 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream: the files it has, then those that are added to it."""
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
@@ -67,6 +66,18 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """The committed table or the plain Parquet table at `path`, with the columns that it really has."""
     if not Location(spark, path).exists():
         raise MissingInput(f"no input at {path}")
-    if any(name.startswith("commit_id=") for name in Location(spark, path).names()):
+    if any(name.startswith(f"{COMMIT_ID}=") for name in Location(spark, path).names()):
         return Table.open(spark, path).read()
     return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def read_csv_rows(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """One CSV extract of any size, in one file or in several with the same header row. All cells are text.
+
+    The columns carry the headers as typed. Spark would number a header that occurs twice, and so hide it.
+    """
+    if not Location(spark, path).exists():
+        raise MissingInput(f"no input at {path}")
+    options = {"escape": '"', "multiLine": multi_line, "mode": "FAILFAST"}
+    headers = spark.read.csv(path, **options).first() or ()
+    return spark.read.csv(path, header=True, **options).toDF(*[header or "" for header in headers])

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,7 @@ class Location:
     """A file or folder, local or on HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -47,8 +48,17 @@ class Location:
         if not self._system.rename(unfinished, self._path):
             raise OSError(f"could not create {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away when the application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder with a name of its own below `parent`. It goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/storkline-{uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists() or not self._system.mkdirs(self._path):
-            raise OSError(f"could not create a new folder {self._path.toString()}")
+            raise OSError(f"could not create a new folder {self.path}")
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -32,6 +32,7 @@ def merge(
     merged = stage(resolve(matched.unionByName(arrivals, allowMissingColumns=True)))
 
     touched = {*losing, *partition_values(merged, partition)}
-    unmatched = table.read(touched).join(keys, key, "left_anti")
+    stored = table.read(touched)
+    unmatched = stored.join(keys, key, "left_anti").select(*stored.columns)
     units = table.log(losing).select(partition).union(merged.select(partition)).distinct()
-    table.publish(merged.unionByName(unmatched), units, notes)
+    table.publish(unmatched.unionByName(merged), units, notes)

@@ -1,14 +1,18 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storkline.storage.filesystem import Location
+from storkline.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -20,10 +24,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    path = f"{_shared_folder(spark)}/storkline-{uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    """A new, empty folder that lasts as long as the application, or the `scratch_scope` it is made in."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a stream does not pile them up for months."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:

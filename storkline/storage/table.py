@@ -1,40 +1,41 @@
 """Write, check, then commit: tables whose readers never see half a run.
 
     <table>/commit_id=<id>/ingest_date=<day>/part-*.parquet    the rows that one run wrote
-    <table>/_commits/<id>/part-*.parquet                       its log: the units it replaced
-    <table>/_commits/<id>.json                                 its marker, with the schema; written last
+    <table>/_commits/                                          the units that each finished run replaced
 
 A *unit* is what a run replaces as a whole: an ingest date, one dataset's share of a date, one landed file.
-Readers take each unit from the last marked commit that lists it. Nothing is overwritten or deleted, so a
-stopped run leaves the table as it was, and runs on different units may overlap in time.
+Readers take each unit from the last commit that lists it. Nothing is overwritten or deleted, so a stopped
+run leaves the table as it was, and runs on different units may overlap in time.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from uuid import uuid4
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storkline.errors import MissingInput
+from storkline.storage.commits import COMMIT_ID, CommitLog
 from storkline.storage.filesystem import Location
 
-COMMIT_ID = "commit_id"
-_MARKER_SUFFIX = ".json"
 
-
-@dataclass(frozen=True)
-class Written:
+class Written(NamedTuple):
     """One run's files, read back."""
 
     commit_id: str
     rows: DataFrame
 
 
+class _Folder(NamedTuple):
+    """A partition folder that holds current rows. Unless it is `all_current`, it also holds replaced ones."""
+
+    commit_id: str
+    path: str
+    all_current: bool
+
+
 @dataclass(frozen=True)
 class Table:
     """A committed table.
@@ -54,23 +55,22 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """An existing table, with the layout that it was written in."""
-        return cls(spark, path, **cls(spark, path)._marker()["layout"])
+        return cls(spark, path, **cls(spark, path).commits.marker()["layout"])
 
     @property
     def unit(self) -> list[str]:
         return [self.partition_by, *self.split_by] if self.partition_by else []
 
-    def commit_ids(self) -> list[str]:
-        """The finished commits, oldest first."""
-        names = Location(self.spark, f"{self.path}/_commits").names()
-        return [name.removesuffix(_MARKER_SUFFIX) for name in names if name.endswith(_MARKER_SUFFIX)]
+    @property
+    def commits(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self.commit_ids())
+        return bool(self.commits.commit_ids())
 
     def notes(self) -> dict:
         """What the last commit noted for the next run, such as the inputs applied so far."""
-        return self._marker()["notes"] if self.exists() else {}
+        return self.commits.marker()["notes"] if self.exists() else {}
 
     def write(self, rows: DataFrame, clustered: bool = False) -> Written:
         """Write files that stay invisible until they are committed.
@@ -78,122 +78,130 @@ class Table:
         Rows are first brought together by partition, with large partitions split over many tasks. Pass
         `clustered` to save that shuffle where every task holds few partitions already.
         """
-        earlier = self.commit_ids()
-        if earlier and self._marker(earlier[-1])["layout"] != self._layout():
+        if self.exists() and self.commits.marker()["layout"] != self._layout():
             raise ValueError(f"{self.path} holds a table with another layout")
-        commit_id = f"{len(earlier) + 1:08d}-{uuid4().hex[:12]}"
         if self.partition_by and not clustered:
             rows = rows.hint("rebalance", self.partition_by)
         if self.split_by:
             rows = rows.sortWithinPartitions(*self.unit)
-        folder = self._folder(commit_id)
+        commit_id = self.commits.new_id()
+        folder = self._run_folder(commit_id)
         rows.write.options(**self.options).save(folder, self.file_format, partitionBy=self.partition_by)
-        return Written(commit_id, self._reader(rows.schema).load(folder).to(rows.schema.toNullable()))
+        return Written(commit_id, self._read_run(commit_id, rows.schema))
 
-    def commit(self, written: Written, log: DataFrame | None = None, notes: dict | None = None) -> None:
-        """Make written files current. `log` lists the units they replace, each with its `row_count`."""
+    def commit(self, written: Written, log: DataFrame | None = None, notes: dict | None = None) -> DataFrame | None:
+        """Make written files current. `log` lists the units they replace, each with its `row_count`.
+
+        Returns that list as stored. A table without units keeps none.
+        """
+        details = self._details(written, notes)
+        if not self.unit:
+            self.commits.mark(written.commit_id, details)
+            return None
         log = self._row_counts(written) if log is None else log
-        log = log.withColumns({COMMIT_ID: F.lit(written.commit_id), "committed_at": F.current_timestamp()})
-        log.write.parquet(self._log_folder(written.commit_id))
-        marker = {
-            "layout": self._layout(),
-            "schema": written.rows.schema.jsonValue(),
-            "log_schema": log.schema.jsonValue(),
-            "notes": notes or {},
-        }
-        self._marker_file(written.commit_id).create_text(json.dumps(marker, indent=1))
+        return self.commits.append(written.commit_id, log, self.unit, details)
 
     def publish(
-        self,
-        rows: DataFrame,
-        units: DataFrame | None = None,
-        notes: dict | None = None,
-        clustered: bool = False,
-    ) -> Written:
-        """Write `rows` and commit them, replacing the units they belong to.
+        self, rows: DataFrame, units: DataFrame | None = None, notes: dict | None = None, clustered: bool = False
+    ) -> DataFrame:
+        """Write `rows` and commit them, replacing the units they belong to. Returns them as stored.
 
         `units`, if given, lists the units to replace, so that one may become empty. Its further columns
         are kept in the log.
         """
         written = self.write(rows, clustered)
-        log = self._row_counts(written)
         if units is not None:
-            log = units.join(log, self.unit, "left").fillna({"row_count": 0})
-        self.commit(written, log, notes)
-        return written
+            units = units.join(self._row_counts(written), self.unit, "left").fillna({"row_count": 0})
+        self.commit(written, units, notes)
+        return written.rows
 
     def log(self, partitions: Collection | None = None) -> DataFrame:
         """The log entries of the current units, of all partitions or of the given ones."""
-        return self._log(self._visible_commits(), partitions)
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones. Later commits don't change the result."""
-        commit_ids = self._visible_commits()
-        last_schema = self._schema(commit_ids[-1])
-        if len(commit_ids) == 1:
-            rows = self._reader(last_schema).load(self._folder(commit_ids[0])).to(last_schema)
-            return self._within(rows, partitions)
-
-        log = self._log(commit_ids, partitions)
-        by_schema = defaultdict(list)
-        for commit_id, folders in self._live_folders(log).items():
-            by_schema[self._schema(commit_id)] += folders
-        scans = [
-            self._reader(schema).option("basePath", self.path).load(folders)
-            for schema, folders in by_schema.items()
-        ]
-        no_rows = self._reader(last_schema).load([]).withColumn(COMMIT_ID, F.lit("")).limit(0)
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans, no_rows)
-        if self.split_by:
-            rows = rows.join(log, [COMMIT_ID, *self.unit], "left_semi").to(rows.schema)
+        return self._within(self.commits.current(), partitions)
+
+    def read(self, partitions: Collection | None = None, missing_ok: bool = False) -> DataFrame:
+        """The current rows, of all partitions or of the given ones. Later commits don't change the result.
+
+        With `missing_ok`, committed folders that someone has removed are passed over.
+        """
+        last_schema, commit_ids = self._schema(), self.commits.commit_ids()
+        if not self.unit or (len(commit_ids) == 1 and not missing_ok):
+            return self._within(self._read_run(commit_ids[-1], last_schema), partitions)
+
+        folders = self._live_folders(partitions)
+        if missing_ok:
+            folders = [folder for folder in folders if Location(self.spark, folder.path).exists()]
+        rows = self._scan([folder for folder in folders if folder.all_current], last_schema)
+        if mixed := [folder for folder in folders if not folder.all_current]:
+            current = self._scan(mixed, last_schema).join(self.log(partitions), [COMMIT_ID, *self.unit], "left_semi")
+            rows = rows.unionByName(current, allowMissingColumns=True)
         return rows.drop(COMMIT_ID)
 
+    def compact(self) -> None:
+        """Gather the partitions that lie scattered over several commits, and fold all logs into one.
+
+        This keeps reads fast for a table that commits often. Run it while nothing else writes to the table.
+        """
+        if not self.unit:
+            return
+        log = self.log()
+        commits = log.groupBy(self.partition_by).agg(F.count_distinct(COMMIT_ID).alias("commits"))
+        scattered = partition_values(commits.where("commits > 1"), self.partition_by)
+        written = self.write(self.read(scattered))
+        home = F.when(F.col(self.partition_by).isin(scattered), written.commit_id).otherwise(F.col(COMMIT_ID))
+        details = self._details(written, self.notes())
+        self.commits.append(written.commit_id, log.withColumn(COMMIT_ID, home), self.unit, details, whole=True)
+
     def unused_folders(self) -> list[str]:
         """Data folders that new readers no longer need, for a retention policy to remove.
 
         These are replaced partitions and the leavings of stopped runs. A run in progress looks like a
         stopped one, so ask while nothing writes to the table.
         """
-        prefix = f"{COMMIT_ID}="
-        runs = [f"{self.path}/{name}" for name in self._names(self.path, prefix)]
-        if not self.partition_by:
-            return [run for run in runs if run != self._folder(self._visible_commits()[-1])]
-        live = {folder for folders in self._live_folders(self.log()).values() for folder in folders}
-        folders = [f"{run}/{name}" for run in runs for name in self._names(run, f"{self.partition_by}=")]
-        return [folder for folder in folders if folder not in live]
+        runs = self._subfolders(self.path, COMMIT_ID)
+        if not self.unit:
+            return [run for run in runs if run != self._run_folder(self.commits.commit_ids()[-1])]
+        live = {folder.path for folder in self._live_folders(None)}
+        return [path for run in runs for path in self._subfolders(run, self.partition_by) if path not in live]
 
     def _row_counts(self, written: Written) -> DataFrame:
         return written.rows.groupBy(*self.unit).agg(F.count("*").alias("row_count"))
 
-    def _visible_commits(self) -> list[str]:
-        commit_ids = self.commit_ids()
-        if not commit_ids:
-            raise MissingInput(f"nothing is committed under {self.path}")
-        return commit_ids if self.unit else commit_ids[-1:]
-
-    def _log(self, commit_ids: list[str], partitions: Collection | None) -> DataFrame:
-        schema = StructType.fromJson(self._marker(commit_ids[-1])["log_schema"])
-        entries = self.spark.read.schema(schema).parquet(*map(self._log_folder, commit_ids))
-        entries = self._within(entries, partitions)
-        if len(commit_ids) == 1:
-            return entries
-        age = F.rank().over(Window.partitionBy(*self.unit).orderBy(F.desc(COMMIT_ID)))
-        return entries.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _live_folders(self, log: DataFrame) -> dict[str, list[str]]:
-        """Folders by commit: fewer than the files in them, which Spark lists for any scan."""
-        folders = defaultdict(list)
-        in_use = log.where("row_count > 0").select(COMMIT_ID, self.partition_by).distinct()
-        for commit_id, value in sorted(in_use.collect()):
-            folders[commit_id].append(f"{self._folder(commit_id)}/{self.partition_by}={value}")
-        return folders
+    def _live_folders(self, partitions: Collection | None) -> list[_Folder]:
+        """There are fewer of these than files in them, and Spark lists those for any scan."""
+        folders = (
+            self._within(self.commits.entries(), partitions)
+            .where("row_count > 0")
+            .groupBy(COMMIT_ID, self.partition_by)
+            .agg(F.bool_and("is_current"), F.bool_or("is_current").alias("live"))
+            .where("live")
+        )
+        return [
+            _Folder(commit_id, f"{self._run_folder(commit_id)}/{self.partition_by}={value}", all_current)
+            for commit_id, value, all_current, _ in sorted(folders.collect())
+        ]
 
-    def _within(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
-        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
+    def _scan(self, folders: list[_Folder], last_schema: StructType) -> DataFrame:
+        """The folders' rows with their commit id. Runs that wrote other columns are combined by name."""
+        schemas = {commit_id: self._schema(commit_id) for commit_id in {folder.commit_id for folder in folders}}
+        paths = defaultdict(list)
+        for folder in folders:
+            paths[schemas[folder.commit_id]].append(folder.path)
+        rows = self._reader(last_schema).load([]).withColumn(COMMIT_ID, F.lit("")).limit(0)
+        for schema in paths:
+            scan = self._reader(schema).option("basePath", self.path).load(paths[schema])
+            rows = rows.unionByName(scan, allowMissingColumns=True)
+        return rows
+
+    def _read_run(self, commit_id: str, schema: StructType) -> DataFrame:
+        return self._reader(schema).load(self._run_folder(commit_id)).to(schema.toNullable())
 
     def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self.options).schema(schema)
 
+    def _within(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
+        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
+
     def _layout(self) -> dict:
         return {
             "partition_by": self.partition_by,
@@ -202,23 +210,17 @@ class Table:
             "options": self.options,
         }
 
-    def _names(self, folder: str, prefix: str) -> list[str]:
-        return [name for name in Location(self.spark, folder).names() if name.startswith(prefix)]
+    def _details(self, written: Written, notes: dict | None) -> dict:
+        return {"layout": self._layout(), "schema": written.rows.schema.jsonValue(), "notes": notes or {}}
 
-    def _folder(self, commit_id: str) -> str:
-        return f"{self.path}/{COMMIT_ID}={commit_id}"
+    def _schema(self, commit_id: str | None = None) -> StructType:
+        return StructType.fromJson(self.commits.marker(commit_id)["schema"])
 
-    def _log_folder(self, commit_id: str) -> str:
-        return f"{self.path}/_commits/{commit_id}"
-
-    def _marker_file(self, commit_id: str) -> Location:
-        return Location(self.spark, self._log_folder(commit_id) + _MARKER_SUFFIX)
-
-    def _marker(self, commit_id: str | None = None) -> dict:
-        return json.loads(self._marker_file(commit_id or self._visible_commits()[-1]).read_text())
+    def _run_folder(self, commit_id: str) -> str:
+        return f"{self.path}/{COMMIT_ID}={commit_id}"
 
-    def _schema(self, commit_id: str) -> StructType:
-        return StructType.fromJson(self._marker(commit_id)["schema"])
+    def _subfolders(self, folder: str, column: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(f"{column}=")]
 
 
 def partition_values(rows: DataFrame, column: str = "ingest_date") -> list:

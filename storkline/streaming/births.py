@@ -22,7 +22,8 @@ def start_upsert(raw: DataFrame, table_path: str, checkpoint_path: str, every: s
     def upsert(batch: DataFrame, _: int) -> None:
         merge(table, batch, [CERTIFICATE], last_versions)
 
-    return start_batches(certified(rows_in_range(raw)).select(*VERSION_COLUMNS), upsert, checkpoint_path, every)
+    versions = certified(rows_in_range(raw)).select(*VERSION_COLUMNS)
+    return start_batches(versions, upsert, [table], checkpoint_path, every)
 
 
 def _unseen(births: DataFrame, seen: Table, batch_id: int) -> DataFrame:
@@ -57,7 +58,7 @@ def start_daily_counts(
             return
         located = batch.dropna(subset="birth_date").join(departments, "hospital_id", "left")
         births = located.select(CERTIFICATE, *day, F.year("birth_date").alias("birth_year")).distinct()
-        new = seen.publish(_unseen(births, seen, batch_id).withColumn("batch_id", F.lit(batch_id))).rows
+        new = seen.publish(_unseen(births, seen, batch_id).withColumn("batch_id", F.lit(batch_id)))
         tallies = new.select(*day, F.lit(1).alias("births"))
         if counts.exists():
             tallies = tallies.union(counts.read().select(*day, "births"))
@@ -66,4 +67,4 @@ def start_daily_counts(
 
     born = birth_date(F.col("fecha_nacimiento")).alias("birth_date")
     arrivals = certified(rows_in_range(raw)).select(CERTIFICATE, "hospital_id", born)
-    return start_batches(arrivals, count_batch, checkpoint_path, every)
+    return start_batches(arrivals, count_batch, [seen], checkpoint_path, every)

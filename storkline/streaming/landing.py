@@ -18,14 +18,15 @@ def start_landing(
     requests: DataFrame, sources: DataFrame, raw_path: str, checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Land each dated file once. The zone's own manifest is the state, so retries and replays are skipped."""
+    arrived, zone = request_log(requests.sparkSession, raw_path), raw_zone(requests.sparkSession, raw_path)
     reason = F.when(F.col("ingest_date").isNull(), "invalid_date").when(~F.col("source_found"), "missing_source")
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         resolved = resolve_requests(batch, sources).withColumns({"set_aside_for": reason, "batch_id": F.lit(batch_id)})
-        logged = request_log(requests.sparkSession, raw_path).publish(resolved, clustered=True).rows
+        logged = arrived.publish(resolved, clustered=True)
         land_resolved(logged.drop("set_aside_for", "batch_id"), sources, raw_path)
 
-    return start_batches(requests, land_batch, checkpoint_path, every)
+    return start_batches(requests, land_batch, [arrived, zone], checkpoint_path, every)
 
 
 def landings(spark: SparkSession, raw_path: str) -> DataFrame:

@@ -43,7 +43,7 @@ def start_contract_monitor(
         # Counts only grow, so the larger of two rows is the later one.
         merge(table, changed_hours, key, lambda both: top_rows(both, key, [F.desc("row_count")]))
 
-    return start_batches(hours, upsert, checkpoint_path, every)
+    return start_batches(hours, upsert, [table], checkpoint_path, every)
 
 
 def _settle(entries: DataFrame, hours: int) -> DataFrame:
@@ -99,7 +99,7 @@ def start_completion_ledger(
         entries = entries.withColumn("last_row_at", F.lit(None).cast("timestamp_ntz"))
         merge(ledger, entries, ["extract_id"], settle, {"batch_id": batch_id})
 
-    return start_batches(arrivals, enter, checkpoint_path, every)
+    return start_batches(arrivals, enter, [ledger], checkpoint_path, every)
 
 
 def extract_statuses(spark: SparkSession, table_path: str) -> DataFrame:

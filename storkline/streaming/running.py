@@ -5,11 +5,16 @@ watermark, and whatever grows with the data is kept in committed tables, not in
 and the tables that its query writes belong together: to start afresh, take new paths for both.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storkline.storage.scratch import scratch_scope
+from storkline.storage.table import Table
+
+BATCHES_PER_COMPACTION = 100
+
 
 def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
     """Start a query that runs `every` so often, such as '5 minutes', or else until it has caught up."""
@@ -18,10 +23,25 @@ def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) ->
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_path: str, every: str | None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    tables: Sequence[Table],
+    checkpoint_path: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to `apply`. After a stop the last batch comes again, under the same number."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(apply), checkpoint_path, every)
+    """Hand each micro-batch to `apply`. After a stop the last batch comes again, under the same number.
+
+    `apply` must be the only writer of `tables`, which are compacted from time to time.
+    """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in filter(Table.exists, tables):
+                table.compact()
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy), checkpoint_path, every)
 
 
 def drain(*queries: StreamingQuery) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storkline.contract import Contract
-from storkline.jobs.silver_files import check_files, publish_files, verdict_table
+from storkline.jobs.silver_files import check_files, publish_files, verdict_log
 from storkline.operators.conform import split_by_rules
 from storkline.register import BIRTHS, SHEET_NAME
 from storkline.sources.sheets import read_workbooks
@@ -32,14 +32,14 @@ def start_workbooks(
         publish_files(checked, checked.passed, silver)
 
     dated = workbooks.select("source_path", F.col("modified_at").cast("date").alias("ingest_date"), "content")
-    return start_batches(dated, publish_batch, checkpoint_path, every)
+    return start_batches(dated, publish_batch, [silver], checkpoint_path, every)
 
 
 def workbook_outcomes(spark: SparkSession, silver_path: str) -> DataFrame:
     """Every workbook's verdict and the number of its rows in silver."""
     workbook = ["source_path", "ingest_date"]
     published = Table.open(spark, silver_path).log().select(*workbook, F.col("row_count").alias("published_rows"))
-    verdicts = verdict_table(spark, silver_path).read().select(*workbook, "verdict")
+    verdicts = verdict_log(spark, silver_path).current().select(*workbook, "verdict")
     return verdicts.join(published, workbook, "left").fillna({"published_rows": 0})
 
 

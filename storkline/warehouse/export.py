@@ -6,6 +6,7 @@ marker beside it declares the schema and the dialect.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from storkline.errors import IntegrityError
 from storkline.storage.scratch import stage
@@ -30,11 +31,13 @@ ROWS_PER_FILE = 1_000_000
 def export_rows(rows: DataFrame, stage_path: str) -> Table:
     """Export cleaned rows by ingest date, replacing earlier exports of those dates.
 
-    The files are read back, and committed only if every date has as many rows as were offered.
+    Maps and lists are written as JSON. The files are read back, and committed only if every date has as many
+    rows as were offered.
     """
     options = DIALECT | {"maxRecordsPerFile": str(ROWS_PER_FILE)}
     table = Table(rows.sparkSession, stage_path, "ingest_date", file_format="csv", options=options)
-    written = table.write(rows, clustered=True)
+    nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
+    written = table.write(rows.withColumns({name: F.to_json(name) for name in nested}), clustered=True)
     files = written.rows.select("ingest_date", F.input_file_name().alias("file"))
     manifest = stage(files.groupBy("ingest_date", "file").agg(F.count("*").alias("row_count")))
 

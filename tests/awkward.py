@@ -8,7 +8,7 @@ import io
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.support import GOOD_ROW, HEADERS, workbook
+from tests.support import BAD_ROW, GOOD_CELLS, GOOD_ROW, HEADERS, workbook
 
 NAN, INF = float("nan"), float("inf")
 DATES = [date(2023, 11, 5), date(2023, 12, 5), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29)]
@@ -94,11 +94,11 @@ def _extracts(random: Random) -> list[dict]:
 
 
 def _sheet(random: Random) -> list[list]:
-    headers, good = _headers(random), dict(zip(HEADERS, GOOD_ROW))
+    headers = _headers(random)
     odd = [*BLANKS, "2023.5", "30.5", "sin dato", *CELLS["observaciones"][:-1]]
 
     def row() -> list:
-        return [random.choice(odd) if random.random() < 0.2 else good.get(header, "x") for header in headers]
+        return [random.choice(odd) if random.random() < 0.2 else GOOD_CELLS.get(header, "x") for header in headers]
 
     return [headers, *[row() if random.random() < 0.9 else [None] * len(headers) for _ in range(random.randrange(5))]]
 
@@ -108,7 +108,7 @@ def _workbooks(random: Random) -> list[dict]:
     contents = [good, good, b"", b"", good[:-30], workbook(), workbook(HEADERS, sheet_name="Hoja1")]
     contents += [workbook([], HEADERS, GOOD_ROW), workbook(HEADERS, [*GOOD_ROW, None, "suelta"])]
     contents += [workbook(HEADERS, *[GOOD_ROW] * 1200), workbook(HEADERS, *[GOOD_ROW] * 700, [1999])]
-    contents += [workbook(*_sheet(random)) for _ in range(70)]
+    contents += [workbook(HEADERS, [1999], BAD_ROW), *[workbook(*_sheet(random)) for _ in range(70)]]
     return [
         {"source_path": f"/drop/{number}/{random.choice(FILE_NAMES)}", "modified_at": _moment(random), "content": content}
         for number, content in enumerate(contents)
@@ -127,7 +127,7 @@ def _csv_exports(random: Random) -> list[dict]:
     good = written([HEADERS, GOOD_ROW]) + "\n"
     contents = ["", "\n\n", "\ufeff", '""', "solo\n \nuna", good + '"open', good + "1,2", good + " \n"]
     contents += [good + '"a"b,,,,,,', good + ',,a"b,\\, "c",,', written([HEADERS, *[GOOD_ROW] * 1200])]
-    contents += [written(_sheet(random)) for _ in range(70)]
+    contents += [written([HEADERS, GOOD_ROW, BAD_ROW]), *[written(_sheet(random)) for _ in range(70)]]
     return [
         {
             "file_id": file_id,

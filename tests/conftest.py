@@ -1,17 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from storkline.plans import all_queries
 from storkline.session import get_session
+from storkline.storage.commits import CommitLog
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Result, Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
+    settings = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m"}
+    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = get_session(local_cores=8, settings=settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
@@ -33,3 +39,42 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """The queries that this module's tests ask for. On small tables planning takes the time, so they overlap."""
+
+    def run(query: str, folder: str) -> Result:
+        frame = all_queries()[query](spark, folder)
+        return Result(frame.dtypes, frame.collect())
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    wanted = dict.fromkeys((test.callspec.params["query"], test.callspec.params["data_dir"]) for test in tests)
+    runs = [(query, request.getfixturevalue(folder)) for query, folder in wanted]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query, data_dir) -> Result:
+    """What the test's `query` returns on its `data_dir`."""
+    return started_queries[query, data_dir].result()
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Call with a path to make the next commit below it fail, as if the run were killed after its data."""
+    mark = CommitLog.mark
+
+    def arm(path) -> None:
+        def fail_once(log, commit_id, details):
+            if log.path.startswith(str(path)):
+                monkeypatch.setattr(CommitLog, "mark", mark)
+                raise Stopped(log.path)
+            mark(log, commit_id, details)
+
+        monkeypatch.setattr(CommitLog, "mark", fail_once)
+
+    return arm

@@ -6,12 +6,14 @@ import zipfile
 from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
+from typing import NamedTuple
 from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,12 +24,35 @@ DAY_1, DAY_2, DAY_3 = date(2024, 1, 5), date(2024, 2, 5), date(2024, 3, 5)
 NOON = datetime(2024, 1, 5, 12)
 
 # A made-up sheet that keeps the contract.
-HEADERS = [" Año ", "Periodo de Reporte", "SEXO", "Fecha Nacimiento", "Edad Madre", "Municipio Residencia", "Edad Padre"]
-GOOD_ROW = [2023, 12, "FEMENINO", "2023-12-24", 30, "Villa Uno", 33]
+GOOD_CELLS = {
+    " Año ": 2023,
+    "Periodo de Reporte": 12,
+    "SEXO": "FEMENINO",
+    "Fecha Nacimiento": "2023-12-24",
+    "Edad Madre": 30,
+    "Municipio Residencia": "Villa Uno",
+    "Edad Padre": 33,
+}
+HEADERS, GOOD_ROW = list(GOOD_CELLS), list(GOOD_CELLS.values())
+BAD_ROW = list((GOOD_CELLS | {"Edad Madre": 9}).values())
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
+
+
+class Result(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
+class Stopped(Exception):
+    """Stands for a run that is killed halfway."""
+
+
+def of_query(*names: str):
+    """Mark a test whose `result` is that of the named queries."""
+    return pytest.mark.parametrize("query", names)
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -47,6 +72,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_births(path: Path, *rows: dict) -> str:
+    pq.write_table(arrow_table("birth_rows", rows), path)
+    return str(path)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -57,12 +87,12 @@ def birth(row_id: int, **cells) -> dict:
     return {"row_id": row_id, "numero_certificado": row_id, "ano": "2023", "edad_madre": "30"} | delivery | cells
 
 
-def package(sheet_xml: str, sheet_name: str = "Nacimientos", strings: str = "", styles: str = "", book: str = "") -> bytes:
+def package(rows: str, sheet_name: str = "Nacimientos", strings: str = "", styles: str = "", book: str = "") -> bytes:
     """An XLSX file around the given XML fragments."""
 
     def links(**targets: str) -> str:
         items = "".join(f'<Relationship Id="{k}1" Type="{_LINKS}/{k}" Target="{to}"/>' for k, to in targets.items())
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+        return f"<Relationships {_PACKAGE}>{items}</Relationships>"
 
     sheets = f'<sheets><sheet name="{sheet_name}" sheetId="7" r:id="worksheet1"/></sheets>'
     parts = {
@@ -71,7 +101,7 @@ def package(sheet_xml: str, sheet_name: str = "Nacimientos", strings: str = "",
             worksheet="/xl/worksheets/sheet1.xml", styles="styles.xml", sharedStrings="sharedStrings.xml"
         ),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">{book}{sheets}</workbook>',
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{sheet_xml}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{strings}</sst>",
         "xl/styles.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>",
     }
@@ -91,11 +121,11 @@ def workbook(*rows: list, sheet_name: str = "Nacimientos") -> bytes:
             return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
-    lines = [
-        f'<row r="{number}">' + "".join(cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row)) + "</row>"
-        for number, row in enumerate(rows, 1)
-    ]
-    return package("".join(lines), sheet_name)
+    def line(number: int, row: list) -> str:
+        cells = "".join(cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row))
+        return f'<row r="{number}">{cells}</row>'
+
+    return package("".join(line(number, row) for number, row in enumerate(rows, 1)), sheet_name)
 
 
 def csv_text(*rows: list) -> str:
@@ -114,6 +144,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(query: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(load_sql(query)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -132,12 +167,3 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"\n   got {got}\nwanted {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
-
-
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the query's SQL."""
-    with connect(data_dir) as connection:
-        expected = connection.sql(load_sql(name))
-        types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {expected.columns} {types}"
-        assert_rows(result, expected.fetchall())

@@ -1,16 +1,23 @@
 import pytest
 
 from storkline.plans import all_queries
-from storkline.plans.sql import query_names
-from tests.support import assert_matches_sql
+from storkline.plans.sql import load_sql, query_names
+from tests.support import assert_rows, connect, of_query
 
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
 
-@pytest.mark.parametrize("name", query_names())
-def test_query_returns_what_its_sql_states(spark, name, data_dir):
-    assert_matches_sql(all_queries()[name](spark, data_dir), name, data_dir)
 
+@of_query(*query_names())
+def test_query_returns_what_its_sql_states(result, query, data_dir):
+    with connect(data_dir) as connection:
+        expected = connection.sql(load_sql(query))
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
+        assert_rows(result.rows, expected.fetchall())
 
-@pytest.mark.parametrize("name", all_queries())
-def test_query_takes_empty_tables(spark, name, empty_dir):
-    rows_per_column = {"column_profile": 16, "range_bounds_suggestion": 6}
-    assert len(all_queries()[name](spark, empty_dir).collect()) == rows_per_column.get(name, 0)
+
+@of_query(*all_queries())
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+def test_query_takes_empty_tables(result, query):
+    summary_rows = {"column_profile": 16, "range_bounds_suggestion": 6, "contract_verdict": 1}
+    assert len(result.rows) == summary_rows.get(query, 0)
