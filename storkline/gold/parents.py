@@ -13,7 +13,7 @@ from storkline.storage.scratch import stage
 def parental_age_gap(births: DataFrame) -> DataFrame:
     """Per age of the mother: the mean, spread and exact median of how much older the father is."""
     gap, rows, known = F.col("value"), F.col("rows"), F.col("total")
-    gaps = histogram(births.dropna(subset="edad_madre"), "edad_madre", plausible("edad_padre") - F.col("edad_madre"))
+    gaps = histogram(births.dropna(subset="edad_madre"), ["edad_madre"], plausible("edad_padre") - F.col("edad_madre"))
     squares = F.sum(rows * (gap - F.col("mean")) ** 2)
     return (
         gaps.withColumn("mean", F.sum(gap * rows).over(Window.partitionBy("edad_madre")) / known)

@@ -6,8 +6,8 @@ Births are counted by typed place first, so only the counts are labelled and joi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storkline.operators.places import PLACE, with_residence
-from storkline.register import TEEN_BELOW
+from storkline.operators.places import PLACE, hospital_departments, with_residence
+from storkline.register import OLDER_MOTHER_FROM, TEEN_BELOW
 from storkline.storage.scratch import stage
 
 _BAND_YEARS = 5
@@ -67,3 +67,40 @@ def teen_motherhood_ranking(
         .where(F.col("rank_no") <= places)
         .select("ano", "rank_no", "municipality_id", "municipality_name", "births", "teen_births", "teen_share")
     )
+
+
+def birth_flows(births: DataFrame, hospitals: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Where each department's residents give birth, per year. An unknown department is null."""
+    occurrence = hospital_departments(hospitals, municipalities).withColumnRenamed("department", "hospital_department")
+    residents = Window.partitionBy("ano", "residence_department")
+    return (
+        with_residence(births.groupBy(PLACE, "hospital_id", "ano").count(), municipalities)
+        .join(occurrence, "hospital_id", "left")
+        .groupBy("ano", F.col("department").alias("residence_department"), "hospital_department")
+        .agg(F.sum("count").alias("births"))
+        .withColumn("share_of_residents", F.col("births") / F.sum("births").over(residents))
+    )
+
+
+def public_counts(births: DataFrame, municipalities: DataFrame, min_births: int = 5) -> DataFrame:
+    """Births per municipality, year and age group of the mother, with counts under `min_births` withheld.
+
+    A single withheld count could be worked out from the year's total, so the next smallest is withheld too.
+    """
+    age, count = F.col("edad_madre"), F.col("births")
+    age_group = (
+        F.when(age < TEEN_BELOW, "teenage")
+        .when(age < OLDER_MOTHER_FROM, "middle")
+        .when(age.isNotNull(), "older")
+        .otherwise("unknown")
+    )
+    year = Window.partitionBy("municipality_id", "ano")
+    among_two_smallest = F.row_number().over(year.orderBy(count, "age_group")) <= 2
+    withheld = (count < min_births) | (among_two_smallest & (F.min(count).over(year) < min_births))
+    total = F.sum(count).over(year)
+    return (
+        with_residence(births.groupBy(PLACE, "ano", age_group.alias("age_group")).count(), municipalities)
+        .groupBy("municipality_id", "ano", "age_group")
+        .agg(F.sum("count").alias("births"))
+        .withColumns({"births": F.when(~withheld, count), "year_births": F.when(total >= min_births, total)})
+    )

@@ -100,14 +100,30 @@ def as_of(history: DataFrame, day: date) -> DataFrame:
     return history.where((F.col("valid_from") <= day) & (F.col("is_current") | (F.col("valid_to") > day)))
 
 
+def _beside_previous_row(raw: DataFrame, *columns: str) -> DataFrame:
+    """Every certified row's register `cells` as text, and the same of its certificate's `previous` row."""
+    cells = F.array(*[F.col(name).cast("string") for name in REGISTER_COLUMNS]).alias("cells")
+    versions = certified(conform(raw)).select(CERTIFICATE, *VERSION_ORDER, *columns, cells)
+    return with_previous(versions, CERTIFICATE, VERSION_ORDER, F.struct("row_id", *columns, "cells"))
+
+
+def resent_rows(raw: DataFrame) -> DataFrame:
+    """For every extract and each extract that it follows up: how many rows it repeats and how many it corrects."""
+    unchanged = F.col("cells") == F.col("previous.cells")
+    return (
+        _beside_previous_row(raw, "extract_id")
+        .where(F.col("previous").isNotNull())
+        .groupBy("extract_id", F.col("previous.extract_id").alias("previous_extract_id"))
+        .agg(F.count_if(unchanged).alias("repeated_rows"), F.count_if(~unchanged).alias("corrected_rows"))
+    )
+
+
 def corrections(raw: DataFrame) -> DataFrame:
     """One row per register cell that differs from the same certificate's previous row."""
-    cells = F.array(*[F.col(name).cast("string") for name in REGISTER_COLUMNS]).alias("cells")
-    versions = certified(conform(raw)).select(CERTIFICATE, *VERSION_ORDER, cells)
-    paired = with_previous(versions, CERTIFICATE, VERSION_ORDER, F.struct("row_id", "cells"))
     side_by_side = F.arrays_zip(F.lit(list(REGISTER_COLUMNS)), "previous.cells", "cells")
     return (
-        paired.where(F.col("cells") != F.col("previous.cells"))
+        _beside_previous_row(raw)
+        .where(F.col("cells") != F.col("previous.cells"))
         .select("*", F.inline(side_by_side).alias("column_name", "old_value", "new_value"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .withColumn("previous_row_id", F.col("previous.row_id"))

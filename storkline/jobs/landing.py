@@ -57,14 +57,14 @@ def pending_landings(resolved: DataFrame, landed: DataFrame | None = None) -> Da
     return earliest if landed is None else earliest.join(landed, LANDING, "left_anti")
 
 
-def landed_files(zone: Table, dates: list[date]) -> DataFrame:
-    """The files of these ingest dates that are both committed and still there."""
+def landed_files(zone: Table, dates: list[date] | None = None) -> DataFrame:
+    """The files, of all ingest dates or the given ones, that are both committed and still there."""
     return zone.read(dates, missing_ok=True) if zone.exists() else _no_files(zone.spark)
 
 
-def manifest(zone: Table) -> DataFrame:
-    """Every committed file without its content, but with its size and digest."""
-    return zone.log() if zone.exists() else _described(_no_files(zone.spark))
+def manifest(zone: Table, dates: list[date] | None = None) -> DataFrame:
+    """The committed files without their contents, but with sizes and digests."""
+    return zone.log(dates) if zone.exists() else _described(_no_files(zone.spark))
 
 
 def _no_files(spark: SparkSession) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from storkline.contract import OK, Contract
 from storkline.functions.dates import resolve_ingest_date
-from storkline.operators.sheets import OTHER_COLUMNS, conform_sheets, data_rows, judge_sheets, sheet_cells, widen
+from storkline.operators.sheets import (
+    OTHER_COLUMNS,
+    conform_sheets,
+    data_rows,
+    judge_sheets,
+    repair_headers,
+    sheet_cells,
+    widen,
+)
 from storkline.operators.skew import top_rows
 from storkline.register import BIRTHS, SHEET_NAME
 from storkline.sources.files import read_raw_files
@@ -84,9 +92,17 @@ def publish_workbooks(
     return checked
 
 
-def publish_csv(exports: DataFrame, silver_path: str, contract: Contract = BIRTHS) -> CheckedFiles:
-    """Add every CSV export that passes to silver. Files stand alone; one sent again replaces only itself."""
-    checked = check_files(read_csv_texts(exports), silver_path, contract)
+def publish_csv(
+    exports: DataFrame, silver_path: str, contract: Contract = BIRTHS, repair: bool = False
+) -> CheckedFiles:
+    """Add every CSV export that passes to silver. Files stand alone; one sent again replaces only itself.
+
+    With `repair`, a plainly misspelt header does not cost a file its column.
+    """
+    blocks = read_csv_texts(exports)
+    if repair:
+        blocks = repair_headers(blocks, contract).drop("repaired_columns")
+    checked = check_files(blocks, silver_path, contract)
     publish_files(checked, checked.passed, Table(exports.sparkSession, silver_path, "ingest_date", ["file_id"]))
     return checked
 

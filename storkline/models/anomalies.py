@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from storkline.contract import any_broken
 from storkline.functions.dates import birth_date
-from storkline.functions.names import label
+from storkline.functions.names import absent_names, label
 from storkline.operators.conform import conform
 from storkline.operators.skew import join_summary
-from storkline.quality.headers import missing_columns
+from storkline.quality.headers import with_column_names
 from storkline.register import BIRTHS, LOW_WEIGHT_BELOW, MEASURES, PLAUSIBLE, PRETERM_BELOW, TEEN_BELOW, plausible
 from storkline.storage.scratch import stage
 
@@ -24,6 +24,7 @@ _NORMAL_QUARTILE_RANGE = 1.349
 _LEAST_VOLUME_SPREAD = 0.5
 # An extract weighs as at most this many rows, so that a long one neither sets the norm nor is flagged for trifles.
 _MOST_WEIGHT = 200
+_WATCHED_COLUMNS = (*BIRTHS.columns, *MEASURES)
 _HABIT = ["hospital_id", "signal"]
 
 
@@ -31,7 +32,7 @@ def _signals() -> dict[str, Column]:
     """Conditions on a cleaned row, null where they cannot be told."""
     born = F.col("birth_date")
     return {
-        **{f"null_{name}": F.col(name).isNull() for name in (*BIRTHS.columns, *MEASURES)},
+        **{f"null_{name}": F.col(name).isNull() for name in _WATCHED_COLUMNS},
         **{f"implausible_{name}": ~F.col(name).between(*bounds) for name, bounds in PLAUSIBLE.items()},
         "unparsable_birth_date": F.when(F.col("fecha_nacimiento").isNotNull(), born.isNull()),
         "period_differs_from_birth_month": F.col("periodo_de_reporte") != F.month(born),
@@ -46,7 +47,7 @@ def _signals() -> dict[str, Column]:
 
 
 def _summaries(extracts: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per extract, with the `hits` and `trials` of every signal."""
+    """One row per extract, with its `absent` columns and the `hits` and `trials` of every signal."""
     signals = _signals()
     counts = (
         conform(raw)
@@ -60,9 +61,10 @@ def _summaries(extracts: DataFrame, raw: DataFrame) -> DataFrame:
             F.array(*map(F.count, signals)).alias("trials"),
         )
     )
+    absent = absent_names(_WATCHED_COLUMNS, F.col("names")).alias("absent")
     return (
-        extracts.select("extract_id", "hospital_id", "ingest_date")
-        .join(missing_columns(extracts).select("extract_id", "passed"), "extract_id")
+        with_column_names(extracts)
+        .select("extract_id", "hospital_id", "ingest_date", absent)
         .join(counts, "extract_id", "left")
         .fillna({VOLUME: 0, "out_of_range": False})
     )
@@ -79,7 +81,10 @@ def _share_scores(summaries: DataFrame) -> DataFrame:
     trials = F.least("trials", F.lit(_MOST_WEIGHT))
     hits = observed * trials
     by_signal = F.arrays_zip(F.lit(list(_signals())).alias("signal"), "hits", "trials")
-    shares = summaries.select("extract_id", "hospital_id", F.inline(by_signal)).where("trials > 0")
+    # A column that the sheet lacks is all null, but that is a change of schema, not an oddity of its values.
+    explained = F.array_contains("absent", F.regexp_extract("signal", "^null_(.*)", 1))
+    shares = summaries.select("extract_id", "hospital_id", "absent", F.inline(by_signal))
+    shares = shares.where((trials > 0) & ~explained)
     totals = shares.groupBy(*_HABIT).agg(F.sum(hits).alias("all_hits"), F.sum(trials).alias("all_trials"))
 
     all_hits, all_trials = F.col("all_hits"), F.col("all_trials")
@@ -113,7 +118,7 @@ def score_extracts(extracts: DataFrame, raw: DataFrame, threshold: float = 5.0)
         .groupBy("extract_id")
         .agg(F.max(F.struct(score, "signal", "observed", "usual")).alias("oddest"))
     )
-    keeps_contract = F.col("passed") & ~F.col("out_of_range")
+    keeps_contract = ~F.arrays_overlap("absent", F.lit(list(BIRTHS.required))) & ~F.col("out_of_range")
     return summaries.join(oddest, "extract_id").select(
         "extract_id",
         "hospital_id",

@@ -21,8 +21,8 @@ _SEASON_BIRTHS = 20_000
 def monthly_births(births: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Births by department of residence and month of birth."""
     month_start = F.trunc(birth_date(F.col("fecha_nacimiento")), "month").alias("month_start")
-    by_place = births.groupBy(PLACE, month_start).count()
-    return with_residence(by_place, municipalities).groupBy("department", "month_start").agg(F.sum("count").alias("births"))
+    located = with_residence(births.groupBy(PLACE, month_start).count(), municipalities)
+    return located.groupBy("department", "month_start").agg(F.sum("count").alias("births"))
 
 
 def forecast_births(

@@ -64,9 +64,8 @@ def train_and_score(births: DataFrame, model_path: str, hold_out_from: date = HO
     """
     weighed = _inputs(births).dropna(subset="low_weight")
     inputs = stage(weighed.withColumn("held_out", F.col("ingest_date") >= hold_out_from))
-    cells = stage(
-        inputs.groupBy("held_out", *_PREDICTORS).agg(F.count("*").alias("births"), F.count_if("low_weight").alias("low"))
-    )
+    outcomes = F.count("*").alias("births"), F.count_if("low_weight").alias("low")
+    cells = stage(inputs.groupBy("held_out", *_PREDICTORS).agg(*outcomes))
     training, model = cells.where("NOT held_out").withColumn("label", F.col("low") / F.col("births")), None
     if training.isEmpty():
         logger.warning("no weighed births before %s: every risk is %s", hold_out_from, TYPICAL_RISK)
@@ -83,3 +82,25 @@ def score(births: DataFrame, model_path: str) -> DataFrame:
     """Score later births with a saved model. `low_weight` is null where no plausible weight is known."""
     risks = _risks(_inputs(births), GeneralizedLinearRegressionModel.load(f"{model_path}/model"))
     return risks.select("row_id", "hospital_id", "low_weight", "risk")
+
+
+def compare_hospitals(scored: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Each hospital's low-weight births against the number that its births' risks lead one to expect.
+
+    `stands_out` marks a difference of more than `sigmas` times what chance alone would give.
+    """
+    risk = F.col("risk")
+    observed, expected = F.count_if("low_weight"), F.sum(risk)
+    z_score = F.try_divide(observed - expected, F.sqrt(F.sum(risk * (1 - risk))))
+    return (
+        scored.dropna(subset="low_weight")
+        .groupBy("hospital_id")
+        .agg(
+            F.count("*").alias("births"),
+            observed.alias("observed"),
+            expected.alias("expected"),
+            F.try_divide(observed, expected).alias("ratio"),
+            z_score.alias("z_score"),
+            (F.abs(z_score) > sigmas).alias("stands_out"),
+        )
+    )

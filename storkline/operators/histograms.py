@@ -1,19 +1,19 @@
 """Exact order statistics from value counts.
 
-Days and years take few distinct values, so counting them first leaves a bounded histogram per group. No
-task ever sorts a group's rows.
+Days, years and grams take few distinct values, so counting them first leaves a bounded histogram per
+group. No task ever sorts a group's rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, key: str, value: Column) -> DataFrame:
+def histogram(rows: DataFrame, key: list[str], value: Column) -> DataFrame:
     """Per key and `value`: its `rows`, the non-null values `up_to` and including it, and their `total`."""
-    group = Window.partitionBy(key)
+    group = Window.partitionBy(*key)
     filled = F.when(F.col("value").isNotNull(), F.col("rows"))
     return (
-        rows.groupBy(key, value.alias("value"))
+        rows.groupBy(*key, value.alias("value"))
         .agg(F.count("*").alias("rows"))
         .withColumns({"up_to": F.sum(filled).over(group.orderBy("value")), "total": F.sum(filled).over(group)})
     )

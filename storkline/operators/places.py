@@ -30,6 +30,11 @@ def with_residence(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
     return labelled.join(unambiguous, "place_label", "left").drop("place_label")
 
 
+def hospital_departments(hospitals: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The `department` of every hospital whose municipality is known."""
+    return hospitals.join(municipalities, "municipality_id").select("hospital_id", "department")
+
+
 def match_places(raw: DataFrame, municipalities: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each row's nearest municipality by spelling: 'exact', 'near', 'ambiguous', 'unmatched' or 'missing'.
 

@@ -29,6 +29,10 @@ def _kind(text: Column) -> Column:
     )
 
 
+def _occurs_once(name: Column | str, names: Column) -> Column:
+    return F.array_size(names) - F.array_size(F.array_remove(names, name)) == 1
+
+
 def sheet_cells(blocks: DataFrame) -> DataFrame:
     """One row per data cell that holds a value, untouched, with its position and its column's header."""
     identity = file_columns(blocks)
@@ -46,6 +50,34 @@ def sheet_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
+def repair_headers(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
+    """Respell the headers that plainly stand for a column of the contract, and list those as `repaired_columns`.
+
+    Such a header is nearer to that column than to any other, is off by at most one letter in four, and is
+    the only one of its file that comes so near.
+    """
+
+    def guesses(name: Column) -> Column:
+        columns = [F.lit(column).alias("column") for column in contract.columns]
+        return F.sort_array(F.array(*[F.struct(F.levenshtein(name, each).alias("edits"), each) for each in columns]))
+
+    def meaning(ranked: Column) -> Column:
+        best, runner_up = ranked[0], F.get(ranked, 1)
+        return F.when((4 * best.edits <= F.length(best.column)) & ~best.edits.eqNullSafe(runner_up.edits), best.column)
+
+    def repair(name: Column, meant: Column) -> Column:
+        return F.when((meant != name) & _occurs_once(meant, F.col("_meant")), meant)
+
+    return (
+        blocks.withColumn("_names", column_names(F.col("headers")))
+        .withColumn("_meant", F.transform(F.transform("_names", guesses), meaning))
+        .withColumn("_repairs", F.zip_with("_names", "_meant", repair))
+        .withColumn("headers", F.zip_with("_repairs", "headers", F.ifnull))
+        .withColumn("repaired_columns", F.coalesce(F.array_compact("_repairs"), F.array()))
+        .drop("_names", "_meant", "_repairs")
+    )
+
+
 def conform_sheets(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
     """Cleaned data rows of all files, together with what `judge_sheets` needs to know about each file.
 
@@ -114,10 +146,6 @@ def judge_sheets(conformed: DataFrame, contract: Contract = BIRTHS) -> DataFrame
         "fractional": F.col("fractional"),
         "missing_columns": F.array_size(missing) > 0,
     } | {rule.name: F.col(rule.violations) > 0 for rule in contract.ranges}
-
-    def occurs_once(name: str) -> Column:
-        return F.array_size(names) - F.array_size(F.array_remove(names, name)) == 1
-
     return files.select(
         *identity,
         first_failure(failures).alias("verdict"),
@@ -126,7 +154,7 @@ def judge_sheets(conformed: DataFrame, contract: Contract = BIRTHS) -> DataFrame
         "column_names",
         missing.alias("missing_columns"),
         *[
-            F.when(occurs_once(rule.column), F.col(rule.violations)).alias(rule.violations)
+            F.when(_occurs_once(rule.column, names), F.col(rule.violations)).alias(rule.violations)
             for rule in contract.ranges
         ],
         "problem",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storkline.jobs.certificates import corrections, extend_history, upsert_certificates
+from storkline.jobs.certificates import corrections, extend_history, resent_rows, upsert_certificates
 from storkline.sources.tables import read_table
 from storkline.storage.scratch import scratch_folder
 
@@ -20,3 +20,8 @@ def certificate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell by cell, what hospitals changed when they sent a certificate again."""
     return corrections(read_table(spark, data_dir, "birth_rows"))
+
+
+def extract_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which extracts repeat or correct the certificates of which others."""
+    return resent_rows(read_table(spark, data_dir, "birth_rows"))

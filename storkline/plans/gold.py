@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storkline.gold import counts, hospitals, parents, residence
+from storkline.gold import counts, hospitals, newborns, parents, residence
 from storkline.operators.versions import current_births
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
@@ -48,6 +48,22 @@ def gold_teen_motherhood_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return residence.teen_motherhood_ranking(_births(spark, data_dir), municipalities)
 
 
+def gold_birth_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births by the department where the mother lives and the department where she gave birth."""
+    places = read_table(spark, data_dir, "hospitals"), read_table(spark, data_dir, "municipalities")
+    return residence.birth_flows(_births(spark, data_dir), *places)
+
+
+def gold_public_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births per municipality, year and age group, withholding counts so small that they could identify a mother."""
+    return residence.public_counts(_births(spark, data_dir), read_table(spark, data_dir, "municipalities"))
+
+
+def gold_weight_for_gestation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's own growth chart: percentiles of birth weight by sex and week of pregnancy."""
+    return newborns.weight_for_gestation(_births(spark, data_dir))
+
+
 def gold_parental_age_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age of the mother, how much older fathers are and how often their age is unknown."""
     return parents.parental_age_gap(_births(spark, data_dir))

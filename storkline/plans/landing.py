@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storkline.jobs.landing import land, land_rows, resume_landing
+from storkline.jobs.landing import land, land_rows, plan_resume, resume_landing
+from storkline.quality.zones import verify_raw_zone
 from storkline.sources.tables import read_table
 from storkline.storage.scratch import scratch_folder
 
@@ -13,6 +14,15 @@ def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land(requests, workbooks, scratch_folder(spark))
 
 
+def pending_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that still have to land, because their file is not both committed and present."""
+    return plan_resume(
+        read_table(spark, data_dir, "run_requests"),
+        read_table(spark, data_dir, "workbooks"),
+        read_table(spark, data_dir, "zone_entries"),
+    )
+
+
 def raw_landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land what stopped runs left undone; one row per landing with what was found and done."""
     return resume_landing(
@@ -23,6 +33,13 @@ def raw_landing_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_zone_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every requested workbook, then hash the stored bytes anew; one row per raw file with its state."""
+    raw_path = scratch_folder(spark)
+    land(read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "workbooks"), raw_path)
+    return verify_raw_zone(spark, raw_path)
+
+
 def raw_rows_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the rows of every extract unchanged under their ingest date; one row per committed extract."""
     zone = land_rows(read_table(spark, data_dir, "birth_rows"), scratch_folder(spark), "extract_id")

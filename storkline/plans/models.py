@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storkline.models import anomalies, clusters, education, father_age, forecast, low_weight, regression
+from storkline.models import anomalies, clusters, education, father_age, forecast, low_weight, nowcast, regression
 from storkline.models.linkage import link_births
 from storkline.models.match_weights import link_probable_births
 from storkline.operators.versions import current_births
@@ -39,6 +39,11 @@ def low_weight_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return low_weight.train_and_score(_births(spark, data_dir), scratch_folder(spark))
 
 
+def hospital_low_weight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's low-weight births against what the risks of its births lead one to expect."""
+    return low_weight.compare_hospitals(low_weight_risk_model(spark, data_dir))
+
+
 def birth_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, how birth weight depends on weeks, prenatal visits and the mother's age."""
     return regression.weight_by_hospital(_births(spark, data_dir))
@@ -55,6 +60,11 @@ def births_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_births(_births(spark, data_dir), read_table(spark, data_dir, "municipalities"))
 
 
+def late_births_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's births, allowing for those that hospitals have yet to report."""
+    return nowcast.nowcast_births(read_table(spark, data_dir, "birth_rows"))
+
+
 def extract_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike its hospital's other extracts each extract is, and in what."""
     extracts, rows = read_table(spark, data_dir, "extracts"), read_table(spark, data_dir, "birth_rows")

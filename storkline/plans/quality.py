@@ -6,7 +6,7 @@ from storkline.operators.conform import check
 from storkline.operators.places import match_places
 from storkline.quality import cells, deliveries, headers, profile, rules, sketches, zones
 from storkline.register import BIRTHS
-from storkline.sources.sheets import read_csv_texts
+from storkline.sources.sheets import read_csv_texts, read_workbooks
 from storkline.sources.tables import read_table
 from storkline.storage.scratch import scratch_folder
 
@@ -88,6 +88,17 @@ def text_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cleaning_effects(read_table(spark, data_dir, "birth_rows"))
 
 
+def source_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which null tokens each column holds, and how often padding keeps one from being read as null."""
+    return cells.null_token_use(read_table(spark, data_dir, "birth_rows"))
+
+
+def drop_placeholder_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each workbook loses with each of its placeholder columns."""
+    workbooks = read_table(spark, data_dir, "workbooks").select("source_path", "content")
+    return cells.placeholder_losses(read_workbooks(workbooks))
+
+
 def integer_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that lenient integer conversion loses or truncates."""
     return cells.lossy_integers(read_table(spark, data_dir, "birth_rows"))
@@ -116,6 +127,11 @@ def municipality_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_places(read_table(spark, data_dir, "birth_rows"), read_table(spark, data_dir, "municipalities"))
 
 
+def contract_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations and the first failure of all birth rows taken as one delivery."""
+    return check(read_table(spark, data_dir, "birth_rows"))
+
+
 def contract_verdict_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations and the verdict of every ingest date, without publishing."""
     return check(read_table(spark, data_dir, "birth_rows"), by=["ingest_date"])

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from storkline.jobs import silver_files, silver_rows
 from storkline.jobs.ingest import ingest
 from storkline.operators.conform import conform
-from storkline.operators.sheets import conform_sheets, judge_sheets
+from storkline.operators.sheets import conform_sheets, judge_sheets, repair_headers
 from storkline.register import CERTIFICATE, REGISTER_COLUMNS
-from storkline.sources.sheets import read_workbooks
+from storkline.sources.sheets import read_csv_texts, read_workbooks
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
 from storkline.storage.table import Table
@@ -26,6 +26,13 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table.open(spark, silver_path).read()
 
 
+def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill silver; the rows and columns of every published date, from the commit log and without a scan."""
+    silver_path = scratch_folder(spark)
+    silver_rows.backfill(spark, table_path(data_dir, "birth_rows"), silver_path)
+    return Table.open(spark, silver_path).log().select("ingest_date", "row_count", "column_count", "column_names")
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish good rows and quarantine the others; both tables together, with each row's destination."""
     silver, quarantine = silver_rows.publish_with_quarantine(
@@ -77,6 +84,13 @@ def silver_publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("file_id", "row_no", "dataset_id", "ingest_date", *REGISTER_COLUMNS)
 
 
+def silver_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV export's plainly misspelt columns, and the verdict that it gets once they are respelt."""
+    exports = read_table(spark, data_dir, "csv_exports").select("file_id", "content")
+    verdicts = judge_sheets(conform_sheets(repair_headers(read_csv_texts(exports))))
+    return verdicts.select("file_id", "repaired_columns", "verdict", "row_count")
+
+
 def silver_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply CSV exports as re-deliveries; one row per dataset and date with what it ends up holding."""
     return silver_files.republish(read_table(spark, data_dir, "csv_exports"), scratch_folder(spark))

@@ -49,6 +49,34 @@ def cleaning_effects(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> D
     )
 
 
+def null_token_use(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Per column and null token: the cells that it `nulled`, and those that padding `kept_as_text`."""
+    cell, token = F.col("cell"), F.col("token")
+    return (
+        raw.unpivot([], list(columns), "column_name", "cell")
+        .withColumn("token", trim(cell))
+        .where(is_null_token(token) & (token != ""))
+        .groupBy("column_name", token)
+        .agg(F.count_if(cell == token).alias("nulled"), F.count_if(cell != token).alias("kept_as_text"))
+    )
+
+
+def placeholder_losses(blocks: DataFrame) -> DataFrame:
+    """The placeholder columns that hold values, which silver drops. A full one has likely lost its header."""
+    identity = file_columns(blocks)
+    width = F.array_max(F.transform("rows", F.array_size))
+    name = F.get("names", "column_no")
+    texts = F.transform("rows", lambda cells: clean_text(F.get(cells, "column_no")))
+    return (
+        blocks.withColumn("names", column_names(F.col("headers")))
+        .withColumn("column_no", F.explode(F.sequence(F.lit(0), width)))
+        .where(name.isNull() | is_placeholder(name))
+        .groupBy(*identity, "column_no", F.get("headers", "column_no").alias("header"))
+        .agg(F.sum(F.array_size(F.array_compact(texts))).alias("dropped_cells"))
+        .where("dropped_cells > 0")
+    )
+
+
 def lossy_integers(raw: DataFrame, columns: Sequence[str] = BIRTHS.integers) -> DataFrame:
     """Each distinct text that lenient conversion turns to null or truncates, with how often it occurs."""
     text = F.col("cell_text")

@@ -68,7 +68,7 @@ def first_report_delays(raw: DataFrame, late_after_days: int = 45) -> DataFrame:
     delays = first_versions(conform(raw)).select("hospital_id", delay.alias("days")).where("days >= 0")
     total = F.col("total")
     return (
-        histogram(delays, "hospital_id", F.col("days"))
+        histogram(delays, ["hospital_id"], F.col("days"))
         .groupBy("hospital_id")
         .agg(
             F.sum("rows").alias("births"),

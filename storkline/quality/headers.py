@@ -11,8 +11,8 @@ from storkline.register import BIRTHS
 _NAMES = "names"
 
 
-def _named(extracts: DataFrame) -> DataFrame:
-    """Add the column names; a missing header row counts as an empty one."""
+def with_column_names(extracts: DataFrame) -> DataFrame:
+    """Add the column `names`; a missing header row counts as an empty one."""
     return extracts.withColumn(_NAMES, column_names(F.coalesce("headers", F.array())))
 
 
@@ -21,7 +21,7 @@ def header_names(extracts: DataFrame) -> DataFrame:
     repeated = F.filter("sorted", lambda name, index: name == F.get("sorted", index + 1))
     name = F.col("column_name")
     return (
-        _named(extracts)
+        with_column_names(extracts)
         .withColumn("sorted", F.sort_array(kept_names(F.col(_NAMES))))
         .withColumn("repeated", repeated)
         .select("extract_id", "headers", "repeated", F.posexplode(_NAMES).alias("column_no", "column_name"))
@@ -39,7 +39,7 @@ def header_names(extracts: DataFrame) -> DataFrame:
 def missing_columns(extracts: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
     """One row per extract with the required and the optional columns that it lacks."""
     return (
-        _named(extracts)
+        with_column_names(extracts)
         .select(
             "extract_id",
             absent_names(contract.required, F.col(_NAMES)).alias("missing_required"),
@@ -59,7 +59,7 @@ def suggest_repairs(extracts: DataFrame, max_distance: int = 3, contract: Contra
 
     nearest = F.array_min(F.filter(F.transform(_NAMES, as_candidate), lambda found: found.distance >= 0))
     return (
-        _named(extracts)
+        with_column_names(extracts)
         .withColumn("missing_column", F.explode(absent_names(contract.required, F.col(_NAMES))))
         .withColumn("nearest", nearest)
         .select(
@@ -77,7 +77,8 @@ def schema_changes(extracts: DataFrame) -> DataFrame:
     order = ["ingest_date", "received_at", "extract_id"]
     # A name holds no space, so the set travels as one text, which is smaller and compares faster.
     names = F.sort_array(F.array_distinct(kept_names(F.col(_NAMES))))
-    schemas = _named(extracts).select("hospital_id", *order, F.concat_ws(" ", F.lit("#"), names).alias("schema"))
+    schema = F.concat_ws(" ", F.lit("#"), names).alias("schema")
+    schemas = with_column_names(extracts).select("hospital_id", *order, schema)
     paired = with_previous(schemas, "hospital_id", order, F.struct("extract_id", "schema"))
     now, before = F.split("schema", " "), F.split("previous.schema", " ")
     return paired.where(F.col("schema") != F.col("previous.schema")).select(

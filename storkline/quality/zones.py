@@ -1,9 +1,11 @@
 """Audits of listed zones and of the drop folder: what stopped runs and repeated deliveries leave behind."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storkline.jobs.landing import LANDING, REQUEST_ORDER, resolve_requests, usable
+from storkline.jobs.landing import LANDING, REQUEST_ORDER, landed_files, manifest, raw_zone, resolve_requests, usable
 from storkline.operators.skew import join_summary, top_rows
 from storkline.sources.listing import FOLDER, MARKER, folder_date, latest_entries, raw_listing
 from storkline.storage.scratch import stage
@@ -84,6 +86,17 @@ def changed_sources(requests: DataFrame, sources: DataFrame, entries: DataFrame)
     )
 
 
+def verify_raw_zone(spark: SparkSession, raw_path: str, dates: list[date] | None = None) -> DataFrame:
+    """Whether each committed raw file, of all ingest dates or the given ones, is 'intact', 'altered' or 'missing'.
+
+    The raw zone is the only copy from which silver can be rebuilt, so its bytes are hashed anew.
+    """
+    zone, digest = raw_zone(spark, raw_path), F.col("digest")
+    stored = landed_files(zone, dates).select(*LANDING, F.sha2("content", 256).alias("digest"))
+    state = F.when(digest.isNull(), "missing").when(digest == F.col("sha256"), "intact").otherwise("altered")
+    return manifest(zone, dates).join(stored, LANDING, "left").select(*LANDING, "sha256", state.alias("state"))
+
+
 def identical_files(sources: DataFrame) -> DataFrame:
     """Every file whose bytes also lie under another path, with the earliest of its group as the original.
 

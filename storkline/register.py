@@ -55,6 +55,7 @@ PLAUSIBLE = {
 LOW_WEIGHT_BELOW = 2500
 PRETERM_BELOW = 37
 TEEN_BELOW = 20
+OLDER_MOTHER_FROM = 35
 
 
 def plausible(name: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storkline.functions.dates import birth_date
 from storkline.jobs.certificates import VERSION_COLUMNS
 from storkline.operators.conform import rows_in_range
+from storkline.operators.places import hospital_departments
 from storkline.operators.versions import certified, last_versions
 from storkline.register import CERTIFICATE
 from storkline.storage.merge import merge
@@ -49,7 +50,7 @@ def start_daily_counts(
     """
     counts = Table(raw.sparkSession, table_path)
     seen = Table(raw.sparkSession, f"{table_path}/_seen", "birth_year", ["batch_id"])
-    departments = hospitals.join(municipalities, "municipality_id").select("hospital_id", "department")
+    departments = hospital_departments(hospitals, municipalities)
     day = ["department", "birth_date"]
     week = Window.partitionBy("department").orderBy(F.unix_date("birth_date")).rangeBetween(-6, 0)
 

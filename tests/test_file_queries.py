@@ -135,3 +135,28 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_cells(result, data_d
             inferred = next((kind for kind, test in fits.items() if all(map(test, texts))), "string")
             expected.append((file["file_id"], position, name, len(texts), inferred))
     assert_rows(result.rows, expected)
+
+
+@of_query("drop_placeholder_columns")
+def test_values_without_a_header_are_counted_before_they_are_dropped(result, data_dir):
+    expected = []
+    for file in table_rows(data_dir, "workbooks"):
+        for position, (header, *cells) in enumerate(zip(*by_hand.workbook_grid(file["content"]) or [])):
+            filled = sum(by_hand.text(cell) is not None for cell in cells)
+            if filled and by_hand.name(header or "unnamed").startswith("unnamed"):
+                expected.append((file["source_path"], position, header, filled))
+    assert_rows(result.rows, expected)
+
+
+@of_query("silver_header_repair")
+def test_repairs_only_supply_absent_columns(result, data_dir):
+    repairs = {row.file_id: row for row in result.rows}
+    assert any(row.repaired_columns for row in result.rows)
+    for file, sheet in sheets(data_dir, "csv_exports"):
+        _, repaired, verdict, row_count = repairs[file["file_id"]]
+        assert row_count == sheet.row_count
+        if repaired:
+            assert set(repaired) <= set(REGISTER_COLUMNS) - set(sheet.names)
+            assert verdict != "missing_columns" or set(sheet.missing) - set(repaired)
+        else:
+            assert verdict == sheet.verdict

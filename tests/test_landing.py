@@ -5,9 +5,12 @@ import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from storkline.errors import MissingInput
 from storkline.jobs.landing import land, land_file, land_rows, raw_zone, resume_landing
+from storkline.quality.zones import verify_raw_zone
+from storkline.storage.scratch import stage
 from tests.support import DAY_1, DAY_2, NOON, Stopped, assert_rows, files_under, frame
 
 
@@ -69,10 +72,18 @@ def test_a_restart_redoes_only_what_was_not_committed(spark, raw, stop_before_co
 def test_a_commit_without_its_file_does_not_skip(spark, tmp_path, raw):
     land(requests(spark, "a"), sources(spark, a=b"old"), raw)
     shutil.rmtree(next(tmp_path.glob("raw/commit_id=*")))
+    assert verify_raw_zone(spark, raw).first().state == "missing"
     assert land(requests(spark, "a"), sources(spark, a=b"new"), raw).first().status == "landed"
     assert landed(spark, raw) == {"a": b"new"}
 
 
+def test_an_altered_raw_file_is_found_out(spark, tmp_path, raw):
+    land(requests(spark, "a", "b"), sources(spark, a=b"a", b=b"b"), raw)
+    folder = str(next(tmp_path.glob("raw/commit_id=*/ingest_date=*")))
+    stage(spark.read.parquet(folder)).withColumn("content", F.lit(b"a")).write.parquet(folder, mode="overwrite")
+    assert_rows(verify_raw_zone(spark, raw, [DAY_1]).select("file_name", "state"), [("a", "intact"), ("b", "altered")])
+
+
 def test_resuming_writes_only_what_the_listing_lacks(spark, raw):
     folder = {"dataset_id": 1, "layer": "raw", "folder": f"ingest_date={DAY_1}", "modified_at": NOON}
     entries = frame(spark, "zone_entries", [folder | {"entry_name": name} for name in ("_SUCCESS", "a")])

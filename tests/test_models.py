@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storkline.models import father_age, low_weight
 from storkline.models.forecast import forecast_births
+from storkline.models.nowcast import nowcast_births
 from storkline.models.regression import weight_by_hospital
 from storkline.operators.versions import current_births
 from storkline.register import EDUCATION_LEVELS
@@ -20,7 +21,7 @@ from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from tests import by_hand
 from tests.by_hand import label, within
-from tests.support import assert_rows, of_query, table_rows
+from tests.support import assert_rows, birth, frame, of_query, table_rows
 
 HOLD_OUT = date(2024, 1, 1)
 
@@ -180,3 +181,31 @@ def test_the_forecast_does_not_see_the_months_it_predicts(spark, sample_dir, bir
     earlier = births.where(~F.col("fecha_nacimiento").contains("2024"))
     full, blind = (forecast_births(rows, municipalities).drop("actual_births") for rows in (births, earlier))
     assert_rows(blind, full.collect())
+
+
+def test_hospitals_are_compared_with_their_own_risks(spark):
+    births = [(1, number < 50, 0.5) for number in range(100)] + [(2, number < 22, 0.1) for number in range(100)]
+    scored = spark.createDataFrame([*births, (2, None, 0.9)], ["hospital_id", "low_weight", "risk"])
+    expected = [(1, 100, 50, 50.0, 1.0, 0.0, False), (2, 100, 22, 10.0, 2.2, 4.0, True)]
+    assert_rows(low_weight.compare_hospitals(scored), expected)
+
+
+def test_the_nowcast_restores_a_steady_pattern_of_delays(spark):
+    reports = [(month, month + delay) for month in range(1, 7) for delay in (0, 1, 1, 1, 3) if month + delay <= 6]
+    rows = [
+        birth(row_id, fecha_nacimiento=f"2024-{born:02d}-01", ingest_date=date(2024, reported, 5))
+        for row_id, (born, reported) in enumerate(reports)
+    ]
+    resent = birth(100, numero_certificado=0, fecha_nacimiento="2024-01-01", ingest_date=date(2024, 6, 5))
+    unusable = [birth(101 + at, fecha_nacimiento=typed) for at, typed in enumerate(["2020-01-01", "2030-01-01", None])]
+    estimates = nowcast_births(frame(spark, "birth_rows", [*rows, resent, *unusable]))
+    known = [5, 5, 5, 4, 4, 1]
+    assert_rows(estimates, [(date(2024, month, 1), count, count / 5, 5.0) for month, count in enumerate(known, 1)])
+
+
+def test_the_nowcast_comes_nearer_to_the_final_counts_than_the_reports(spark, sample_dir):
+    raw = read_table(spark, sample_dir, "birth_rows")
+    final = dict(nowcast_births(raw).select("month_start", "reported_births").collect())
+    early = nowcast_births(raw.where(F.col("ingest_date") < HOLD_OUT)).collect()
+    error = sum(abs(row.estimated_births - final[row.month_start]) for row in early)
+    assert error < 0.6 * sum(final[row.month_start] - row.reported_births for row in early)

@@ -15,6 +15,7 @@ from tests.support import (
     DAY_1,
     DAY_2,
     DAY_3,
+    GOOD_CELLS,
     GOOD_ROW,
     HEADERS,
     NOON,
@@ -104,6 +105,19 @@ def test_the_combined_table_loses_no_column_however_many_there_are(spark, silver
     assert_rows(published(spark, silver, "file_id", "row_no", "sala", "other_columns"), expected)
 
 
+def test_only_plain_misspellings_are_repaired(spark, silver):
+    def renamed(file_id, old, *new):
+        cells = GOOD_CELLS | dict.fromkeys(new, GOOD_CELLS[old])
+        del cells[old]
+        return export(file_id, 1, cells.values(), headers=cells)
+
+    plain = renamed(1, "Edad Madre", "EDAD-MADRE")
+    too_far, either_parent = renamed(2, " Año ", "No"), renamed(3, "Edad Madre", "Edad adre")
+    rivals = renamed(4, "Edad Madre", "Edad Madr", "Eda Madre")
+    silver_files.publish_csv(frame(spark, "csv_exports", [plain, too_far, either_parent, rivals]), silver, repair=True)
+    assert_rows(published(spark, silver, "file_id", "edad_madre"), [(1, 30)])
+
+
 def test_unreadable_workbooks_are_listed_with_the_reason(spark, silver):
     files = [{"source_path": "/a", "content": workbook(["h"], [1])}, {"source_path": "/b", "content": workbook()}]
     assert_rows(silver_files.unpack_workbooks(frame(spark, "workbooks", files), silver), [("/a", 1, 0, "h", "1")])
