@@ -9,6 +9,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +18,30 @@ from storkline.contract import OK
 from storkline.errors import ContractViolation, IntegrityError, MissingInput
 from storkline.functions.dates import resolve_ingest_date
 from storkline.gold.counts import raw_to_gold
+from storkline.gold.tables import publish_statistics
 from storkline.jobs.ingest import ingest_file, publish_landed
 from storkline.jobs.landing import land_file
 from storkline.jobs.silver_files import publish_workbooks
 from storkline.jobs.silver_rows import backfill, publish_extract, publish_with_quarantine
+from storkline.operators.versions import last_versions
 from storkline.plans import all_queries
+from storkline.quality.zones import folder_states, folders_to_rerun, verify_raw_zone
 from storkline.register import SHEET_NAME, SOURCE_NAME
 from storkline.session import get_session
 from storkline.sources.files import watch_folder
-from storkline.sources.tables import read_csv_rows
+from storkline.sources.listing import list_zones
+from storkline.sources.tables import read_csv_rows, read_table
+from storkline.storage.filesystem import Location
+from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from storkline.streaming.running import drain
 from storkline.streaming.silver import start_workbooks
 from storkline.warehouse.export import export_rows
 from storkline.warehouse.load import load_catalog_table
+from storkline.warehouse.star import publish_star
 
 _SHOWN_ROWS = 50
+_SHOWN_WIDTH = 250
 
 _ARGUMENTS = {
     "source": {"help": "the source file or folder"},
@@ -40,7 +49,7 @@ _ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--raw": {"required": True, "help": "the raw zone or raw table"},
     "--silver": {"required": True, "help": "the silver table"},
-    "--gold": {"required": True, "help": "the gold table"},
+    "--gold": {"required": True, "help": "the folder for the gold output"},
     "--quarantine": {"required": True, "help": "the table for rows that break a rule"},
     "--stage": {"required": True, "help": "the folder for the exported files"},
     "--into": {"required": True, "help": "the name of a table in the session's catalog"},
@@ -57,6 +66,14 @@ _ARGUMENTS = {
 }
 
 
+def _dates(given: Namespace) -> list[date] | None:
+    return [given.date] if given.date else None
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
+
+
 def _report_profile(profile: Row) -> None:
     print(f"published {profile.row_count} rows in {profile.column_count} columns: {', '.join(profile.column_names)}")
 
@@ -65,7 +82,7 @@ def _report_verdicts(verdicts: DataFrame, subject: str) -> None:
     rejected = verdicts.where(F.col("verdict") != OK).select(subject, "verdict").orderBy(subject)
     print(f"published: {verdicts.where(F.col('verdict') == OK).count()}")
     if first := rejected.first():
-        rejected.show(_SHOWN_ROWS, truncate=False)
+        _show(rejected)
         raise ContractViolation(first.verdict, f"{first[subject]} is the first of {rejected.count()} rejected")
 
 
@@ -113,22 +130,50 @@ def _watch(spark: SparkSession, given: Namespace) -> None:
     drain(start_workbooks(watch_folder(spark, given.source), given.silver, given.checkpoint, given.every, given.sheet))
 
 
-def _gold(spark: SparkSession, given: Namespace) -> None:
+def _counts(spark: SparkSession, given: Namespace) -> None:
     """Backfill silver from a raw table of rows, then count the births."""
     _, verdicts = raw_to_gold(spark, given.raw, given.silver, given.gold)
     _report_verdicts(verdicts, "ingest_date")
 
 
+def _places(spark: SparkSession, given: Namespace) -> list[DataFrame]:
+    return [read_table(spark, given.data, name) for name in ("hospitals", "municipalities")]
+
+
+def _statistics(spark: SparkSession, given: Namespace) -> None:
+    """Publish all tables of birth statistics from silver."""
+    print(*publish_statistics(Table.open(spark, given.silver), *_places(spark, given), given.gold), sep="\n")
+
+
+def _star(spark: SparkSession, given: Namespace) -> None:
+    """Publish silver's current births as a star schema."""
+    publish_star(last_versions(Table.open(spark, given.silver).read()), *_places(spark, given), given.gold)
+
+
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Stage silver's ingest dates, by default all, as CSV files for a bulk loader, and list the files."""
-    dates = given.date and [given.date]
-    exported = export_rows(Table.open(spark, given.silver).read(dates), given.stage)
-    exported.log(dates).select("ingest_date", "file", "row_count").show(_SHOWN_ROWS, truncate=False)
+    exported = export_rows(Table.open(spark, given.silver).read(_dates(given)), given.stage)
+    _show(exported.log(_dates(given)).select("ingest_date", "file", "row_count"))
 
 
 def _load(spark: SparkSession, given: Namespace) -> None:
     """Load silver's ingest dates, by default all, into a warehouse table."""
-    load_catalog_table(Table.open(spark, given.silver), given.into, given.date and [given.date]).show(_SHOWN_ROWS)
+    _show(load_catalog_table(Table.open(spark, given.silver), given.into, _dates(given)))
+
+
+def _verify(spark: SparkSession, given: Namespace) -> None:
+    """Hash the raw zone's files anew, by default those of all ingest dates."""
+    if damaged := verify_raw_zone(spark, given.raw, _dates(given)).where("state != 'intact'").first():
+        raise IntegrityError(f"a raw file is {damaged.state}: {damaged.asDict()}")
+
+
+def _audit(spark: SparkSession, given: Namespace) -> None:
+    """Show what stopped runs left in zones of loose files, whose dated folders are committed by _SUCCESS."""
+    paths = {"raw": given.raw, "silver": given.silver}
+    zones = [(given.dataset, layer, Location(spark, path).uri()) for layer, path in paths.items()]
+    entries = stage(list_zones(spark.createDataFrame(zones, ["dataset_id", "layer", "uri"])))
+    _show(folder_states(entries).where("state != 'committed' OR ingest_date IS NULL"))
+    _show(folders_to_rerun(entries))
 
 
 def _compact(spark: SparkSession, given: Namespace) -> None:
@@ -144,7 +189,7 @@ def _query(spark: SparkSession, given: Namespace) -> None:
     if given.out:
         result.write.parquet(given.out)
     else:
-        result.show(_SHOWN_ROWS)
+        _show(result)
 
 
 _COMMANDS = {
@@ -156,9 +201,13 @@ _COMMANDS = {
     "backfill": (_backfill, "--raw --silver --date"),
     "quarantine": (_quarantine, "--raw --silver --quarantine --date"),
     "watch": (_watch, "source --silver --checkpoint --every --sheet"),
-    "gold": (_gold, "--raw --silver --gold"),
+    "counts": (_counts, "--raw --silver --gold"),
+    "statistics": (_statistics, "--silver --data --gold"),
+    "star": (_star, "--silver --data --gold"),
     "export": (_export, "--silver --stage --date"),
     "load": (_load, "--silver --into --date"),
+    "verify": (_verify, "--raw --date"),
+    "audit": (_audit, "--raw --silver --dataset"),
     "compact": (_compact, "table"),
     "query": (_query, "name --data --out"),
 }

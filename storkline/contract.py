@@ -46,7 +46,9 @@ class Contract:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return self.required + self.optional
+        """Every column that the contract says anything about, the required ones first."""
+        ranged = (rule.column for rule in self.ranges)
+        return tuple(dict.fromkeys((*self.required, *self.optional, *self.integers, *self.categoricals, *ranged)))
 
     def require(self, columns: Iterable[str]) -> None:
         """Raise, naming every required column that `columns` lacks."""

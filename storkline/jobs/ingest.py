@@ -28,10 +28,10 @@ def _silver(spark: SparkSession, silver_path: str) -> Table:
     return Table(spark, silver_path, partition_by="ingest_date", split_by=["dataset_id"])
 
 
-def _publish(files: DataFrame, silver_path: str, sheet_name: str, contract: Contract) -> DataFrame:
-    """Publish one raw workbook per dataset and date. Returns the verdicts."""
-    checked = check_files(read_workbooks(files.select(*_PARTITION, "content"), sheet_name), silver_path, contract)
-    publish_files(checked, checked.passed, _silver(files.sparkSession, silver_path))
+def _publish(blocks: DataFrame, silver_path: str, contract: Contract) -> DataFrame:
+    """Publish one sheet per dataset and date. Returns the verdicts."""
+    checked = check_files(blocks, silver_path, contract)
+    publish_files(checked, checked.passed, _silver(blocks.sparkSession, silver_path))
     return checked.verdicts
 
 
@@ -55,8 +55,8 @@ def ingest(
     manifest = land_resolved(resolved, sources, raw_path)
 
     files = landed_files(raw_zone(spark, raw_path), partition_values(resolved))
-    named = files.where(F.col("file_name") == source_name).join(requested, _PARTITION, "left_semi")
-    verdicts = _publish(named, silver_path, sheet_name, contract)
+    named = files.where(F.col("file_name") == source_name).select(*_PARTITION, "content")
+    verdicts = _publish(read_workbooks(named, sheet_name, only=requested), silver_path, contract)
 
     raw_files = manifest.groupBy(*_PARTITION).agg(F.count("*").alias("raw_files"))
     statuses = verdicts.select(*_PARTITION, F.col("verdict").alias("status"))
@@ -90,7 +90,7 @@ def publish_landed(
     source = files.where((F.col("dataset_id") == dataset_id) & (file_name(F.col("source_path")) == source_name))
     if source.isEmpty():
         raise MissingInput(f"no raw file {source_name} of dataset {dataset_id} for {day} under {raw_path}")
-    profile = _publish(source, silver_path, sheet_name, contract).first()
+    profile = _publish(read_workbooks(source.select(*_PARTITION, "content"), sheet_name), silver_path, contract).first()
     if profile.verdict != OK:
         raise ContractViolation(profile.verdict, f"{source_name} was not published: {profile.asDict()}")
     return profile

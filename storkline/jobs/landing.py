@@ -96,14 +96,15 @@ def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
 def land_resolved(resolved: DataFrame, sources: DataFrame, raw_path: str, force: bool = False) -> DataFrame:
     """Land what the resolved requests ask for, unless it is both committed and still there.
 
-    Returns the manifest entries of the requested dates, with `is_new` true for those of this run.
+    Returns the manifest entries of the requested datasets and dates, with `is_new` true for those of this run.
     """
     zone = raw_zone(resolved.sparkSession, raw_path)
     if not zone.exists():
         return _copy(pending_landings(resolved), sources, zone).withColumn("is_new", F.lit(True))
 
-    dates = partition_values(resolved)
-    held = stage(zone.log(dates).join(landed_files(zone, dates), LANDING, "left_semi"))
+    dates, requested = partition_values(resolved), resolved.select("dataset_id", "ingest_date").distinct()
+    present = landed_files(zone, dates).select(*LANDING).join(requested, requested.columns, "left_semi")
+    held = stage(zone.log(dates).join(present, LANDING, "left_semi"))
     new = _copy(pending_landings(resolved, None if force else held), sources, zone)
     kept = held.join(new, LANDING, "left_anti").withColumn("is_new", F.lit(False))
     return kept.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)

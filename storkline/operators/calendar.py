@@ -1,10 +1,11 @@
 """The calendar of ingest dates that a table holds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def ingest_calendar(rows: DataFrame) -> DataFrame:
-    """The distinct ingest dates with their `date_no`, from 1. One row per day, so one task can order them."""
-    one_group = Window.partitionBy(F.col("ingest_date").isNull()).orderBy("ingest_date")
-    return rows.select("ingest_date").distinct().withColumn("date_no", F.row_number().over(one_group))
+    """The distinct ingest dates with their `date_no`, from 1. There is one per day at most, so they fit in a row."""
+    days = rows.select("ingest_date").distinct().agg(F.sort_array(F.collect_list("ingest_date")).alias("days"))
+    numbered = days.select(F.posexplode("days").alias("position", "ingest_date"))
+    return numbered.select("ingest_date", (F.col("position") + 1).alias("date_no"))

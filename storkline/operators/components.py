@@ -1,27 +1,55 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storkline.storage.scratch import stage
 
+# A task looks at this many Arrow batches of edges at a time, by default a million edges.
+_BATCHES_AT_A_TIME = 100
+
+
+def _roots(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0: the least node that the edges connect each with."""
+    roots = np.arange(size)
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the name with the least hash among the nodes that the edges at hand connect it with."""
+    while at_hand := list(islice(batches, _BATCHES_AT_A_TIME)):
+        one, other, one_hash, other_hash = map(np.asarray, pa.Table.from_batches(at_hand).columns)
+        nodes, first, ends = np.unique(np.concatenate([one, other]), return_index=True, return_inverse=True)
+        hashes = np.concatenate([one_hash, other_hash])[first]
+        by_hash = np.argsort(hashes)
+        leaders = by_hash[_roots(*np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
+        yield pa.record_batch({"node": nodes[by_hash], "name": nodes[leaders], "hash": hashes[leaders]})
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for the nodes of an undirected graph given as two bigint columns.
 
     A component is named after one of its nodes. Nodes that are linked only to themselves are left out.
 
-    In each pass every node takes the name of its neighbour with the least hash, itself included, and nodes
-    with one name merge. That shrinks any graph by a constant factor, long chains too, so the passes are
-    logarithmic in number. A pass is an aggregate and two joins; no task collects a node's neighbours.
+    In each pass every node takes the best name that any task offers it, and nodes with one name merge. Even
+    if no task saw two adjacent edges, that would shrink any graph by a constant factor, long chains too. So
+    the passes are at most logarithmic in number, and no task ever gathers a node's neighbours.
     """
     edges = stage(edges.toDF("node", "other").where("node != other").distinct())
     renamings = []
     while not edges.isEmpty():
-        pass_no = F.lit(len(renamings))
-        ends = [F.struct(F.xxhash64(pass_no, end).alias("hash"), F.col(end).alias("name")) for end in edges.columns]
-        offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("offer"))
-        renamed = stage(offers.groupBy("node").agg(F.min("offer")["name"].alias("component")))
+        hashed = edges.select("*", *[F.xxhash64(F.lit(len(renamings)), end) for end in edges.columns])
+        offers = hashed.mapInArrow(_offers, "node bigint, name bigint, hash bigint")
+        renamed = stage(offers.groupBy("node").agg(F.min_by("name", "hash").alias("component")))
         renamings.append(renamed)
         edges = stage(
             edges.join(renamed.toDF("node", "one"), "node")

@@ -4,13 +4,15 @@ The input is the blocks of `storkline.sources.sheets`. Headers are data here, no
 the contract's columns in its own header row, so one Spark job serves any number of layouts.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storkline.contract import Contract, first_failure
 from storkline.functions.names import absent_names, column_names, kept_names
 from storkline.functions.numbers import has_fraction, is_number, to_integer
-from storkline.functions.text import clean_text
+from storkline.functions.text import clean_text, trim
 from storkline.register import BIRTHS
 from storkline.sources.sheets import file_columns
 
@@ -20,12 +22,13 @@ OTHER_COLUMNS = "other_columns"
 _WHOLE, _FRACTION, _TEXT = 0, 1, 2
 
 
-def _kind(text: Column) -> Column:
-    number_kind = F.when(has_fraction(text), _FRACTION).otherwise(_WHOLE)
+def _kind(cell: Column) -> Column:
+    text = trim(cell)
     return (
-        F.when(text.isNull() | text.rlike(r"\A[0-9]++\z"), _WHOLE)
-        .when(is_number(text), number_kind)
-        .otherwise(_TEXT)
+        F.when(cell.rlike(r"\A[0-9]++(?:[.]0)?\z") | clean_text(cell).isNull(), _WHOLE)
+        .when(~is_number(text), _TEXT)
+        .when(has_fraction(text), _FRACTION)
+        .otherwise(_WHOLE)
     )
 
 
@@ -78,40 +81,43 @@ def repair_headers(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
     )
 
 
+@cache
+def _conformed_cells(contract: Contract) -> list[Column]:
+    """What becomes of a row's `_cells`. Building this takes thousands of calls into the JVM, so it is kept."""
+    cells = {name: F.get("_cells", F.get("_at", index)) for index, name in enumerate(contract.columns)}
+    values = [(to_integer if name in contract.integers else clean_text)(raw).alias(name) for name, raw in cells.items()]
+    other_values = F.transform(F.transform("_others_at", lambda at: F.get("_cells", at)), clean_text)
+    integer_cells = F.array(*[cells[name] for name in contract.integers]).cast("array<string>")
+    return [
+        *values,
+        F.map_from_arrays("_others", other_values).alias(OTHER_COLUMNS),
+        F.transform(integer_cells, _kind).alias("_kinds"),
+    ]
+
+
 def conform_sheets(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
     """Cleaned data rows of all files, together with what `judge_sheets` needs to know about each file.
 
     A file without data rows leaves one row with a null `row_no`. See `data_rows` for the publishable part.
     """
-    names = F.col("_names")
-    other_names = F.array_except(kept_names(names), F.lit(list(contract.columns)))
-    laid_out = (
-        blocks.withColumn("_names", column_names(F.col("headers")))
-        .withColumn("_others", other_names)
-        .withColumn("_wanted", F.concat(F.lit(list(contract.columns)), "_others"))
-        .withColumn("_at", F.transform("_wanted", lambda name: F.array_position(names, name).cast("int") - 1))
-    )
-    rows = laid_out.select("*", F.posexplode_outer("rows").alias("_offset", "_cells"))
+    names, known = F.col("_names"), F.lit(list(contract.columns))
+    row_no = F.col("first_row_no") + F.col("_offset")
 
-    def cell(index: Column | int) -> Column:
-        return F.get("_cells", F.get("_at", index))
+    def positions(wanted: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
-    cells = {name: cell(index) for index, name in enumerate(contract.columns)}
-    values = [
-        (to_integer(raw) if name in contract.integers else clean_text(raw)).alias(name)
-        for name, raw in cells.items()
-    ]
-    other_values = F.transform("_others", lambda _, index: clean_text(cell(index + len(cells))))
-    integer_texts = F.array(*[clean_text(cells[name]) for name in contract.integers]).cast("array<string>")
-    row_no = F.col("first_row_no") + F.col("_offset")
-    return rows.select(
-        *file_columns(blocks),
-        row_no.alias("row_no"),
-        *values,
-        F.map_from_arrays("_others", other_values).alias(OTHER_COLUMNS),
-        F.col("problem").alias("_problem"),
-        F.when(F.coalesce(row_no, F.lit(1)) == 1, kept_names(names)).alias("_names"),
-        F.transform(integer_texts, _kind).alias("_kinds"),
+    return (
+        blocks.withColumn("_names", column_names(F.col("headers")))
+        .withColumn("_others", F.array_except(kept_names(names), known))
+        .withColumns({"_at": positions(known), "_others_at": positions(F.col("_others"))})
+        .select("*", F.posexplode_outer("rows").alias("_offset", "_cells"))
+        .select(
+            *file_columns(blocks),
+            row_no.alias("row_no"),
+            *_conformed_cells(contract),
+            F.col("problem").alias("_problem"),
+            F.when(F.coalesce(row_no, F.lit(1)) == 1, kept_names(names)).alias("_names"),
+        )
     )
 
 

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from storkline.storage.scratch import stage
 
-SLICE_ROWS = 100_000
-MAX_CUTS = 8191
+SLICE_ROWS = 10_000
+MAX_CUTS = 131_071
 COPIES_PER_TASK = 1000
 _MAX_TASKS = 20_000
 _SALTS = 256
 
 
-def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Give every core a share of rows that are small in bytes but costly to process.
 
-    If the `source` that they come from has many splits anyway, nothing is shuffled.
+    If they, or the `source` that they come from, have many splits anyway, nothing is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if source.rdd.getNumPartitions() <= cores else rows
+    splits = (rows if source is None else source).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits <= cores else rows
 
 
 def task_group() -> Column:
@@ -72,14 +73,17 @@ def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, copies_per_task: int
     return rows.join(hot, key, "left_anti").join(bulky, key).unionByName(left.join(right, salted_key).drop("_part"))
 
 
-def _count_below(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array of at most MAX_CUTS are less than `value`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below),
-    )
+def _with_home_slice(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_home`: how many of a row's sorted `_cuts` lie before its `_position`.
+
+    The binary search is unrolled, so it stays in generated code and the array is not copied for every row.
+    """
+    home, position = F.col("_home"), F.col("_position")
+    rows = rows.withColumn("_home", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = home + 2**bit
+        rows = rows.withColumn("_home", F.when(F.get("_cuts", further - 1) < position, further).otherwise(home))
+    return rows
 
 
 def with_previous(
@@ -89,25 +93,22 @@ def with_previous(
 
     `key` must not be null and `order` must be unique within a key. About every `slice_rows`-th row is
     picked by hash as a cut that ends a slice of its key. A cut is also lent to the next slice, where it
-    serves as the predecessor of the first row. The result is exact whichever rows are picked.
+    serves as the predecessor of the first row. The result is exact whichever rows are picked, and as there
+    are at most MAX_CUTS of them, they can be broadcast.
     """
     total = rows.count()
-    if total <= 2 * slice_rows:
-        return rows.withColumn("previous", F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
-
-    position, cuts, home = F.struct(*order), F.col("_cuts"), F.col("_home")
-    stride = max(slice_rows, 2 * total // MAX_CUTS)
-    cuts_by_key = (
-        rows.where(F.pmod(F.xxhash64(key, *order), stride) == 0)
+    most_cuts = min(2 * total // slice_rows + 1, MAX_CUTS)
+    position, home = F.struct(*order), F.col("_home")
+    cuts = (
+        rows.where(F.pmod(F.xxhash64(key, *order), max(slice_rows, 2 * total // most_cuts)) == 0)
         .select(key, *order)
-        .limit(MAX_CUTS)
+        .limit(most_cuts)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-    slices = F.when(F.get(cuts, home) == position, F.array(home, home + 1)).otherwise(F.array(home))
+    slices = F.when(F.get("_cuts", home) == position, F.array(home, home + 1)).otherwise(F.array(home))
     return (
-        rows.join(F.broadcast(cuts_by_key), key, "left")
-        .withColumn("_home", F.when(cuts.isNull(), 0).otherwise(_count_below(cuts, position)))
+        _with_home_slice(rows.join(F.broadcast(cuts), key, "left").withColumn("_position", position), most_cuts)
         .select(*rows.columns, F.posexplode(slices).alias("_lent", "_slice"))
         .withColumn("previous", F.lag(value).over(Window.partitionBy(key, "_slice").orderBy(*order)))
         .where("_lent = 0")

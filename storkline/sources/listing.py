@@ -1,14 +1,50 @@
 """Listings of zones that keep loose files in dated folders and commit each folder with a marker file."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storkline.functions.dates import iso_date
+from storkline.sources.tables import SCHEMAS
 
 MARKER = "_SUCCESS"
 FOLDER = ["dataset_id", "layer", "folder"]
 
 
+def _folder_entries(zone: dict) -> Iterator[list[dict]]:
+    system, root = FileSystem.from_uri(zone["uri"])
+    for folder in system.get_file_info(FileSelector(root, allow_not_found=True)):
+        if folder.is_file:
+            continue
+        itself = zone | {"folder": folder.base_name, "modified_at": folder.mtime}
+        yield [itself] + [
+            itself | {"entry_name": entry.base_name, "size_bytes": entry.size, "modified_at": entry.mtime}
+            for entry in system.get_file_info(FileSelector(folder.path))
+            if entry.is_file
+        ]
+
+
+def list_zones(zones: DataFrame) -> DataFrame:
+    """The entries of the zones given as rows of `dataset_id`, `layer` and `uri`, with times in UTC.
+
+    Spark's own listing hides markers and empty folders, so the tasks share out the zones and list them.
+    """
+    schema = StructType.fromDDL(SCHEMAS["zone_entries"])
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for zone in batch.to_pylist():
+                for entries in _folder_entries(zone):
+                    yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(schema))
+
+    return zones.mapInArrow(list_each, schema)
+
+
 def folder_date(folder: Column) -> Column:
     """The day of a folder named exactly `ingest_date=yyyy-MM-dd`, else null."""
     return iso_date(F.regexp_extract(folder, r"(?s)\Aingest_date=(.*)", 1))

@@ -37,6 +37,7 @@ _BLOCK = pa.schema(
 # CSV grammar. The quantifiers are possessive, so matching takes linear time and constant stack.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LEAD_IN = r"\A\ufeff?+[\r\n]*+"
 
 
 def file_columns(blocks: DataFrame) -> list[str]:
@@ -65,8 +66,11 @@ def _block_batch(files: pa.RecordBatch, owners: list[int], blocks: list[dict]) -
     return pa.RecordBatch.from_arrays(left.columns + right.columns, left.column_names + right.column_names)
 
 
-def read_workbooks(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
-    """Blocks of the named sheet of XLSX files. A zip archive cannot be split, so tasks share out the files."""
+def read_workbooks(files: DataFrame, sheet_name: str = SHEET_NAME, only: DataFrame | None = None) -> DataFrame:
+    """Blocks of the named sheet of XLSX files: of all, or of those that match a row of `only`.
+
+    A zip archive cannot be split, so the tasks share out the files.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +86,8 @@ def read_workbooks(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
                 yield _block_batch(batch, owners, blocks)
 
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
-    return spread(files, files).mapInArrow(unpack, schema)
+    wanted = files if only is None else files.join(only, only.columns, "left_semi").select(*files.columns)
+    return spread(wanted, files).mapInArrow(unpack, schema)
 
 
 def _unquote(field: Column) -> Column:
@@ -95,10 +100,10 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
-def _is_rectangular(text: Column, width: Column) -> Column:
-    """Whether the whole text is one or more well-formed records of `width` fields."""
-    grammar = rf"\A(?:(?=[^\r\n]){_FIELD}(?:,{_FIELD}){{%d}}+(?:[\r\n]++|\z))++\z"
-    return F.regexp_like(text, F.format_string(grammar, width - 1))
+def _block_texts(text: Column, width: Column) -> Column:
+    """The text cut into runs of well-formed records of `width` fields. Whatever else follows gives ''."""
+    records = rf"(?:(?=[^\r\n]){_FIELD}(?:,{_FIELD}){{%d}}+(?:[\r\n]++|\z)){{1,{BLOCK_ROWS}}}+"
+    return F.regexp_extract_all(text, F.format_string(rf"(?s)(?:{_LEAD_IN})?+({records})|.+", width - 1), 1)
 
 
 def read_csv_texts(files: DataFrame) -> DataFrame:
@@ -108,24 +113,20 @@ def read_csv_texts(files: DataFrame) -> DataFrame:
     record, a stray or open quote, or a record of another width than the header is unreadable.
     """
     identity = files.drop("content").columns
-    text, headers = F.col("content"), F.col("headers")
-    readable = F.col("problem").isNull()
-    block_pattern = F.lit(rf"(?:{_RECORD}[\r\n]*+){{1,{BLOCK_ROWS}}}+")
-    block_texts = F.when(readable, F.regexp_extract_all(text, block_pattern, 0))
-    records = F.regexp_extract_all("block", F.lit(_RECORD), 0)
-    data_records = F.slice(records, F.when(F.col("block_no") == 0, 2).otherwise(1), BLOCK_ROWS)
-    problem = F.when(text == "", "the file holds no record").when(
-        ~_is_rectangular(text, F.size(headers)), "a record is malformed or not as wide as the header"
-    )
+    text, headers, texts = F.col("content"), F.col("headers"), F.col("block_texts")
+    well_formed = F.try_element_at(texts, F.lit(-1)) != ""
     blocks = (
-        files.withColumn("content", F.regexp_replace(F.coalesce(text, F.lit("")), r"\A\ufeff?[\r\n]*+", ""))
-        .withColumn("headers", _fields(F.regexp_extract(text, rf"\A{_RECORD}", 0)))
-        .withColumn("problem", problem)
-        .select(*identity, "problem", "headers", F.posexplode_outer(block_texts).alias("block_no", "block"))
+        files.withColumn("header_record", F.regexp_extract(text, f"{_LEAD_IN}({_RECORD})", 1))
+        .withColumn("headers", _fields(F.col("header_record")))
+        .withColumn("block_texts", _block_texts(text, F.size(headers)))
+        .select(*identity, headers, F.posexplode_outer(F.when(well_formed, texts)).alias("block_no", "block"))
     )
+    readable = F.col("block").isNotNull()
+    records = F.regexp_extract_all("block", F.lit(_RECORD), 0)
+    data_records = F.slice(records, F.when(F.col("block_no") == 0, 2).otherwise(1), BLOCK_ROWS)
     return spread(blocks, files).select(
         *identity,
-        "problem",
+        F.when(~readable, "there is no record, or one is malformed or not as wide as the header").alias("problem"),
         F.when(readable, headers).alias("headers"),
         F.greatest(F.col("block_no").cast("bigint") * BLOCK_ROWS, F.lit(1)).alias("first_row_no"),
         F.transform(data_records, _fields).alias("rows"),

@@ -4,11 +4,13 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 16_384
 
 # The number formats that the standard predefines as dates or times.
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -45,16 +47,21 @@ def _string(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
 
 
-def _column_no(cell_address: str) -> int:
-    number = 0
-    for letter in cell_address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {cell_address}")
-    return number - 1
+class _ColumnNumbers(dict):
+    """The number of a column, from 0, by its letters."""
+
+    def __missing__(self, letters: str) -> int:
+        number = 0
+        for letter in letters:
+            number = number * 26 + ord(letter) - ord("A") + 1
+        if not 0 < number <= MAX_COLUMNS:
+            raise ValueError(f"no such column: {letters}")
+        return self.setdefault(letters, number - 1)
 
 
 class Workbook:
+    """An XLSX file. Damage raises whatever error the archive, its XML or a cell's value gives."""
+
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main_part = _related_parts(self._archive, "")["officeDocument"]
@@ -65,23 +72,34 @@ class Workbook:
         from_1904 = any(item.get("date1904") in ("1", "true") for item in self._book)
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         namespace = self._book.tag.removesuffix("workbook")
-        self._row_tag, self._value_tag, self._inline_tag = (namespace + tag for tag in ("row", "v", "is"))
+        self._rows_tag, self._value_tag, self._inline_tag = (namespace + tag for tag in ("sheetData", "v", "is"))
+        self._column_nos = _ColumnNumbers()
 
     def rows(self, sheet_name: str) -> list[list[str | None]]:
         """Rows from the first to the last that holds a value, each cut after its last value."""
         rows, row_no = [], 0
-        for _, element in ElementTree.iterparse(self._archive.open(self._sheet_part(sheet_name))):
-            if element.tag != self._row_tag:
-                continue
+        for element in self._row_elements(sheet_name):
             row_no = int(element.get("r", row_no + 1))
             if not 0 < row_no <= MAX_ROWS:
                 raise ValueError(f"no such row: {row_no}")
             if texts := self._texts(element):
                 rows += [[]] * (row_no - len(rows))
                 rows[row_no - 1] = texts
-            element.clear()
         return rows
 
+    def _row_elements(self, sheet_name: str) -> Iterator[ElementTree.Element]:
+        """Parse a chunk at a time and hand out its finished rows, so that a long sheet's tree is never whole."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self._archive.open(self._sheet_part(sheet_name)) as xml:
+            while chunk := xml.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                rows = next(document.iter(self._rows_tag), [])
+                yield from rows[:-1]
+                del rows[:-1]
+        parser.close()
+        yield from next(document.iter(self._rows_tag), [])
+
     def _optional_part(self, kind: str) -> ElementTree.Element:
         if self._parts.get(kind) in self._archive.namelist():
             return ElementTree.fromstring(self._archive.read(self._parts[kind]))
@@ -95,14 +113,13 @@ class Workbook:
         raise LookupError(f"no sheet named {sheet_name!r}")
 
     def _texts(self, row: ElementTree.Element) -> list[str | None]:
-        texts, column_no = [], -1
+        texts, column_no = {}, -1
         for cell in row:
             address = cell.get("r")
-            column_no = _column_no(address) if address else column_no + 1
+            column_no = self._column_nos[address.rstrip("0123456789")] if address else column_no + 1
             if (text := self._text(cell)) is not None:
-                texts += [None] * (column_no + 1 - len(texts))
                 texts[column_no] = text
-        return texts
+        return list(map(texts.get, range(max(texts, default=-1) + 1)))
 
     def _text(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")

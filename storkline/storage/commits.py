@@ -32,12 +32,17 @@ class CommitLog:
         names = Location(self.spark, self.path).names()
         return [name.removesuffix(_MARKER_SUFFIX) for name in names if name.endswith(_MARKER_SUFFIX)]
 
+    def last_id(self) -> str:
+        if commit_ids := self.commit_ids():
+            return commit_ids[-1]
+        raise MissingInput(f"nothing is committed in {self.path}")
+
     def new_id(self) -> str:
         return f"{len(self.commit_ids()) + 1:08d}-{uuid4().hex[:12]}"
 
     def marker(self, commit_id: str | None = None) -> dict:
         """What a commit, by default the last, says about itself."""
-        return json.loads(self._marker_file(commit_id or self._require_commits()[-1]).read_text())
+        return json.loads(self._marker_file(commit_id or self.last_id()).read_text())
 
     def mark(self, commit_id: str, details: dict) -> None:
         self._marker_file(commit_id).create_text(json.dumps(details, indent=1))
@@ -49,10 +54,11 @@ class CommitLog:
 
         With `whole`, they are all current entries under their own commit ids, and readers skip what came before.
         """
-        if not whole:
+        if whole:
+            read_from = commit_id
+        else:
+            read_from = self.marker()["read_from"] if self.commit_ids() else ""
             entries = entries.withColumns({COMMIT_ID: F.lit(commit_id), "committed_at": F.current_timestamp()})
-        earlier = self.commit_ids()
-        read_from = commit_id if whole else self.marker(earlier[-1])["read_from"] if earlier else ""
         entries.write.parquet(f"{self.path}/{commit_id}")
         about_entries = {"key": list(key), "entry_schema": entries.schema.jsonValue(), "read_from": read_from}
         self.mark(commit_id, about_entries | (details or {}))
@@ -60,9 +66,8 @@ class CommitLog:
 
     def entries(self) -> DataFrame:
         """The entries, each with `is_current`."""
-        commit_ids = self._require_commits()
-        last = self.marker(commit_ids[-1])
-        folders = [f"{self.path}/{commit_id}" for commit_id in commit_ids if commit_id >= last["read_from"]]
+        last = self.marker()
+        folders = [f"{self.path}/{commit_id}" for commit_id in self.commit_ids() if commit_id >= last["read_from"]]
         entries = self.spark.read.schema(StructType.fromJson(last["entry_schema"])).parquet(*folders)
         if len(folders) == 1:
             return entries.withColumn("is_current", F.lit(True))
@@ -72,10 +77,5 @@ class CommitLog:
     def current(self) -> DataFrame:
         return self.entries().where("is_current").drop("is_current")
 
-    def _require_commits(self) -> list[str]:
-        if commit_ids := self.commit_ids():
-            return commit_ids
-        raise MissingInput(f"nothing is committed in {self.path}")
-
     def _marker_file(self, commit_id: str) -> Location:
         return Location(self.spark, f"{self.path}/{commit_id}{_MARKER_SUFFIX}")

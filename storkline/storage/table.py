@@ -187,7 +187,7 @@ class Table:
         paths = defaultdict(list)
         for folder in folders:
             paths[schemas[folder.commit_id]].append(folder.path)
-        rows = self._reader(last_schema).load([]).withColumn(COMMIT_ID, F.lit("")).limit(0)
+        rows = self.spark.createDataFrame([], last_schema).withColumn(COMMIT_ID, F.lit("")).limit(0)
         for schema in paths:
             scan = self._reader(schema).option("basePath", self.path).load(paths[schema])
             rows = rows.unionByName(scan, allowMissingColumns=True)

@@ -28,11 +28,15 @@ def start_upsert(raw: DataFrame, table_path: str, checkpoint_path: str, every: s
 
 
 def _unseen(births: DataFrame, seen: Table, batch_id: int) -> DataFrame:
-    """The births that no other batch has brought. Only the birth years of this batch are looked at."""
+    """The births that no other batch has brought.
+
+    Only the birth years of this batch are scanned, and only the rows of its own certificates leave the scan.
+    """
     if not seen.exists():
         return births
     births = stage(births)
-    earlier = seen.read(partition_values(births, "birth_year")).where(F.col("batch_id") != batch_id)
+    same_years = seen.read(partition_values(births, "birth_year")).where(F.col("batch_id") != batch_id)
+    earlier = stage(same_years.join(births.select(CERTIFICATE).distinct(), CERTIFICATE, "left_semi"))
     return births.join(earlier, [births[name].eqNullSafe(earlier[name]) for name in births.columns], "left_anti")
 
 

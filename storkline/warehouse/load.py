@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,8 @@ def load_catalog_table(
     # A dynamic overwrite leaves alone the dates that it has no rows for.
     totals = published.groupBy("ingest_date").agg(F.sum("row_count").alias("rows"))
     for day in partition_values(totals.where("rows = 0")):
-        spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION (ingest_date = DATE '{day}')")
+        empty_date = f"INSERT OVERWRITE {table_name} PARTITION (ingest_date = DATE '{day}') SELECT * FROM {{no_rows}}"
+        spark.sql(empty_date, no_rows=rows.drop("ingest_date").limit(0))
 
     held = spark.table(table_name).join(published, "ingest_date", "left_semi")
     return _reconciled(published, held.groupBy("ingest_date").agg(F.count("*").alias("loaded_rows")))

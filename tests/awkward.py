@@ -18,6 +18,8 @@ ODD_NUMBERS = [
     *["9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993", "9007199254740992"],
 ]
 LEVELS = ["NINGUNO", " Básica Primaria.", "basica  primaria", "TÉCNICA", "Posgrado", "sin dato", "3"]
+PLACES = ["Villa Uno", "VILLA ÚNO", "Villa Dos", "Vila Uno", "Villa Duo", "Río", "Ri", "x", "Lejos de aquí"]
+NOTES = ['dijo "sí", y', "a\r\nb", "a\rb", "a\n\nb", "c:\\x\\", '\\"', '"', '""', "#uno", "👶"]
 CELLS = {
     "ano": ["2022", "2023", "2023", "2023.9", "2000", "2035", "202.3e1"],
     "periodo_de_reporte": ["1", "2", "02", "12", "13", *ODD_NUMBERS[:4]],
@@ -28,13 +30,13 @@ CELLS = {
         *["44986", "00001", "00002", "73050", "73051", "4498", "ayer"],
     ],
     "edad_madre": ["10", "15", "19", "20", "34", "34.0", "49", "50", "60.5", "34 años"],
-    "municipio_residencia": ["Villa Uno", "VILLA ÚNO", "Villa Dos", "Vila Uno", "Villa Duo", "Río", "Ri", "x", "Lejos de aquí"],
+    "municipio_residencia": PLACES,
     "edad_padre": ["9", "10", "35", "35", "41", "90", "91", "999", *ODD_NUMBERS],
     "nivel_educativo_madre": LEVELS,
     "nivel_educativo_padre": LEVELS,
     "profesion_certificador": ["MÉDICO", "medico.", "ENFERMERO(A)"],
     "tipo_parto": ["CESÁREA", "Espontáneo"],
-    "observaciones": ['dijo "sí", y', "a\r\nb", "a\rb", "a\n\nb", "c:\\x\\", '\\"', '"', '""', "#uno", "👶", "larga " * 4000],
+    "observaciones": [*NOTES, "larga " * 4000],
 }
 MEASURES = {
     "peso_gramos": [299.0, 300.0, 2499.5, 2500.0, 3200.0, 3200.0, 7000.0, 3.2, 9999.0],
@@ -47,7 +49,8 @@ FILE_NAMES = ["Nacimientos.xlsx"] * 4 + ["nacimientos.xlsx", "año 100%.xlsx", "
 
 
 def _moment(random: Random) -> datetime:
-    return datetime(2024, 3, 10) + timedelta(hours=random.choice([0, 2, 24, 26]), seconds=random.choice([0, 0, 1, 3599]))
+    hours, seconds = random.choice([0, 2, 24, 26]), random.choice([0, 0, 1, 3599])
+    return datetime(2024, 3, 10) + timedelta(hours=hours, seconds=seconds)
 
 
 def _birth_rows(random: Random) -> list[dict]:
@@ -95,7 +98,7 @@ def _extracts(random: Random) -> list[dict]:
 
 def _sheet(random: Random) -> list[list]:
     headers = _headers(random)
-    odd = [*BLANKS, "2023.5", "30.5", "sin dato", *CELLS["observaciones"][:-1]]
+    odd = [*BLANKS, "2023.5", "30.5", "sin dato", *NOTES]
 
     def row() -> list:
         return [random.choice(odd) if random.random() < 0.2 else GOOD_CELLS.get(header, "x") for header in headers]
@@ -110,8 +113,8 @@ def _workbooks(random: Random) -> list[dict]:
     contents += [workbook(HEADERS, *[GOOD_ROW] * 1200), workbook(HEADERS, *[GOOD_ROW] * 700, [1999])]
     contents += [workbook(HEADERS, [1999], BAD_ROW), *[workbook(*_sheet(random)) for _ in range(70)]]
     return [
-        {"source_path": f"/drop/{number}/{random.choice(FILE_NAMES)}", "modified_at": _moment(random), "content": content}
-        for number, content in enumerate(contents)
+        {"source_path": f"/drop/{at}/{random.choice(FILE_NAMES)}", "modified_at": _moment(random), "content": content}
+        for at, content in enumerate(contents)
     ]
 
 
@@ -127,7 +130,8 @@ def _csv_exports(random: Random) -> list[dict]:
     good = written([HEADERS, GOOD_ROW]) + "\n"
     contents = ["", "\n\n", "\ufeff", '""', "solo\n \nuna", good + '"open', good + "1,2", good + " \n"]
     contents += [good + '"a"b,,,,,,', good + ',,a"b,\\, "c",,', written([HEADERS, *[GOOD_ROW] * 1200])]
-    contents += [written([HEADERS, GOOD_ROW, BAD_ROW]), *[written(_sheet(random)) for _ in range(70)]]
+    contents += [written([HEADERS, GOOD_ROW, BAD_ROW]), good.replace("Edad Madre", "EDAD-MADRE")]
+    contents += [written(_sheet(random)) for _ in range(70)]
     return [
         {
             "file_id": file_id,
@@ -157,7 +161,8 @@ def _run_requests(random: Random, workbooks: list[dict]) -> list[dict]:
 
 
 def _zone_entries(random: Random, workbooks: list[dict]) -> list[dict]:
-    folders = [f"ingest_date={day}" for day in (*DATES[:2], *DATES[:2], "2024-03-10", "2023-02-29", "2023-11-05\n", "hoy")]
+    days = [*DATES[:2], *DATES[:2], "2024-03-10", "2023-02-29", "2023-11-05\n", "hoy"]
+    folders = [f"ingest_date={day}" for day in days]
     return [
         {
             "dataset_id": random.choice([1, *random.sample(range(12), 4)]),

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' session."""
 
+import re
+
 import pytest
 
 from storkline.cli import main
@@ -21,6 +23,7 @@ def storkline(spark, tmp_path, capsys):
 def test_land_publish_export_and_load(spark, storkline, tmp_path):
     (tmp_path / "Nacimientos.xlsx").write_bytes(workbook([*HEADERS, "Sala"], [*GOOD_ROW, "B"]))
     assert storkline(f"land @Nacimientos.xlsx --raw @raw --date {DAY_1}") == (0, "landed\n")
+    assert storkline("verify --raw @raw") == (0, "")
     assert "published 1 rows in 8 columns: ano," in storkline(f"publish --raw @raw --silver @silver --date {DAY_1}")[1]
 
     assert storkline("export --silver @silver --stage @stage")[0] == 0
@@ -56,6 +59,28 @@ def test_a_drop_folder_is_watched(spark, storkline, tmp_path):
     assert Table.open(spark, f"{tmp_path}/silver").read().count() == 1
 
 
+def test_statistics_and_the_star_come_from_committed_silver(spark, storkline, tmp_path, awkward_dir):
+    assert storkline(f"counts --raw {awkward_dir}/birth_rows.parquet --silver @silver --gold @counts")[0] == 1
+    births = Table.open(spark, f"{tmp_path}/counts").read().where("grain = 'total'").first().births
+    for command in ("statistics", "star"):
+        assert storkline(f"{command} --silver @silver --data {awkward_dir} --gold @gold")[0] == 0
+
+    assert Table.open(spark, f"{tmp_path}/gold/fact_birth").read().count() == births
+    for name in ("maternal_age_bands", "birth_flows", "parent_education_matrix", "hospital_indicators"):
+        assert sum(row.births for row in Table.open(spark, f"{tmp_path}/gold/{name}").read().collect()) == births
+
+
+def test_zones_of_loose_files_are_listed_and_audited(storkline, tmp_path):
+    folders = {DAY_1: ["a.xlsx", "_SUCCESS"], DAY_2: ["a.xlsx"], "hoy": []}
+    for day, names in folders.items():
+        (folder := tmp_path / "año" / f"ingest_date={day}").mkdir(parents=True)
+        for name in names:
+            (folder / name).touch()
+    printed = storkline("audit --raw @año --silver @silver")[1]
+    findings = dict(re.findall(r"ingest_date=([\w-]+).*?(empty|uncommitted|never_run)", printed))
+    assert findings == {str(DAY_1): "never_run", str(DAY_2): "uncommitted", "hoy": "empty"}
+
+
 def test_a_query_is_shown_or_written(spark, storkline, tmp_path, awkward_dir):
     assert "missing_required" in storkline(f"query required_columns_check --data {awkward_dir}")[1]
     storkline(f"query required_columns_check --data {awkward_dir} --out @out")

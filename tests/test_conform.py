@@ -64,7 +64,8 @@ def test_a_fraction_fails_a_numeric_column_but_is_cut_in_a_text_column(spark):
 def test_bad_rows_are_set_aside_with_their_raw_cells_and_reasons(spark):
     good, bad = split_by_rules(sheet(spark, {"Edad Madre": "30"}, {"Edad Madre": " 9.9", " Año ": 1999}))
     assert good.count() == 1
-    assert_rows(bad.select("edad_madre", "raw.edad_madre", "broken_rules"), [(9, " 9.9", ["edad_madre_range", "ano_range"])])
+    expected = [(9, " 9.9", ["edad_madre_range", "ano_range"])]
+    assert_rows(bad.select("edad_madre", "raw.edad_madre", "broken_rules"), expected)
 
 
 def test_another_contract_needs_no_other_code(spark):

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from storkline.quality.deliveries import draw_sample
 from storkline.quality.rules import UNBOUNDED_COLUMNS, suggest_ranges
-from storkline.quality.sketches import PERCENTILES, distinct_counts, frequent_values, numeric_quantiles, store_id_sketches
+from storkline.quality.sketches import (
+    PERCENTILES,
+    distinct_counts,
+    frequent_values,
+    numeric_quantiles,
+    store_id_sketches,
+)
 from storkline.register import MEASURES, TEXT_COLUMNS
 from tests.by_hand import cleaned_rows
 from tests.support import DAY_1, DAY_2, assert_rows, birth, frame, of_query, table_rows

@@ -90,10 +90,10 @@ def test_a_fit_that_is_not_unique_is_null(spark):
 
 @of_query("father_age_imputation")
 def test_fathers_ages_are_filled_and_beat_the_mean_on_later_births(result, data_dir):
-    expected = [
-        (row["row_id"], row["ingest_date"] >= HOLD_OUT, row["edad_padre"] if within(row["edad_padre"], 10, 90) else None)
-        for row in by_hand.current_births(data_dir)
-    ]
+    expected = []
+    for row in by_hand.current_births(data_dir):
+        known_age = row["edad_padre"] if within(row["edad_padre"], 10, 90) else None
+        expected.append((row["row_id"], row["ingest_date"] >= HOLD_OUT, known_age))
     assert_rows([row[:3] for row in result.rows], expected)
     for row in result.rows:
         assert 10 <= row.estimate <= 90 and row.filled_age == (row.known_age or math.floor(row.estimate + 0.5))

@@ -51,10 +51,20 @@ def test_near_pairs_are_all_pairs_within_the_distance(spark, edits):
     assert_rows(near_pairs(texts, texts.toDF("name"), edits), expected.collect())
 
 
-def test_components_of_stars_loops_and_random_edges(spark):
+@pytest.fixture
+def tiny_batches(spark):
+    """Tasks see only a hundred edges at a time, as they see only a sliver of a large graph."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_of_chains_stars_loops_and_random_edges(spark, tiny_batches):
     random = Random(1)
     edges = [(random.randrange(300), random.randrange(300)) for _ in range(150)]
     edges += [(-1, leaf) for leaf in range(1000, 1500)] + [(7000, 7000), (-1, 1000)]
+    edges += [(link, link + 1) for link in range(2000, 3000)]
+    random.shuffle(edges)
     found = connected_components(spark.createDataFrame(edges, "one bigint, other bigint"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     groups = by_hand.groups({node for edge in edges for node in edge}, edges)

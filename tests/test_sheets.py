@@ -67,6 +67,7 @@ def test_no_row_is_lost_or_doubled_at_the_edge_of_a_block(spark, read, write):
 
 def test_every_short_csv_text_is_read_as_by_hand(spark):
     texts = ["".join(signs) for length in range(7) for signs in product('a,"\n\r', repeat=length)]
+    texts += [place.format(text) for text in texts[:200] for place in ("\ufeff{}", "\ufeff\ufeff{}", "{}\ufeff")]
     assert grids(spark, read_csv_texts, texts) == list(map(by_hand.csv_grid, texts))
 
 
