@@ -36,7 +36,7 @@ from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from storkline.streaming.running import drain
 from storkline.streaming.silver import start_workbooks
-from storkline.warehouse.export import export_rows
+from storkline.warehouse.export import export_rows, files_to_load
 from storkline.warehouse.load import load_catalog_table
 from storkline.warehouse.star import publish_star
 
@@ -152,8 +152,9 @@ def _star(spark: SparkSession, given: Namespace) -> None:
 
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Stage silver's ingest dates, by default all, as CSV files for a bulk loader, and list the files."""
-    exported = export_rows(Table.open(spark, given.silver).read(_dates(given)), given.stage)
-    _show(exported.log(_dates(given)).select("ingest_date", "file", "row_count"))
+    silver, dates = Table.open(spark, given.silver), _dates(given)
+    exported = export_rows(silver.read(dates), given.stage, silver.log(dates))
+    _show(files_to_load(exported, dates))
 
 
 def _load(spark: SparkSession, given: Namespace) -> None:

@@ -30,20 +30,28 @@ def clean_name(text: str) -> str:
     return "_".join(filter(None, ("".join(_ASCII_RUN.findall(word)) for word in words)))
 
 
+def column_name(header: str | None, position: int) -> str:
+    """A header's clean name. A null or empty header becomes the placeholder 'unnamed_<position>'."""
+    return clean_name(header) if header else f"{PLACEHOLDER}_{position}"
+
+
 def _clean_names(texts: pa.Array) -> pa.Array:
     encoded = pc.dictionary_encode(texts)
     names = [clean_name(text) for text in encoded.dictionary.to_pylist()]
     return pa.array(names, pa.string()).take(encoded.indices)
 
 
+def _empty_to_null(texts: pa.Array) -> pa.Array:
+    return pc.if_else(pc.equal(texts, ""), None, texts)
+
+
 def _labels(texts: pa.Array) -> pa.Array:
-    names = _clean_names(texts)
-    return pc.if_else(pc.equal(names, ""), None, names)
+    return _empty_to_null(_clean_names(texts))
 
 
 def _clean_name_lists(lists: pa.Array) -> pa.Array:
     offsets = pc.subtract(lists.offsets, lists.offsets[0])
-    return pa.ListArray.from_arrays(offsets, _clean_names(lists.flatten()), mask=lists.is_null())
+    return pa.ListArray.from_arrays(offsets, _clean_names(_empty_to_null(lists.flatten())), mask=lists.is_null())
 
 
 def label(text: Column) -> Column:
@@ -57,12 +65,9 @@ def raw_label(cell: Column) -> Column:
 
 
 def column_names(headers: Column) -> Column:
-    """The column names of a header row. A null or empty header becomes 'unnamed_<position>'."""
-    filled = F.transform(
-        headers,
-        lambda header, at: F.when(header != "", header).otherwise(F.format_string(f"{PLACEHOLDER}_%d", at)),
-    )
-    return F.arrow_udf(_clean_name_lists, ArrayType(StringType()))(filled)
+    """`column_name` for every header of a header row."""
+    names = F.arrow_udf(_clean_name_lists, ArrayType(StringType()))(headers)
+    return F.transform(names, lambda name, position: F.coalesce(name, F.format_string(f"{PLACEHOLDER}_%d", position)))
 
 
 def is_placeholder(name: Column) -> Column:

@@ -85,7 +85,7 @@ def refresh_counts(raw: DataFrame, gold_path: str) -> tuple[DataFrame, DataFrame
         changes = _changes(stored)
 
     to_date = F.sum("births_change").over(Window.partitionBy(*PERIOD).orderBy("ingest_date"))
-    caught_up = {"placements": placements.commits.commit_ids()[-1]}
+    caught_up = {"placements": placements.commits.last_id()}
     log = revisions.publish(changes.withColumn("births", to_date), notes=caught_up)
     totals = log.groupBy(*PERIOD).agg(F.sum("births_change").alias("births")).where("births > 0")
     return counts.publish(totals), log

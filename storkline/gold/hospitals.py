@@ -8,25 +8,36 @@ from storkline.functions.names import label
 from storkline.register import LOW_WEIGHT_BELOW, PRETERM_BELOW, plausible
 
 
+def _births_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def _share(condition: Column) -> Column:
     """The share of births for which the condition is true, among those for which it is known."""
-    return F.avg(condition.cast("double"))
+    return F.try_divide(_births_if(condition), _births_if(condition.isNotNull()))
 
 
 def yearly_indicators(births: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Per hospital and year: low weight, preterm birth, caesareans, physicians and the sex ratio."""
+    """Per hospital and year: low weight, preterm birth, caesareans, physicians and the sex ratio.
+
+    Births are counted by spelling first, so only the counts are labelled.
+    """
     labels = {name: label(F.col(name)) for name in ("sexo", "tipo_parto", "profesion_certificador")}
-    boys, girls = F.count_if(F.col("sexo") == "masculino"), F.count_if(F.col("sexo") == "femenino")
+    low_weight = (plausible("peso_gramos") < LOW_WEIGHT_BELOW).alias("low_weight")
+    preterm = (plausible("semanas_gestacion") < PRETERM_BELOW).alias("preterm")
+    boys, girls = _births_if(F.col("sexo") == "masculino"), _births_if(F.col("sexo") == "femenino")
     figures = {
-        "births": F.count("*"),
-        "low_weight_share": _share(plausible("peso_gramos") < LOW_WEIGHT_BELOW),
-        "preterm_share": _share(plausible("semanas_gestacion") < PRETERM_BELOW),
+        "births": F.sum("count"),
+        "low_weight_share": _share(F.col("low_weight")),
+        "preterm_share": _share(F.col("preterm")),
         "caesarean_share": _share(F.col("tipo_parto") == "cesarea"),
         "physician_share": _share(F.col("profesion_certificador") == "medico"),
         "boys_per_100_girls": F.try_divide(100 * boys, girls),
     }
     return (
-        births.withColumns(labels)
+        births.groupBy("hospital_id", "ano", low_weight, preterm, *labels)
+        .count()
+        .withColumns(labels)
         .groupBy("hospital_id", "ano")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .join(hospitals, "hospital_id", "left")

@@ -197,12 +197,13 @@ def resume_landing(requests: DataFrame, sources: DataFrame, entries: DataFrame,
 def land_rows(rows: DataFrame, raw_path: str, source_column: str, force: bool = False) -> Table:
     """Land a source that arrives as rows, too many for one file, with headers and cells as they are.
 
-    A landing is the rows that share `ingest_date` and `source_column`. Those that the zone has committed
-    are skipped, unless `force` is set.
+    A landing is the rows that share `ingest_date` and `source_column`, which must not be null. Those that
+    are both committed and still there are skipped, unless `force` is set.
     """
     zone = Table(rows.sparkSession, raw_path, partition_by="ingest_date", split_by=[source_column])
     if zone.exists() and not force:
-        pending = stage(rows.select(*zone.unit).distinct().join(zone.log(), zone.unit, "left_anti"))
+        held = zone.read(partition_values(rows), missing_ok=True).select(*zone.unit).distinct()
+        pending = stage(rows.select(*zone.unit).distinct().join(held, zone.unit, "left_anti"))
         if pending.isEmpty():
             return zone
         rows = rows.join(pending, zone.unit, "left_semi").to(rows.schema)

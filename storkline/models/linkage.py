@@ -13,16 +13,16 @@ from storkline.storage.scratch import stage
 
 # Rows that agree in all of these describe the same baby, whatever their certificates say.
 SIGNATURE = ["id_madre", "birth_date", "sexo", "peso_gramos"]
+_NODE = ["node", "certified"]
 
 
-def link_records(records: DataFrame) -> DataFrame:
-    """`link_births` for rows that have their certificate and SIGNATURE ready and are cheap to read twice.
+def _rows_by_node(records: DataFrame) -> DataFrame:
+    """Each row's `node`, and the `anchor` that its signature links it to: the least certificate that shares it.
 
-    The graph's nodes are certificates, not rows, and only the rare signatures that span certificates give
-    edges, one per certificate. So the iteration sees a small fraction of the data and no pairs are formed.
+    The node is the row's certificate, or else its anchor. Failing that it is not `certified`, and is the
+    least row id that shares the signature.
     """
     certificate = F.col(CERTIFICATE)
-    records = records.select("row_id", certificate, *SIGNATURE)
     spans = (F.min(certificate) != F.max(certificate)) | (F.count(certificate) < F.count("*"))
     bridges = (
         records.dropna(subset=SIGNATURE)
@@ -34,27 +34,45 @@ def link_records(records: DataFrame) -> DataFrame:
         )
         .where("bridges")
     )
-    # A row without a certificate borrows its signature's. Failing that it is known by a row id instead.
-    node = F.coalesce(certificate, "anchor")
-    loose = F.when(node.isNull(), F.coalesce("first_row_id", "row_id"))
+    return join_summary(records, bridges, SIGNATURE).select(
+        "row_id",
+        F.coalesce(certificate, "anchor", "first_row_id", "row_id").alias("node"),
+        F.coalesce(certificate, "anchor").isNotNull().alias("certified"),
+        "anchor",
+    )
+
+
+def _births_by_node(rows: DataFrame) -> DataFrame:
+    """The birth of every node, except for the many that are one row and linked to nothing."""
+    components = connected_components(rows.select("node", "anchor")).withColumn("certified", F.lit(True))
     nodes = stage(
-        join_summary(records, bridges, SIGNATURE).select("row_id", node.alias("node"), "anchor", loose.alias("loose"))
+        rows.groupBy(*_NODE)
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("rows"))
+        .join(components, _NODE, "left")
+        .where("rows > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    births = nodes.groupBy("component", "certified").agg(
+        F.min("first_row_id").alias("birth_id"),
+        F.sum("rows").alias("linked_rows"),
+        F.count_if("certified").alias("certificates"),
     )
+    return join_summary(nodes, births, ["component", "certified"])
 
-    components = connected_components(nodes.select("node", "anchor"))
-    members = join_summary(nodes, components, "node").select(
+
+def link_records(records: DataFrame) -> DataFrame:
+    """`link_births` for rows that have their certificate and SIGNATURE ready and are cheap to read twice.
+
+    The graph's nodes are certificates, not rows, and only the rare signatures that span certificates give
+    edges, one per certificate. So the iteration sees a small fraction of the data and no pairs are formed.
+    """
+    rows = stage(_rows_by_node(records))
+    return join_summary(rows, _births_by_node(rows), _NODE).select(
         "row_id",
-        "node",
-        F.col("node").isNull().alias("uncertified"),
-        F.coalesce("component", "node", "loose").alias("group"),
-    )
-    births = members.groupBy("group", "uncertified").agg(
-        F.min("row_id").alias("birth_id"),
-        F.count("*").alias("linked_rows"),
-        F.count_distinct("node").alias("certificates"),
+        F.coalesce("birth_id", "row_id").alias("birth_id"),
+        F.coalesce("linked_rows", F.lit(1)).alias("linked_rows"),
+        F.coalesce("certificates", F.col("certified").cast("bigint")).alias("certificates"),
     )
-    linked = join_summary(members, births, ["group", "uncertified"])
-    return linked.select("row_id", "birth_id", "linked_rows", "certificates")
 
 
 def link_births(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, S
 
 from storkline.contract import OK, Contract, any_broken, first_failure
 from storkline.errors import ContractViolation
-from storkline.functions.names import PLACEHOLDER, clean_name
+from storkline.functions.names import PLACEHOLDER, column_name
 from storkline.functions.numbers import exact_integer, finite, resists_integer, to_integer
 from storkline.functions.text import clean_text
 from storkline.register import BIRTHS
@@ -21,10 +21,7 @@ def normalise_headers(raw: DataFrame) -> DataFrame:
 
     A column without a header, which Spark's CSV reader calls `_c<position>`, becomes a placeholder.
     """
-    names = [
-        f"{PLACEHOLDER}_{position}" if header in ("", f"_c{position}") else clean_name(header)
-        for position, header in enumerate(raw.columns)
-    ]
+    names = [column_name(None if header == f"_c{at}" else header, at) for at, header in enumerate(raw.columns)]
     shared = [name for name, uses in Counter(names).items() if uses > 1 and not name.startswith(PLACEHOLDER)]
     if shared:
         raise ContractViolation("duplicate_header", ", ".join(map(repr, shared)))

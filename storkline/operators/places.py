@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storkline.functions.names import label, raw_label
 from storkline.operators.fuzzy import near_pairs
 from storkline.operators.skew import join_summary
+from storkline.storage.scratch import stage
 
 PLACE = "municipio_residencia"
 _MUNICIPALITY = ("municipality_id", "municipality_name", "department")
@@ -26,7 +27,8 @@ def with_residence(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
     Where only totals are wanted, count by place first and resolve the counts.
     """
     unambiguous = _by_label(municipalities).where("namesakes = 1").drop("namesakes")
-    labelled = rows.withColumn("place_label", label(F.col(PLACE)))
+    # Were the key nullable, the optimizer would push a null test, and the labelling with it, below the count.
+    labelled = rows.withColumn("place_label", F.coalesce(label(F.col(PLACE)), F.lit("")))
     return labelled.join(unambiguous, "place_label", "left").drop("place_label")
 
 
@@ -35,16 +37,11 @@ def hospital_departments(hospitals: DataFrame, municipalities: DataFrame) -> Dat
     return hospitals.join(municipalities, "municipality_id").select("hospital_id", "department")
 
 
-def match_places(raw: DataFrame, municipalities: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Each row's nearest municipality by spelling: 'exact', 'near', 'ambiguous', 'unmatched' or 'missing'.
-
-    Every distinct spelling is matched once, and the outcome is joined back to the rows.
-    """
-    place_label = raw_label(F.col(PLACE))
-    spellings = raw.select(PLACE).distinct().select(place_label.alias("text")).distinct()
+def _nearest_municipalities(labels: DataFrame, municipalities: DataFrame, max_distance: int) -> DataFrame:
+    """Per label with any municipality near enough: the least `distance`, and the `candidates` that lie at it."""
     official = _by_label(municipalities).withColumnRenamed("place_label", "name")
-    nearest = (
-        near_pairs(spellings, official.select("name"), max_distance)
+    return (
+        near_pairs(labels.toDF("text"), official.select("name"), max_distance)
         .join(official, "name")
         .groupBy("text", "distance")
         .agg(F.sum("namesakes").cast("int").alias("candidates"), F.min("municipality_id").alias("candidate"))
@@ -52,6 +49,16 @@ def match_places(raw: DataFrame, municipalities: DataFrame, max_distance: int =
         .agg(F.min(F.struct("distance", "candidates", "candidate")).alias("nearest"))
         .select("place_label", "nearest.*")
     )
+
+
+def match_places(raw: DataFrame, municipalities: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Each row's nearest municipality by spelling: 'exact', 'near', 'ambiguous', 'unmatched' or 'missing'.
+
+    Every distinct spelling is labelled and matched once, and the outcome is joined back to the rows.
+    """
+    spellings = stage(raw.select(PLACE).distinct().withColumn("place_label", raw_label(F.col(PLACE))))
+    nearest = _nearest_municipalities(spellings.select("place_label").distinct(), municipalities, max_distance)
+    outcomes = spellings.join(nearest, "place_label", "left")
     candidates = F.col("candidates")
     status = (
         F.when(F.col("place_label").isNull(), "missing")
@@ -60,7 +67,7 @@ def match_places(raw: DataFrame, municipalities: DataFrame, max_distance: int =
         .when(F.col("distance") == 0, "exact")
         .otherwise("near")
     )
-    return join_summary(raw.select("row_id", place_label.alias("place_label")), nearest, "place_label").select(
+    return join_summary(raw.select("row_id", PLACE), outcomes, PLACE).select(
         "row_id",
         "place_label",
         status.alias("status"),

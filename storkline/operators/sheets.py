@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storkline.contract import Contract, first_failure
-from storkline.functions.names import absent_names, column_names, kept_names
+from storkline.functions.names import absent_names, kept_names
 from storkline.functions.numbers import has_fraction, is_number, to_integer
 from storkline.functions.text import clean_text, trim
 from storkline.register import BIRTHS
@@ -54,15 +54,18 @@ def sheet_cells(blocks: DataFrame) -> DataFrame:
 
 
 def repair_headers(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
-    """Respell the headers that plainly stand for a column of the contract, and list those as `repaired_columns`.
+    """Rename the headers that plainly stand for a column of the contract, and list those as `repaired_columns`.
 
     Such a header is nearer to that column than to any other, is off by at most one letter in four, and is
     the only one of its file that comes so near.
     """
 
     def guesses(name: Column) -> Column:
-        columns = [F.lit(column).alias("column") for column in contract.columns]
-        return F.sort_array(F.array(*[F.struct(F.levenshtein(name, each).alias("edits"), each) for each in columns]))
+        def guess(column: Column) -> Column:
+            return F.struct(F.levenshtein(name, column).alias("edits"), column.alias("column"))
+
+        candidates = F.when(name.isin(*contract.columns), F.array(name)).otherwise(F.lit(list(contract.columns)))
+        return F.sort_array(F.transform(candidates, guess))
 
     def meaning(ranked: Column) -> Column:
         best, runner_up = ranked[0], F.get(ranked, 1)
@@ -72,12 +75,11 @@ def repair_headers(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
         return F.when((meant != name) & _occurs_once(meant, F.col("_meant")), meant)
 
     return (
-        blocks.withColumn("_names", column_names(F.col("headers")))
-        .withColumn("_meant", F.transform(F.transform("_names", guesses), meaning))
-        .withColumn("_repairs", F.zip_with("_names", "_meant", repair))
-        .withColumn("headers", F.zip_with("_repairs", "headers", F.ifnull))
+        blocks.withColumn("_meant", F.transform(F.transform("header_names", guesses), meaning))
+        .withColumn("_repairs", F.zip_with("header_names", "_meant", repair))
+        .withColumn("header_names", F.zip_with("_repairs", "header_names", F.ifnull))
         .withColumn("repaired_columns", F.coalesce(F.array_compact("_repairs"), F.array()))
-        .drop("_names", "_meant", "_repairs")
+        .drop("_meant", "_repairs")
     )
 
 
@@ -100,15 +102,14 @@ def conform_sheets(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
 
     A file without data rows leaves one row with a null `row_no`. See `data_rows` for the publishable part.
     """
-    names, known = F.col("_names"), F.lit(list(contract.columns))
+    names, known = F.col("header_names"), F.lit(list(contract.columns))
     row_no = F.col("first_row_no") + F.col("_offset")
 
     def positions(wanted: Column) -> Column:
         return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
     return (
-        blocks.withColumn("_names", column_names(F.col("headers")))
-        .withColumn("_others", F.array_except(kept_names(names), known))
+        blocks.withColumn("_others", F.array_except(kept_names(names), known))
         .withColumns({"_at": positions(known), "_others_at": positions(F.col("_others"))})
         .select("*", F.posexplode_outer("rows").alias("_offset", "_cells"))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storkline.functions.dates import birth_date
-from storkline.functions.names import column_names, is_placeholder, raw_label
+from storkline.functions.names import is_placeholder, raw_label
 from storkline.functions.numbers import exact_integer, has_fraction, is_number, resists_integer, to_integer
 from storkline.functions.text import clean_text, is_null_token, trim
 from storkline.operators.conform import conform
@@ -65,11 +65,10 @@ def placeholder_losses(blocks: DataFrame) -> DataFrame:
     """The placeholder columns that hold values, which silver drops. A full one has likely lost its header."""
     identity = file_columns(blocks)
     width = F.array_max(F.transform("rows", F.array_size))
-    name = F.get("names", "column_no")
+    name = F.get("header_names", "column_no")
     texts = F.transform("rows", lambda cells: clean_text(F.get(cells, "column_no")))
     return (
-        blocks.withColumn("names", column_names(F.col("headers")))
-        .withColumn("column_no", F.explode(F.sequence(F.lit(0), width)))
+        blocks.withColumn("column_no", F.explode(F.sequence(F.lit(0), width)))
         .where(name.isNull() | is_placeholder(name))
         .groupBy(*identity, "column_no", F.get("headers", "column_no").alias("header"))
         .agg(F.sum(F.array_size(F.array_compact(texts))).alias("dropped_cells"))
@@ -148,7 +147,7 @@ def infer_types(blocks: DataFrame) -> DataFrame:
     inferred = F.when(filled == 0, "empty")
     for type_name, test in fits.items():
         inferred = inferred.when(F.bool_and(F.forall("texts", test)), type_name)
-    columns = F.posexplode(column_names(F.col("headers"))).alias("column_no", "column_name")
+    columns = F.posexplode("header_names").alias("column_no", "column_name")
     return (
         blocks.select(*identity, "rows", columns)
         .where(~is_placeholder(F.col("column_name")))

@@ -1,9 +1,9 @@
 """Rules kept as data: check a table of them, and suggest ranges for columns that have none."""
 
+import math
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storkline.operators.conform import conform
@@ -13,8 +13,6 @@ from storkline.storage.scratch import stage
 NUMERIC_COLUMNS = (*BIRTHS.integers, *MEASURES)
 UNBOUNDED_COLUMNS = ("edad_padre", "periodo_de_reporte", *MEASURES)
 
-_SUGGESTION = """
-    column_name string, value_count bigint, outliers bigint, rounds int, low double, high double, mean double"""
 # A value exactly on the limit stays, although floating-point error may put it a hair outside.
 _ON_THE_LIMIT = 1 + 1e-12
 
@@ -58,25 +56,32 @@ def _per_column(numbers: dict[str, float]) -> Column:
     return F.coalesce(*[F.when(F.col("column_name") == name, number) for name, number in numbers.items()])
 
 
-def _extents(counts: DataFrame) -> dict[str, Row]:
+def _between(counts: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    low, high = (_per_column({name: pair[side] for name, pair in bounds.items()}) for side in (0, 1))
+    return counts.where(F.col("value").between(low, high))
+
+
+def _extents(counts: DataFrame) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
     # Scaling by a power of two is exact, and keeps the sum finite however large the values are.
     mean = F.sum(value * 2.0**-64 * rows) / F.sum(rows) * 2.0**64
-    figures = [F.sum(rows).alias("size"), F.min(value).alias("low"), F.max(value).alias("high"), mean.alias("mean")]
-    return {row.column_name: row for row in counts.groupBy("column_name").agg(*figures).collect()}
-
-
-def _standard_deviations(counts: DataFrame, extents: dict[str, Row]) -> dict[str, float]:
-    scale = _per_column({name: max(-extent.low, extent.high) for name, extent in extents.items()})
-    mean = _per_column({name: extent.mean for name, extent in extents.items()})
-    half_gap = (F.col("value") / 2 - mean / 2) / scale
-    deviation = F.sqrt(F.sum(half_gap * half_gap * F.col("rows")) / F.sum("rows")) * 2 * F.max(scale)
-    return dict(counts.groupBy("column_name").agg(deviation).collect())
+    return counts.groupBy("column_name").agg(
+        F.sum(rows).alias("kept"), F.min(value).alias("low"), F.max(value).alias("high"), mean.alias("mean")
+    )
 
 
-def _between(counts: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
-    low, high = (_per_column({name: pair[side] for name, pair in bounds.items()}) for side in (0, 1))
-    return counts.where(F.col("value").between(low, high))
+def _tighter_bounds(counts: DataFrame, sigmas: float) -> dict[str, tuple[float, float]]:
+    """For each column that has outliers, the bounds that leave them out."""
+    extents = _extents(counts).where("low < high")
+    scale = F.greatest(-F.col("low"), "high")
+    half_gap = F.try_divide(F.col("value") / 2 - F.col("mean") / 2, scale)
+    deviation = F.sqrt(F.sum(half_gap * half_gap * F.col("rows")) / F.sum("rows")) * 2 * scale
+    spreads = counts.join(extents, "column_name").groupBy("column_name", "low", "high", "mean")
+    return {
+        name: (max(low, mean - reach), min(high, mean + reach))
+        for name, low, high, mean, reach in spreads.agg(deviation * (sigmas * _ON_THE_LIMIT)).collect()
+        if low < mean - reach or high > mean + reach
+    }
 
 
 def suggest_ranges(raw: DataFrame, columns: Sequence[str] = UNBOUNDED_COLUMNS, sigmas: float = 4.0) -> DataFrame:
@@ -86,26 +91,18 @@ def suggest_ranges(raw: DataFrame, columns: Sequence[str] = UNBOUNDED_COLUMNS, s
     are scanned once; every pass works on the staged value counts and returns one row per column.
     """
     counts = stage(_value_counts(conform(raw), columns).where("rows > 0"))
-    first = _extents(counts)
-    remaining, unsettled, passes = dict(first), first, dict.fromkeys(columns, 0)
-    for pass_no in count(1):
-        unsettled = {name: extent for name, extent in unsettled.items() if extent.low < extent.high}
-        if not unsettled:
-            break
-        left = _between(counts, {name: (extent.low, extent.high) for name, extent in unsettled.items()})
-        limits = {}
-        for name, deviation in _standard_deviations(left, unsettled).items():
-            reach = sigmas * deviation * _ON_THE_LIMIT
-            limits[name] = (unsettled[name].mean - reach, unsettled[name].mean + reach)
-        kept = _extents(_between(left, limits))
-        shrunk = [name for name in unsettled if name not in kept or kept[name].size < unsettled[name].size]
-        passes |= dict.fromkeys(shrunk, pass_no)
-        remaining |= {name: kept.get(name) for name in shrunk}
-        unsettled = {name: kept[name] for name in shrunk if name in kept}
-
-    nothing = Row(size=0, low=None, high=None, mean=None)
-    suggestions = []
-    for name in columns:
-        start, end = first.get(name, nothing), remaining.get(name) or nothing
-        suggestions.append((name, start.size, start.size - end.size, passes[name], end.low, end.high, end.mean))
-    return raw.sparkSession.createDataFrame(suggestions, _SUGGESTION)
+    bounds = unsettled = dict.fromkeys(columns, (-math.inf, math.inf))
+    passes = dict.fromkeys(columns, 0)
+    while unsettled := _tighter_bounds(_between(counts, unsettled), sigmas):
+        bounds = bounds | unsettled
+        passes |= {name: passes[name] + 1 for name in unsettled}
+
+    names = raw.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("value_count"))
+    outliers = (F.col("value_count") - F.col("kept")).alias("outliers")
+    return (
+        names.join(totals, "column_name", "left")
+        .join(_extents(_between(counts, bounds)), "column_name", "left")
+        .fillna(0, ["value_count", "kept"])
+        .select("column_name", "value_count", outliers, _per_column(passes).alias("rounds"), "low", "high", "mean")
+    )

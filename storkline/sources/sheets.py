@@ -4,6 +4,7 @@ Both readers take one row per file and replace its `content` column by these, ke
 
     problem        why the file is unreadable; else null
     headers        the header row as typed; null for an unreadable file
+    header_names   the column name of each header
     first_row_no   the number of the block's first data row, counted from 1
     rows           up to BLOCK_ROWS rows, each an array of cell texts
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from storkline.functions.names import column_name, column_names
 from storkline.operators.skew import spread
 from storkline.register import SHEET_NAME
 from storkline.sources.xlsx import Workbook
@@ -29,6 +31,7 @@ _BLOCK = pa.schema(
     {
         "problem": pa.string(),
         "headers": pa.list_(pa.string()),
+        "header_names": pa.list_(pa.string()),
         "first_row_no": pa.int64(),
         "rows": pa.list_(pa.list_(pa.string())),
     }
@@ -57,8 +60,9 @@ def _workbook_blocks(content: bytes, sheet_name: str) -> Iterator[dict]:
     if not rows:
         yield {"problem": "the sheet is empty"}
         return
+    layout = {"headers": rows[0], "header_names": [column_name(header, at) for at, header in enumerate(rows[0])]}
     for start in range(1, max(len(rows), 2), BLOCK_ROWS):
-        yield {"headers": rows[0], "first_row_no": start, "rows": rows[start : start + BLOCK_ROWS]}
+        yield layout | {"first_row_no": start, "rows": rows[start : start + BLOCK_ROWS]}
 
 
 def _block_batch(files: pa.RecordBatch, owners: list[int], blocks: list[dict]) -> pa.RecordBatch:
@@ -128,6 +132,7 @@ def read_csv_texts(files: DataFrame) -> DataFrame:
         *identity,
         F.when(~readable, "there is no record, or one is malformed or not as wide as the header").alias("problem"),
         F.when(readable, headers).alias("headers"),
+        F.when(readable, column_names(headers)).alias("header_names"),
         F.greatest(F.col("block_no").cast("bigint") * BLOCK_ROWS, F.lit(1)).alias("first_row_no"),
         F.transform(data_records, _fields).alias("rows"),
     )

@@ -38,7 +38,9 @@ class CommitLog:
         raise MissingInput(f"nothing is committed in {self.path}")
 
     def new_id(self) -> str:
-        return f"{len(self.commit_ids()) + 1:08d}-{uuid4().hex[:12]}"
+        """An id that sorts after all finished commits, and that no overlapping run can share."""
+        number = max((int(commit_id.split("-")[0]) for commit_id in self.commit_ids()), default=0) + 1
+        return f"{number:08d}-{uuid4().hex[:12]}"
 
     def marker(self, commit_id: str | None = None) -> dict:
         """What a commit, by default the last, says about itself."""

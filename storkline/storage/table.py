@@ -160,7 +160,7 @@ class Table:
         """
         runs = self._subfolders(self.path, COMMIT_ID)
         if not self.unit:
-            return [run for run in runs if run != self._run_folder(self.commits.commit_ids()[-1])]
+            return [run for run in runs if run != self._run_folder(self.commits.last_id())]
         live = {folder.path for folder in self._live_folders(None)}
         return [path for run in runs for path in self._subfolders(run, self.partition_by) if path not in live]
 

@@ -4,6 +4,8 @@ The table's commit log is the manifest: it lists every current file with its row
 marker beside it declares the schema and the dialect.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -22,17 +24,18 @@ DIALECT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
 }
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task each.
 ROWS_PER_FILE = 1_000_000
 
 
-def export_rows(rows: DataFrame, stage_path: str) -> Table:
+def export_rows(rows: DataFrame, stage_path: str, dates: DataFrame | None = None) -> Table:
     """Export cleaned rows by ingest date, replacing earlier exports of those dates.
 
     Maps and lists are written as JSON. The files are read back, and committed only if every date has as many
-    rows as were offered.
+    rows as were offered. `dates` may list further ingest dates, whose earlier exports are emptied.
     """
     options = DIALECT | {"maxRecordsPerFile": str(ROWS_PER_FILE)}
     table = Table(rows.sparkSession, stage_path, "ingest_date", file_format="csv", options=options)
@@ -45,5 +48,12 @@ def export_rows(rows: DataFrame, stage_path: str) -> Table:
     found = manifest.groupBy("ingest_date").agg(F.sum("row_count").alias("found"))
     if flaw := offered.join(found, "ingest_date", "full").where("NOT offered <=> found").first():
         raise IntegrityError(f"{flaw.ingest_date}: exported {flaw.offered} rows but read back {flaw.found}")
+    if dates is not None:
+        manifest = manifest.join(dates.select("ingest_date").distinct(), "ingest_date", "full").fillna({"row_count": 0})
     table.commit(written, manifest)
     return table
+
+
+def files_to_load(exported: Table, dates: list[date] | None = None) -> DataFrame:
+    """The current files of all ingest dates or the given ones, with their row counts."""
+    return exported.log(dates).dropna(subset="file").select("ingest_date", "file", "row_count")

@@ -12,8 +12,14 @@ from tests.support import Result, Stopped, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m"}
-    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Thousands of small plans are compiled, many of them again and again.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     session = get_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:

@@ -9,7 +9,7 @@ import pytest
 from storkline.errors import IntegrityError
 from storkline.operators.versions import current_births
 from storkline.storage.table import Table
-from storkline.warehouse.export import export_rows
+from storkline.warehouse.export import export_rows, files_to_load
 from storkline.warehouse.load import load_catalog_table
 from storkline.warehouse.star import DIMENSION_KEYS, PROFILE, check_keys, publish_star, read_star
 from tests import by_hand
@@ -60,12 +60,12 @@ def test_a_key_without_exactly_one_dimension_row_is_refused(spark, members):
 
 def test_a_repeated_export_replaces_its_dates_and_any_csv_reader_can_load_it(spark, tmp_path):
     awkward = 'NA, "dijo"\\\r\n👶'
-    export_rows(notes(spark, (1, "old", DAY_1), (2, None, DAY_2)), str(tmp_path))
-    exported = export_rows(notes(spark, (3, awkward, DAY_1)), str(tmp_path))
+    export_rows(notes(spark, (1, "old", DAY_1), (2, None, DAY_2), (4, "gone", DAY_3)), str(tmp_path))
+    exported = export_rows(notes(spark, (3, awkward, DAY_1)), str(tmp_path), dates=notes(spark, (0, "", DAY_3)))
     assert_rows(exported.read(), [(2, None, DAY_2), (3, awkward, DAY_1)])
 
     records = []
-    for entry in exported.log().orderBy("ingest_date").collect():
+    for entry in files_to_load(exported).orderBy("ingest_date").collect():
         with Path(urlparse(entry.file).path).open(encoding="utf-8", newline="") as file:
             records.append((entry.row_count, list(csv.reader(file))))
     assert records == [(1, [["row_id", "note"], ["3", awkward]]), (1, [["row_id", "note"], ["2", ""]])]
