@@ -49,7 +49,7 @@ def to_integer(cell: Column) -> Column:
 
 def has_fraction(number: Column) -> Column:
     """Whether a text that is a number has a non-zero fraction: '3.45E1' has, '3.40E1' has not."""
-    return F.length(F.rtrim(_significant_digits(number), F.lit("0"))) > _whole_digits(number)
+    return F.length(F.btrim(_significant_digits(number), F.lit("0"))) > _whole_digits(number)
 
 
 def finite(value: Column) -> Column:

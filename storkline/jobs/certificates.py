@@ -1,35 +1,46 @@
-"""The stored register: every certificate's latest version, its history, and the corrections between.
+"""The stored register: every certificate's latest version, and its history.
 
-Both tables note in each commit which ingest dates they hold, so offering a date again changes nothing.
+Rows keep arriving for weeks after their ingest date. Both tables therefore note in each commit up to which
+`received_at` they hold each date. A date that is offered again brings in its late rows and nothing else, and
+dates may come in any order.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storkline.operators.conform import conform, rows_in_range
-from storkline.operators.skew import with_previous
-from storkline.operators.versions import certified, last_versions
+from storkline.operators.conform import rows_in_range
+from storkline.operators.skew import top_rows
+from storkline.operators.versions import certified
 from storkline.register import CERTIFICATE, REGISTER_COLUMNS, VERSION_ORDER
 from storkline.storage.merge import merge
-from storkline.storage.table import Table, partition_values
+from storkline.storage.table import Table
 
 VERSION_COLUMNS = (CERTIFICATE, "row_id", "hospital_id", "ingest_date", *REGISTER_COLUMNS)
 
+_Step = Callable[[DataFrame], DataFrame]
 
-def _dates(table: Table, raw: DataFrame) -> tuple[list[date], list[date]]:
-    """The ingest dates that the table holds, and those of `raw` that it lacks."""
-    held = [date.fromisoformat(day) for day in table.notes().get("ingest_dates", [])]
-    return held, sorted(set(partition_values(raw)).difference(held))
 
+def _merge_new_rows(table: Table, raw: DataFrame, as_entries: _Step, resolve: _Step) -> None:
+    """Merge the certified rows in range that the table has not seen. If there are none, write nothing."""
+    held = table.notes().get("received_until", {})
+    day, received_at = F.col("ingest_date").cast("string"), F.col("received_at")
+    offered = raw.groupBy("ingest_date").agg(F.max(received_at).cast("string").alias("until")).select(day, "until")
+    advanced = {name: until for name, until in offered.collect() if until > held.get(name, "")}
+    if table.exists() and not advanced:
+        return
 
-def _noted(dates: list[date]) -> dict:
-    return {"ingest_dates": sorted(day.isoformat() for day in dates)}
+    new = raw.where(F.col("ingest_date").isin([date.fromisoformat(name) for name in advanced]))
+    if reopened := [F.when(day == name, received_at > held[name]) for name in advanced if name in held]:
+        new = new.where(F.coalesce(*reopened, F.lit(True)))
+    entries = as_entries(certified(rows_in_range(new)).select(*VERSION_COLUMNS))
+    merge(table, entries, [CERTIFICATE], resolve, {"received_until": held | advanced})
 
 
-def _usable_rows(raw: DataFrame, dates: list[date]) -> DataFrame:
-    return certified(rows_in_range(raw.where(F.col("ingest_date").isin(dates)))).select(*VERSION_COLUMNS)
+def _as_single_versions(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"first_ingest_date": F.col("ingest_date"), "versions": F.lit(1)})
 
 
 def _fold_versions(rows: DataFrame) -> DataFrame:
@@ -44,88 +55,54 @@ def _fold_versions(rows: DataFrame) -> DataFrame:
 
 
 def upsert_certificates(raw: DataFrame, table_path: str) -> Table:
-    """Merge whole ingest dates, in any order, into the table of every certificate's latest version.
+    """Merge ingest dates into the table of every certificate's latest version.
 
     A certificate stays in the folder of its first ingest date. Corrections mostly concern recent births, so
     a merge rewrites few folders.
     """
     table = Table(raw.sparkSession, table_path, partition_by="first_ingest_date")
-    held, new = _dates(table, raw)
-    if new or not table.exists():
-        arrivals = _usable_rows(raw, new).withColumns(
-            {"first_ingest_date": F.col("ingest_date"), "versions": F.lit(1)}
-        )
-        merge(table, arrivals, [CERTIFICATE], _fold_versions, _noted(held + new))
+    _merge_new_rows(table, raw, _as_single_versions, _fold_versions)
     return table
 
 
+def _as_states(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("ingest_date", "valid_from")
+
+
 def _chain_versions(states: DataFrame) -> DataFrame:
-    """Number and date the states that differ from the one before. A certificate has one state per day."""
+    """Keep a certificate's last state of each day, and number and date those that differ from the day before."""
     in_order = Window.partitionBy(CERTIFICATE).orderBy("valid_from")
-    content = F.struct(*REGISTER_COLUMNS)
-    valid_to = F.lead("valid_from").over(in_order)
+    content, opens = F.struct(*REGISTER_COLUMNS), F.col("opens_version")
+    valid_to = F.min(F.when(opens, F.col("valid_from"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
     return (
-        states.withColumn("repeats", content.eqNullSafe(F.lag(content).over(in_order)))
-        .where("NOT repeats")
+        top_rows(states, [CERTIFICATE, "valid_from"], [F.desc("row_id")])
+        .withColumn("opens_version", ~content.eqNullSafe(F.lag(content).over(in_order)))
         .select(
             CERTIFICATE,
-            F.row_number().over(in_order).alias("version_no"),
+            F.count_if(opens).over(in_order).cast("int").alias("version_no"),
             "row_id",
             "valid_from",
             valid_to.alias("valid_to"),
             valid_to.isNull().alias("is_current"),
             *REGISTER_COLUMNS,
+            opens,
         )
     )
 
 
 def extend_history(raw: DataFrame, table_path: str) -> Table:
-    """Close and add versions in the stored history for the ingest dates that it lacks.
+    """Close and add versions in the stored history for these ingest dates. Read it with `versions`.
 
-    Dates must come in order: the history keeps no unchanged repeats, so it cannot tell what followed a
-    version that is slipped in between.
+    The table also keeps unchanged repeats, because one opens a version when a correction arrives before it.
     """
     table = Table(raw.sparkSession, table_path, partition_by="valid_from")
-    held, new = _dates(table, raw)
-    if held and new and new[0] < held[-1]:
-        raise ValueError(f"the history is at {held[-1]}; to take in {new[0]}, rebuild it under a new path")
-    if new or not table.exists():
-        states = last_versions(_usable_rows(raw, new), "ingest_date").withColumnRenamed("ingest_date", "valid_from")
-        merge(table, states, [CERTIFICATE], _chain_versions, _noted(held + new))
+    _merge_new_rows(table, raw, _as_states, _chain_versions)
     return table
 
 
-def as_of(history: DataFrame, day: date) -> DataFrame:
-    """The version of every certificate that was valid on `day`."""
-    return history.where((F.col("valid_from") <= day) & (F.col("is_current") | (F.col("valid_to") > day)))
-
-
-def _beside_previous_row(raw: DataFrame, *columns: str) -> DataFrame:
-    """Every certified row's register `cells` as text, and the same of its certificate's `previous` row."""
-    cells = F.array(*[F.col(name).cast("string") for name in REGISTER_COLUMNS]).alias("cells")
-    versions = certified(conform(raw)).select(CERTIFICATE, *VERSION_ORDER, *columns, cells)
-    return with_previous(versions, CERTIFICATE, VERSION_ORDER, F.struct("row_id", *columns, "cells"))
-
-
-def resent_rows(raw: DataFrame) -> DataFrame:
-    """For every extract and each extract that it follows up: how many rows it repeats and how many it corrects."""
-    unchanged = F.col("cells") == F.col("previous.cells")
-    return (
-        _beside_previous_row(raw, "extract_id")
-        .where(F.col("previous").isNotNull())
-        .groupBy("extract_id", F.col("previous.extract_id").alias("previous_extract_id"))
-        .agg(F.count_if(unchanged).alias("repeated_rows"), F.count_if(~unchanged).alias("corrected_rows"))
-    )
-
-
-def corrections(raw: DataFrame) -> DataFrame:
-    """One row per register cell that differs from the same certificate's previous row."""
-    side_by_side = F.arrays_zip(F.lit(list(REGISTER_COLUMNS)), "previous.cells", "cells")
-    return (
-        _beside_previous_row(raw)
-        .where(F.col("cells") != F.col("previous.cells"))
-        .select("*", F.inline(side_by_side).alias("column_name", "old_value", "new_value"))
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .withColumn("previous_row_id", F.col("previous.row_id"))
-        .select("row_id", "column_name", CERTIFICATE, "ingest_date", "previous_row_id", "old_value", "new_value")
-    )
+def versions(history: Table, as_of: date | None = None) -> DataFrame:
+    """All versions of every certificate, or the one that was valid `as_of` a day."""
+    rows = history.read().where("opens_version").drop("opens_version")
+    if as_of is None:
+        return rows
+    return rows.where((F.col("valid_from") <= as_of) & (F.col("is_current") | (F.col("valid_to") > as_of)))

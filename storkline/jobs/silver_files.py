@@ -1,10 +1,10 @@
 """The silver job over delivered files: conform each, check the contract, publish those that pass.
 
 Every file is decoded once. Its verdict is recorded in the log `<silver>/_verdicts` before any of its rows
-is written, and a rejected file neither stops the others nor replaces earlier output.
+reaches silver, and a rejected file does not stop the others.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,9 @@ from storkline.operators.sheets import (
     OTHER_COLUMNS,
     conform_sheets,
     data_rows,
-    judge_sheets,
     repair_headers,
     sheet_cells,
+    sheet_verdicts,
     widen,
 )
 from storkline.operators.skew import top_rows
@@ -59,11 +59,11 @@ def verdict_log(spark: SparkSession, silver_path: str) -> CommitLog:
 
 
 def check_files(blocks: DataFrame, silver_path: str, contract: Contract = BIRTHS) -> CheckedFiles:
-    """Conform and judge the files behind `blocks`, which have an `ingest_date`, and record the verdicts."""
+    """Conform and check the files behind `blocks`, which have an `ingest_date`, and record the verdicts."""
     identity = file_columns(blocks)
     conformed = stage(conform_sheets(blocks, contract))
     log = verdict_log(blocks.sparkSession, silver_path)
-    verdicts = log.append(log.new_id(), judge_sheets(conformed, contract), identity)
+    verdicts = log.append(log.new_id(), sheet_verdicts(conformed, contract), identity)
     return CheckedFiles(identity, data_rows(conformed), verdicts)
 
 
@@ -82,7 +82,8 @@ def publish_workbooks(
 ) -> CheckedFiles:
     """Replace one ingest date of silver, by default today's, with the raw workbooks that pass.
 
-    Raises if that date has no raw files. If none of them passes, the date keeps its earlier output.
+    The date then holds exactly those, unless none passes, in which case it keeps its earlier output. Raises
+    if the date has no raw files.
     """
     files = read_raw_files(spark, raw_path, resolve_ingest_date(ingest_date))
     identity = [name for name in ("ingest_date", "dataset_id", "source_path") if name in files.columns]
@@ -130,15 +131,9 @@ def republish(exports: DataFrame, silver_path: str, contract: Contract = BIRTHS)
     return partitions.join(published, ["dataset_id", "ingest_date"], "left")
 
 
-def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BIRTHS) -> DataFrame:
-    """Stack the CSV exports that pass into one table by column name, and report each column's coverage.
-
-    Misspelt headers can multiply without limit, so only the commonest MAX_PASS_THROUGH_COLUMNS names beyond
-    the contract become real columns. Rarer ones stay in the map of other columns; none is lost.
-    """
-    checked = check_files(read_csv_texts(exports), table_path, contract)
-    columns = stage(
-        checked.passed.select("ingest_date", "row_count", F.explode("column_names").alias("column_name"))
+def _files_by_column(verdicts: DataFrame) -> DataFrame:
+    return (
+        verdicts.select("ingest_date", "row_count", F.explode("column_names").alias("column_name"))
         .where(F.col("column_name") != "")
         .groupBy("column_name")
         .agg(
@@ -148,20 +143,17 @@ def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BI
             F.sum("row_count").alias("present_rows"),
         )
     )
-    rows = checked.rows_of(checked.passed)
-    free_names = columns.where(~F.col("column_name").isin(*rows.columns, COMMIT_ID))
-    commonest = free_names.orderBy(F.desc("file_count"), "column_name").take(MAX_PASS_THROUGH_COLUMNS)
-    combined = CheckedFiles(checked.identity, widen(checked.rows, [row[0] for row in commonest]), checked.verdicts)
-    publish_files(combined, checked.passed, Table(exports.sparkSession, table_path, "ingest_date", ["file_id"]))
 
+
+def _coverage(checked: CheckedFiles, columns: DataFrame, contract: Contract) -> DataFrame:
     filled_names = F.concat(
         F.array(*[F.when(F.col(name).isNotNull(), name) for name in contract.columns]),
         F.map_keys(F.map_filter(OTHER_COLUMNS, lambda _, value: value.isNotNull())),
     )
-    filled = rows.select(F.explode(filled_names).alias("column_name")).groupBy("column_name").count()
+    filled = checked.rows_of(checked.passed).select(F.explode(filled_names).alias("column_name"))
     filled_rows = F.coalesce("count", F.lit(0))
     all_rows = checked.passed.agg(F.sum("row_count")).scalar()
-    return columns.join(filled, "column_name", "left").select(
+    return columns.join(filled.groupBy("column_name").count(), "column_name", "left").select(
         *columns.drop("present_rows").columns,
         filled_rows.alias("filled_rows"),
         (F.col("present_rows") - filled_rows).alias("null_rows"),
@@ -169,6 +161,25 @@ def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BI
     )
 
 
+def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BIRTHS) -> DataFrame:
+    """Stack the CSV exports that pass into one table by column name, and report each column's coverage.
+
+    Misspelt headers can multiply without limit, so only the commonest MAX_PASS_THROUGH_COLUMNS names beyond
+    the contract become real columns. Rarer ones stay in the map of other columns; none is lost. A name that
+    an earlier run made a column stays one.
+    """
+    table = Table(exports.sparkSession, table_path, "ingest_date", ["file_id"])
+    checked = check_files(read_csv_texts(exports), table_path, contract)
+    columns = stage(_files_by_column(checked.passed))
+
+    names = table.read([]).drop(*checked.rows.columns).columns if table.exists() else []
+    free = columns.where(~F.col("column_name").isin(*checked.rows.columns, *names, COMMIT_ID))
+    commonest = free.orderBy(F.desc("file_count"), "column_name").take(MAX_PASS_THROUGH_COLUMNS - len(names))
+    names += [row.column_name for row in commonest]
+    publish_files(replace(checked, rows=widen(checked.rows, names)), checked.passed, table)
+    return _coverage(checked, columns, contract)
+
+
 def unpack_workbooks(workbooks: DataFrame, report_path: str, sheet_name: str = SHEET_NAME) -> DataFrame:
     """The raw cells of every readable workbook. The unreadable ones are listed, with why, at `report_path`."""
     blocks = stage(read_workbooks(workbooks.select("source_path", "content"), sheet_name))

@@ -1,4 +1,4 @@
-"""Conform and judge many files at once, although every file has columns of its own.
+"""Conform and check many files at once, although every file has columns of its own.
 
 The input is the blocks of `storkline.sources.sheets`. Headers are data here, not schema: each block finds
 the contract's columns in its own header row, so one Spark job serves any number of layouts.
@@ -98,7 +98,7 @@ def _conformed_cells(contract: Contract) -> list[Column]:
 
 
 def conform_sheets(blocks: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
-    """Cleaned data rows of all files, together with what `judge_sheets` needs to know about each file.
+    """Cleaned data rows of all files, together with what `sheet_verdicts` needs to know about each file.
 
     A file without data rows leaves one row with a null `row_no`. See `data_rows` for the publishable part.
     """
@@ -127,7 +127,7 @@ def data_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("row_no").isNotNull()).drop("_problem", "_names", "_kinds")
 
 
-def judge_sheets(conformed: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
+def sheet_verdicts(conformed: DataFrame, contract: Contract = BIRTHS) -> DataFrame:
     """One row per file: its verdict, which is the first failure or 'ok', and the counts behind it.
 
     A column of nothing but numbers counts as numeric, and a fraction in it rejects the file. Among other

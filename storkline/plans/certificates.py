@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storkline.jobs.certificates import corrections, extend_history, resent_rows, upsert_certificates
+from storkline.jobs.certificates import extend_history, upsert_certificates, versions
+from storkline.quality.corrections import corrections, resent_rows
 from storkline.sources.tables import read_table
 from storkline.storage.scratch import scratch_folder
 
@@ -14,7 +15,7 @@ def births_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certificate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every certificate's versions with the dates between which each was valid; that table."""
-    return extend_history(read_table(spark, data_dir, "birth_rows"), scratch_folder(spark)).read()
+    return versions(extend_history(read_table(spark, data_dir, "birth_rows"), scratch_folder(spark)))
 
 
 def correction_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storkline.jobs import silver_files, silver_rows
 from storkline.jobs.ingest import ingest
 from storkline.operators.conform import conform
-from storkline.operators.sheets import conform_sheets, judge_sheets, repair_headers
+from storkline.operators.sheets import conform_sheets, repair_headers, sheet_verdicts
 from storkline.register import CERTIFICATE, REGISTER_COLUMNS
 from storkline.sources.sheets import read_csv_texts, read_workbooks
 from storkline.sources.tables import read_table, table_path
@@ -62,7 +62,7 @@ def silver_publish_workbooks(spark: SparkSession, data_dir: str, ingest_date: st
 def silver_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's verdict, rows, columns and violations, without publishing."""
     workbooks = read_table(spark, data_dir, "workbooks").select("source_path", "content")
-    return judge_sheets(conform_sheets(read_workbooks(workbooks))).drop("problem")
+    return sheet_verdicts(conform_sheets(read_workbooks(workbooks))).drop("problem")
 
 
 def workbook_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def silver_publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV export's plainly misspelt columns, and the verdict that it gets once they are respelt."""
     exports = read_table(spark, data_dir, "csv_exports").select("file_id", "content")
-    verdicts = judge_sheets(conform_sheets(repair_headers(read_csv_texts(exports))))
+    verdicts = sheet_verdicts(conform_sheets(repair_headers(read_csv_texts(exports))))
     return verdicts.select("file_id", "repaired_columns", "verdict", "row_count")
 
 

@@ -21,7 +21,7 @@ def start_workbooks(
     sheet_name: str = SHEET_NAME,
     contract: Contract = BIRTHS,
 ) -> StreamingQuery:
-    """Judge each arriving workbook and publish it under the day on which it was last modified.
+    """Check each arriving workbook and publish it under the day on which it was last modified.
 
     A workbook is a unit of the silver table, so a replayed batch replaces its own rows.
     """

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storkline.gold.counts import raw_to_gold, refresh_counts
-from storkline.jobs.certificates import as_of, extend_history, upsert_certificates
+from storkline.jobs.certificates import extend_history, upsert_certificates, versions
 from storkline.sources.tables import read_table, table_path
+from storkline.storage.table import Table
 from tests import by_hand
 from tests.awkward import DATES
 from tests.support import Stopped, assert_rows, files_under, sql_rows
@@ -35,17 +36,20 @@ def test_certificates_merge_in_any_order_and_survive_a_stop(dates, awkward_dir,
 
 
 def test_the_history_grows_date_by_date(dates, awkward_dir, tmp_path):
-    then = extend_history(dates(0, 1), str(tmp_path)).read().where("is_current").select("row_id").collect()
+    then = versions(extend_history(dates(0, 1), str(tmp_path))).where("is_current").select("row_id").collect()
     for batch in (dates(1, 2, 3, 4), dates(3)):
-        history = extend_history(batch, str(tmp_path)).read()
-    assert_rows(history, sql_rows("certificate_history", awkward_dir))
-    assert_rows(as_of(history, DATES[1]).select("row_id"), then)
-
-
-def test_the_history_refuses_a_date_before_its_last(dates, tmp_path):
-    extend_history(dates(2), str(tmp_path))
-    with pytest.raises(ValueError, match="rebuild"):
-        extend_history(dates(1), str(tmp_path))
+        history = extend_history(batch, str(tmp_path))
+    assert_rows(versions(history), sql_rows("certificate_history", awkward_dir))
+    assert_rows(versions(history, as_of=DATES[1]).select("row_id"), then)
+
+
+@pytest.mark.parametrize(
+    ("job", "read", "query"),
+    [(upsert_certificates, Table.read, "births_upsert"), (extend_history, versions, "certificate_history")],
+)
+def test_earlier_dates_and_late_rows_of_merged_dates_are_taken_in(dates, awkward_dir, tmp_path, job, read, query):
+    job(dates(1, 3, 4).where("received_at < '2024-03-11'"), str(tmp_path))
+    assert_rows(read(job(dates(0, 1, 2, 3, 4), str(tmp_path))), sql_rows(query, awkward_dir))
 
 
 def test_refreshed_counts_equal_a_full_recomputation(dates, awkward_dir, tmp_path, stop_before_commit):

@@ -98,10 +98,11 @@ def test_the_combined_table_loses_no_column_however_many_there_are(spark, silver
     files = [
         export(1, 1, [*GOOD_ROW, "a", "b"], headers=[*HEADERS, "Sala", "Rara"]),
         export(2, 1, ["c", "d", *GOOD_ROW], headers=["Row No", "SALA", *HEADERS]),
-        export(3, 1, GOOD_ROW),
     ]
-    silver_files.combine_columns(frame(spark, "csv_exports", files), silver)
-    expected = [(1, 1, "a", {"rara": "b"}), (2, 1, "d", {"row_no": "c"}), (3, 1, None, {})]
+    later = [export(3, 1, [*GOOD_ROW, "e"], headers=[*HEADERS, "Rara"])]
+    for batch in (files, later):
+        silver_files.combine_columns(frame(spark, "csv_exports", batch), silver)
+    expected = [(1, 1, "a", {"rara": "b"}), (2, 1, "d", {"row_no": "c"}), (3, 1, None, {"rara": "e"})]
     assert_rows(published(spark, silver, "file_id", "row_no", "sala", "other_columns"), expected)
 
 
