@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from storkline.contract import OK
 from storkline.errors import ContractViolation, IntegrityError, MissingInput
 from storkline.functions.dates import resolve_ingest_date
+from storkline.gold.births import committed_births
 from storkline.gold.counts import raw_to_gold
 from storkline.gold.tables import publish_statistics
 from storkline.jobs.ingest import ingest_file, publish_landed
 from storkline.jobs.landing import land_file
 from storkline.jobs.silver_files import publish_workbooks
 from storkline.jobs.silver_rows import backfill, publish_extract, publish_with_quarantine
-from storkline.operators.versions import last_versions
 from storkline.plans import all_queries
 from storkline.quality.zones import folder_states, folders_to_rerun, verify_raw_zone
 from storkline.register import SHEET_NAME, SOURCE_NAME
@@ -147,7 +147,7 @@ def _statistics(spark: SparkSession, given: Namespace) -> None:
 
 def _star(spark: SparkSession, given: Namespace) -> None:
     """Publish silver's current births as a star schema."""
-    publish_star(last_versions(Table.open(spark, given.silver).read()), *_places(spark, given), given.gold)
+    publish_star(committed_births(Table.open(spark, given.silver)), *_places(spark, given), given.gold)
 
 
 def _export(spark: SparkSession, given: Namespace) -> None:

@@ -57,6 +57,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def to_double(text: Column) -> Column:
+    """A cleaned text's number; null if it holds none or one beyond the range of a double."""
+    return finite(F.when(is_number(text), text.cast("double")))
+
+
 def exact_integer(value: Column) -> Column:
     """A floating-point value as bigint where that changes nothing, else null."""
     fits = (value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT)

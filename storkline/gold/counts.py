@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storkline.functions.names import label
+from storkline.gold.births import committed_births
 from storkline.jobs.silver_rows import backfill
 from storkline.operators.conform import rows_in_range
 from storkline.operators.versions import last_versions
@@ -32,13 +33,16 @@ def counts_with_subtotals(births: DataFrame) -> DataFrame:
     )
 
 
-def raw_to_gold(
-    spark: SparkSession, raw_path: str, silver_path: str, gold_path: str
-) -> tuple[DataFrame, DataFrame]:
-    """Backfill silver, then count the births that it has committed. Returns the counts and the verdicts."""
+def publish_counts(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
+    """Count the births that silver has committed, and replace the gold table with the result."""
+    births = committed_births(Table.open(spark, silver_path))
+    return Table(spark, gold_path).publish(counts_with_subtotals(births))
+
+
+def raw_to_gold(spark: SparkSession, raw_path: str, silver_path: str, gold_path: str) -> tuple[DataFrame, DataFrame]:
+    """Backfill silver, then publish its counts. Returns the counts and the verdicts."""
     verdicts = backfill(spark, raw_path, silver_path)
-    births = last_versions(Table.open(spark, silver_path).read())
-    return Table(spark, gold_path).publish(counts_with_subtotals(births)), verdicts
+    return publish_counts(spark, silver_path, gold_path), verdicts
 
 
 def _changes(placements: DataFrame) -> DataFrame:

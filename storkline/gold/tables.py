@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from storkline.gold.births import committed_births
 from storkline.gold.counts import counts_with_subtotals
 from storkline.gold.hospitals import monthly_trend, yearly_indicators
 from storkline.gold.newborns import weight_for_gestation
@@ -13,7 +14,6 @@ from storkline.gold.residence import (
     public_counts,
     teen_motherhood_ranking,
 )
-from storkline.operators.versions import last_versions
 from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 
@@ -25,7 +25,7 @@ def publish_statistics(silver: Table, hospitals: DataFrame, municipalities: Data
     the silver commit that it reflects.
     """
     source = {"silver_commit": silver.commits.last_id()}
-    births = stage(last_versions(silver.read().drop("observaciones")))
+    births = stage(committed_births(silver))
     statistics = {
         "counts": counts_with_subtotals(births),
         "municipality_rates": municipality_rates(births, municipalities),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storkline.gold import counts, hospitals, newborns, parents, residence
+from storkline.jobs.ingest import ingest
 from storkline.operators.versions import current_births
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
@@ -24,6 +25,14 @@ def raw_to_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold
 
 
+def source_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the requested workbooks through raw and silver to gold; their births by year, period and sex."""
+    requests, workbooks = read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "workbooks")
+    raw_path, silver_path, gold_path = (scratch_folder(spark) for _ in range(3))
+    ingest(requests, workbooks, raw_path, silver_path)
+    return counts.publish_counts(spark, silver_path, gold_path)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored birth counts with all ingest dates; the log of every revision."""
     _, revisions = counts.refresh_counts(read_table(spark, data_dir, "birth_rows"), scratch_folder(spark))

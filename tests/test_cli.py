@@ -20,16 +20,18 @@ def storkline(spark, tmp_path, capsys):
     return run
 
 
-def test_land_publish_export_and_load(spark, storkline, tmp_path):
-    (tmp_path / "Nacimientos.xlsx").write_bytes(workbook([*HEADERS, "Sala"], [*GOOD_ROW, "B"]))
+def test_a_workbook_goes_all_the_way_to_the_warehouse(spark, storkline, tmp_path, awkward_dir):
+    (tmp_path / "Nacimientos.xlsx").write_bytes(workbook([*HEADERS, "Talla (cm)"], [*GOOD_ROW, 49.5]))
     assert storkline(f"land @Nacimientos.xlsx --raw @raw --date {DAY_1}") == (0, "landed\n")
     assert storkline("verify --raw @raw") == (0, "")
     assert "published 1 rows in 8 columns: ano," in storkline(f"publish --raw @raw --silver @silver --date {DAY_1}")[1]
 
     assert storkline("export --silver @silver --stage @stage")[0] == 0
-    assert Table.open(spark, f"{tmp_path}/stage").read().first().other_columns == '{"sala":"B"}'
+    assert Table.open(spark, f"{tmp_path}/stage").read().first().other_columns == '{"talla_cm":"49.5"}'
     assert storkline(f"load --silver @silver --into loaded_births --date {DAY_1}")[0] == 0
     assert spark.table("loaded_births").count() == 1
+    assert storkline(f"star --silver @silver --data {awkward_dir} --gold @star")[0] == 0
+    assert Table.open(spark, f"{tmp_path}/star/fact_birth").read().first().talla_cm == 49.5
 
 
 def test_refusals_end_with_status_1_and_wrong_arguments_with_2(storkline, tmp_path):

@@ -1,7 +1,7 @@
 """The queries over workbooks and CSV texts, against a plain Python reading of the same files."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from storkline.register import BIRTHS, REGISTER_COLUMNS
 from tests import by_hand
@@ -62,8 +62,8 @@ def test_streamed_workbooks_are_judged_alone(result, data_dir):
     assert_rows(result.rows, expected)
 
 
-@of_query("source_to_silver")
-def test_each_dataset_publishes_its_first_landed_source(result, data_dir):
+def _landed(data_dir):
+    """The sheets of each requested dataset and date, by file name."""
     sources = {file["source_path"]: sheet for file, sheet in sheets(data_dir, "workbooks")}
     landed = {}
     for request in sorted(table_rows(data_dir, "run_requests"), key=lambda r: (r["requested_at"], r["request_id"])):
@@ -71,9 +71,13 @@ def test_each_dataset_publishes_its_first_landed_source(result, data_dir):
             files = landed.setdefault((request["dataset_id"], day), {})
             if request["source_path"] in sources:
                 files.setdefault(request["source_path"].split("/")[-1], sources[request["source_path"]])
+    return landed
 
+
+@of_query("source_to_silver")
+def test_each_dataset_publishes_its_first_landed_source(result, data_dir):
     expected = []
-    for partition, files in landed.items():
+    for partition, files in _landed(data_dir).items():
         sheet = files.get("Nacimientos.xlsx")
         status = sheet.verdict if sheet else "missing_raw"
         size = (sheet.row_count, len(sheet.names)) if status == "ok" else (None, None)
@@ -81,6 +85,23 @@ def test_each_dataset_publishes_its_first_landed_source(result, data_dir):
     assert_rows(result.rows, expected)
 
 
+@of_query("source_to_gold")
+def test_the_births_of_published_workbooks_count_once(result, data_dir):
+    births = {}
+    for partition, files in sorted(_landed(data_dir).items(), key=lambda landing: landing[0][::-1]):
+        sheet = files.get("Nacimientos.xlsx")
+        for row_no, row in enumerate(sheet.rows if sheet and sheet.verdict == "ok" else []):
+            birth = by_hand.integer(row.get("numero_certificado")) or (partition, row_no)
+            births[birth] = row["ano"], row["periodo_de_reporte"], by_hand.label(row["sexo"])
+
+    counts = Counter(
+        (grain, *group[:depth], *[None] * (3 - depth))
+        for group in births.values()
+        for depth, grain in enumerate(["total", "year", "period", "sex"])
+    )
+    assert_rows(result.rows, [(*group, count) for group, count in counts.items()])
+
+
 @of_query("silver_publish_csv")
 def test_passing_exports_are_published_whole(result, data_dir):
     expected = [
