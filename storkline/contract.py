@@ -64,6 +64,7 @@ class Contract:
 
 
 def any_broken(rules: Iterable[Range]) -> Column:
+    """Whether a cleaned row breaks any of the rules."""
     return reduce(or_, (rule.broken() for rule in rules), F.lit(False))
 
 

@@ -71,6 +71,7 @@ def column_names(headers: Column) -> Column:
 
 
 def is_placeholder(name: Column) -> Column:
+    """Whether a column name stands for a missing header. Silver drops such columns."""
     return name.startswith(PLACEHOLDER)
 
 

@@ -35,6 +35,7 @@ NULL_TOKENS = (
 
 
 def trim(text: Column) -> Column:
+    """The text without WHITE_SPACE at its ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
@@ -49,6 +50,7 @@ def is_null_token(cell: Column) -> Column:
 
 
 def token_to_null(cell: Column) -> Column:
+    """The cell as it is, or null if it is a null token."""
     return F.when(~is_null_token(cell), cell)
 
 

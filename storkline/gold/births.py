@@ -1,12 +1,13 @@
-"""The births that a silver table holds, whether its rows came as a raw table or in files."""
+"""The births that statistics count: from a silver table of rows or of sheets, or straight from the raw rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storkline.functions.numbers import to_double, to_integer
 from storkline.operators.sheets import OTHER_COLUMNS
-from storkline.operators.versions import last_versions
+from storkline.operators.versions import current_births, last_versions
 from storkline.register import CERTIFICATE, MEASURES, REGISTER_COLUMNS
+from storkline.sources.tables import read_table
 from storkline.storage.table import Table
 
 # Whichever of these columns a table of sheets has, together they identify a row and put it in order.
@@ -35,3 +36,8 @@ def committed_births(silver: Table) -> DataFrame:
     """One row per birth, without the free notes: each certificate's last version and all rows without one."""
     rows = silver.read()
     return last_versions(_as_birth_rows(rows) if OTHER_COLUMNS in rows.columns else rows.drop("observaciones"))
+
+
+def read_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current births of a folder of register tables, cleaned on the fly."""
+    return current_births(read_table(spark, data_dir, "birth_rows"))

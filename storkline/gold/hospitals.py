@@ -58,9 +58,9 @@ def monthly_trend(births: DataFrame) -> DataFrame:
     # Each month with births also supplies the empty months that follow it.
     series = (
         counted.withColumn("until", F.coalesce(F.add_months(F.lead(month).over(in_order), -1), month))
-        .select("hospital_id", count, F.posexplode(F.sequence(month, "until", F.expr("INTERVAL 1 MONTH"))))
-        .select("hospital_id", "col", F.when(F.col("pos") == 0, count).otherwise(0))
-        .toDF(*counted.columns)
+        .withColumn("months", F.sequence(month, "until", F.expr("INTERVAL 1 MONTH")))
+        .select("hospital_id", count, F.posexplode("months").alias("months_later", "month_start"))
+        .select("hospital_id", month, F.when(F.col("months_later") == 0, count).otherwise(0).alias("births"))
     )
     this_year = Window.partitionBy("hospital_id", F.year(month)).orderBy(month)
     has_twelve = F.row_number().over(in_order) >= 12

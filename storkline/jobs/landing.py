@@ -20,12 +20,15 @@ from storkline.storage.table import Table, partition_values
 LANDING = ["dataset_id", "ingest_date", "file_name"]
 REQUEST_ORDER = ["requested_at", "request_id"]
 
+# The paths of up to so many landings are handed to the scan, which then skips the other sources' bytes.
+_FEW_LANDINGS = 100
 _RAW_FILE = """
     source_path string, requested_at timestamp_ntz, request_id bigint, dataset_id bigint, ingest_date date,
     file_name string, modified_at timestamp_ntz, content binary"""
 
 
 def raw_zone(spark: SparkSession, raw_path: str) -> Table:
+    """The table of landed files. Each file is a unit of its own."""
     return Table(spark, raw_path, partition_by="ingest_date", split_by=["dataset_id", "file_name"])
 
 
@@ -87,9 +90,13 @@ def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
     Sizes and digests are taken from the written copies. With nothing pending, nothing is written.
     """
     pending = stage(pending)
-    if pending.isEmpty():
+    first_paths = [row.source_path for row in pending.take(_FEW_LANDINGS + 1)]
+    if not first_paths:
         return _described(_no_files(zone.spark))
-    written = zone.write(join_bulky(pending, sources.select("source_path", "modified_at", "content"), "source_path"))
+    if len(first_paths) <= _FEW_LANDINGS:
+        sources = sources.where(F.col("source_path").isin(first_paths))
+    files = join_bulky(pending, sources.select("source_path", "modified_at", "content"), "source_path")
+    written = zone.write(files, clustered=zone.in_one_partition(pending))
     return zone.commit(written, _described(written.rows))
 
 

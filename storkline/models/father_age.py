@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storkline.models.features import HOLD_OUT_FROM, broken_line, schooling_rank, with_features
+from storkline.models.store import load_model, save_model
 from storkline.register import PLAUSIBLE, plausible
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def _filled(estimates: DataFrame) -> DataFrame:
 def train_and_impute(births: DataFrame, model_path: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Learn from the known ages before `hold_out_from`, then estimate every birth's and fill the gaps.
 
-    Saves the model as `<model_path>/model` and its held-out error as the table `<model_path>/quality`.
+    The model is saved under `model_path`, together with its held-out error.
     """
     inputs = stage(_inputs(births).withColumn("held_out", F.col("ingest_date") >= hold_out_from))
     known = inputs.dropna(subset="known_age")
@@ -58,18 +58,17 @@ def train_and_impute(births: DataFrame, model_path: str, hold_out_from: date = H
     else:
         # The slight penalty keeps the normal equations solvable when an input is constant.
         model = LinearRegression(labelCol="known_age", solver="normal", regParam=1e-3).fit(_features(training))
-        model.save(f"{model_path}/model")
 
     quality = _estimates(known.where("held_out"), model).agg(
         F.count("*").alias("births"),
         F.sqrt(F.avg((F.col("known_age") - F.col("estimate")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.col("known_age") - F.lit(training_mean)) ** 2)).alias("rmse_of_training_mean"),
     )
-    Table(births.sparkSession, f"{model_path}/quality").publish(quality)
+    save_model(model, quality, model_path)
     return _filled(_estimates(inputs, model)).select("row_id", "held_out", "known_age", "estimate", "filled_age")
 
 
 def impute(births: DataFrame, model_path: str) -> DataFrame:
     """Fill the gaps of later births with a saved model."""
-    estimates = _estimates(_inputs(births), LinearRegressionModel.load(f"{model_path}/model"))
+    estimates = _estimates(_inputs(births), load_model(births.sparkSession, LinearRegressionModel, model_path))
     return _filled(estimates).select("row_id", "known_age", "estimate", "filled_age")

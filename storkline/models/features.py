@@ -14,6 +14,7 @@ HOLD_OUT_FROM = date(2024, 1, 1)
 
 
 def flag(condition: Column) -> Column:
+    """1 where the condition is true, and 0 where it is false or unknown."""
     return F.when(condition, 1.0).otherwise(0.0)
 
 

@@ -25,45 +25,51 @@ def monthly_births(births: DataFrame, municipalities: DataFrame) -> DataFrame:
     return located.groupBy("department", "month_start").agg(F.sum("count").alias("births"))
 
 
-def forecast_births(
-    births: DataFrame, municipalities: DataFrame, start: date = HOLD_OUT_FROM, months: int = 6, years: int = 3
-) -> DataFrame:
-    """Forecast `months` months from `start`, learning only from the `years` whole years before it.
+def _series(births: DataFrame, municipalities: DataFrame, start: date, months: int, years: int) -> DataFrame:
+    """Every department's months without gaps. `step` counts them from `start`, so the history is negative.
 
-    Each forecast stands beside what followed and the count of a year before, the yardstick to beat.
+    `past` and `country_past` are the counts that may be learnt from; they are 0 from `start` on.
     """
-    step, count = F.col("step"), F.col("births")
-    series = (
+    step = F.col("step")
+    past = F.when(step < 0, F.col("births")).otherwise(0)
+    return (
         municipalities.select("department")
         .distinct()
         .withColumn("step", F.explode(F.sequence(F.lit(-12 * years), F.lit(months - 1))))
         .withColumn("month_start", F.add_months(F.lit(start.replace(day=1)), step))
         .join(monthly_births(births, municipalities), ["department", "month_start"], "left")
         .fillna({"births": 0})
-        .withColumns({"season": F.pmod(step, 12), "year": F.floor(step / 12) + (years + 1) / 2})
+        .withColumns({"past": past, "country_past": F.sum(past).over(Window.partitionBy(step))})
     )
-    past = F.when(step < 0, count).otherwise(0)
-    department, month = Window.partitionBy("department"), Window.partitionBy("step")
-    series = series.withColumns({"past": past, "country_past": F.sum(past).over(month)})
 
-    def blended(part_of: Window, weight: Column, prior_births: int) -> Column:
-        """The department's weighted births in `part_of`, per birth, drawn toward the country's figure."""
-        country = F.try_divide(
-            F.sum(F.col("country_past") * weight).over(part_of), F.sum("country_past").over(department)
-        )
-        own = F.sum(F.col("past") * weight).over(part_of)
-        return (own + prior_births * country) / (F.sum("past").over(department) + prior_births)
 
+def _blended(part_of: Window, weight: Column, prior_births: int) -> Column:
+    """A department's weighted births in `part_of`, per birth, drawn toward the same figure of the country."""
+    department, own, country = Window.partitionBy("department"), F.col("past"), F.col("country_past")
+    country_figure = F.try_divide(F.sum(country * weight).over(part_of), F.sum(country).over(department))
+    weighted = F.sum(own * weight).over(part_of) + prior_births * country_figure
+    return weighted / (F.sum(own).over(department) + prior_births)
+
+
+def forecast_births(
+    births: DataFrame, municipalities: DataFrame, start: date = HOLD_OUT_FROM, months: int = 6, years: int = 3
+) -> DataFrame:
+    """Forecast `months` months from `start`, learning only from the `years` whole years before it.
+
+    Each forecast stands beside what followed and the count of a year before, the yardstick to beat.
+    """
+    step, trend, department = F.col("step"), F.col("trend"), Window.partitionBy("department")
     # Years count from the middle of the history. Under steady growth, the mean year of a birth is the
     # growth rate times the variance of the years.
-    growth = blended(department, F.col("year"), _TREND_BIRTHS) * (12 / (years**2 - 1) if years > 1 else 0)
-    season_share = blended(Window.partitionBy("department", "season"), F.lit(1), _SEASON_BIRTHS)
-    trend = F.col("trend")
+    year, year_variance = F.floor(step / 12) + (years + 1) / 2, (years**2 - 1) / 12
+    growth = _blended(department, year, _TREND_BIRTHS) / (year_variance or 1)
+    season_share = _blended(Window.partitionBy("department", F.pmod(step, 12)), F.lit(1), _SEASON_BIRTHS)
     yearly_births = F.sum("past").over(department) * 12 * trend / F.sum(F.when(step < 0, trend)).over(department)
     return (
-        series.withColumn("trend", F.exp(growth * F.col("year")))
+        _series(births, municipalities, start, months, years)
+        .withColumn("trend", F.exp(growth * year))
         .withColumn("forecast", F.coalesce(yearly_births * season_share, F.lit(0.0)))
-        .withColumn("year_before", F.lag(count, 12).over(department.orderBy(step)))
+        .withColumn("year_before", F.lag("births", 12).over(department.orderBy(step)))
         .where(step >= 0)
-        .select("department", "month_start", count.alias("actual_births"), "year_before", "forecast")
+        .select("department", "month_start", F.col("births").alias("actual_births"), "year_before", "forecast")
     )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storkline.models.features import HOLD_OUT_FROM, broken_line, with_features
+from storkline.models.store import load_model, save_model
 from storkline.register import LOW_WEIGHT_BELOW, plausible
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def train_and_score(births: DataFrame, model_path: str, hold_out_from: date = HO
     """Fit a logistic model to the weighed births before `hold_out_from`, and score those from then on.
 
     Births with equal inputs are pooled into one weighted cell. That loses nothing, and the fit iterates over
-    a bounded table. Saves `<model_path>/model` and the held-out figures as the table `<model_path>/quality`.
+    a bounded table. The model is saved under `model_path`, together with its held-out figures.
     """
     weighed = _inputs(births).dropna(subset="low_weight")
     inputs = stage(weighed.withColumn("held_out", F.col("ingest_date") >= hold_out_from))
@@ -72,15 +72,14 @@ def train_and_score(births: DataFrame, model_path: str, hold_out_from: date = HO
     else:
         logistic = GeneralizedLinearRegression(family="binomial", weightCol="births", predictionCol="risk")
         model = logistic.setRegParam(1e-4).setTol(1e-4).fit(_features(training))
-        model.save(f"{model_path}/model")
 
-    Table(births.sparkSession, f"{model_path}/quality").publish(_quality(_risks(cells.where("held_out"), model)))
+    save_model(model, _quality(_risks(cells.where("held_out"), model)), model_path)
     return _risks(inputs.where("held_out"), model).select("row_id", "hospital_id", "low_weight", "risk")
 
 
 def score(births: DataFrame, model_path: str) -> DataFrame:
     """Score later births with a saved model. `low_weight` is null where no plausible weight is known."""
-    risks = _risks(_inputs(births), GeneralizedLinearRegressionModel.load(f"{model_path}/model"))
+    risks = _risks(_inputs(births), load_model(births.sparkSession, GeneralizedLinearRegressionModel, model_path))
     return risks.select("row_id", "hospital_id", "low_weight", "risk")
 
 

@@ -28,6 +28,7 @@ from storkline.storage.scratch import stage
 BABY_FIELDS = ("sexo", "peso_gramos", "talla_cm")
 FIELDS = (*BABY_FIELDS, "hospital_id", "birth_date", "place", "edad_madre", "edad_padre", "pregnancy", "schooling")
 _MAX_DIFFERENCES = 2
+_OUTCOMES = ("same", "both_blank", "different")
 
 
 @dataclass(frozen=True)
@@ -67,48 +68,61 @@ def comparable_records(raw: DataFrame) -> DataFrame:
     return conform(raw).withColumns(fields).select("row_id", CERTIFICATE, "id_madre", *FIELDS)
 
 
-def learn_weights(records: DataFrame) -> MatchWeights:
-    """Estimate the weights from two aggregates. Each re-sent certificate gives one known match."""
-    version = F.struct("row_id", *FIELDS)
-    first, last = F.col("first"), F.col("last")
-    known = (
+@dataclass(frozen=True)
+class _Agreements:
+    """Of some `pairs` of rows, how many agree in each field, by (field, 'same' or 'both_blank')."""
+
+    pairs: float
+    counts: dict[tuple[str, str], float]
+
+    def count(self, field: str, outcome: str) -> float:
+        if outcome == "different":
+            return max(self.pairs - self.count(field, "same") - self.count(field, "both_blank"), 0)
+        return self.counts.get((field, outcome), 0)
+
+
+def _among_known_matches(records: DataFrame) -> _Agreements:
+    """Each re-sent certificate gives one pair: its first row and its last."""
+    version, first, last = F.struct("row_id", *FIELDS), F.col("first"), F.col("last")
+    tests = {(name, "same"): first[name] == last[name] for name in FIELDS}
+    tests |= {(name, "both_blank"): first[name].isNull() & last[name].isNull() for name in FIELDS}
+    pairs, *counts = (
         records.dropna(subset=CERTIFICATE)
         .groupBy(CERTIFICATE)
         .agg(F.min(version).alias("first"), F.max(version).alias("last"))
         .where(first.row_id != last.row_id)
-        .agg(
-            F.count("*").alias("pairs"),
-            F.struct(*[F.count_if(first[name] == last[name]).alias(name) for name in FIELDS]).alias("same"),
-            F.struct(
-                *[F.count_if(first[name].isNull() & last[name].isNull()).alias(name) for name in FIELDS]
-            ).alias("both_blank"),
-        )
+        .agg(F.count("*"), *map(F.count_if, tests.values()))
         .first()
     )
+    return _Agreements(pairs, dict(zip(tests, counts)))
 
-    pairs = F.col("count").cast("double") * (F.col("count") - 1) / 2
+
+def _among_all_pairs(records: DataFrame) -> _Agreements:
+    """A value that n rows hold is shared by n(n-1)/2 pairs, so value counts are enough."""
     digests = records.select(*[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in FIELDS])
-    by_chance = (
+    by_outcome = (
         digests.unpivot([], list(FIELDS), "field", "value")
         .groupBy("field", "value")
         .count()
         .groupBy("field", F.when(F.col("value").isNull(), "both_blank").otherwise("same"))
-        .agg(F.sum(pairs))
+        .agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2))
     )
-    chance_pairs = {(field, outcome): number for field, outcome, number in by_chance.collect()}
-    all_pairs = math.comb(records.count(), 2)
-
-    weights = {"same": {}, "both_blank": {}, "different": {}}
-    for field in FIELDS:
-        matching = {outcome: known[outcome][field] for outcome in ("same", "both_blank")}
-        arbitrary = {outcome: chance_pairs.get((field, outcome), 0) for outcome in matching}
-        matching["different"] = known.pairs - sum(matching.values())
-        arbitrary["different"] = max(all_pairs - sum(arbitrary.values()), 0)
-        for outcome, by_field in weights.items():
-            u = (arbitrary[outcome] + 1) / (all_pairs + 3)
-            # One notional pair that behaves like chance: without known matches, every weight is 0.
-            by_field[field] = math.log((matching[outcome] + u) / (known.pairs + 1) / u)
-    return MatchWeights(math.log((known.pairs + 1) / (all_pairs + 1)), **weights)
+    counts = {(field, outcome): pairs for field, outcome, pairs in by_outcome.collect()}
+    return _Agreements(math.comb(records.count(), 2), counts)
+
+
+def learn_weights(records: DataFrame) -> MatchWeights:
+    """Estimate the weights from two aggregates: one of known matches and one of value frequencies."""
+    matches, chance = _among_known_matches(records), _among_all_pairs(records)
+
+    def weight(field: str, outcome: str) -> float:
+        u = (chance.count(field, outcome) + 1) / (chance.pairs + 3)
+        # One notional pair that behaves like chance: without known matches, every weight is 0.
+        m = (matches.count(field, outcome) + u) / (matches.pairs + 1)
+        return math.log(m / u)
+
+    weights = {outcome: {field: weight(field, outcome) for field in FIELDS} for outcome in _OUTCOMES}
+    return MatchWeights(math.log((matches.pairs + 1) / (chance.pairs + 1)), **weights)
 
 
 def _match_keys(records: DataFrame, weights: MatchWeights, min_odds: float) -> DataFrame:

@@ -9,6 +9,7 @@ from storkline.register import CERTIFICATE, VERSION_ORDER
 
 
 def certified(rows: DataFrame) -> DataFrame:
+    """The rows that have a certificate."""
     return rows.where(F.col(CERTIFICATE).isNotNull())
 
 

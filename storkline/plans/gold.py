@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storkline.gold import counts, hospitals, newborns, parents, residence
+from storkline.gold.births import read_births
 from storkline.jobs.ingest import ingest
-from storkline.operators.versions import current_births
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
 from storkline.storage.table import Table
 
 
-def _births(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_births(read_table(spark, data_dir, "birth_rows"))
-
-
 def _published(gold: DataFrame) -> DataFrame:
     return Table(gold.sparkSession, scratch_folder(gold.sparkSession)).publish(gold)
 
@@ -42,57 +38,58 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_municipality_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births and crude birth rates per municipality of residence and year."""
     municipalities = read_table(spark, data_dir, "municipalities")
-    return _published(residence.municipality_rates(_births(spark, data_dir), municipalities))
+    return _published(residence.municipality_rates(read_births(spark, data_dir), municipalities))
 
 
 def gold_maternal_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births by five-year band of the mother's age, per department and year."""
     municipalities = read_table(spark, data_dir, "municipalities")
-    return _published(residence.maternal_age_bands(_births(spark, data_dir), municipalities))
+    return _published(residence.maternal_age_bands(read_births(spark, data_dir), municipalities))
 
 
 def gold_teen_motherhood_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten municipalities with the highest share of mothers under twenty."""
     municipalities = read_table(spark, data_dir, "municipalities")
-    return residence.teen_motherhood_ranking(_births(spark, data_dir), municipalities)
+    return residence.teen_motherhood_ranking(read_births(spark, data_dir), municipalities)
 
 
 def gold_birth_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births by the department where the mother lives and the department where she gave birth."""
     places = read_table(spark, data_dir, "hospitals"), read_table(spark, data_dir, "municipalities")
-    return residence.birth_flows(_births(spark, data_dir), *places)
+    return residence.birth_flows(read_births(spark, data_dir), *places)
 
 
 def gold_public_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births per municipality, year and age group, withholding counts so small that they could identify a mother."""
-    return residence.public_counts(_births(spark, data_dir), read_table(spark, data_dir, "municipalities"))
+    return residence.public_counts(read_births(spark, data_dir), read_table(spark, data_dir, "municipalities"))
 
 
 def gold_weight_for_gestation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's own growth chart: percentiles of birth weight by sex and week of pregnancy."""
-    return newborns.weight_for_gestation(_births(spark, data_dir))
+    return newborns.weight_for_gestation(read_births(spark, data_dir))
 
 
 def gold_parental_age_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age of the mother, how much older fathers are and how often their age is unknown."""
-    return parents.parental_age_gap(_births(spark, data_dir))
+    return parents.parental_age_gap(read_births(spark, data_dir))
 
 
 def gold_parent_education_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mother's against the father's schooling, observed and expected."""
-    return parents.education_matrix(_births(spark, data_dir))
+    return parents.education_matrix(read_births(spark, data_dir))
 
 
 def gold_birth_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mother's deliveries in order, with multiple births and spacing."""
-    return parents.birth_intervals(_births(spark, data_dir))
+    return parents.birth_intervals(read_births(spark, data_dir))
 
 
 def gold_hospital_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly indicators of every hospital."""
-    return _published(hospitals.yearly_indicators(_births(spark, data_dir), read_table(spark, data_dir, "hospitals")))
+    names = read_table(spark, data_dir, "hospitals")
+    return _published(hospitals.yearly_indicators(read_births(spark, data_dir), names))
 
 
 def gold_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series of births for every hospital."""
-    return _published(hospitals.monthly_trend(_births(spark, data_dir)))
+    return _published(hospitals.monthly_trend(read_births(spark, data_dir)))

@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storkline.gold.births import read_births
 from storkline.models import anomalies, clusters, education, father_age, forecast, low_weight, nowcast, regression
 from storkline.models.linkage import link_births
 from storkline.models.match_weights import link_probable_births
-from storkline.operators.versions import current_births
 from storkline.sources.tables import read_table
 from storkline.storage.scratch import scratch_folder
 
 
-def _births(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_births(read_table(spark, data_dir, "birth_rows"))
-
-
 def birth_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The birth of every row, following corrections and re-issued certificates."""
     return link_births(read_table(spark, data_dir, "birth_rows"))
@@ -26,17 +22,17 @@ def probabilistic_record_linkage(spark: SparkSession, data_dir: str) -> DataFram
 
 def education_not_stated_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's full table of parents' schooling, with unstated levels spread over the stated."""
-    return education.allocate_unstated(_births(spark, data_dir))
+    return education.allocate_unstated(read_births(spark, data_dir))
 
 
 def father_age_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every birth's known or estimated age of the father."""
-    return father_age.train_and_impute(_births(spark, data_dir), scratch_folder(spark))
+    return father_age.train_and_impute(read_births(spark, data_dir), scratch_folder(spark))
 
 
 def low_weight_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of low weight for later births, learnt from earlier ones."""
-    return low_weight.train_and_score(_births(spark, data_dir), scratch_folder(spark))
+    return low_weight.train_and_score(read_births(spark, data_dir), scratch_folder(spark))
 
 
 def hospital_low_weight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +42,18 @@ def hospital_low_weight_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def birth_weight_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hospital, how birth weight depends on weeks, prenatal visits and the mother's age."""
-    return regression.weight_by_hospital(_births(spark, data_dir))
+    return regression.weight_by_hospital(read_births(spark, data_dir))
 
 
 def municipality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities in five profiles by maternal age, teenage motherhood and prenatal care."""
     municipalities = read_table(spark, data_dir, "municipalities")
-    return clusters.cluster_traits(clusters.municipality_traits(_births(spark, data_dir), municipalities))
+    return clusters.cluster_traits(clusters.municipality_traits(read_births(spark, data_dir), municipalities))
 
 
 def births_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly births per department six months ahead, beside what followed."""
-    return forecast.forecast_births(_births(spark, data_dir), read_table(spark, data_dir, "municipalities"))
+    return forecast.forecast_births(read_births(spark, data_dir), read_table(spark, data_dir, "municipalities"))
 
 
 def late_births_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:

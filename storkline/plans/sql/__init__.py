@@ -10,6 +10,7 @@ _SHARED = re.compile(r"\{\{(\w+) ?((?:(?!\{\{).)*?)\}\}", re.DOTALL)
 
 
 def query_names() -> list[str]:
+    """The queries that have a statement here."""
     return sorted(item.name.removesuffix(".sql") for item in files(__name__).iterdir() if item.name.endswith(".sql"))
 
 

@@ -4,9 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storkline.gold.births import read_births
 from storkline.jobs.silver_rows import backfill
 from storkline.operators.conform import rows_in_range
-from storkline.operators.versions import current_births
 from storkline.register import REGISTER_COLUMNS
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
@@ -20,7 +20,7 @@ def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the births as facts and dimensions; the facts joined to their dimensions."""
     star_path = scratch_folder(spark)
     publish_star(
-        current_births(read_table(spark, data_dir, "birth_rows")),
+        read_births(spark, data_dir),
         read_table(spark, data_dir, "hospitals"),
         read_table(spark, data_dir, "municipalities"),
         star_path,

@@ -75,13 +75,11 @@ def suggest_repairs(extracts: DataFrame, max_distance: int = 3, contract: Contra
 def schema_changes(extracts: DataFrame) -> DataFrame:
     """The extracts whose set of columns differs from that of their hospital's previous extract."""
     order = ["ingest_date", "received_at", "extract_id"]
-    # A name holds no space, so the set travels as one text, which is smaller and compares faster.
-    names = F.sort_array(F.array_distinct(kept_names(F.col(_NAMES))))
-    schema = F.concat_ws(" ", F.lit("#"), names).alias("schema")
+    schema = F.sort_array(F.array_distinct(kept_names(F.col(_NAMES)))).alias("schema")
     schemas = with_column_names(extracts).select("hospital_id", *order, schema)
     paired = with_previous(schemas, "hospital_id", order, F.struct("extract_id", "schema"))
-    now, before = F.split("schema", " "), F.split("previous.schema", " ")
-    return paired.where(F.col("schema") != F.col("previous.schema")).select(
+    now, before = F.col("schema"), F.col("previous.schema")
+    return paired.where(now != before).select(
         "extract_id",
         "hospital_id",
         "ingest_date",

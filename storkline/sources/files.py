@@ -14,6 +14,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def file_name(source_path: Column) -> Column:
+    """What follows the last slash."""
     return F.substring_index(source_path, "/", -1)
 
 

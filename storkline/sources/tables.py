@@ -37,6 +37,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -46,6 +47,7 @@ def literal_path(path: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the register's tables, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -39,13 +39,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read on from there.
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and read on from there, by default in the same session.
 
     The table outlives lost executors, cuts the lineage, lets each later reader prune columns, and tells the
     optimizer its true size, so that it is broadcast only if it really is small.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -72,6 +72,10 @@ class Table:
         """What the last commit noted for the next run, such as the inputs applied so far."""
         return self.commits.marker()["notes"] if self.exists() else {}
 
+    def in_one_partition(self, units: DataFrame) -> bool:
+        """Whether these units share a partition, as in a daily run. Their rows are then `clustered` already."""
+        return len(units.select(self.partition_by).distinct().take(2)) < 2
+
     def write(self, rows: DataFrame, clustered: bool = False) -> Written:
         """Write files that stay invisible until they are committed.
 
@@ -109,7 +113,7 @@ class Table:
         `units`, if given, lists the units to replace, so that one may become empty. Its further columns
         are kept in the log.
         """
-        written = self.write(rows, clustered)
+        written = self.write(rows, clustered or (units is not None and self.in_one_partition(units)))
         if units is not None:
             units = units.join(self._row_counts(written), self.unit, "left").fillna({"row_count": 0})
         self.commit(written, units, notes)
@@ -130,7 +134,9 @@ class Table:
 
         folders = self._live_folders(partitions)
         if missing_ok:
-            folders = [folder for folder in folders if Location(self.spark, folder.path).exists()]
+            runs = {self._run_folder(folder.commit_id) for folder in folders}
+            present = {path for run in runs for path in self._subfolders(run, self.partition_by)}
+            folders = [folder for folder in folders if folder.path in present]
         rows = self._scan([folder for folder in folders if folder.all_current], last_schema)
         if mixed := [folder for folder in folders if not folder.all_current]:
             current = self._scan(mixed, last_schema).join(self.log(partitions), [COMMIT_ID, *self.unit], "left_semi")

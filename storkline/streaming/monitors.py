@@ -1,6 +1,6 @@
 """Watch arriving rows: violations by the hour, and whether announced extracts arrive whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,8 +40,10 @@ def start_contract_monitor(
     table, key = Table(raw.sparkSession, table_path, "month"), ["hospital_id", "window_start"]
 
     def upsert(changed_hours: DataFrame, _: int) -> None:
+        # A stateful stream's own session has adaptive execution turned off, so the merge runs in the caller's.
+        arrivals = stage(changed_hours, raw.sparkSession)
         # Counts only grow, so the larger of two rows is the later one.
-        merge(table, changed_hours, key, lambda both: top_rows(both, key, [F.desc("row_count")]))
+        merge(table, arrivals, key, lambda both: top_rows(both, key, [F.desc("row_count")]))
 
     return start_batches(hours, upsert, [table], checkpoint_path, every)
 
@@ -65,6 +67,15 @@ def _settle(entries: DataFrame, hours: int) -> DataFrame:
     return tallies.drop("new_rows", "newest").unionByName(waiting.join(due, "extract_id", "left_anti"))
 
 
+def _ledger_status() -> Column:
+    return (
+        F.when(~F.col("announced"), "waiting")
+        .when(F.col("declared_rows").isNull(), "undeclared")
+        .when(F.col("rows") >= F.col("declared_rows"), "complete")
+        .otherwise("incomplete")
+    )
+
+
 def start_completion_ledger(
     extracts: DataFrame,
     rows: DataFrame,
@@ -82,15 +93,9 @@ def start_completion_ledger(
     arrivals = extracts.select("extract_id", month, "received_at", F.lit(True).alias("announced"), "declared_rows")
     arrivals = arrivals.union(rows.select("extract_id", month, "received_at", F.lit(False), F.lit(None)))
     ledger = Table(extracts.sparkSession, table_path, "month")
-    status = (
-        F.when(~F.col("announced"), "waiting")
-        .when(F.col("declared_rows").isNull(), "undeclared")
-        .when(F.col("rows") >= F.col("declared_rows"), "complete")
-        .otherwise("incomplete")
-    )
 
     def settle(entries: DataFrame) -> DataFrame:
-        return _settle(entries, within_hours).withColumn("status", status)
+        return _settle(entries, within_hours).withColumn("status", _ledger_status())
 
     def enter(batch: DataFrame, batch_id: int) -> None:
         if ledger.notes().get("batch_id") == batch_id:

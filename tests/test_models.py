@@ -14,11 +14,11 @@ from storkline.models import father_age, low_weight
 from storkline.models.forecast import forecast_births
 from storkline.models.nowcast import nowcast_births
 from storkline.models.regression import weight_by_hospital
+from storkline.models.store import quality_table
 from storkline.operators.versions import current_births
 from storkline.register import EDUCATION_LEVELS
 from storkline.sources.tables import read_table
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table
 from tests import by_hand
 from tests.by_hand import label, within
 from tests.support import assert_rows, birth, frame, of_query, table_rows
@@ -110,7 +110,16 @@ def test_the_saved_age_model_ignores_held_out_ages_and_imputes_alike(spark, birt
     trained = father_age.train_and_impute(spoilt, str(tmp_path))
     imputed = father_age.impute(births, str(tmp_path))
     assert_rows(imputed.select("row_id", "estimate"), trained.select("row_id", "estimate").collect())
-    assert Table.open(spark, f"{tmp_path}/quality").read().first().rmse > 55
+    assert quality_table(spark, str(tmp_path)).read().first().rmse > 55
+
+
+def test_training_again_replaces_the_saved_model(spark, births, tmp_path):
+    def estimates(training):
+        father_age.train_and_impute(training, str(tmp_path))
+        return {row.estimate for row in father_age.impute(births, str(tmp_path)).collect()}
+
+    assert estimates(births.limit(0)) == {father_age.TYPICAL_AGE}
+    assert estimates(births.withColumn("edad_padre", F.lit(44))) == {44.0}
 
 
 def _area_under_curve(rows):
@@ -137,7 +146,7 @@ def test_the_saved_risk_model_scores_unweighed_births_alike_and_reports_its_qual
     unweighed = births.withColumn("peso_gramos", F.lit(None).cast("double"))
     risks = dict(low_weight.score(unweighed, str(tmp_path)).select("row_id", "risk").collect())
     assert [risks[row.row_id] for row in scored] == pytest.approx([row.risk for row in scored])
-    assert Table.open(spark, f"{tmp_path}/quality").read().first().auc == pytest.approx(_area_under_curve(scored))
+    assert quality_table(spark, str(tmp_path)).read().first().auc == pytest.approx(_area_under_curve(scored))
 
 
 @of_query("municipality_clusters")
