@@ -14,10 +14,11 @@ from storkline.gold.residence import (
     public_counts,
     teen_motherhood_ranking,
 )
-from storkline.storage.scratch import stage
+from storkline.storage.scratch import scratch_scope, stage
 from storkline.storage.table import Table
 
 
+@scratch_scope()
 def publish_statistics(silver: Table, hospitals: DataFrame, municipalities: DataFrame, gold_path: str) -> list[str]:
     """Replace every table of statistics under `gold_path`, and return their names.
 

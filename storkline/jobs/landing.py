@@ -14,7 +14,7 @@ from storkline.functions.dates import resolve_ingest_date, run_date
 from storkline.operators.skew import join_bulky, join_summary, top_rows
 from storkline.sources.files import file_name, read_file
 from storkline.sources.listing import raw_listing
-from storkline.storage.scratch import stage
+from storkline.storage.scratch import scratch_scope, stage
 from storkline.storage.table import Table, partition_values
 
 LANDING = ["dataset_id", "ingest_date", "file_name"]
@@ -84,6 +84,7 @@ def _described(files: DataFrame) -> DataFrame:
     ).drop("content")
 
 
+@scratch_scope()
 def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
     """Write and commit the pending landings, and return their manifest entries.
 

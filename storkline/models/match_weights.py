@@ -10,6 +10,7 @@ without pairing rows up: they share a key made of the fields in which they agree
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,6 @@ from storkline.storage.scratch import stage
 # Twins agree in everything else, so rows that differ in two of these are taken for two babies.
 BABY_FIELDS = ("sexo", "peso_gramos", "talla_cm")
 FIELDS = (*BABY_FIELDS, "hospital_id", "birth_date", "place", "edad_madre", "edad_padre", "pregnancy", "schooling")
-_MAX_DIFFERENCES = 2
 _OUTCOMES = ("same", "both_blank", "different")
 
 
@@ -125,46 +125,53 @@ def learn_weights(records: DataFrame) -> MatchWeights:
     return MatchWeights(math.log((matches.pairs + 1) / (chance.pairs + 1)), **weights)
 
 
+def _ways_to_differ() -> list[list[int]]:
+    """The pairs of fields that may be set aside, by their place in FIELDS from 1. Place 0 stands for no field."""
+    pairs = [(0, 0), *combinations(range(len(FIELDS) + 1), 2)]
+    return [[one, other] for one, other in pairs if one == 0 or other > len(BABY_FIELDS)]
+
+
 def _match_keys(records: DataFrame, weights: MatchWeights, min_odds: float) -> DataFrame:
-    """For each way of differing that still leaves enough evidence, a key of the row's other fields."""
-    # Setting a field aside costs what agreement would have gained over difference.
-    gains = {
-        f"{field}_gain": F.greatest(weights.agreement(field, F.col(field)) - weights.different[field], F.lit(0.0))
-        for field in FIELDS
-    }
-    digests = {f"{field}_digest": F.xxhash64(F.lit(field), field) for field in FIELDS}
-    whole = F.lit(0)
-    for name in digests:
-        whole = whole.bitwiseXOR(F.col(name))
-    spare = weights.prior + sum(weights.different.values()) - min_odds + sum(map(F.col, gains))
-
-    keys = []
-    for size in range(_MAX_DIFFERENCES + 1):
-        for aside in combinations(FIELDS, size):
-            if len(set(aside).intersection(BABY_FIELDS)) < 2:
-                key, left = F.col("whole"), F.col("spare")
-                for field in aside:
-                    key, left = key.bitwiseXOR(F.col(f"{field}_digest")), left - F.col(f"{field}_gain")
-                keys.append(F.when(left >= 0, key))
+    """For each way of differing that still leaves enough evidence, a key of the row's other fields.
+
+    The key is the XOR of those fields' digests. Setting a field aside costs what its agreement gains over
+    a difference, and a row can afford as much as it has to `spare` above the threshold.
+    """
+    digests = [F.xxhash64(F.lit(name), name) for name in FIELDS]
+    gains = [F.greatest(weights.agreement(name, F.col(name)) - weights.different[name], F.lit(0.0)) for name in FIELDS]
+    one, other = F.col("aside")[0], F.col("aside")[1]
+    key = F.col("whole").bitwiseXOR(F.get("digests", one)).bitwiseXOR(F.get("digests", other))
     return (
-        records.withColumns(gains | digests)
-        .withColumns({"whole": whole, "spare": spare})
-        .select("row_id", F.explode(F.array(*keys)).alias("key"))
-        .dropna()
+        records.select(
+            "row_id",
+            "id_madre",
+            F.array(F.lit(0), *digests).alias("digests"),
+            F.array(F.lit(0), *gains).alias("gains"),
+            reduce(lambda left, right: left.bitwiseXOR(right), digests).alias("whole"),
+            (sum(gains) + (weights.prior + sum(weights.different.values()) - min_odds)).alias("spare"),
+        )
+        .withColumn("aside", F.explode(F.lit(_ways_to_differ())))
+        .where(F.get("gains", one) + F.get("gains", other) <= F.col("spare"))
+        .select("row_id", "id_madre", key.alias("key"))
     )
 
 
 def probable_links(records: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
     """(`row_id`, `partner`, `probability`) links that connect every match of a row with a missing id.
 
-    All rows that share a key match each other, so each is linked to one of them only.
+    All rows that share a key match each other, so each is linked to one of them only. A row whose mother is
+    known looks for a partner with the same mother and for one with none, never for one with another.
     """
     min_odds = math.log(min_probability / (1 - min_probability))
     doubtful = records.where(F.col(CERTIFICATE).isNull() | F.col("id_madre").isNull())
-    partners = _match_keys(doubtful, weights, min_odds).groupBy("key").agg(F.min("row_id").alias("partner"))
+    key, known = F.col("key"), F.col("id_madre").isNotNull()
+    own_key = F.when(known, F.xxhash64(key, "id_madre")).otherwise(key).alias("key")
+    sought_keys = F.when(known, F.array(own_key, key)).otherwise(F.array(key))
+    partners = _match_keys(doubtful, weights, min_odds).groupBy(own_key).agg(F.min("row_id").alias("partner"))
+    seekers = _match_keys(records, weights, min_odds).select("row_id", F.explode(sought_keys).alias("key"))
     cells = records.select("row_id", F.struct(*FIELDS))
     return (
-        join_summary(_match_keys(records, weights, min_odds), partners, "key", "inner")
+        join_summary(seekers, partners, "key", "inner")
         .where("row_id != partner")
         .select("row_id", "partner")
         .distinct()

@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from storkline.storage.scratch import stage
+from storkline.storage.scratch import scratch_scope, stage
 from storkline.storage.table import Table, partition_values
 
 
+@scratch_scope()
 def merge(
     table: Table,
     arrivals: DataFrame,

@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a stream does not pile them up for months."""
+    """Remove the scratch folders made inside a block or function, whose results must not read from them."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from storkline.errors import IntegrityError
-from storkline.storage.scratch import stage
+from storkline.storage.scratch import scratch_scope, stage
 from storkline.storage.table import Table
 
 # RFC 4180 quoting with LF between records. An empty field is null; cleaned text is never empty.
@@ -31,6 +31,7 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
+@scratch_scope()
 def export_rows(rows: DataFrame, stage_path: str, dates: DataFrame | None = None) -> Table:
     """Export cleaned rows by ingest date, replacing earlier exports of those dates.
 

@@ -14,7 +14,7 @@ from storkline.functions.dates import birth_date
 from storkline.functions.names import label
 from storkline.operators.places import with_residence
 from storkline.register import BIRTHS, CERTIFICATE, MEASURES
-from storkline.storage.scratch import stage
+from storkline.storage.scratch import scratch_scope, stage
 from storkline.storage.table import Table
 
 FACT = "fact_birth"
@@ -69,6 +69,7 @@ def check_keys(facts: DataFrame, dimensions: dict[str, DataFrame]) -> None:
         raise IntegrityError(f"{flaw.key} {flaw.value} has {flaw.members} dimension rows")
 
 
+@scratch_scope()
 def publish_star(births: DataFrame, hospitals: DataFrame, municipalities: DataFrame, star_path: str) -> None:
     """Write dimensions and facts, check their keys, and only then commit them, the facts last.
 

@@ -58,10 +58,13 @@ def test_copies_without_ids_and_with_a_wrong_cell_find_their_birth(spark, sample
         wrong = random.choice(["edad_padre", "municipio_residencia", "peso_gramos", "fecha_nacimiento", "sexo"])
         anonymous = {"row_id": row_id, "numero_certificado": None, "id_madre": None}
         rows.append(original | anonymous | {wrong: random.choice(rows)[wrong]})
+    lookalike = originals[0] | {"peso_gramos": 4321.0, "talla_cm": 43.21}
+    rows += [lookalike | {"row_id": -mother, "numero_certificado": None, "id_madre": mother} for mother in (1, 2)]
     birth_of = {row.row_id: row.birth_id for row in link_probable_births(frame(spark, "birth_rows", rows)).collect()}
 
     found = sum(birth_of[row_id] == birth_of[original["row_id"]] for row_id, original in originals.items())
     assert found >= 0.9 * len(originals)
+    assert birth_of[-1] != birth_of[-2]
     mothers = {(birth_of[row["row_id"]], row["id_madre"]) for row in rows if row["id_madre"] is not None}
     assert sum(count > 1 for count in Counter(birth_id for birth_id, _ in mothers).values()) <= 0.01 * found
 
