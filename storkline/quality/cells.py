@@ -105,8 +105,8 @@ def harden_integers(rows: DataFrame, columns: Sequence[str], run: str = "extract
     refused = rows.where(offences > 0).groupBy(run).agg(F.sum(offences).alias("offending_cells"))
     accepted = F.col("offending_cells") == 0
     hardened = {name: F.when(accepted, exact_integer(F.col(name))) for name in columns}
-    judged = join_summary(rows, refused, run).fillna({"offending_cells": 0})
-    return judged.withColumns({"accepted": accepted} | hardened)
+    counted = join_summary(rows, refused, run).fillna({"offending_cells": 0})
+    return counted.withColumns({"accepted": accepted} | hardened)
 
 
 def check_birth_dates(raw: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def numeric_quantiles(
 def frequent_values(raw: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """The raw spellings that fill at least 1% of a column's non-null cells, and none that fills under 0.5%.
 
-    Each group of tasks misjudges a value by under 0.2% of its own cells, so the sum of their counts does too.
+    Each group of tasks miscounts a value by under 0.2% of its own cells, so the sum of their counts does too.
     """
 
     def commonest(name: str) -> Column:

@@ -54,7 +54,7 @@ def test_passing_workbooks_are_published_whole(result, data_dir):
 
 
 @of_query("stream_workbooks_to_silver")
-def test_streamed_workbooks_are_judged_alone(result, data_dir):
+def test_streamed_workbooks_are_checked_alone(result, data_dir):
     expected = [
         (file["source_path"], file["modified_at"].date(), sheet.verdict, sheet.verdict == "ok" and sheet.row_count)
         for file, sheet in sheets(data_dir, "workbooks")
