@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or for spark-submit.
 
-The exit status is 0 if everything offered was published, 1 if input was missing or rejected, and 2 for wrong
-arguments.
+The exit status is 1 if input is missing, rejected or damaged, and 2 for wrong arguments. `watch` and
+`quarantine` set bad input aside and end with 0.
 """
 
 import argparse

@@ -14,4 +14,4 @@ class ContractViolation(ValueError):
 
 
 class IntegrityError(RuntimeError):
-    """Written data failed its own check and was left uncommitted."""
+    """Stored data does not agree with its input or with its own record."""

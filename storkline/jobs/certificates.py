@@ -5,12 +5,14 @@ Rows keep arriving for weeks after their ingest date. Both tables therefore note
 dates may come in any order.
 """
 
+import json
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storkline.errors import IntegrityError
 from storkline.operators.conform import rows_in_range
 from storkline.operators.skew import top_rows
 from storkline.operators.versions import certified
@@ -23,20 +25,29 @@ VERSION_COLUMNS = (CERTIFICATE, "row_id", "hospital_id", "ingest_date", *REGISTE
 _Step = Callable[[DataFrame], DataFrame]
 
 
+def _is_new(held: dict[str, dict]) -> Column:
+    """Whether a row arrived after the last one that the table holds of its ingest date."""
+    until = F.from_json(F.lit(json.dumps({day: mark["until"] for day, mark in held.items()})), "map<string, string>")
+    return F.coalesce(F.col("received_at") > until[F.col("ingest_date").cast("string")], F.lit(True))
+
+
 def _merge_new_rows(table: Table, raw: DataFrame, as_entries: _Step, resolve: _Step) -> None:
     """Merge the certified rows in range that the table has not seen. If there are none, write nothing."""
-    held = table.notes().get("received_until", {})
-    day, received_at = F.col("ingest_date").cast("string"), F.col("received_at")
-    offered = raw.groupBy("ingest_date").agg(F.max(received_at).cast("string").alias("until")).select(day, "until")
-    advanced = {name: until for name, until in offered.collect() if until > held.get(name, "")}
+    held = table.notes().get("dates", {})
+    is_new, advanced = _is_new(held) if held else F.lit(True), {}
+    figures = F.max("received_at").cast("string"), F.count_if(is_new), F.count_if(~is_new)
+    for day, until, new_rows, old_rows in raw.groupBy("ingest_date").agg(*figures).collect():
+        held_rows = held.get(str(day), {}).get("rows", 0)
+        if old_rows > held_rows:
+            raise IntegrityError(f"{day} has gained rows that are older than those merged; rebuild under a new path")
+        if new_rows:
+            advanced[str(day)] = {"until": until, "rows": held_rows + new_rows}
     if table.exists() and not advanced:
         return
 
-    new = raw.where(F.col("ingest_date").isin([date.fromisoformat(name) for name in advanced]))
-    if reopened := [F.when(day == name, received_at > held[name]) for name in advanced if name in held]:
-        new = new.where(F.coalesce(*reopened, F.lit(True)))
+    new = raw.where(F.col("ingest_date").isin(list(map(date.fromisoformat, advanced))) & is_new)
     entries = as_entries(certified(rows_in_range(new)).select(*VERSION_COLUMNS))
-    merge(table, entries, [CERTIFICATE], resolve, {"received_until": held | advanced})
+    merge(table, entries, [CERTIFICATE], resolve, {"dates": held | advanced})
 
 
 def _as_single_versions(rows: DataFrame) -> DataFrame:

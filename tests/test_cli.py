@@ -26,6 +26,7 @@ def test_a_workbook_goes_all_the_way_to_the_warehouse(spark, storkline, tmp_path
     assert storkline("verify --raw @raw") == (0, "")
     assert "published 1 rows in 8 columns: ano," in storkline(f"publish --raw @raw --silver @silver --date {DAY_1}")[1]
 
+    assert storkline(f"publish-all --raw @raw --silver @by_date --date {DAY_1}") == (0, "published: 1\n")
     assert storkline("export --silver @silver --stage @stage")[0] == 0
     assert Table.open(spark, f"{tmp_path}/stage").read().first().other_columns == '{"talla_cm":"49.5"}'
     assert storkline(f"load --silver @silver --into loaded_births --date {DAY_1}")[0] == 0
@@ -42,6 +43,8 @@ def test_refusals_end_with_status_1_and_wrong_arguments_with_2(storkline, tmp_pa
     write_births(tmp_path / "rows", birth(1), birth(2, ingest_date=DAY_2, ano="1999"))
     status, printed = storkline("backfill --raw @rows --silver @silver")
     assert status == 1 and "published: 1" in printed and f"ano_range: {DAY_2}" in printed
+    status, printed = storkline("quarantine --raw @rows --silver @silver --quarantine @aside")
+    assert status == 0 and "aside holds 1 rows" in printed
     with pytest.raises(SystemExit, match="2"):
         storkline("land @a --raw @raw --date ayer")
 

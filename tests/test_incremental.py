@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from storkline.errors import IntegrityError
 from storkline.gold.counts import raw_to_gold, refresh_counts
 from storkline.jobs.certificates import extend_history, upsert_certificates, versions
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.table import Table
 from tests import by_hand
 from tests.awkward import DATES
-from tests.support import Stopped, assert_rows, files_under, sql_rows
+from tests.support import Stopped, assert_rows, birth, files_under, frame, sql_rows
 
 
 @pytest.fixture
@@ -52,6 +53,12 @@ def test_earlier_dates_and_late_rows_of_merged_dates_are_taken_in(dates, awkward
     assert_rows(read(job(dates(0, 1, 2, 3, 4), str(tmp_path))), sql_rows(query, awkward_dir))
 
 
+def test_a_date_that_gains_backdated_rows_is_refused(spark, tmp_path):
+    upsert_certificates(frame(spark, "birth_rows", [birth(1)]), str(tmp_path))
+    with pytest.raises(IntegrityError, match="older than those merged"):
+        upsert_certificates(frame(spark, "birth_rows", [birth(1), birth(2)]), str(tmp_path))
+
+
 def test_refreshed_counts_equal_a_full_recomputation(dates, awkward_dir, tmp_path, stop_before_commit):
     refresh_counts(dates(0, 1, 4), str(tmp_path))
     stop_before_commit(tmp_path / "revisions")

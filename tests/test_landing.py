@@ -77,6 +77,12 @@ def test_a_commit_without_its_file_does_not_skip(spark, tmp_path, raw):
     assert landed(spark, raw) == {"a": b"new"}
 
 
+def test_one_source_lands_for_thousands_of_datasets(spark, raw):
+    many = requests(spark, *["a"] * 2500, "b").withColumn("dataset_id", F.col("request_id"))
+    report = land(many, sources(spark, a=b"a", b=b"bb"), raw)
+    assert_rows(report.groupBy("status", "size_bytes").count(), [("landed", 1, 2500), ("landed", 2, 1)])
+
+
 def test_an_altered_raw_file_is_found_out(spark, tmp_path, raw):
     land(requests(spark, "a", "b"), sources(spark, a=b"a", b=b"b"), raw)
     folder = str(next(tmp_path.glob("raw/commit_id=*/ingest_date=*")))
