@@ -14,7 +14,7 @@ from storkline.storage.scratch import stage
 _BATCHES_AT_A_TIME = 100
 
 
-def _roots(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+def least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0: the least node that the edges connect each with."""
     roots = np.arange(size)
     while (roots[one] != roots[other]).any():
@@ -31,7 +31,7 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, first, ends = np.unique(np.concatenate([one, other]), return_index=True, return_inverse=True)
         hashes = np.concatenate([one_hash, other_hash])[first]
         by_hash = np.argsort(hashes)
-        leaders = by_hash[_roots(*np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
+        leaders = by_hash[least_connected(*np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
         yield pa.record_batch({"node": nodes[by_hash], "name": nodes[leaders], "hash": hashes[leaders]})
 
 
