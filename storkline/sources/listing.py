@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from storkline.functions.dates import iso_date
 from storkline.sources.tables import SCHEMAS
+from storkline.storage.dated_folders import MARKER
 
-MARKER = "_SUCCESS"
 FOLDER = ["dataset_id", "layer", "folder"]
 
 

@@ -1,10 +1,14 @@
 """The record of finished runs.
 
-    <log>/<commit id>/part-*.parquet    the entries of one run, such as the dates that it published
-    <log>/<commit id>.json              its marker, written last; without one the run does not count
+    <log>/entries/<commit id>/part-*.parquet    the entries of one run, such as the dates that it published
+    <log>/page-<n>/<commit id>.json             its marker, written last; without one the run does not count
+
+Markers lie in numbered pages, and the last page is found by bisection. So a commit lists one short folder,
+however long the history is, and a reader lists only the pages since the last compaction.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,9 +21,19 @@ from storkline.errors import MissingInput
 from storkline.storage.filesystem import Location
 
 COMMIT_ID = "commit_id"
+PAGE_COMMITS = 32
 _MARKER_SUFFIX = ".json"
 
 
+def commit_number(commit_id: str) -> int:
+    return int(commit_id.partition("-")[0] or 0)
+
+
+def id_after(head: dict | None) -> str:
+    """An id that sorts after that of the last marker, and that no overlapping run can share."""
+    return f"{commit_number(head['id']) + 1 if head else 1:08d}-{uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class CommitLog:
     """Entries that runs append. Of those with the same `key`, the last commit's are current."""
@@ -27,27 +41,40 @@ class CommitLog:
     spark: SparkSession
     path: str
 
-    def commit_ids(self) -> list[str]:
-        """The finished commits, in the order in which they began."""
-        names = Location(self.spark, self.path).names()
-        return [name.removesuffix(_MARKER_SUFFIX) for name in names if name.endswith(_MARKER_SUFFIX)]
+    def commit_ids(self, since: str = "") -> list[str]:
+        """The finished commits from `since` on, in the order in which they began."""
+        log = Location(self.spark, self.path)
+        pages = range(commit_number(since) // PAGE_COMMITS, _page_count(log))
+        return [commit_id for page in pages for commit_id in _ids_on(log, page) if commit_id >= since]
+
+    def head(self) -> dict | None:
+        """The marker of the last commit, if there is one."""
+        log = Location(self.spark, self.path)
+        for page in reversed(range(_page_count(log))):
+            if commit_ids := _ids_on(log, page):
+                return json.loads(_marker_file(log, commit_ids[-1]).read_text())
+        return None
+
+    def exists(self) -> bool:
+        return self.head() is not None
 
     def last_id(self) -> str:
-        if commit_ids := self.commit_ids():
-            return commit_ids[-1]
-        raise MissingInput(f"nothing is committed in {self.path}")
+        return self.marker()["id"]
 
     def new_id(self) -> str:
-        """An id that sorts after all finished commits, and that no overlapping run can share."""
-        number = max((int(commit_id.split("-")[0]) for commit_id in self.commit_ids()), default=0) + 1
-        return f"{number:08d}-{uuid4().hex[:12]}"
+        return id_after(self.head())
 
     def marker(self, commit_id: str | None = None) -> dict:
         """What a commit, by default the last, says about itself."""
-        return json.loads(self._marker_file(commit_id or self.last_id()).read_text())
+        if commit_id:
+            return json.loads(_marker_file(Location(self.spark, self.path), commit_id).read_text())
+        if head := self.head():
+            return head
+        raise MissingInput(f"nothing is committed in {self.path}")
 
     def mark(self, commit_id: str, details: dict) -> None:
-        self._marker_file(commit_id).create_text(json.dumps(details, indent=1))
+        text = json.dumps({"id": commit_id} | details, indent=1)
+        _marker_file(Location(self.spark, self.path), commit_id).create_text(text)
 
     def append(
         self, commit_id: str, entries: DataFrame, key: Sequence[str], details: dict | None = None, whole: bool = False
@@ -59,17 +86,17 @@ class CommitLog:
         if whole:
             read_from = commit_id
         else:
-            read_from = self.marker()["read_from"] if self.commit_ids() else ""
+            read_from = (self.head() or {}).get("read_from", "")
             entries = entries.withColumns({COMMIT_ID: F.lit(commit_id), "committed_at": F.current_timestamp()})
-        entries.write.parquet(f"{self.path}/{commit_id}")
+        entries.write.parquet(f"{self.path}/entries/{commit_id}")
         about_entries = {"key": list(key), "entry_schema": entries.schema.jsonValue(), "read_from": read_from}
         self.mark(commit_id, about_entries | (details or {}))
-        return self.spark.read.schema(entries.schema).parquet(f"{self.path}/{commit_id}")
+        return self.spark.read.schema(entries.schema).parquet(f"{self.path}/entries/{commit_id}")
 
     def entries(self) -> DataFrame:
         """The entries, each with `is_current`."""
         last = self.marker()
-        folders = [f"{self.path}/{commit_id}" for commit_id in self.commit_ids() if commit_id >= last["read_from"]]
+        folders = [f"{self.path}/entries/{commit_id}" for commit_id in self.commit_ids(last["read_from"])]
         entries = self.spark.read.schema(StructType.fromJson(last["entry_schema"])).parquet(*folders)
         if len(folders) == 1:
             return entries.withColumn("is_current", F.lit(True))
@@ -79,5 +106,28 @@ class CommitLog:
     def current(self) -> DataFrame:
         return self.entries().where("is_current").drop("is_current")
 
-    def _marker_file(self, commit_id: str) -> Location:
-        return Location(self.spark, f"{self.path}/{commit_id}{_MARKER_SUFFIX}")
+    def compact(self) -> None:
+        """Gather the current entries in one commit. Run it while nothing else appends."""
+        head = self.marker()
+        self.append(id_after(head), self.current(), head["key"], whole=True)
+
+
+def _page_count(log: Location) -> int:
+    """Pages are numbered from 0 without gaps."""
+
+    def is_missing(page: int) -> bool:
+        return not log.child(f"page-{page}").exists()
+
+    found, bound = 0, 0
+    while not is_missing(bound):
+        found, bound = bound + 1, 2 * bound + 1
+    return bisect_left(range(bound), True, lo=found, key=is_missing)
+
+
+def _ids_on(log: Location, page: int) -> list[str]:
+    names = log.child(f"page-{page}").names()
+    return [name.removesuffix(_MARKER_SUFFIX) for name in names if name.endswith(_MARKER_SUFFIX)]
+
+
+def _marker_file(log: Location, commit_id: str) -> Location:
+    return log.child(f"page-{commit_number(commit_id) // PAGE_COMMITS}/{commit_id}{_MARKER_SUFFIX}")

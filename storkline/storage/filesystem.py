@@ -1,9 +1,21 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
+from copy import copy
+from urllib.parse import urlsplit
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for file systems that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path with which Python in a task reaches what `Location.uri` names."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{path}")
+
 
 class Location:
     """A file or folder, local or on HDFS or an object store."""
@@ -12,6 +24,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def child(self, name: str) -> "Location":
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
@@ -21,9 +38,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
-
     def modified_millis(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
@@ -33,6 +47,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def rename(self, target: "Location") -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self._path.toString()} to {target._path.toString()}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

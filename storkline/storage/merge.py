@@ -3,37 +3,28 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storkline.storage.scratch import scratch_scope, stage
-from storkline.storage.table import Table, partition_values
+from storkline.storage.table import Table
 
 
 @scratch_scope()
 def merge(
-    table: Table,
-    arrivals: DataFrame,
-    key: list[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    notes: dict | None = None,
+    table: Table, arrivals: DataFrame, resolve: Callable[[DataFrame], DataFrame], notes: dict | None = None
 ) -> None:
     """Replace the stored rows of every arriving key by what `resolve` makes of old and new rows together.
 
-    Only the key columns of the whole table are read. Just the partitions that lose or gain a row are
-    rewritten, in one commit. A table takes one merge at a time.
+    Only those keys' rows are written, in one commit, and `resolve` must leave each key at least one. Runs are
+    sorted by key, so the scan skips row groups outside the range of the first key column's arriving values.
+    A table takes one merge at a time.
     """
-    if not table.exists():
-        table.publish(resolve(arrivals), notes=notes)
-        return
-
-    partition = table.partition_by
-    arrivals = stage(arrivals)
-    keys = arrivals.select(*key).distinct()
-    losing = partition_values(table.read().join(keys, key, "left_semi"), partition)
-    matched = table.read(losing).join(keys, key, "left_semi")
-    merged = stage(resolve(matched.unionByName(arrivals, allowMissingColumns=True)))
-
-    touched = {*losing, *partition_values(merged, partition)}
-    stored = table.read(touched)
-    unmatched = stored.join(keys, key, "left_anti").select(*stored.columns)
-    units = table.log(losing).select(partition).union(merged.select(partition)).distinct()
-    table.publish(unmatched.unionByName(merged), units, notes)
+    head, key = table.commits.head(), list(table.key)
+    if head:
+        arrivals, leading = stage(arrivals), arrivals.schema[key[0]]
+        ends = arrivals.agg(*[end(leading.name).cast("string") for end in (F.min, F.max)]).first()
+        in_range = F.col(leading.name).between(*[F.lit(end).cast(leading.dataType) for end in ends])
+        keys = arrivals.select(*key).distinct()
+        held = table.read_runs(head["runs"], lambda rows: rows.where(in_range).join(keys, key, "left_semi"))
+        arrivals = held.unionByName(arrivals, allowMissingColumns=True)
+    table.commit(table.write(resolve(arrivals)), notes=notes, upon=head["runs"] if head else ())

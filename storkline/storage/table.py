@@ -9,17 +9,20 @@ run leaves the table as it was, and runs on different units may overlap in time.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storkline.storage.commits import COMMIT_ID, CommitLog
+from storkline.storage.commits import COMMIT_ID, CommitLog, commit_number, id_after
 from storkline.storage.filesystem import Location
 
+# Compaction rewrites a keyed table's first run only once the later ones hold this share of its rows.
+_REWRITE_SHARE = 0.25
+
 
 class Written(NamedTuple):
     """One run's files, read back."""
@@ -42,7 +45,8 @@ class Table:
 
     `partition_by` names the non-null date or integer column that gets folders. `split_by` divides a
     partition into finer units; these are sorted together inside shared files, because a folder for every
-    dataset and day would drown the table in tiny files. With neither, a run replaces the whole table.
+    dataset and day would drown the table in tiny files. With neither, a run replaces the whole table,
+    unless it is merged in by `key`: then it holds only the changed keys, and readers take each from its last run.
     """
 
     spark: SparkSession
@@ -51,6 +55,7 @@ class Table:
     split_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    key: Sequence[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -66,11 +71,11 @@ class Table:
         return CommitLog(self.spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self.commits.commit_ids())
+        return self.commits.exists()
 
     def notes(self) -> dict:
         """What the last commit noted for the next run, such as the inputs applied so far."""
-        return self.commits.marker()["notes"] if self.exists() else {}
+        return (self.commits.head() or {}).get("notes", {})
 
     def in_one_partition(self, units: DataFrame) -> bool:
         """Whether these units share a partition, as in a daily run. Their rows are then `clustered` already."""
@@ -82,25 +87,28 @@ class Table:
         Rows are first brought together by partition, with large partitions split over many tasks. Pass
         `clustered` to save that shuffle where every task holds few partitions already.
         """
-        if self.exists() and self.commits.marker()["layout"] != self._layout():
+        head = self.commits.head()
+        if head and head["layout"] != self._layout():
             raise ValueError(f"{self.path} holds a table with another layout")
         if self.partition_by and not clustered:
             rows = rows.hint("rebalance", self.partition_by)
-        if self.split_by:
-            rows = rows.sortWithinPartitions(*self.unit)
-        commit_id = self.commits.new_id()
+        if self.split_by or self.key:
+            rows = rows.sortWithinPartitions(*self.unit, *self.key)
+        commit_id = id_after(head)
         folder = self._run_folder(commit_id)
         rows.write.options(**self.options).save(folder, self.file_format, partitionBy=self.partition_by)
         return Written(commit_id, self._read_run(commit_id, rows.schema))
 
-    def commit(self, written: Written, log: DataFrame | None = None, notes: dict | None = None) -> DataFrame | None:
+    def commit(
+        self, written: Written, log: DataFrame | None = None, notes: dict | None = None, upon: Sequence[str] = ()
+    ) -> DataFrame | None:
         """Make written files current. `log` lists the units they replace, each with its `row_count`.
 
-        Returns that list as stored. A table without units keeps none.
+        Returns that list as stored. A table without units keeps none; its runs in `upon` stay current too.
         """
         details = self._details(written, notes)
         if not self.unit:
-            self.commits.mark(written.commit_id, details)
+            self.commits.mark(written.commit_id, details | {"runs": [*upon, written.commit_id]})
             return None
         log = self._row_counts(written) if log is None else log
         return self.commits.append(written.commit_id, log, self.unit, details)
@@ -111,10 +119,10 @@ class Table:
         """Write `rows` and commit them, replacing the units they belong to. Returns them as stored.
 
         `units`, if given, lists the units to replace, so that one may become empty. Its further columns
-        are kept in the log.
+        are kept in the log, and a `row_count` among them saves counting.
         """
         written = self.write(rows, clustered or (units is not None and self.in_one_partition(units)))
-        if units is not None:
+        if units is not None and "row_count" not in units.columns:
             units = units.join(self._row_counts(written), self.unit, "left").fillna({"row_count": 0})
         self.commit(written, units, notes)
         return written.rows
@@ -128,9 +136,12 @@ class Table:
 
         With `missing_ok`, committed folders that someone has removed are passed over.
         """
-        last_schema, commit_ids = self._schema(), self.commits.commit_ids()
-        if not self.unit or (len(commit_ids) == 1 and not missing_ok):
-            return self._within(self._read_run(commit_ids[-1], last_schema), partitions)
+        head = self.commits.marker()
+        if not self.unit:
+            return self.read_runs(head["runs"])
+        last_schema = StructType.fromJson(head["schema"])
+        if not missing_ok and commit_number(head["id"]) == 1 and len(self.commits.commit_ids()) == 1:
+            return self._within(self._read_run(head["id"], last_schema), partitions)
 
         folders = self._live_folders(partitions)
         if missing_ok:
@@ -143,12 +154,24 @@ class Table:
             rows = rows.unionByName(current, allowMissingColumns=True)
         return rows.drop(COMMIT_ID)
 
+    def read_runs(self, runs: Sequence[str], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Each key's rows from the last of these runs that has any. `wanted` may narrow the scans to some keys."""
+        schema, key = self._schema(runs[-1]), list(self.key)
+        rows = wanted(self._read_run(runs[0], schema))
+        if folders := [self._run_folder(run) for run in runs[1:]]:
+            later = wanted(self._reader(schema).option("basePath", self.path).load(folders))
+            is_last = F.col(COMMIT_ID) == F.max(COMMIT_ID).over(Window.partitionBy(*key))
+            latest = later.withColumn("_is_last", is_last).where("_is_last").drop("_is_last", COMMIT_ID)
+            rows = rows.join(later, key, "left_anti").unionByName(latest)
+        return rows.to(schema.toNullable())
+
     def compact(self) -> None:
         """Gather the partitions that lie scattered over several commits, and fold all logs into one.
 
         This keeps reads fast for a table that commits often. Run it while nothing else writes to the table.
         """
         if not self.unit:
+            self._fold_runs()
             return
         log = self.log()
         commits = log.groupBy(self.partition_by).agg(F.count_distinct(COMMIT_ID).alias("commits"))
@@ -166,10 +189,18 @@ class Table:
         """
         runs = self._subfolders(self.path, COMMIT_ID)
         if not self.unit:
-            return [run for run in runs if run != self._run_folder(self.commits.last_id())]
+            return sorted(set(runs) - set(map(self._run_folder, self.commits.marker()["runs"])))
         live = {folder.path for folder in self._live_folders(None)}
         return [path for run in runs for path in self._subfolders(run, self.partition_by) if path not in live]
 
+    def _fold_runs(self) -> None:
+        head = self.commits.marker()
+        first, *later = head["runs"]
+        if later:
+            spared = self.read_runs(later).count() < _REWRITE_SHARE * self.read_runs([first]).count()
+            folded = self.read_runs(later if spared else head["runs"]).repartitionByRange(*self.key)
+            self.commit(self.write(folded), notes=head["notes"], upon=[first] if spared else [])
+
     def _row_counts(self, written: Written) -> DataFrame:
         return written.rows.groupBy(*self.unit).agg(F.count("*").alias("row_count"))
 
@@ -214,12 +245,13 @@ class Table:
             "split_by": list(self.split_by),
             "file_format": self.file_format,
             "options": self.options,
+            "key": list(self.key),
         }
 
     def _details(self, written: Written, notes: dict | None) -> dict:
         return {"layout": self._layout(), "schema": written.rows.schema.jsonValue(), "notes": notes or {}}
 
-    def _schema(self, commit_id: str | None = None) -> StructType:
+    def _schema(self, commit_id: str) -> StructType:
         return StructType.fromJson(self.commits.marker(commit_id)["schema"])
 
     def _run_folder(self, commit_id: str) -> str:
@@ -232,3 +264,9 @@ class Table:
 def partition_values(rows: DataFrame, column: str = "ingest_date") -> list:
     """The sorted values of a partition column. The calendar bounds their number, not the data."""
     return sorted(value for (value,) in rows.select(column).distinct().dropna().collect())
+
+
+def is_clustered(rows: DataFrame, column: str = "ingest_date") -> bool:
+    """Whether writing these rows where they lie gives few more files than there are tasks and partitions."""
+    files = rows.select(F.spark_partition_id().alias("task"), column).distinct()
+    return files.agg(F.count("*") <= 2 * (F.approx_count_distinct("task") + F.approx_count_distinct(column))).first()[0]

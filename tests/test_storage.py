@@ -1,5 +1,6 @@
 """Committed tables and scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 
 from storkline.errors import MissingInput
 from storkline.operators.skew import top_rows
+from storkline.storage.commits import PAGE_COMMITS
 from storkline.storage.filesystem import Location
 from storkline.storage.merge import merge
 from storkline.storage.scratch import scratch_folder, scratch_scope
@@ -70,12 +72,43 @@ def test_compaction_gathers_scattered_partitions_and_changes_no_row(spark, tmp_p
     assert_rows(table.read([1, 2]), [(1, "a", 2), (1, "b", 3), (2, "a", 3)])
 
 
-def test_a_merge_rewrites_only_the_partitions_that_lose_or_gain_a_row(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "day")
-    for arrivals in (rows(spark, (1, "a", 5), (2, "b", 5), (3, "c", 5)), rows(spark, (3, "a", 4), (3, "a", 6))):
-        merge(table, arrivals, ["sender"], lambda both: top_rows(both, ["sender"], ["value"]))
-    assert_rows(table.read(), [(2, "b", 5), (3, "a", 4), (3, "c", 5)])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=1", "day=3"]
+def test_a_merge_writes_only_its_keys_and_compaction_spares_a_large_first_run(spark, tmp_path):
+    table, untouched = Table(spark, str(tmp_path), key=["sender"]), [(2, f"b{n}", 5) for n in range(20)]
+    for arrivals in ([(1, "a", 5), *untouched], [(3, "a", 4), (3, "a", 6), (3, "c", 5)], [(4, "c", 1)]):
+        merge(table, rows(spark, *arrivals), lambda both: top_rows(both, ["sender"], ["value"]), {"batch_id": 7})
+    first, *later = table.commits.marker()["runs"]
+    assert [table.read_runs([run]).count() for run in later] == [2, 1]
+    assert_rows(Table.open(spark, str(tmp_path)).read(), [(3, "a", 4), (4, "c", 1), *untouched])
+
+    table.compact()
+    assert_rows(table.read(), [(3, "a", 4), (4, "c", 1), *untouched])
+    assert table.commits.marker()["runs"][:-1] == [first] and table.notes() == {"batch_id": 7}
+    assert [Path(folder).name for folder in table.unused_folders()] == [f"commit_id={run}" for run in later]
+
+
+def test_a_long_history_costs_merges_and_compacted_logs_no_longer_listings(spark, tmp_path, monkeypatch):
+    def lengthen(table):
+        """Made-up markers of 5,000 further commits that change nothing."""
+        head = table.commits.marker()
+        for number in range(2, 5000):
+            (page := Path(table.commits.path, f"page-{number // PAGE_COMMITS}")).mkdir(exist_ok=True)
+            (page / f"{number:08d}-x.json").write_text(json.dumps(head | {"id": f"{number:08d}-x"}))
+
+    keyed, dated = Table(spark, f"{tmp_path}/keyed", key=["sender"]), Table(spark, f"{tmp_path}/dated", "day")
+    merge(keyed, rows(spark, (1, "a", 1)), lambda both: both)
+    dated.publish(rows(spark, (1, "a", 1)))
+    log, details = dated.log(), {name: dated.commits.marker()[name] for name in ("layout", "schema", "notes")}
+    for table in (keyed, dated):
+        lengthen(table)
+    dated.commits.append(dated.commits.new_id(), log, dated.unit, details, whole=True)
+
+    listings, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listings.append(names(folder)) or listings[-1])
+    merge(keyed, rows(spark, (2, "b", 2)), lambda both: both)
+    assert len(listings) == 2
+    assert_rows(dated.read(), [(1, "a", 1)])
+    assert len(listings) <= 6 and max(map(len, listings)) <= PAGE_COMMITS
+    assert keyed.commits.last_id().startswith("00005000-") and keyed.read().count() == 2
 
 
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
