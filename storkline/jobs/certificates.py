@@ -1,53 +1,27 @@
 """The stored register: every certificate's latest version, and its history.
 
-Rows keep arriving for weeks after their ingest date. Both tables therefore note in each commit up to which
-`received_at` they hold each date. A date that is offered again brings in its late rows and nothing else, and
-dates may come in any order.
+Rows keep arriving for weeks after their ingest date. Both tables end the same however the rows are split over
+merges, ordered or repeated.
 """
 
-import json
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storkline.errors import IntegrityError
 from storkline.operators.conform import rows_in_range
 from storkline.operators.skew import top_rows
 from storkline.operators.versions import certified
 from storkline.register import CERTIFICATE, REGISTER_COLUMNS, VERSION_ORDER
 from storkline.storage.merge import merge
-from storkline.storage.table import Table
+from storkline.storage.scratch import scratch_scope, stage
+from storkline.storage.table import Table, partition_values
 
 VERSION_COLUMNS = (CERTIFICATE, "row_id", "hospital_id", "ingest_date", *REGISTER_COLUMNS)
 
-_Step = Callable[[DataFrame], DataFrame]
 
-
-def _is_new(held: dict[str, dict]) -> Column:
-    """Whether a row arrived after the last one that the table holds of its ingest date."""
-    until = F.from_json(F.lit(json.dumps({day: mark["until"] for day, mark in held.items()})), "map<string, string>")
-    return F.coalesce(F.col("received_at") > until[F.col("ingest_date").cast("string")], F.lit(True))
-
-
-def _merge_new_rows(table: Table, raw: DataFrame, as_entries: _Step, resolve: _Step) -> None:
-    """Merge the certified rows in range that the table has not seen. If there are none, write nothing."""
-    held = table.notes().get("dates", {})
-    is_new, advanced = _is_new(held) if held else F.lit(True), {}
-    figures = F.max("received_at").cast("string"), F.count_if(is_new), F.count_if(~is_new)
-    for day, until, new_rows, old_rows in raw.groupBy("ingest_date").agg(*figures).collect():
-        held_rows = held.get(str(day), {}).get("rows", 0)
-        if old_rows > held_rows:
-            raise IntegrityError(f"{day} has gained rows that are older than those merged; rebuild under a new path")
-        if new_rows:
-            advanced[str(day)] = {"until": until, "rows": held_rows + new_rows}
-    if table.exists() and not advanced:
-        return
-
-    new = raw.where(F.col("ingest_date").isin(list(map(date.fromisoformat, advanced))) & is_new)
-    entries = as_entries(certified(rows_in_range(new)).select(*VERSION_COLUMNS))
-    merge(table, entries, [CERTIFICATE], resolve, {"dates": held | advanced})
+def _certified_versions(raw: DataFrame) -> DataFrame:
+    return certified(rows_in_range(raw)).select(*VERSION_COLUMNS)
 
 
 def _as_single_versions(rows: DataFrame) -> DataFrame:
@@ -65,21 +39,33 @@ def _fold_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def upsert_certificates(raw: DataFrame, table_path: str) -> Table:
-    """Merge ingest dates into the table of every certificate's latest version.
+    """Merge rows into the table of every certificate's latest version. With no new row, nothing is written.
 
-    A certificate stays in the folder of its first ingest date. Corrections mostly concern recent births, so
-    a merge rewrites few folders.
+    `<table>/_applied` lists the rows that each merge brought, so that none is counted twice. A merge's list
+    counts once the table has committed its number; that of a stopped merge is replaced by the next.
     """
-    table = Table(raw.sparkSession, table_path, partition_by="first_ingest_date")
-    _merge_new_rows(table, raw, _as_single_versions, _fold_versions)
+    table = Table(raw.sparkSession, table_path, key=[CERTIFICATE])
+    applied = Table(raw.sparkSession, f"{table_path}/_applied", "ingest_date", ["merge_no"])
+    merge_no = table.notes().get("merges", 0) + 1
+    new = top_rows(_certified_versions(raw), VERSION_ORDER, [CERTIFICATE])
+    if merge_no > 1:
+        seen = applied.read(partition_values(raw)).where(F.col("merge_no") < merge_no)
+        new = new.join(seen, list(VERSION_ORDER), "left_anti")
+    new = stage(new)
+    if merge_no > 1 and new.isEmpty():
+        return table
+
+    listed, units = new.select(*VERSION_ORDER, F.lit(merge_no).alias("merge_no")), None
+    if applied.notes().get("merges") == merge_no:
+        stopped = applied.log().where(F.col("merge_no") == merge_no)
+        units = stage(listed.select(*applied.unit).union(stopped.select(*applied.unit)).distinct())
+    applied.publish(listed, units, {"merges": merge_no})
+    merge(table, _as_single_versions(new), _fold_versions, {"merges": merge_no})
     return table
 
 
-def _as_states(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed("ingest_date", "valid_from")
-
-
 def _chain_versions(states: DataFrame) -> DataFrame:
     """Keep a certificate's last state of each day, and number and date those that differ from the day before."""
     in_order = Window.partitionBy(CERTIFICATE).orderBy("valid_from")
@@ -102,12 +88,12 @@ def _chain_versions(states: DataFrame) -> DataFrame:
 
 
 def extend_history(raw: DataFrame, table_path: str) -> Table:
-    """Close and add versions in the stored history for these ingest dates. Read it with `versions`.
+    """Close and add versions in the stored history for these rows. Read it with `versions`.
 
     The table also keeps unchanged repeats, because one opens a version when a correction arrives before it.
     """
-    table = Table(raw.sparkSession, table_path, partition_by="valid_from")
-    _merge_new_rows(table, raw, _as_states, _chain_versions)
+    table = Table(raw.sparkSession, table_path, key=[CERTIFICATE])
+    merge(table, _certified_versions(raw).withColumnRenamed("ingest_date", "valid_from"), _chain_versions)
     return table
 
 

@@ -2,10 +2,10 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from storkline.errors import IntegrityError
 from storkline.gold.counts import raw_to_gold, refresh_counts
 from storkline.jobs.certificates import extend_history, upsert_certificates, versions
 from storkline.sources.tables import read_table, table_path
@@ -48,15 +48,22 @@ def test_the_history_grows_date_by_date(dates, awkward_dir, tmp_path):
     ("job", "read", "query"),
     [(upsert_certificates, Table.read, "births_upsert"), (extend_history, versions, "certificate_history")],
 )
-def test_earlier_dates_and_late_rows_of_merged_dates_are_taken_in(dates, awkward_dir, tmp_path, job, read, query):
-    job(dates(1, 3, 4).where("received_at < '2024-03-11'"), str(tmp_path))
-    assert_rows(read(job(dates(0, 1, 2, 3, 4), str(tmp_path))), sql_rows(query, awkward_dir))
-
-
-def test_a_date_that_gains_backdated_rows_is_refused(spark, tmp_path):
-    upsert_certificates(frame(spark, "birth_rows", [birth(1)]), str(tmp_path))
-    with pytest.raises(IntegrityError, match="older than those merged"):
-        upsert_certificates(frame(spark, "birth_rows", [birth(1), birth(2)]), str(tmp_path))
+def test_any_split_of_the_rows_in_any_order_gives_the_same_table(dates, awkward_dir, tmp_path, job, read, query):
+    late, rows = dates(1, 3, 4).where("received_at >= '2024-03-11'"), dates(0, 1, 2, 3, 4)
+    job(late.union(late), str(tmp_path))
+    job(rows.where("row_id % 4 != 0"), str(tmp_path)).compact()
+    assert_rows(read(job(rows.where("row_id % 4 = 0"), str(tmp_path))), sql_rows(query, awkward_dir))
+
+
+def test_a_merge_writes_in_proportion_to_its_own_rows(spark, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("**/commit_id=*/**/*.parquet"))
+
+    upsert_certificates(frame(spark, "birth_rows", map(birth, range(500))), str(tmp_path))
+    before, corrections = stored_rows(), [birth(1000 + n, numero_certificado=100 * n) for n in range(6)]
+    table = upsert_certificates(frame(spark, "birth_rows", corrections), str(tmp_path))
+    assert stored_rows() - before == 2 * len(corrections)
+    assert_rows(table.read().groupBy("versions").count(), [(1, 496), (2, 5)])
 
 
 def test_refreshed_counts_equal_a_full_recomputation(dates, awkward_dir, tmp_path, stop_before_commit):
