@@ -28,14 +28,14 @@ from storkline.plans import all_queries
 from storkline.quality.zones import folder_states, folders_to_rerun, verify_raw_zone
 from storkline.register import SHEET_NAME, SOURCE_NAME
 from storkline.session import get_session
-from storkline.sources.files import watch_folder
 from storkline.sources.listing import list_zones
 from storkline.sources.tables import read_csv_rows, read_table
+from storkline.storage.dated_folders import mirror
 from storkline.storage.filesystem import Location
 from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from storkline.streaming.running import drain
-from storkline.streaming.silver import start_workbooks
+from storkline.streaming.silver import watch_folder
 from storkline.warehouse.export import export_rows, files_to_load
 from storkline.warehouse.load import load_catalog_table
 from storkline.warehouse.star import publish_star
@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--raw": {"required": True, "help": "the raw zone or raw table"},
     "--silver": {"required": True, "help": "the silver table"},
+    "--plain": {"help": "also keep silver's current rows in this folder, as plain Parquet for any reader"},
     "--gold": {"required": True, "help": "the folder for the gold output"},
     "--quarantine": {"required": True, "help": "the table for rows that break a rule"},
     "--stage": {"required": True, "help": "the folder for the exported files"},
@@ -105,7 +106,7 @@ def _ingest(spark: SparkSession, given: Namespace) -> None:
 
 def _publish_all(spark: SparkSession, given: Namespace) -> None:
     """Replace one ingest date of silver with all its raw workbooks that pass."""
-    _report_verdicts(publish_workbooks(spark, given.raw, given.silver, given.date, given.sheet).verdicts, "source_path")
+    _report_verdicts(publish_workbooks(spark, given.raw, given.silver, given.date, given.sheet), "source_path")
 
 
 def _publish_csv(spark: SparkSession, given: Namespace) -> None:
@@ -127,7 +128,7 @@ def _quarantine(spark: SparkSession, given: Namespace) -> None:
 
 def _watch(spark: SparkSession, given: Namespace) -> None:
     """Publish the workbooks of a drop folder as they arrive."""
-    drain(start_workbooks(watch_folder(spark, given.source), given.silver, given.checkpoint, given.every, given.sheet))
+    drain(watch_folder(spark, given.source, given.silver, given.checkpoint, given.every, given.sheet))
 
 
 def _counts(spark: SparkSession, given: Namespace) -> None:
@@ -195,12 +196,12 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 _COMMANDS = {
     "land": (_land, "source --raw --date --dataset --force"),
-    "publish": (_publish, "--raw --silver --date --source-name --dataset --sheet"),
-    "ingest": (_ingest, "source --raw --silver --date --dataset --force --sheet"),
-    "publish-all": (_publish_all, "--raw --silver --date --sheet"),
-    "publish-csv": (_publish_csv, "source --silver --date --multi-line"),
-    "backfill": (_backfill, "--raw --silver --date"),
-    "quarantine": (_quarantine, "--raw --silver --quarantine --date"),
+    "publish": (_publish, "--raw --silver --date --source-name --dataset --sheet --plain"),
+    "ingest": (_ingest, "source --raw --silver --date --dataset --force --sheet --plain"),
+    "publish-all": (_publish_all, "--raw --silver --date --sheet --plain"),
+    "publish-csv": (_publish_csv, "source --silver --date --multi-line --plain"),
+    "backfill": (_backfill, "--raw --silver --date --plain"),
+    "quarantine": (_quarantine, "--raw --silver --quarantine --date --plain"),
     "watch": (_watch, "source --silver --checkpoint --every --sheet"),
     "counts": (_counts, "--raw --silver --gold"),
     "statistics": (_statistics, "--silver --data --gold"),
@@ -226,12 +227,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, given: Namespace) -> None:
+    """A command that rejects some of its input has still published the rest, so the plain copy follows then too."""
+    try:
+        given.run(spark, given)
+    finally:
+        if getattr(given, "plain", None) and Table(spark, given.silver).exists():
+            mirror(Table.open(spark, given.silver), given.plain)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, by default from the process's own arguments, and return its exit status."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
-        given.run(get_session(given.local), given)
+        _run(get_session(given.local), given)
     except (MissingInput, ContractViolation, IntegrityError) as refusal:
         print(f"storkline: {refusal}", file=sys.stderr)
         return 1

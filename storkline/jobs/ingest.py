@@ -12,26 +12,33 @@ from pyspark.sql import functions as F
 from storkline.contract import OK, Contract
 from storkline.errors import ContractViolation, MissingInput
 from storkline.functions.dates import resolve_ingest_date
-from storkline.jobs.landing import land_file, land_resolved, landed_files, raw_zone, resolve_requests
-from storkline.jobs.silver_files import check_files, publish_files
-from storkline.operators.sheets import OTHER_COLUMNS
+from storkline.jobs.landing import land_file, land_resolved, read_raw_files, requested_files, resolve_requests
+from storkline.jobs.silver_files import (
+    check_files,
+    publish_files,
+    published_files,
+    sheet_table,
+    stored_name,
+    with_digest,
+)
 from storkline.register import BIRTHS, SHEET_NAME, SOURCE_NAME
-from storkline.sources.files import file_name, read_raw_files
+from storkline.sources.files import file_name
 from storkline.sources.sheets import read_workbooks
-from storkline.storage.scratch import stage
-from storkline.storage.table import Table, partition_values
+from storkline.storage.scratch import scratch_scope, stage
+from storkline.storage.table import Table
 
 _PARTITION = ["dataset_id", "ingest_date"]
 
 
 def _silver(spark: SparkSession, silver_path: str) -> Table:
-    return Table(spark, silver_path, partition_by="ingest_date", split_by=["dataset_id"])
+    return sheet_table(spark, silver_path, "dataset_id")
 
 
+@scratch_scope()
 def _publish(blocks: DataFrame, silver_path: str, contract: Contract) -> DataFrame:
     """Publish one sheet per dataset and date. Returns the verdicts."""
     checked = check_files(blocks, silver_path, contract)
-    publish_files(checked, checked.passed, _silver(blocks.sparkSession, silver_path))
+    publish_files(checked, _silver(blocks.sparkSession, silver_path))
     return checked.verdicts
 
 
@@ -54,13 +61,13 @@ def ingest(
     requested = resolved.select(*_PARTITION).distinct()
     manifest = land_resolved(resolved, sources, raw_path)
 
-    files = landed_files(raw_zone(spark, raw_path), partition_values(resolved))
-    named = files.where(F.col("file_name") == source_name).select(*_PARTITION, "content")
+    files = requested_files(requested, raw_path)
+    named = with_digest(files.where(F.col("file_name") == source_name).select(*_PARTITION, "content"))
     verdicts = _publish(read_workbooks(named, sheet_name, only=requested), silver_path, contract)
 
     raw_files = manifest.groupBy(*_PARTITION).agg(F.count("*").alias("raw_files"))
     statuses = verdicts.select(*_PARTITION, F.col("verdict").alias("status"))
-    published = _silver(spark, silver_path).log().select(*_PARTITION, "row_count", "column_count")
+    published = published_files(_silver(spark, silver_path)).select(*_PARTITION, "row_count", "column_count")
     return (
         requested.join(raw_files, _PARTITION, "left")
         .join(statuses, _PARTITION, "left")
@@ -84,13 +91,11 @@ def publish_landed(
     Raises if the workbook was not landed or is rejected; earlier output then stays in place.
     """
     day = resolve_ingest_date(ingest_date)
-    files = read_raw_files(spark, raw_path, day)
-    if "dataset_id" not in files.columns:
-        files = files.withColumn("dataset_id", F.lit(dataset_id).cast("bigint"))
-    source = files.where((F.col("dataset_id") == dataset_id) & (file_name(F.col("source_path")) == source_name))
+    files = read_raw_files(spark, raw_path, day, dataset_id)
+    source = with_digest(files.where(file_name(F.col("source_path")) == source_name).select(*_PARTITION, "content"))
     if source.isEmpty():
         raise MissingInput(f"no raw file {source_name} of dataset {dataset_id} for {day} under {raw_path}")
-    profile = _publish(read_workbooks(source.select(*_PARTITION, "content"), sheet_name), silver_path, contract).first()
+    profile = _publish(read_workbooks(source, sheet_name), silver_path, contract).first()
     if profile.verdict != OK:
         raise ContractViolation(profile.verdict, f"{source_name} was not published: {profile.asDict()}")
     return profile
@@ -118,11 +123,10 @@ def published_sheet(
 ) -> DataFrame:
     """One dataset's cleaned sheet of one ingest date, with its own columns and rows in their own order."""
     silver, days = _silver(spark, silver_path), [resolve_ingest_date(ingest_date)]
-    entry = silver.log(days).where(F.col("dataset_id") == dataset_id).first()
+    entry = published_files(silver, days).where(F.col("dataset_id") == dataset_id).first()
     if entry is None:
         raise MissingInput(f"dataset {dataset_id} has nothing published for {days[0]} under {silver_path}")
-    columns = [
-        F.col(name) if name in contract.columns else F.col(OTHER_COLUMNS)[name].alias(name)
-        for name in entry.column_names
-    ]
-    return silver.read(days).where(F.col("dataset_id") == dataset_id).orderBy("row_no").select(*columns)
+    rows = silver.read(days).where(F.col("_dataset_id") == dataset_id).orderBy("_row_no")
+    # A sheet without rows has left no file, so the table may lack its columns.
+    cells = [rows[name] if name in rows.columns else F.lit("") for name in map(stored_name, entry.column_names)]
+    return rows.select(*cells).toDF(*entry.column_names)

@@ -2,6 +2,9 @@
 
 The zone packs the files into Parquet, one row per file with its bytes, name and modification time, in a
 folder per ingest date and sorted by dataset. Its commit log is the manifest that later runs skip by.
+
+A zone may also hold loose files in `ingest_date=<day>` folders. Those of a folder with a `_SUCCESS` marker count
+as landed, for whichever dataset asks, until a packed file of the same name supersedes them. Others do not count.
 """
 
 from datetime import date
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 
 from storkline.errors import MissingInput
 from storkline.functions.dates import resolve_ingest_date, run_date
-from storkline.operators.skew import join_bulky, join_summary, top_rows
-from storkline.sources.files import file_name, read_file
-from storkline.sources.listing import raw_listing
+from storkline.operators.skew import COPIES_PER_TASK, join_bulky, join_summary, top_rows
+from storkline.sources.files import file_name, list_files, read_file, with_content
+from storkline.sources.listing import folder_date, raw_listing
+from storkline.storage.dated_folders import folder_name, marked_dates
+from storkline.storage.filesystem import Location
 from storkline.storage.scratch import scratch_scope, stage
-from storkline.storage.table import Table, partition_values
+from storkline.storage.table import Table, is_clustered, partition_values
 
 LANDING = ["dataset_id", "ingest_date", "file_name"]
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -65,6 +70,43 @@ def landed_files(zone: Table, dates: list[date] | None = None) -> DataFrame:
     return zone.read(dates, missing_ok=True) if zone.exists() else _no_files(zone.spark)
 
 
+def _loose_files(spark: SparkSession, raw_path: str, dates: list[date]) -> DataFrame:
+    """The loose files of those dates whose folder has its marker. They have no `dataset_id`."""
+    folders = [f"{raw_path}/{folder_name(day)}" for day in marked_dates(spark, raw_path, dates)]
+    if not folders:
+        return _no_files(spark).drop("dataset_id")
+    path = F.col("source_path")
+    names = {"ingest_date": folder_date(F.split_part(path, F.lit("/"), F.lit(-2))), "file_name": file_name(path)}
+    return with_content(list_files(spark, folders)).withColumns(names)
+
+
+def requested_files(requested: DataFrame, raw_path: str) -> DataFrame:
+    """The packed files of the requested dates, and the loose ones under each `dataset_id` that asks for theirs."""
+    spark, dates = requested.sparkSession, partition_values(requested)
+    packed = landed_files(raw_zone(spark, raw_path), dates)
+    loose = _loose_files(spark, raw_path, dates).join(requested, "ingest_date")
+    return packed.unionByName(loose.join(packed, LANDING, "left_anti"), allowMissingColumns=True)
+
+
+def read_raw_files(spark: SparkSession, raw_path: str, ingest_date: date, dataset_id: int | None = None) -> DataFrame:
+    """The raw files of one ingest date, of one dataset or of all. Raises if that date was never committed.
+
+    `raw_path` is a raw zone, or a `.parquet` table of source files that all belong to this date and dataset.
+    Where no dataset is given, files that name none count as those of dataset 0.
+    """
+    owner = {"dataset_id": F.lit(dataset_id or 0).cast("bigint"), "ingest_date": F.lit(ingest_date)}
+    zone, dates = raw_zone(spark, raw_path), [ingest_date]
+    if raw_path.endswith(".parquet") and not zone.exists() and Location(spark, raw_path).exists():
+        return spark.read.parquet(raw_path).withColumns(owner)
+    if not marked_dates(spark, raw_path, dates) and manifest(zone, dates).isEmpty():
+        raise MissingInput(f"no committed raw files for {ingest_date} under {raw_path}")
+    packed = zone.read(dates) if zone.exists() else _no_files(spark)
+    if dataset_id is not None:
+        packed = packed.where(F.col("dataset_id") == dataset_id)
+    loose = _loose_files(spark, raw_path, dates).join(packed, "file_name", "left_anti")
+    return packed.unionByName(loose.withColumns(owner), allowMissingColumns=True)
+
+
 def manifest(zone: Table, dates: list[date] | None = None) -> DataFrame:
     """The committed files without their contents, but with sizes and digests."""
     return zone.log(dates) if zone.exists() else _described(_no_files(zone.spark))
@@ -91,13 +133,14 @@ def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
     Sizes and digests are taken from the written copies. With nothing pending, nothing is written.
     """
     pending = stage(pending)
-    first_paths = [row.source_path for row in pending.take(_FEW_LANDINGS + 1)]
-    if not first_paths:
+    landings, one_date = pending.agg(F.count("*"), F.min("ingest_date") == F.max("ingest_date")).first()
+    if not landings:
         return _described(_no_files(zone.spark))
-    if len(first_paths) <= _FEW_LANDINGS:
-        sources = sources.where(F.col("source_path").isin(first_paths))
-    files = join_bulky(pending, sources.select("source_path", "modified_at", "content"), "source_path")
-    written = zone.write(files, clustered=zone.in_one_partition(pending))
+    sources = sources.select("source_path", "modified_at", "content")
+    if landings <= _FEW_LANDINGS:
+        sources = sources.where(F.col("source_path").isin([row.source_path for row in pending.collect()]))
+    join = join_bulky if landings > COPIES_PER_TASK else DataFrame.join
+    written = zone.write(join(pending, sources, "source_path"), clustered=one_date)
     return zone.commit(written, _described(written.rows))
 
 
@@ -107,12 +150,14 @@ def land_resolved(resolved: DataFrame, sources: DataFrame, raw_path: str, force:
     Returns the manifest entries of the requested datasets and dates, with `is_new` true for those of this run.
     """
     zone = raw_zone(resolved.sparkSession, raw_path)
-    if not zone.exists():
+    if not zone.exists() and not Location(zone.spark, raw_path).names():
         return _copy(pending_landings(resolved), sources, zone).withColumn("is_new", F.lit(True))
 
     dates, requested = partition_values(resolved), resolved.select("dataset_id", "ingest_date").distinct()
     present = landed_files(zone, dates).select(*LANDING).join(requested, requested.columns, "left_semi")
-    held = stage(zone.log(dates).join(present, LANDING, "left_semi"))
+    packed = manifest(zone, dates).join(present, LANDING, "left_semi")
+    loose = _described(_loose_files(zone.spark, raw_path, dates)).join(requested, "ingest_date")
+    held = stage(packed.unionByName(loose.join(present, LANDING, "left_anti"), allowMissingColumns=True))
     new = _copy(pending_landings(resolved, None if force else held), sources, zone)
     kept = held.join(new, LANDING, "left_anti").withColumn("is_new", F.lit(False))
     return kept.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -215,5 +260,5 @@ def land_rows(rows: DataFrame, raw_path: str, source_column: str, force: bool =
         if pending.isEmpty():
             return zone
         rows = rows.join(pending, zone.unit, "left_semi").to(rows.schema)
-    zone.publish(rows, clustered=True)
+    zone.publish(rows, clustered=is_clustered(rows))
     return zone

@@ -2,9 +2,12 @@
 
 Every file is decoded once. Its verdict is recorded in the log `<silver>/_verdicts` before any of its rows
 reaches silver, and a rejected file does not stop the others.
+
+Every kept column of a sheet is a column of silver. Those that tell where a row came from start with an
+underscore, as no sheet's column can, and `ingest_date` names the partition.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storkline.contract import OK, Contract
 from storkline.functions.dates import resolve_ingest_date
+from storkline.jobs.landing import read_raw_files
 from storkline.operators.sheets import (
     OTHER_COLUMNS,
     conform_sheets,
@@ -19,17 +23,17 @@ from storkline.operators.sheets import (
     repair_headers,
     sheet_cells,
     sheet_verdicts,
-    widen,
 )
 from storkline.operators.skew import top_rows
 from storkline.register import BIRTHS, SHEET_NAME
-from storkline.sources.files import read_raw_files
 from storkline.sources.sheets import file_columns, read_csv_texts, read_workbooks
 from storkline.storage.commits import COMMIT_ID, CommitLog
-from storkline.storage.scratch import stage
-from storkline.storage.table import Table
+from storkline.storage.scratch import scratch_scope, stage
+from storkline.storage.table import Table, Written
 
-MAX_PASS_THROUGH_COLUMNS = 500
+# These tell the versions of one file apart.
+_FILE_VERSION = ("sha256", "modified_at")
+_PROFILE = ("row_count", "column_count", "column_names")
 _DELIVERY_ORDER = ["received_at", "file_id"]
 
 
@@ -49,8 +53,31 @@ class CheckedFiles:
     def rejected(self) -> DataFrame:
         return self.verdicts.where(F.col("verdict") != OK)
 
-    def rows_of(self, files: DataFrame) -> DataFrame:
-        return self.rows.join(files, self.identity, "left_semi")
+
+def stored_name(column_name: str) -> str:
+    """A sheet column's name in silver: its own, but for the three that a table cannot hold, which gain a '_'."""
+    return f"{column_name}_" if column_name in ("", "ingest_date", COMMIT_ID) else column_name
+
+
+def sheet_columns(silver_rows: DataFrame) -> list[str]:
+    """The columns of silver rows that came from their sheets."""
+    return [name for name in silver_rows.columns if name == "_" or not (name.startswith("_") or name == "ingest_date")]
+
+
+def sheet_table(spark: SparkSession, silver_path: str, *unit: str) -> Table:
+    """A silver table of sheets, in which a run replaces ingest dates or, within them, values of `unit`."""
+    return Table(spark, silver_path, "ingest_date", [f"_{name}" for name in unit])
+
+
+def published_files(silver: Table, dates: list[date] | None = None) -> DataFrame:
+    """The log of a table of sheets, of all ingest dates or the given ones, without the leading underscores."""
+    log = silver.log(dates)
+    return log.toDF(*[name.removeprefix("_") for name in log.columns])
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add `sha256`, by which gold knows the same bytes when they are delivered again."""
+    return files.withColumn("sha256", F.sha2("content", 256))
 
 
 def verdict_log(spark: SparkSession, silver_path: str) -> CommitLog:
@@ -63,15 +90,43 @@ def check_files(blocks: DataFrame, silver_path: str, contract: Contract = BIRTHS
     identity = file_columns(blocks)
     conformed = stage(conform_sheets(blocks, contract))
     log = verdict_log(blocks.sparkSession, silver_path)
-    verdicts = log.append(log.new_id(), sheet_verdicts(conformed, contract), identity)
+    key = [name for name in identity if name not in _FILE_VERSION]
+    verdicts = log.append(log.new_id(), sheet_verdicts(conformed, contract), key)
     return CheckedFiles(identity, data_rows(conformed), verdicts)
 
 
-def publish_files(checked: CheckedFiles, files: DataFrame, silver: Table) -> None:
-    """Let each of `files` replace its unit of `silver`, even with no rows. The log keeps its column names."""
-    silver.publish(checked.rows_of(files), files.select(*checked.identity, "column_count", "column_names"))
+def _underscored(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"_{name}" for name in names if name != "ingest_date"})
+
+
+def _write_rows(checked: CheckedFiles, silver: Table, files: DataFrame | None = None) -> Written:
+    """Write the rows of `files`, by default of all that passed, with a column for every name that any has."""
+    if files is None:
+        files, rows = checked.passed, checked.rows.join(checked.rejected, checked.identity, "left_anti")
+    else:
+        rows = checked.rows.join(files, checked.identity, "left_semi")
+    one_date = F.min("ingest_date").eqNullSafe(F.max("ingest_date"))
+    headers = files.select("ingest_date", F.explode("column_names").alias("name"))
+    names, clustered = headers.agg(F.collect_set("name"), one_date).first()
+
+    rows = _underscored(rows, [*checked.identity, "row_no", OTHER_COLUMNS])
+    others = sorted(set(names).difference(sheet_columns(rows)))
+    widened = rows.selectExpr("*", *[f"_{OTHER_COLUMNS}['{name}'] AS `{stored_name(name)}`" for name in others])
+    return silver.write(widened.drop(f"_{OTHER_COLUMNS}"), clustered)
+
+
+def publish_files(checked: CheckedFiles, silver: Table, files: DataFrame | None = None) -> DataFrame:
+    """Let each of `files`, by default all that passed, replace its unit of `silver`, even with no rows.
+
+    The log keeps each file's column names. Returns the rows as stored.
+    """
+    written = _write_rows(checked, silver, files)
+    log = (checked.passed if files is None else files).select(*checked.identity, *_PROFILE)
+    silver.commit(written, _underscored(log, checked.identity))
+    return written.rows
 
 
+@scratch_scope()
 def publish_workbooks(
     spark: SparkSession,
     raw_path: str,
@@ -79,56 +134,75 @@ def publish_workbooks(
     ingest_date: date | str | None = None,
     sheet_name: str = SHEET_NAME,
     contract: Contract = BIRTHS,
-) -> CheckedFiles:
+) -> DataFrame:
     """Replace one ingest date of silver, by default today's, with the raw workbooks that pass.
 
-    The date then holds exactly those, unless none passes, in which case it keeps its earlier output. Raises
-    if the date has no raw files.
+    The date then holds exactly those, unless none passes, in which case it keeps its earlier output. Returns
+    the verdicts, and raises if the date has no raw files.
     """
     files = read_raw_files(spark, raw_path, resolve_ingest_date(ingest_date))
     identity = [name for name in ("ingest_date", "dataset_id", "source_path") if name in files.columns]
-    checked = check_files(read_workbooks(files.select(*identity, "content"), sheet_name), silver_path, contract)
-    dates = checked.passed.groupBy("ingest_date").agg(F.count("*").alias("file_count"))
-    Table(spark, silver_path, "ingest_date").publish(checked.rows_of(checked.passed), dates, clustered=True)
-    return checked
+    blocks = read_workbooks(with_digest(files.select(*identity, "content")), sheet_name)
+    checked, silver = check_files(blocks, silver_path, contract), sheet_table(spark, silver_path)
+    totals = F.count("*").alias("file_count"), F.sum("row_count").alias("row_count")
+    silver.commit(_write_rows(checked, silver), checked.passed.groupBy("ingest_date").agg(*totals))
+    return checked.verdicts
 
 
-def publish_csv(
-    exports: DataFrame, silver_path: str, contract: Contract = BIRTHS, repair: bool = False
-) -> CheckedFiles:
-    """Add every CSV export that passes to silver. Files stand alone; one sent again replaces only itself.
+@scratch_scope()
+def publish_csv(exports: DataFrame, silver_path: str, contract: Contract = BIRTHS, repair: bool = False) -> DataFrame:
+    """Add every CSV export that passes to silver, and return the verdicts. A file sent again replaces only itself.
 
     With `repair`, a plainly misspelt header does not cost a file its column.
     """
-    blocks = read_csv_texts(exports)
+    blocks = read_csv_texts(with_digest(exports))
     if repair:
         blocks = repair_headers(blocks, contract).drop("repaired_columns")
     checked = check_files(blocks, silver_path, contract)
-    publish_files(checked, checked.passed, Table(exports.sparkSession, silver_path, "ingest_date", ["file_id"]))
-    return checked
+    publish_files(checked, sheet_table(exports.sparkSession, silver_path, "file_id"))
+    return checked.verdicts
 
 
+@scratch_scope()
+def publish_sources(
+    workbooks: DataFrame, exports: DataFrame, silver_path: str, contract: Contract = BIRTHS
+) -> DataFrame:
+    """Add the workbooks and CSV exports that pass to one silver table, and return their rows as stored.
+
+    Both need an `ingest_date`. A file is known by `_source_kind` and `_source`, its path or its id.
+    """
+
+    def named(files: DataFrame, kind: str, source: str) -> DataFrame:
+        identity = F.lit(kind).alias("source_kind"), F.col(source).cast("string").alias("source"), "ingest_date"
+        return with_digest(files.select(*identity, "content"))
+
+    blocks = read_workbooks(named(workbooks, "workbook", "source_path"))
+    checked = check_files(blocks.unionByName(read_csv_texts(named(exports, "csv", "file_id"))), silver_path, contract)
+    return publish_files(checked, sheet_table(exports.sparkSession, silver_path, "source_kind", "source"))
+
+
+@scratch_scope()
 def republish(exports: DataFrame, silver_path: str, contract: Contract = BIRTHS) -> DataFrame:
     """Apply deliveries that each stand for a dataset's whole ingest date, and report on those partitions.
 
     The last file that passes replaces the partition, unless silver holds a later delivery already.
     """
-    silver = Table(exports.sparkSession, silver_path, "ingest_date", ["dataset_id"])
-    checked = check_files(read_csv_texts(exports), silver_path, contract)
-    delivery = F.struct(*_DELIVERY_ORDER)
-    winners = top_rows(checked.passed, silver.unit, [delivery.desc()])
+    silver = sheet_table(exports.sparkSession, silver_path, "dataset_id")
+    checked = check_files(read_csv_texts(with_digest(exports)), silver_path, contract)
+    unit, delivery = ["dataset_id", "ingest_date"], F.struct(*_DELIVERY_ORDER)
+    winners = top_rows(checked.passed, unit, [delivery.desc()])
     if silver.exists():
-        winners = winners.join(silver.log().select(*silver.unit, delivery.alias("held")), silver.unit, "left")
+        winners = winners.join(published_files(silver).select(*unit, delivery.alias("held")), unit, "left")
         winners = winners.where(F.col("held").isNull() | (delivery > F.col("held")))
-    publish_files(checked, stage(winners), silver)
+    publish_files(checked, silver, stage(winners))
 
-    partitions = checked.verdicts.groupBy("dataset_id", "ingest_date").agg(
+    partitions = checked.verdicts.groupBy(*unit).agg(
         F.count("*").alias("deliveries"),
         F.count_if(F.col("verdict") != OK).alias("rejected"),
         F.max_by("verdict", delivery).alias("last_verdict"),
     )
-    published = silver.log().select(*silver.unit, F.col("file_id").alias("published_file_id"), "row_count")
-    return partitions.join(published, ["dataset_id", "ingest_date"], "left")
+    published = published_files(silver).select(*unit, F.col("file_id").alias("published_file_id"), "row_count")
+    return partitions.join(published, unit, "left")
 
 
 def _files_by_column(verdicts: DataFrame) -> DataFrame:
@@ -145,12 +219,20 @@ def _files_by_column(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _coverage(checked: CheckedFiles, columns: DataFrame, contract: Contract) -> DataFrame:
-    filled_names = F.concat(
-        F.array(*[F.when(F.col(name).isNotNull(), name) for name in contract.columns]),
-        F.map_keys(F.map_filter(OTHER_COLUMNS, lambda _, value: value.isNotNull())),
-    )
-    filled = checked.rows_of(checked.passed).select(F.explode(filled_names).alias("column_name"))
+def filled_cells(silver_rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """`column_name` and `value`, as text, of every non-null cell in these stored columns, beside those to `keep`."""
+    cells = ", ".join(f"'{name.removesuffix('_')}', CAST(`{name}` AS STRING)" for name in names)
+    exploded = f"explode(CAST(map({cells}) AS MAP<STRING, STRING>)) AS (column_name, value)"
+    return silver_rows.selectExpr(*keep, exploded).where("value IS NOT NULL")
+
+
+@scratch_scope()
+def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BIRTHS) -> DataFrame:
+    """Stack the CSV exports that pass into one table by column name, and report each column's coverage."""
+    checked = check_files(read_csv_texts(with_digest(exports)), table_path, contract)
+    rows = publish_files(checked, sheet_table(exports.sparkSession, table_path, "file_id"))
+
+    columns, filled = _files_by_column(checked.passed), filled_cells(rows, sheet_columns(rows), keep=[])
     filled_rows = F.coalesce("count", F.lit(0))
     all_rows = checked.passed.agg(F.sum("row_count")).scalar()
     return columns.join(filled.groupBy("column_name").count(), "column_name", "left").select(
@@ -161,25 +243,6 @@ def _coverage(checked: CheckedFiles, columns: DataFrame, contract: Contract) ->
     )
 
 
-def combine_columns(exports: DataFrame, table_path: str, contract: Contract = BIRTHS) -> DataFrame:
-    """Stack the CSV exports that pass into one table by column name, and report each column's coverage.
-
-    Misspelt headers can multiply without limit, so only the commonest MAX_PASS_THROUGH_COLUMNS names beyond
-    the contract become real columns. Rarer ones stay in the map of other columns; none is lost. A name that
-    an earlier run made a column stays one.
-    """
-    table = Table(exports.sparkSession, table_path, "ingest_date", ["file_id"])
-    checked = check_files(read_csv_texts(exports), table_path, contract)
-    columns = stage(_files_by_column(checked.passed))
-
-    names = table.read([]).drop(*checked.rows.columns).columns if table.exists() else []
-    free = columns.where(~F.col("column_name").isin(*checked.rows.columns, *names, COMMIT_ID))
-    commonest = free.orderBy(F.desc("file_count"), "column_name").take(MAX_PASS_THROUGH_COLUMNS - len(names))
-    names += [row.column_name for row in commonest]
-    publish_files(replace(checked, rows=widen(checked.rows, names)), checked.passed, table)
-    return _coverage(checked, columns, contract)
-
-
 def unpack_workbooks(workbooks: DataFrame, report_path: str, sheet_name: str = SHEET_NAME) -> DataFrame:
     """The raw cells of every readable workbook. The unreadable ones are listed, with why, at `report_path`."""
     blocks = stage(read_workbooks(workbooks.select("source_path", "content"), sheet_name))

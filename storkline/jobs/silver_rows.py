@@ -1,6 +1,6 @@
 """The silver job over a raw table of rows with an `ingest_date` column.
 
-Cleaning is a projection and raw tables are laid out by date, so rows go from scan to file without a shuffle.
+Cleaning is a projection, so rows go from scan to file without a shuffle where the raw table is laid out by date.
 """
 
 import logging
@@ -15,8 +15,9 @@ from storkline.functions.dates import resolve_ingest_date
 from storkline.operators.conform import check, conform, enforce, split_by_rules
 from storkline.register import BIRTHS, VERSION_ORDER
 from storkline.sources.tables import read_rows
+from storkline.storage.dated_folders import replace_dates
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table
+from storkline.storage.table import Table, is_clustered
 
 logger = logging.getLogger(__name__)
 
@@ -34,10 +35,13 @@ def _raw_rows(spark: SparkSession, raw_path: str, ingest_date: date | str | None
 
 
 def _publish_dates(rows: DataFrame, dates: DataFrame, silver_path: str) -> Table:
-    """Replace these ingest dates with `rows`. The log keeps each date's run profile: its rows and columns."""
+    """Replace these ingest dates with `rows`. The log keeps each date's run profile: its rows and columns.
+
+    Unless `dates` brings each one's `row_count`, the written rows are counted.
+    """
     silver = Table(rows.sparkSession, silver_path, "ingest_date")
     profile = {"column_count": F.lit(len(rows.columns)), "column_names": F.lit(rows.columns)}
-    silver.publish(rows, dates.withColumns(profile), clustered=True)
+    silver.publish(rows, dates.withColumns(profile), clustered=is_clustered(rows))
     return silver
 
 
@@ -54,6 +58,15 @@ def publish_extract(
     return _publish_dates(rows, dates, silver_path).log([day]).first()
 
 
+def _check_dates(raw: DataFrame, contract: Contract) -> tuple[DataFrame, list[date]]:
+    """The counts and the verdict of every ingest date, and the dates that pass."""
+    verdicts = stage(check(raw, contract, by=["ingest_date"]))
+    by_date = sorted(verdicts.select("ingest_date", "verdict").collect())
+    if rejected := [f"{day} ({verdict})" for day, verdict in by_date if verdict != OK]:
+        logger.warning("not published: %s", ", ".join(rejected))
+    return verdicts, [day for day, verdict in by_date if verdict == OK]
+
+
 def backfill(
     spark: SparkSession,
     raw_path: str,
@@ -66,13 +79,17 @@ def backfill(
     A rejected date keeps its earlier output. Returns the counts and the verdict of every date.
     """
     raw = _raw_rows(spark, raw_path, ingest_date)
-    verdicts = stage(check(raw, contract, by=["ingest_date"]))
-    rejected = dict(verdicts.where(F.col("verdict") != OK).select("ingest_date", "verdict").collect())
-    if rejected:
-        logger.warning("not published: %s", ", ".join(f"{day} ({rejected[day]})" for day in sorted(rejected)))
+    verdicts, accepted = _check_dates(raw, contract)
+    is_accepted = F.col("ingest_date").isin(accepted)
+    dates = verdicts.where(is_accepted).select("ingest_date", "row_count")
+    _publish_dates(conform(raw.where(is_accepted), contract), dates, silver_path)
+    return verdicts
+
 
-    accepted = ~F.col("ingest_date").isin(list(rejected))
-    _publish_dates(conform(raw.where(accepted), contract), verdicts.where(accepted).select("ingest_date"), silver_path)
+def publish_plain(raw: DataFrame, path: str, contract: Contract = BIRTHS) -> DataFrame:
+    """Do as `backfill`, but into dated folders of plain Parquet, in which any reader finds just the current rows."""
+    verdicts, accepted = _check_dates(raw, contract)
+    replace_dates(conform(raw.where(F.col("ingest_date").isin(accepted)), contract), dict.fromkeys(accepted, ""), path)
     return verdicts
 
 

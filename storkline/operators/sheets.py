@@ -166,10 +166,3 @@ def sheet_verdicts(conformed: DataFrame, contract: Contract = BIRTHS) -> DataFra
         ],
         "problem",
     )
-
-
-def widen(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Move the named entries of the map of other columns into real columns; the rest stay in the map."""
-    others = F.col(OTHER_COLUMNS)
-    columns = {name: F.try_element_at(others, F.lit(name)) for name in names}
-    return rows.withColumns(columns | {OTHER_COLUMNS: F.map_filter(others, lambda name, _: ~name.isin(names))})

@@ -14,6 +14,12 @@ from storkline.storage.scratch import scratch_folder
 from storkline.storage.table import Table
 
 
+def _sheet_rows(spark: SparkSession, silver_path: str, *origin: str) -> DataFrame:
+    """The register columns of published sheets, after these columns of their origin."""
+    rows = Table.open(spark, silver_path).read()
+    return rows.select(*[F.col(name).alias(name.removeprefix("_")) for name in origin], *REGISTER_COLUMNS)
+
+
 def silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every birth row as silver would hold it, before any check: a preview that writes nothing."""
     return conform(read_table(spark, data_dir, "birth_rows"))
@@ -26,6 +32,15 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table.open(spark, silver_path).read()
 
 
+def silver_plain_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish plain dated folders from the rows in by noon, then from all; what an ordinary reader finds there."""
+    raw, path = read_table(spark, data_dir, "birth_rows"), f"{scratch_folder(spark)}/silver"
+    silver_rows.publish_plain(raw.where("received_at < CAST(ingest_date AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS"), path)
+    silver_rows.publish_plain(raw, path)
+    published = spark.read.schema(conform(raw).schema).parquet(path)
+    return published.select("row_id", "ingest_date", CERTIFICATE, *REGISTER_COLUMNS, "peso_gramos")
+
+
 def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill silver; the rows and columns of every published date, from the commit log and without a scan."""
     silver_path = scratch_folder(spark)
@@ -56,7 +71,7 @@ def silver_publish_workbooks(spark: SparkSession, data_dir: str, ingest_date: st
     """Run the silver job on all workbooks as the raw files of one date; the published rows."""
     silver_path = scratch_folder(spark)
     silver_files.publish_workbooks(spark, table_path(data_dir, "workbooks"), silver_path, ingest_date)
-    return Table.open(spark, silver_path).read().select("source_path", "row_no", *REGISTER_COLUMNS)
+    return _sheet_rows(spark, silver_path, "_source_path", "_row_no")
 
 
 def silver_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +95,16 @@ def silver_publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job on all CSV exports; the published rows."""
     silver_path = scratch_folder(spark)
     silver_files.publish_csv(read_table(spark, data_dir, "csv_exports"), silver_path)
-    published = Table.open(spark, silver_path).read()
-    return published.select("file_id", "row_no", "dataset_id", "ingest_date", *REGISTER_COLUMNS)
+    return _sheet_rows(spark, silver_path, "_file_id", "_row_no", "_dataset_id", "ingest_date")
+
+
+def silver_passthrough_columns(spark: SparkSession, data_dir: str, ingest_date: str = "2025-01-05") -> DataFrame:
+    """Publish workbooks and CSV exports together; every value outside the register columns, read back by name."""
+    workbooks = read_table(spark, data_dir, "workbooks").withColumn("ingest_date", F.lit(ingest_date).cast("date"))
+    rows = silver_files.publish_sources(workbooks, read_table(spark, data_dir, "csv_exports"), scratch_folder(spark))
+    names = silver_files.sheet_columns(rows.drop(*REGISTER_COLUMNS, silver_files.stored_name("")))
+    cells = silver_files.filled_cells(rows, names, keep=["_source_kind", "_source", "_row_no"])
+    return cells.toDF("source_kind", "source", "row_no", "column_name", "value")
 
 
 def silver_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,25 @@
-"""Source files as rows of `source_path`, `modified_at` and `content`."""
+"""Source files as rows of `source_path`, `modified_at` and `content`.
 
-from datetime import date
+Spark's own readers pass over empty files and names that start with '_' or '.'. A hospital may send either, so
+tasks list and open the files themselves.
+"""
 
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from storkline.errors import MissingInput
-from storkline.sources.tables import literal_path
-from storkline.storage.filesystem import Location
-from storkline.storage.table import Table
+from storkline.storage.dated_folders import MARKER
+from storkline.storage.filesystem import Location, arrow_location
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE = pa.schema({"source_path": pa.string(), "modified_millis": pa.int64(), "uri": pa.string(), "name": pa.string()})
+# What Hadoop's own writers leave beside data: commit markers and checksums.
+_NO_SOURCE = re.compile(rf"{MARKER}|\..+\.crc")
 
 
 def file_name(source_path: Column) -> Column:
@@ -18,47 +27,47 @@ def file_name(source_path: Column) -> Column:
     return F.substring_index(source_path, "/", -1)
 
 
-def _as_sources(binary_files: DataFrame) -> DataFrame:
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return binary_files.select(F.col("path").alias("source_path"), modified_at, "content")
+def _dated(files: DataFrame) -> DataFrame:
+    modified_at = F.timestamp_millis("modified_millis").cast("timestamp_ntz").alias("modified_at")
+    return files.select("source_path", modified_at, "uri", "name")
+
+
+def list_files(spark: SparkSession, folders: Sequence[str], recursive: bool = False) -> DataFrame:
+    """The files in these folders, without their content. `uri` and `name` tell `with_content` where each is."""
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, uri in zip(*batch.to_pydict().values()):
+                system, root = arrow_location(uri)
+                files = []
+                for entry in system.get_file_info(FileSelector(root, recursive=recursive)):
+                    if entry.is_file and not _NO_SOURCE.fullmatch(entry.base_name):
+                        name = posixpath.relpath(entry.path, root)
+                        files.append(dict(zip(_FILE.names, (f"{path}/{name}", entry.mtime_ns // 10**6, uri, name))))
+                yield pa.RecordBatch.from_pylist(files, _FILE)
+
+    paths, uris = [path.rstrip("/") for path in folders], [Location(spark, path).uri() for path in folders]
+    places = spark.createDataFrame(pa.table({"path": paths, "uri": uris}))
+    return _dated(places.mapInArrow(list_each, from_arrow_schema(_FILE)))
 
 
-def read_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """The files in a folder. Spark passes over empty files and names that start with '_' or '.'."""
-    return _as_sources(spark.read.load(path, "binaryFile", recursiveFileLookup=recursive))
+def with_content(files: DataFrame) -> DataFrame:
+    """Open listed files, spread over the cluster. A task holds one file at a time."""
 
+    def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
+            system, root = arrow_location(file["uri"][0].as_py())
+            with system.open_input_file(posixpath.join(root, file["name"][0].as_py())) as opened:
+                yield file.append_column("content", pa.array([opened.read()], pa.binary()))
 
-def watch_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files below a drop folder as a stream, however old they are when they are dropped."""
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return _as_sources(spark.readStream.load(path, "binaryFile", _BINARY_FILE, **options))
+    schema = files.withColumn("content", F.lit(b"")).schema.toNullable()
+    shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "source_path")
+    return shared_out.mapInArrow(open_each, schema).drop("uri", "name")
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file under the path as given, even an empty one; no row if there is no such file."""
-    location = Location(spark, path)
-    found = location.is_file()
-    if found and location.size():
-        source = spark.read.load(literal_path(path), "binaryFile")
-    else:
-        modified = F.timestamp_millis(F.lit(location.modified_millis() if found else 0))
-        source = spark.range(found).select(modified.alias("modificationTime"), F.lit(b"").alias("content"))
-    return _as_sources(source.withColumn("path", F.lit(path)))
-
-
-def read_raw_files(spark: SparkSession, raw_path: str, ingest_date: date) -> DataFrame:
-    """The raw files of one ingest date. Raises if that date was never landed.
-
-    `raw_path` is a raw zone that the landing job wrote, a folder of loose files in `ingest_date=<day>`
-    subfolders, or a `.parquet` table of source files that all belong to this date.
-    """
-    dated_folder = f"{raw_path}/ingest_date={ingest_date}"
-    if Table(spark, raw_path).exists() and not Table.open(spark, raw_path).log([ingest_date]).isEmpty():
-        files = Table.open(spark, raw_path).read([ingest_date])
-    elif Location(spark, dated_folder).exists():
-        files = read_folder(spark, dated_folder, recursive=False)
-    elif raw_path.endswith(".parquet") and Location(spark, raw_path).exists():
-        files = spark.read.parquet(raw_path)
-    else:
-        raise MissingInput(f"no raw files for {ingest_date} under {raw_path}")
-    return files.withColumn("ingest_date", F.lit(ingest_date))
+    """One file under the path as given; no row if there is no such file."""
+    location, (folder, name) = Location(spark, path), posixpath.split(path)
+    uri = Location(spark, folder or ".").uri()
+    files = [dict(zip(_FILE.names, (path, location.modified_millis(), uri, name)))] if location.is_file() else []
+    return with_content(_dated(spark.createDataFrame(pa.Table.from_pylist(files, _FILE))))

@@ -4,14 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storkline.contract import Contract
-from storkline.jobs.silver_files import check_files, publish_files, verdict_log
+from storkline.contract import OK, Contract
+from storkline.errors import MissingInput
+from storkline.jobs.silver_files import (
+    check_files,
+    publish_files,
+    published_files,
+    sheet_table,
+    verdict_log,
+    with_digest,
+)
 from storkline.operators.conform import split_by_rules
 from storkline.register import BIRTHS, SHEET_NAME
+from storkline.sources.files import list_files, with_content
 from storkline.sources.sheets import read_workbooks
+from storkline.storage.filesystem import Location
+from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from storkline.streaming.running import start, start_batches
 
+_VERSION = ["source_path", "modified_at"]
+
+
+def _publish(workbooks: DataFrame, silver: Table, sheet_name: str, contract: Contract) -> None:
+    dated = workbooks.select(*_VERSION, F.col("modified_at").cast("date").alias("ingest_date"), "content")
+    publish_files(check_files(read_workbooks(with_digest(dated), sheet_name), silver.path, contract), silver)
+
 
 def start_workbooks(
     workbooks: DataFrame,
@@ -25,20 +43,51 @@ def start_workbooks(
 
     A workbook is a unit of the silver table, so a replayed batch replaces its own rows.
     """
-    silver = Table(workbooks.sparkSession, silver_path, "ingest_date", ["source_path"])
+    spark = workbooks.sparkSession
+    silver = sheet_table(spark, silver_path, "source_path")
 
     def publish_batch(batch: DataFrame, _: int) -> None:
-        checked = check_files(read_workbooks(batch, sheet_name), silver_path, contract)
-        publish_files(checked, checked.passed, silver)
+        _publish(batch, silver, sheet_name, contract)
+
+    return start_batches(workbooks, publish_batch, [silver, verdict_log(spark, silver_path)], checkpoint_path, every)
+
+
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    silver_path: str,
+    checkpoint_path: str,
+    every: str | None = None,
+    sheet_name: str = SHEET_NAME,
+    contract: Contract = BIRTHS,
+) -> StreamingQuery:
+    """Do as `start_workbooks` for every new or rewritten file below a drop folder, whatever its name or size.
+
+    Spark's file source hides some files, so the stream only keeps time. Each batch lists the folder and takes
+    the files that silver has neither published nor rejected.
+    """
+    if not Location(spark, folder).exists():
+        raise MissingInput(f"no drop folder at {folder}")
+    silver, verdicts = sheet_table(spark, silver_path, "source_path"), verdict_log(spark, silver_path)
+
+    def publish_new_files(*_) -> None:
+        files = list_files(spark, [folder], recursive=True)
+        if silver.exists():
+            rejected = verdicts.current().where(F.col("verdict") != OK)
+            files = files.join(published_files(silver), _VERSION, "left_anti").join(rejected, _VERSION, "left_anti")
+        files = stage(files)
+        if not files.isEmpty():
+            _publish(with_content(files), silver, sheet_name, contract)
 
-    dated = workbooks.select("source_path", F.col("modified_at").cast("date").alias("ingest_date"), "content")
-    return start_batches(dated, publish_batch, [silver], checkpoint_path, every)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_batches(ticks, publish_new_files, [silver, verdicts], checkpoint_path, every)
 
 
 def workbook_outcomes(spark: SparkSession, silver_path: str) -> DataFrame:
     """Every workbook's verdict and the number of its rows in silver."""
     workbook = ["source_path", "ingest_date"]
-    published = Table.open(spark, silver_path).log().select(*workbook, F.col("row_count").alias("published_rows"))
+    files = published_files(Table.open(spark, silver_path))
+    published = files.select(*workbook, F.col("row_count").alias("published_rows"))
     verdicts = verdict_log(spark, silver_path).current().select(*workbook, "verdict")
     return verdicts.join(published, workbook, "left").fillna({"published_rows": 0})
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from storkline.errors import IntegrityError
 from storkline.storage.scratch import scratch_scope, stage
-from storkline.storage.table import Table
+from storkline.storage.table import Table, is_clustered
 
 # RFC 4180 quoting with LF between records. An empty field is null; cleaned text is never empty.
 DIALECT = {
@@ -41,7 +41,7 @@ def export_rows(rows: DataFrame, stage_path: str, dates: DataFrame | None = None
     options = DIALECT | {"maxRecordsPerFile": str(ROWS_PER_FILE)}
     table = Table(rows.sparkSession, stage_path, "ingest_date", file_format="csv", options=options)
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
-    written = table.write(rows.withColumns({name: F.to_json(name) for name in nested}), clustered=True)
+    written = table.write(rows.withColumns({name: F.to_json(name) for name in nested}), is_clustered(rows))
     files = written.rows.select("ingest_date", F.input_file_name().alias("file"))
     manifest = stage(files.groupBy("ingest_date", "file").agg(F.count("*").alias("row_count")))
 

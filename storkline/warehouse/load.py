@@ -31,14 +31,17 @@ def load_catalog_table(
 ) -> DataFrame:
     """Overwrite the given ingest dates, or all published ones, in a table of the session's catalog.
 
-    The table is created if need be, as Parquet at `location` if that is given. Returns counts per date.
+    The table is created if need be, as Parquet at `location` if that is given. It gains the columns that new
+    sheets bring, and rows are null in those that they lack. Returns counts per date.
     """
     spark, rows, published = source.spark, source.read(dates), source.log(dates)
     if not spark.catalog.tableExists(table_name):
         options = {"partitionOverwriteMode": "dynamic"} | ({"path": location} if location else {})
         rows.limit(0).write.partitionBy("ingest_date").options(**options).saveAsTable(table_name)
 
-    rows = rows.select(*spark.table(table_name).columns)
+    if new_columns := rows.drop(*spark.table(table_name).columns).schema:
+        spark.sql(f"ALTER TABLE {table_name} ADD COLUMNS ({new_columns.toDDL()})")
+    rows = rows.to(spark.table(table_name).schema)
     with _setting(spark, _OVERWRITE_MODE, "dynamic"):
         rows.write.insertInto(table_name, overwrite=True)
     # A dynamic overwrite leaves alone the dates that it has no rows for.

@@ -6,6 +6,7 @@ import pytest
 
 from storkline.cli import main
 from storkline.storage.table import Table
+from storkline.streaming.silver import workbook_outcomes
 from tests.support import BAD_ROW, DAY_1, DAY_2, GOOD_ROW, HEADERS, birth, csv_text, workbook, write_births
 
 
@@ -28,7 +29,7 @@ def test_a_workbook_goes_all_the_way_to_the_warehouse(spark, storkline, tmp_path
 
     assert storkline(f"publish-all --raw @raw --silver @by_date --date {DAY_1}") == (0, "published: 1\n")
     assert storkline("export --silver @silver --stage @stage")[0] == 0
-    assert Table.open(spark, f"{tmp_path}/stage").read().first().other_columns == '{"talla_cm":"49.5"}'
+    assert Table.open(spark, f"{tmp_path}/stage").read().first().talla_cm == "49.5"
     assert storkline(f"load --silver @silver --into loaded_births --date {DAY_1}")[0] == 0
     assert spark.table("loaded_births").count() == 1
     assert storkline(f"star --silver @silver --data {awkward_dir} --gold @star")[0] == 0
@@ -52,16 +53,27 @@ def test_refusals_end_with_status_1_and_wrong_arguments_with_2(storkline, tmp_pa
 def test_a_csv_extract_replaces_its_date_only_if_it_passes(spark, storkline, tmp_path):
     for rows, status, held in (([GOOD_ROW], 0, 1), ([GOOD_ROW, BAD_ROW], 1, 1), ([], 0, 0)):
         (tmp_path / "extract.csv").write_text(csv_text(HEADERS, *rows), "utf-8")
-        assert storkline("publish-csv @extract.csv --silver @silver")[0] == status
+        assert storkline("publish-csv @extract.csv --silver @silver --plain @plain")[0] == status
+        assert spark.read.schema("ano bigint").parquet(f"{tmp_path}/plain").count() == held
         assert Table.open(spark, f"{tmp_path}/silver").read().count() == held
     assert storkline("compact @silver")[1].count("ingest_date=") == 1
 
 
-def test_a_drop_folder_is_watched(spark, storkline, tmp_path):
-    (tmp_path / "drop" / "norte").mkdir(parents=True)
-    (tmp_path / "drop" / "norte" / "a.xlsx").write_bytes(workbook(HEADERS, GOOD_ROW))
-    assert storkline("watch @drop --silver @silver --checkpoint @checkpoint")[0] == 0
-    assert Table.open(spark, f"{tmp_path}/silver").read().count() == 1
+def test_every_file_in_a_drop_folder_is_judged_once_and_again_when_rewritten(spark, storkline, tmp_path):
+    def watch():
+        assert storkline("watch @drop --silver @silver --checkpoint @checkpoint")[0] == 0
+        outcomes = workbook_outcomes(spark, f"{tmp_path}/silver").collect()
+        return {row.source_path.rpartition("/")[2]: (row.verdict, row.published_rows) for row in outcomes}
+
+    (folder := tmp_path / "drop" / "norte").mkdir(parents=True)
+    for name in ("a.xlsx", "_a.xlsx", ".a.xlsx"):
+        (folder / name).write_bytes(workbook(HEADERS, GOOD_ROW))
+    (folder / "slow.xlsx").touch()
+    published = dict.fromkeys(("a.xlsx", "_a.xlsx", ".a.xlsx"), ("ok", 1))
+    assert watch() == published | {"slow.xlsx": ("unreadable", 0)}
+    (folder / "slow.xlsx").write_bytes(workbook(HEADERS, GOOD_ROW, GOOD_ROW))
+    assert watch() == published | {"slow.xlsx": ("ok", 2)}
+    assert spark.read.parquet(f"{tmp_path}/silver").count() == 5
 
 
 def test_statistics_and_the_star_come_from_committed_silver(spark, storkline, tmp_path, awkward_dir):

@@ -2,14 +2,20 @@
 
 import os
 
+import duckdb
 import pytest
 
 from storkline.errors import ContractViolation, MissingInput
+from storkline.gold.births import committed_births
 from storkline.jobs import silver_files
 from storkline.jobs.ingest import ingest_file, publish_landed, published_sheet
-from storkline.jobs.silver_rows import backfill, publish_with_quarantine, publish_without_repeats
+from storkline.jobs.landing import land_file, resume_landing
+from storkline.jobs.silver_rows import backfill, publish_plain, publish_with_quarantine, publish_without_repeats
 from storkline.operators.conform import conform
+from storkline.sources.listing import list_zones
+from storkline.storage.filesystem import Location
 from storkline.storage.table import Table
+from storkline.warehouse.load import load_catalog_table
 from tests.support import (
     BAD_ROW,
     DAY_1,
@@ -68,15 +74,16 @@ def test_a_workbook_goes_from_source_to_silver_and_a_bad_one_never_replaces_it(
 def test_publishing_a_date_replaces_that_date_alone_and_reports_rejections(spark, tmp_path, silver):
     def publish(day, **rows):
         (folder := tmp_path / f"ingest_date={day}").mkdir(exist_ok=True)
+        (folder / "_SUCCESS").touch()
         for name, row in rows.items():
             (folder / f"{name}.xlsx").write_bytes(workbook([*HEADERS, "Nota"], [*row, name]))
         return silver_files.publish_workbooks(spark, str(tmp_path), silver, day)
 
     publish(DAY_1, one=GOOD_ROW)
     publish(DAY_2, two=GOOD_ROW)
-    checked = publish(DAY_2, two=BAD_ROW, three=GOOD_ROW)
-    assert_rows(checked.rejected.select("verdict"), [("edad_madre_range",)])
-    assert_rows(published(spark, silver, "ingest_date", "other_columns.nota"), [(DAY_1, "one"), (DAY_2, "three")])
+    verdicts = publish(DAY_2, two=BAD_ROW, three=GOOD_ROW)
+    assert_rows(verdicts.select("verdict"), [("edad_madre_range",), ("ok",)])
+    assert_rows(published(spark, silver, "ingest_date", "nota"), [(DAY_1, "one"), (DAY_2, "three")])
     assert silver_files.verdict_log(spark, silver).current().count() == 3
     with pytest.raises(MissingInput):
         silver_files.publish_workbooks(spark, str(tmp_path), silver, DAY_3)
@@ -90,20 +97,95 @@ def test_redeliveries_apply_to_a_published_table(spark, silver):
     report = silver_files.republish(frame(spark, "csv_exports", [longer, bad, empty, older]), silver)
 
     assert_rows(report.select("published_file_id", "row_count"), [(20, 2), (11, 1), (22, 0), (13, 1)])
-    assert_rows(published(spark, silver, "dataset_id", "file_id"), [(0, 20), (0, 20), (1, 11), (3, 13), (4, 14)])
+    assert_rows(published(spark, silver, "_dataset_id", "_file_id"), [(0, 20), (0, 20), (1, 11), (3, 13), (4, 14)])
 
 
-def test_the_combined_table_loses_no_column_however_many_there_are(spark, silver, monkeypatch):
-    monkeypatch.setattr(silver_files, "MAX_PASS_THROUGH_COLUMNS", 1)
+def test_every_header_becomes_a_column_however_many_there_are(spark, silver):
+    many = [f"c{number}" for number in range(600)]
     files = [
-        export(1, 1, [*GOOD_ROW, "a", "b"], headers=[*HEADERS, "Sala", "Rara"]),
-        export(2, 1, ["c", "d", *GOOD_ROW], headers=["Row No", "SALA", *HEADERS]),
+        export(1, 1, [*GOOD_ROW, "a", *many], headers=[*HEADERS, "Sala", *many]),
+        export(2, 1, ["c", "d", "e", "f", *GOOD_ROW], headers=["Row No", "SALA", "File ID", "Ingest Date", *HEADERS]),
     ]
-    later = [export(3, 1, [*GOOD_ROW, "e"], headers=[*HEADERS, "Rara"])]
-    for batch in (files, later):
+    for batch in (files, [export(3, 1, [*GOOD_ROW, "g"], headers=[*HEADERS, "Rara"])]):
         silver_files.combine_columns(frame(spark, "csv_exports", batch), silver)
-    expected = [(1, 1, "a", {"rara": "b"}), (2, 1, "d", {"row_no": "c"}), (3, 1, None, {"rara": "e"})]
-    assert_rows(published(spark, silver, "file_id", "row_no", "sala", "other_columns"), expected)
+    assert set(many) < set(published(spark, silver, "*").columns)
+    assert_rows(
+        published(spark, silver, "_file_id", "_row_no", "c599", "sala", "row_no", "file_id", "ingest_date_", "rara"),
+        [(1, 1, "c599", "a", *[None] * 4), (2, 1, None, "d", "c", "e", "f", None), (3, 1, *[None] * 5, "g")],
+    )
+
+
+def test_a_warehouse_table_gains_the_columns_of_later_sheets(spark, silver):
+    for file_id, (day, header) in enumerate([(DAY_1, "Sala"), (DAY_2, "Cama")]):
+        file = export(file_id, 1, [*GOOD_ROW, "x"], headers=[*HEADERS, header]) | {"ingest_date": day}
+        silver_files.publish_csv(frame(spark, "csv_exports", [file]), silver)
+        load_catalog_table(Table.open(spark, silver), "growing_births", [day])
+    loaded = spark.table("growing_births").select("ingest_date", "sala", "cama")
+    assert_rows(loaded, [(DAY_1, "x", None), (DAY_2, None, "x")])
+
+
+def test_a_half_finished_zone_of_loose_files_is_resumed_and_published_whole(spark, tmp_path, silver):
+    def book(note):
+        return workbook([*HEADERS, "Nota"], [*GOOD_ROW, note])
+
+    raw, names = tmp_path / "raw", ["a.xlsx", "_b.xlsx"]
+    for day, entries in {DAY_1: ["a.xlsx", ".c.xlsx", "_SUCCESS"], DAY_2: ["a.xlsx", "unasked.xlsx"]}.items():
+        (folder := raw / f"ingest_date={day}").mkdir(parents=True)
+        for name in entries:
+            (folder / name).write_bytes(book(f"loose {name}"))
+    (raw / f"ingest_date={DAY_1}" / "empty.xlsx").touch()
+    sources = [{"source_path": name, "modified_at": NOON, "content": book(f"new {name}")} for name in names]
+    requests = [
+        {"request_id": number, "dataset_id": 1, "requested_at": NOON, "ingest_date_text": str(day), "source_path": name}
+        for number, (day, name) in enumerate([(DAY_1, "a.xlsx"), (DAY_1, "_b.xlsx"), (DAY_2, "a.xlsx")])
+    ]
+    listing = list_zones(spark.sql("select 1L dataset_id, 'raw' layer, :uri uri", {"uri": raw.as_uri()}))
+    resume_landing(frame(spark, "run_requests", requests), frame(spark, "workbooks", sources), listing, str(raw))
+
+    (tmp_path / "_d.xlsx").write_bytes(book("new _d.xlsx"))
+    statuses = [land_file(spark, str(tmp_path / name), str(raw), DAY_1, 1) for name in ("a.xlsx", "_d.xlsx")]
+    assert statuses == ["skipped", "landed"]
+    verdicts = [silver_files.publish_workbooks(spark, str(raw), silver, day) for day in (DAY_1, DAY_2)]
+    assert_rows(verdicts[0].groupBy("verdict").count(), [("ok", 4), ("unreadable", 1)])
+    first_day = [(DAY_1, note) for note in ("loose a.xlsx", "loose .c.xlsx", "new _b.xlsx", "new _d.xlsx")]
+    assert_rows(published(spark, silver, "ingest_date", "nota"), [*first_day, (DAY_2, "new a.xlsx")])
+
+
+def test_plain_readers_find_the_current_rows_after_reruns_rejections_and_stops(spark, silver, monkeypatch):
+    def publish(weight, *more):
+        rows = [birth(1, peso_gramos=weight), birth(2, peso_gramos=weight, ingest_date=DAY_2), *more]
+        publish_plain(frame(spark, "birth_rows", rows), silver)
+
+    def assert_found(*expected):
+        assert_rows(spark.read.parquet(silver).select("ingest_date", "peso_gramos"), expected)
+        assert_rows(duckdb.sql(f"SELECT ingest_date, peso_gramos FROM '{silver}/**/*.parquet'").fetchall(), expected)
+        assert all(os.path.exists(f"{silver}/ingest_date={day}/_SUCCESS") for day, _ in expected)
+
+    def stop(*_):
+        raise Stopped
+
+    publish(3000.0)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "create_text", stop)
+        publish(3100.0)
+    assert_found((DAY_1, 3000.0), (DAY_2, 3000.0))
+    publish(3200.0, birth(3, ano="1999"))
+    assert_found((DAY_1, 3000.0), (DAY_2, 3200.0))
+
+
+def test_input_with_mixed_dates_does_not_give_a_file_per_task_and_date(spark, tmp_path, silver):
+    rows = [birth(n, ingest_date=DAY_1.replace(day=1 + n % 12)) for n in range(600)]
+    frame(spark, "birth_rows", rows).repartition(8).write.parquet(f"{tmp_path}/raw")
+    backfill(spark, f"{tmp_path}/raw", silver)
+    assert len(published(spark, silver, "row_id").inputFiles()) == 12
+
+
+def test_a_workbook_sent_twice_and_its_blank_row_add_no_births(spark, tmp_path, silver):
+    content = workbook([*HEADERS, "Número Certificado"], [*GOOD_ROW, 7], [], GOOD_ROW, GOOD_ROW, [*GOOD_ROW, 7])
+    files = frame(spark, "workbooks", [{"source_path": path, "content": content} for path in ("/a", "/copy of a")])
+    files.write.parquet(f"{tmp_path}/raw.parquet")
+    silver_files.publish_workbooks(spark, f"{tmp_path}/raw.parquet", silver, DAY_1)
+    assert (published(spark, silver, "ano").count(), committed_births(Table.open(spark, silver)).count()) == (10, 3)
 
 
 def test_only_plain_misspellings_are_repaired(spark, silver):
@@ -116,7 +198,7 @@ def test_only_plain_misspellings_are_repaired(spark, silver):
     too_far, either_parent = renamed(2, " Año ", "No"), renamed(3, "Edad Madre", "Edad adre")
     rivals = renamed(4, "Edad Madre", "Edad Madr", "Eda Madre")
     silver_files.publish_csv(frame(spark, "csv_exports", [plain, too_far, either_parent, rivals]), silver, repair=True)
-    assert_rows(published(spark, silver, "file_id", "edad_madre"), [(1, 30)])
+    assert_rows(published(spark, silver, "_file_id", "edad_madre"), [(1, 30)])
 
 
 def test_unreadable_workbooks_are_listed_with_the_reason(spark, silver):
