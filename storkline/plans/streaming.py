@@ -40,7 +40,7 @@ def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor rows as they arrive; violations and incomplete rows per hospital and hour."""
     rows, monitor_path = stream_table(spark, data_dir, "birth_rows"), scratch_folder(spark)
     drain(monitors.start_contract_monitor(rows, monitor_path, scratch_folder(spark)))
-    return Table.open(spark, monitor_path).read().drop("month")
+    return Table.open(spark, monitor_path).read()
 
 
 def stream_extract_completion(spark: SparkSession, data_dir: str) -> DataFrame:

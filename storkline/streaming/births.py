@@ -18,10 +18,10 @@ from storkline.streaming.running import start_batches
 
 def start_upsert(raw: DataFrame, table_path: str, checkpoint_path: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of every certificate's latest version. Version order decides, so replays do no harm."""
-    table = Table(raw.sparkSession, table_path, "ingest_date")
+    table = Table(raw.sparkSession, table_path, key=[CERTIFICATE])
 
     def upsert(batch: DataFrame, _: int) -> None:
-        merge(table, batch, [CERTIFICATE], last_versions)
+        merge(table, batch, last_versions)
 
     versions = certified(rows_in_range(raw)).select(*VERSION_COLUMNS)
     return start_batches(versions, upsert, [table], checkpoint_path, every)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storkline.jobs.landing import LANDING, land_resolved, manifest, raw_zone, resolve_requests
+from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from storkline.streaming.running import start_batches
 
 
 def request_log(spark: SparkSession, raw_path: str) -> Table:
     """All requests that have arrived. `set_aside_for` gives the reason of those that could land nothing."""
-    return Table(spark, f"{raw_path}/_requests", partition_by="batch_id")
+    return Table(spark, f"{raw_path}/_requests", "request_month", ["batch_id"])
 
 
 def start_landing(
@@ -20,11 +21,13 @@ def start_landing(
     """Land each dated file once. The zone's own manifest is the state, so retries and replays are skipped."""
     arrived, zone = request_log(requests.sparkSession, raw_path), raw_zone(requests.sparkSession, raw_path)
     reason = F.when(F.col("ingest_date").isNull(), "invalid_date").when(~F.col("source_found"), "missing_source")
+    month = F.trunc(F.col("requested_at").cast("date"), "month")
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_requests(batch, sources).withColumns({"set_aside_for": reason, "batch_id": F.lit(batch_id)})
-        logged = arrived.publish(resolved, clustered=True)
-        land_resolved(logged.drop("set_aside_for", "batch_id"), sources, raw_path)
+        notes = {"set_aside_for": reason, "request_month": month, "batch_id": F.lit(batch_id)}
+        resolved = stage(resolve_requests(batch, sources))
+        arrived.publish(resolved.withColumns(notes))
+        land_resolved(resolved, sources, raw_path)
 
     return start_batches(requests, land_batch, [arrived, zone], checkpoint_path, every)
 

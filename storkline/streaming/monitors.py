@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storkline.contract import Contract, any_broken
 from storkline.operators.conform import conform
-from storkline.operators.skew import top_rows
 from storkline.register import BIRTHS
 from storkline.storage.merge import merge
 from storkline.storage.scratch import stage
@@ -19,7 +18,7 @@ def start_contract_monitor(
 ) -> StreamingQuery:
     """Keep a table of rows, violations and incomplete rows per hospital and hour of arrival.
 
-    The state has one small entry per hospital and hour, however many rows arrive.
+    The stream has no state: each batch is counted on its own and added to the table, once.
     """
     rows = conform(raw, contract)
     contract.require(rows.columns)
@@ -29,23 +28,25 @@ def start_contract_monitor(
         "row_count": F.count("*"),
         **{rule.violations: F.count_if(rule.broken()) for rule in rules},
         "incomplete_rows": F.count_if(incomplete),
-        "alert": F.bool_or(any_broken(rules)),
     }
-    hours = (
-        rows.groupBy("hospital_id", F.window("received_at", "1 hour"))
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select("hospital_id", F.col("window.start").alias("window_start"), *figures)
-        .withColumn("month", F.trunc(F.col("window_start").cast("date"), "month"))
-    )
-    table, key = Table(raw.sparkSession, table_path, "month"), ["hospital_id", "window_start"]
+    table = Table(raw.sparkSession, table_path, key=["window_start", "hospital_id"])
+
+    def add_up(hours: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in figures]
+        return hours.groupBy("hospital_id", "window_start").agg(*sums, F.bool_or("alert").alias("alert"))
 
-    def upsert(changed_hours: DataFrame, _: int) -> None:
-        # A stateful stream's own session has adaptive execution turned off, so the merge runs in the caller's.
-        arrivals = stage(changed_hours, raw.sparkSession)
-        # Counts only grow, so the larger of two rows is the later one.
-        merge(table, arrivals, key, lambda both: top_rows(both, key, [F.desc("row_count")]))
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.notes().get("batch_id") == batch_id:
+            return
+        hours = (
+            batch.groupBy("hospital_id", F.window("received_at", "1 hour"))
+            .agg(*[figure.alias(name) for name, figure in figures.items()], F.bool_or(any_broken(rules)).alias("alert"))
+            .select("hospital_id", F.col("window.start").alias("window_start"), *figures, "alert")
+        )
+        merge(table, hours, add_up, {"batch_id": batch_id})
 
-    return start_batches(hours, upsert, [table], checkpoint_path, every)
+    watched = dict.fromkeys(("hospital_id", "received_at", *contract.required, *(rule.column for rule in rules)))
+    return start_batches(rows.select(*watched), count_batch, [table], checkpoint_path, every)
 
 
 def _settle(entries: DataFrame, hours: int) -> DataFrame:
@@ -89,10 +90,9 @@ def start_completion_ledger(
     A stream-stream join without a watermark would hold every row for good. The ledger holds one tally per
     extract, and rows only until their extract is announced.
     """
-    month = F.trunc("ingest_date", "month").alias("month")
-    arrivals = extracts.select("extract_id", month, "received_at", F.lit(True).alias("announced"), "declared_rows")
-    arrivals = arrivals.union(rows.select("extract_id", month, "received_at", F.lit(False), F.lit(None)))
-    ledger = Table(extracts.sparkSession, table_path, "month")
+    arrivals = extracts.select("extract_id", "received_at", F.lit(True).alias("announced"), "declared_rows")
+    arrivals = arrivals.union(rows.select("extract_id", "received_at", F.lit(False), F.lit(None)))
+    ledger = Table(extracts.sparkSession, table_path, key=["extract_id"])
 
     def settle(entries: DataFrame) -> DataFrame:
         return _settle(entries, within_hours).withColumn("status", _ledger_status())
@@ -102,7 +102,7 @@ def start_completion_ledger(
             return
         entries = batch.groupBy(*batch.columns).agg(F.count_if(~F.col("announced")).alias("rows"))
         entries = entries.withColumn("last_row_at", F.lit(None).cast("timestamp_ntz"))
-        merge(ledger, entries, ["extract_id"], settle, {"batch_id": batch_id})
+        merge(ledger, entries, settle, {"batch_id": batch_id})
 
     return start_batches(arrivals, enter, [ledger], checkpoint_path, every)
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storkline.storage.commits import CommitLog
 from storkline.storage.scratch import scratch_scope
 from storkline.storage.table import Table
 
@@ -25,7 +26,7 @@ def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) ->
 def start_batches(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
-    tables: Sequence[Table],
+    tables: Sequence[Table | CommitLog],
     checkpoint_path: str,
     every: str | None,
 ) -> StreamingQuery:
@@ -38,8 +39,9 @@ def start_batches(
         with scratch_scope():
             apply(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in filter(Table.exists, tables):
-                table.compact()
+            for table in tables:
+                if table.exists():
+                    table.compact()
 
     return start(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy), checkpoint_path, every)
 

@@ -1,5 +1,7 @@
 """Streams end in the same tables when their input comes in parts and they are killed in between."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,8 +106,10 @@ def test_rows(spark, feed, tmp_path):
 
 def test_contract_monitor(feed):
     rows = feed.stream("birth_rows")
-    feed.run(lambda: monitors.start_contract_monitor(rows, feed.out, feed.checkpoint))
-    assert_rows(feed.output().drop("month"), feed.expected("stream_contract_monitor"))
+    for step in (feed.run, feed.replay):
+        step(lambda: monitors.start_contract_monitor(rows, feed.out, feed.checkpoint))
+    assert_rows(feed.output(), feed.expected("stream_contract_monitor"))
+    assert not Path(feed.checkpoint, "state").exists()
 
 
 def test_upsert(feed):
