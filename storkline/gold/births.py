@@ -4,24 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storkline.functions.numbers import to_double, to_integer
-from storkline.operators.sheets import OTHER_COLUMNS
+from storkline.jobs.silver_files import sheet_columns
 from storkline.operators.versions import current_births, last_versions
 from storkline.register import CERTIFICATE, MEASURES, REGISTER_COLUMNS
 from storkline.sources.tables import read_table
 from storkline.storage.table import Table
 
 # Whichever of these columns a table of sheets has, together they identify a row and put it in order.
-_SHEET_ROW_ORDER = ("ingest_date", "received_at", "file_id", "dataset_id", "source_path", "row_no")
+_SHEET_ROW_ORDER = ("ingest_date", "_received_at", "_file_id", "_dataset_id", "_source_path", "_source", "_row_no")
 
 
 def _as_birth_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Give published sheet rows the columns of cleaned birth rows. A dataset stands for its hospital."""
+    """Give published sheet rows the columns of cleaned birth rows. A dataset stands for its hospital.
+
+    Rows without any value are no births. `origin` is the same for a row however often its file was delivered.
+    """
 
     def passed_through(name: str) -> Column:
-        return F.col(name) if name in sheet_rows.columns else F.col(OTHER_COLUMNS)[name]
+        return F.col(name) if name in sheet_rows.columns else F.lit(None).cast("string")
 
-    sender = F.col("dataset_id") if "dataset_id" in sheet_rows.columns else F.lit(0)
-    return sheet_rows.select(
+    sender = F.col("_dataset_id") if "_dataset_id" in sheet_rows.columns else F.lit(0)
+    return sheet_rows.dropna(how="all", subset=sheet_columns(sheet_rows)).select(
+        F.struct("_sha256", "_row_no").alias("origin"),
         F.struct(*[name for name in _SHEET_ROW_ORDER if name in sheet_rows.columns]).alias("row_id"),
         sender.cast("bigint").alias("hospital_id"),
         "ingest_date",
@@ -35,7 +39,9 @@ def _as_birth_rows(sheet_rows: DataFrame) -> DataFrame:
 def committed_births(silver: Table) -> DataFrame:
     """One row per birth, without the free notes: each certificate's last version and all rows without one."""
     rows = silver.read()
-    return last_versions(_as_birth_rows(rows) if OTHER_COLUMNS in rows.columns else rows.drop("observaciones"))
+    if "_row_no" in rows.columns:
+        return last_versions(_as_birth_rows(rows), uncertified_by="origin").drop("origin")
+    return last_versions(rows.drop("observaciones"))
 
 
 def read_births(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from storkline.storage.scratch import stage
 
 
 def _reporting_triangle(raw: DataFrame) -> DataFrame:
-    """Certificates by month of birth and `delay` of their first report, with the month's `age`, in months.
+    """Births by month of birth and `delay` of their first report, with the month's `age`, in months.
 
+    A row without a certificate is a birth of its own.
     Months before the first delivery are left out: their early reports never reached the register.
     """
     delivered = F.trunc("ingest_date", "month")
@@ -31,7 +32,7 @@ def _reporting_triangle(raw: DataFrame) -> DataFrame:
 
 
 def nowcast_births(raw: DataFrame) -> DataFrame:
-    """Per month of birth: the certificates reported so far, their estimated share of all, and that total."""
+    """Per month of birth: the births reported so far, their estimated share of all, and that total."""
     triangle, births = stage(_reporting_triangle(raw)), F.col("births")
     # Of the births known after so many months, the share that was known a month earlier.
     known_before = F.sum(F.when(F.col("delay") < F.col("step"), births).otherwise(0)) / F.sum(births)

@@ -1,6 +1,6 @@
 """Versions of a birth: hospitals send a certificate again to repeat or correct it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storkline.operators.conform import rows_in_range
@@ -13,18 +13,21 @@ def certified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(CERTIFICATE).isNotNull())
 
 
-def last_versions(rows: DataFrame, *within: str) -> DataFrame:
+def _birth(uncertified_by: str) -> list[Column]:
+    return [F.col(CERTIFICATE), F.when(F.col(CERTIFICATE).isNull(), F.col(uncertified_by))]
+
+
+def last_versions(rows: DataFrame, *within: str, uncertified_by: str = "row_id") -> DataFrame:
     """The last version of every certificate, overall or `within` further columns.
 
-    A row without a certificate is a birth of its own, so these rows stay and never meet in one task.
+    Rows without a certificate are told apart by `uncertified_by`, so they stay and never meet in one task.
     """
-    own_birth = F.when(F.col(CERTIFICATE).isNull(), F.col("row_id"))
-    return top_rows(rows, [CERTIFICATE, own_birth, *within], [F.desc(name) for name in VERSION_ORDER])
+    return top_rows(rows, [*_birth(uncertified_by), *within], [F.desc(name) for name in VERSION_ORDER])
 
 
 def first_versions(rows: DataFrame) -> DataFrame:
-    """The first version of every certificate."""
-    return top_rows(certified(rows), [CERTIFICATE], VERSION_ORDER)
+    """The first version of every certificate, and every row without one."""
+    return top_rows(rows, _birth("row_id"), VERSION_ORDER)
 
 
 def current_births(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from storkline.operators.calendar import ingest_calendar
 from storkline.operators.conform import conform
 from storkline.operators.histograms import histogram, value_at
 from storkline.operators.skew import top_rows
-from storkline.operators.versions import first_versions
+from storkline.operators.versions import certified, first_versions
 
 
 def missed_dates(extracts: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def reconcile_counts(extracts: DataFrame, rows: DataFrame) -> DataFrame:
 def first_report_delays(raw: DataFrame, late_after_days: int = 45) -> DataFrame:
     """Per hospital, the exact median, 90th percentile and maximum of the days from birth to first report."""
     delay = F.datediff("ingest_date", birth_date(F.col("fecha_nacimiento")))
-    delays = first_versions(conform(raw)).select("hospital_id", delay.alias("days")).where("days >= 0")
+    delays = first_versions(certified(conform(raw))).select("hospital_id", delay.alias("days")).where("days >= 0")
     total = F.col("total")
     return (
         histogram(delays, ["hospital_id"], F.col("days"))

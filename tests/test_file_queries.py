@@ -63,8 +63,9 @@ def test_streamed_workbooks_are_checked_alone(result, data_dir):
 
 
 def _landed(data_dir):
-    """The sheets of each requested dataset and date, by file name."""
-    sources = {file["source_path"]: sheet for file, sheet in sheets(data_dir, "workbooks")}
+    """The sheets of each requested dataset and date, by file name. The same bytes give the same object."""
+    by_content, files = {}, sheets(data_dir, "workbooks")
+    sources = {file["source_path"]: by_content.setdefault(file["content"], sheet) for file, sheet in files}
     landed = {}
     for request in sorted(table_rows(data_dir, "run_requests"), key=lambda r: (r["requested_at"], r["request_id"])):
         if day := by_hand.run_date(request):
@@ -91,8 +92,9 @@ def test_the_births_of_published_workbooks_count_once(result, data_dir):
     for partition, files in sorted(_landed(data_dir).items(), key=lambda landing: landing[0][::-1]):
         sheet = files.get("Nacimientos.xlsx")
         for row_no, row in enumerate(sheet.rows if sheet and sheet.verdict == "ok" else []):
-            birth = by_hand.integer(row.get("numero_certificado")) or (partition, row_no)
-            births[birth] = row["ano"], row["periodo_de_reporte"], by_hand.label(row["sexo"])
+            birth = by_hand.integer(row.get("numero_certificado")) or (id(sheet), row_no)
+            if any(value is not None for value in row.values()):
+                births[birth] = row["ano"], row["periodo_de_reporte"], by_hand.label(row["sexo"])
 
     counts = Counter(
         (grain, *group[:depth], *[None] * (3 - depth))
@@ -112,6 +114,19 @@ def test_passing_exports_are_published_whole(result, data_dir):
     assert_rows(result.rows, expected)
 
 
+@of_query("silver_passthrough_columns")
+def test_every_other_column_is_read_back_by_name(result, data_dir):
+    expected = [
+        (kind, str(file[source]), row_no, name, value)
+        for kind, table, source in (("workbook", "workbooks", "source_path"), ("csv", "csv_exports", "file_id"))
+        for file, sheet in _passing(data_dir, table)
+        for row_no, row in enumerate(sheet.rows, 1)
+        for name, value in row.items()
+        if name and name not in REGISTER_COLUMNS and value is not None
+    ]
+    assert_rows(result.rows, expected)
+
+
 @of_query("silver_republish")
 def test_the_last_good_delivery_holds_the_partition(result, data_dir):
     partitions = defaultdict(lambda: [0, 0, None, None, None])
