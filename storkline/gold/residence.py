@@ -85,7 +85,8 @@ def birth_flows(births: DataFrame, hospitals: DataFrame, municipalities: DataFra
 def public_counts(births: DataFrame, municipalities: DataFrame, min_births: int = 5) -> DataFrame:
     """Births per municipality, year and age group of the mother, with counts under `min_births` withheld.
 
-    A single withheld count could be worked out from the year's total, so the next smallest is withheld too.
+    A year's total would narrow its withheld counts down, often to one value, so it is given only if none is
+    withheld. Each withheld count may then be anything from 1 to `min_births` - 1.
     """
     age, count = F.col("edad_madre"), F.col("births")
     age_group = (
@@ -95,12 +96,10 @@ def public_counts(births: DataFrame, municipalities: DataFrame, min_births: int
         .otherwise("unknown")
     )
     year = Window.partitionBy("municipality_id", "ano")
-    among_two_smallest = F.row_number().over(year.orderBy(count, "age_group")) <= 2
-    withheld = (count < min_births) | (among_two_smallest & (F.min(count).over(year) < min_births))
-    total = F.sum(count).over(year)
+    total = F.when(F.min(count).over(year) >= min_births, F.sum(count).over(year))
     return (
         with_residence(births.groupBy(PLACE, "ano", age_group.alias("age_group")).count(), municipalities)
         .groupBy("municipality_id", "ano", "age_group")
         .agg(F.sum("count").alias("births"))
-        .withColumns({"births": F.when(~withheld, count), "year_births": F.when(total >= min_births, total)})
+        .withColumns({"births": F.when(count >= min_births, count), "year_births": total})
     )

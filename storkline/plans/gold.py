@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storkline.gold import counts, hospitals, newborns, parents, residence
 from storkline.gold.births import read_births
+from storkline.gold.microdata import release_microdata
 from storkline.jobs.ingest import ingest
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
@@ -93,3 +94,9 @@ def gold_hospital_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series of births for every hospital."""
     return _published(hospitals.monthly_trend(read_births(spark, data_dir)))
+
+
+def research_microdata_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single births without identifiers, with the place coarsened until at least five are alike."""
+    municipalities = read_table(spark, data_dir, "municipalities")
+    return release_microdata(read_births(spark, data_dir), municipalities, scratch_folder(spark)).read()

@@ -9,10 +9,7 @@ cells AS (
     GROUP BY ALL
 )
 SELECT municipality_id, ano, age_group,
-       CASE WHEN n < 5 THEN NULL
-            WHEN count(*) FILTER (n < 5) OVER years = 1 AND row_number() OVER (years ORDER BY n, age_group) = 2
-                THEN NULL
-            ELSE n END AS births,
-       CASE WHEN sum(n) OVER years >= 5 THEN (sum(n) OVER years)::BIGINT END AS year_births
+       CASE WHEN n >= 5 THEN n END AS births,
+       CASE WHEN min(n) OVER years >= 5 THEN (sum(n) OVER years)::BIGINT END AS year_births
 FROM cells
 WINDOW years AS (PARTITION BY municipality_id, ano)
