@@ -2,7 +2,8 @@
 
 An extract is described by its volume and by shares: of null cells per column and of rows in telling bands of
 values. Each share gets a z-score against the hospital's other extracts that allows for its size, so a short
-sheet is not flagged for chance. Scores are measured from the hospital's median, which odd extracts hardly move.
+sheet is not flagged for chance, and for how much that hospital's extracts vary anyway, so a long one is not
+flagged for trifles. Scores are measured from the hospital's median, which odd extracts hardly move.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,6 @@ VOLUME = "row_count"
 _NORMAL_QUARTILE_RANGE = 1.349
 # Volumes are taken to vary by at least this much on the log scale, however regular a hospital has been.
 _LEAST_VOLUME_SPREAD = 0.5
-# An extract weighs as at most this many rows, so that a long one neither sets the norm nor is flagged for trifles.
-_MOST_WEIGHT = 200
 _WATCHED_COLUMNS = (*BIRTHS.columns, *MEASURES)
 _HABIT = ["hospital_id", "signal"]
 
@@ -75,16 +74,30 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.coalesce(part * F.log(F.try_divide(part, trials)), F.lit(0.0)) for part in (hits, trials - hits))
 
 
+def _overdispersion(shares: DataFrame) -> DataFrame:
+    """Per hospital, the `correlation` between rows of one extract, which makes shares vary beyond chance.
+
+    It is estimated for every signal from Pearson's statistic. A fault touches few signals, so the median counts.
+    """
+    hits, trials, extracts = F.sum("hits"), F.sum("trials"), F.count("*")
+    squares = F.sum(F.col("hits") / F.col("trials") * F.col("hits")) - hits / trials * hits
+    pearson = F.try_divide(squares, hits / trials * (1 - hits / trials))
+    correlation = F.try_divide(pearson - (extracts - 1), trials - extracts).alias("correlation")
+    typical = F.least(F.greatest(F.median("correlation"), F.lit(0.0)), F.lit(1.0)).alias("correlation")
+    return shares.groupBy(*_HABIT).agg(correlation).groupBy("hospital_id").agg(typical)
+
+
 def _share_scores(summaries: DataFrame) -> DataFrame:
     """The signed root of the G statistic between each share and that of the hospital's other extracts."""
     observed = F.col("hits") / F.col("trials")
-    trials = F.least("trials", F.lit(_MOST_WEIGHT))
+    trials = F.col("trials") / (1 + (F.col("trials") - 1) * F.col("correlation"))
     hits = observed * trials
     by_signal = F.arrays_zip(F.lit(list(_signals())).alias("signal"), "hits", "trials")
     # A column that the sheet lacks is all null, but that is a change of schema, not an oddity of its values.
     explained = F.array_contains("absent", F.regexp_extract("signal", "^null_(.*)", 1))
     shares = summaries.select("extract_id", "hospital_id", "absent", F.inline(by_signal))
-    shares = shares.where((trials > 0) & ~explained)
+    shares = shares.where((F.col("trials") > 0) & ~explained)
+    shares = join_summary(shares, _overdispersion(shares), "hospital_id")
     totals = shares.groupBy(*_HABIT).agg(F.sum(hits).alias("all_hits"), F.sum(trials).alias("all_trials"))
 
     all_hits, all_trials = F.col("all_hits"), F.col("all_trials")

@@ -4,14 +4,16 @@ The model is Fellegi and Sunter's (1969). Each field adds log(m / u) to the odds
 chance of its outcome (same value, both blank, different) between two rows of one birth and u that between
 two arbitrary rows. m is learnt from re-sent certificates and u from value frequencies.
 
-Two rows match if they differ in at most two fields and the odds pass the threshold. All such rows are found
-without pairing rows up: they share a key made of the fields in which they agree.
+Two rows match if the odds pass the threshold, in however many fields they differ. Candidates are found without
+pairing rows up: they share a key made of the fields in which they agree.
+
+Rows with two different certificates may also be twins, who share all that concerns the mother. Against that
+only the baby's own fields count, starting from how much commoner re-issues are than twins in the register.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,27 +31,47 @@ from storkline.storage.scratch import stage
 BABY_FIELDS = ("sexo", "peso_gramos", "talla_cm")
 FIELDS = (*BABY_FIELDS, "hospital_id", "birth_date", "place", "edad_madre", "edad_padre", "pregnancy", "schooling")
 _OUTCOMES = ("same", "both_blank", "different")
+# Weights this near are a fourth outcome, as a second weighing gives.
+_WEIGHT, _NEAR_GRAMS = "peso_gramos", 50
 
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """Log odds of a match before any comparison, and what each field's outcome adds to them."""
+    """Log odds of a match before any comparison, and what each field's outcome adds to them.
+
+    `near_weight` is for birth weights that differ only a little. `two_certificates` are the log odds that two
+    certificates of one mother and day stand for one baby and not for twins.
+    """
 
     prior: float
     same: dict[str, float]
     both_blank: dict[str, float]
     different: dict[str, float]
+    near_weight: float
+    two_certificates: float
 
     def agreement(self, field: str, value: Column) -> Column:
         return F.when(value.isNull(), self.both_blank[field]).otherwise(self.same[field])
 
+    def mildest_difference(self, field: str) -> float:
+        return max(self.different[field], self.near_weight) if field == _WEIGHT else self.different[field]
+
     def probability(self, one: Column, other: Column) -> Column:
-        """The chance that two structs of FIELDS describe the same birth."""
-        odds = F.lit(self.prior)
-        for field in FIELDS:
-            agree = one[field].eqNullSafe(other[field])
-            odds += F.when(agree, self.agreement(field, one[field])).otherwise(self.different[field])
-        return 1 / (1 + F.exp(-odds))
+        """The chance that two structs of a certificate and FIELDS describe the same birth."""
+
+        def evidence(field: str) -> Column:
+            outcomes = F.when(one[field].eqNullSafe(other[field]), self.agreement(field, one[field]))
+            if field == _WEIGHT:
+                outcomes = outcomes.when(_near_in_weight(one, other), self.near_weight)
+            return outcomes.otherwise(self.different[field])
+
+        strangers = F.exp(-self.prior - sum(map(evidence, FIELDS)))
+        twins = F.exp(-self.two_certificates - sum(map(evidence, BABY_FIELDS)))
+        return 1 / (1 + strangers + F.when(one[CERTIFICATE] != other[CERTIFICATE], twins).otherwise(0))
+
+
+def _near_in_weight(one: Column, other: Column) -> Column:
+    return (one[_WEIGHT] != other[_WEIGHT]) & (F.abs(one[_WEIGHT] - other[_WEIGHT]) <= _NEAR_GRAMS)
 
 
 def comparable_records(raw: DataFrame) -> DataFrame:
@@ -70,14 +92,14 @@ def comparable_records(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Agreements:
-    """Of some `pairs` of rows, how many agree in each field, by (field, 'same' or 'both_blank')."""
+    """Of some `pairs` of rows, how many agree in each field, by (field, 'same', 'near' or 'both_blank')."""
 
     pairs: float
     counts: dict[tuple[str, str], float]
 
     def count(self, field: str, outcome: str) -> float:
         if outcome == "different":
-            return max(self.pairs - self.count(field, "same") - self.count(field, "both_blank"), 0)
+            return max(self.pairs - sum(self.count(field, other) for other in ("same", "near", "both_blank")), 0)
         return self.counts.get((field, outcome), 0)
 
 
@@ -86,6 +108,7 @@ def _among_known_matches(records: DataFrame) -> _Agreements:
     version, first, last = F.struct("row_id", *FIELDS), F.col("first"), F.col("last")
     tests = {(name, "same"): first[name] == last[name] for name in FIELDS}
     tests |= {(name, "both_blank"): first[name].isNull() & last[name].isNull() for name in FIELDS}
+    tests[_WEIGHT, "near"] = _near_in_weight(first, last)
     pairs, *counts = (
         records.dropna(subset=CERTIFICATE)
         .groupBy(CERTIFICATE)
@@ -99,20 +122,36 @@ def _among_known_matches(records: DataFrame) -> _Agreements:
 
 def _among_all_pairs(records: DataFrame) -> _Agreements:
     """A value that n rows hold is shared by n(n-1)/2 pairs, so value counts are enough."""
-    digests = records.select(*[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in FIELDS])
+    # About as many pairs are near in weight as share a band of twice that width.
+    banded, names = records.withColumn("band", F.rint(F.col(_WEIGHT) / (2 * _NEAR_GRAMS))), [*FIELDS, "band"]
+    digests = banded.select(*[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in names])
     by_outcome = (
-        digests.unpivot([], list(FIELDS), "field", "value")
+        digests.unpivot([], names, "field", "value")
         .groupBy("field", "value")
         .count()
         .groupBy("field", F.when(F.col("value").isNull(), "both_blank").otherwise("same"))
         .agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2))
     )
     counts = {(field, outcome): pairs for field, outcome, pairs in by_outcome.collect()}
+    counts[_WEIGHT, "near"] = counts.get(("band", "same"), 0) - counts.get((_WEIGHT, "same"), 0)
     return _Agreements(math.comb(records.count(), 2), counts)
 
 
+def _reissue_odds(records: DataFrame) -> float:
+    """Of the mothers with several certificates for one day: those whose rows have one weight, against the others."""
+    several, one_weight = F.min(CERTIFICATE) != F.max(CERTIFICATE), F.min(_WEIGHT) == F.max(_WEIGHT)
+    reissues, twins = (
+        records.dropna(subset=["id_madre", "birth_date"])
+        .groupBy("id_madre", "birth_date")
+        .agg(F.when(several, one_weight).alias("reissued"))
+        .agg(F.count_if("reissued"), F.count_if(~F.col("reissued")))
+        .first()
+    )
+    return (reissues + 1) / (twins + 1)
+
+
 def learn_weights(records: DataFrame) -> MatchWeights:
-    """Estimate the weights from two aggregates: one of known matches and one of value frequencies."""
+    """Estimate the weights from three aggregates: of known matches, of value frequencies and of known twins."""
     matches, chance = _among_known_matches(records), _among_all_pairs(records)
 
     def weight(field: str, outcome: str) -> float:
@@ -122,44 +161,50 @@ def learn_weights(records: DataFrame) -> MatchWeights:
         return math.log(m / u)
 
     weights = {outcome: {field: weight(field, outcome) for field in FIELDS} for outcome in _OUTCOMES}
-    return MatchWeights(math.log((matches.pairs + 1) / (chance.pairs + 1)), **weights)
+    return MatchWeights(
+        prior=math.log((matches.pairs + 1) / (chance.pairs + 1)),
+        near_weight=weight(_WEIGHT, "near"),
+        two_certificates=math.log(_reissue_odds(records)),
+        **weights,
+    )
 
 
-def _ways_to_differ() -> list[list[int]]:
-    """The pairs of fields that may be set aside, by their place in FIELDS from 1. Place 0 stands for no field."""
-    pairs = [(0, 0), *combinations(range(len(FIELDS) + 1), 2)]
-    return [[one, other] for one, other in pairs if one == 0 or other > len(BABY_FIELDS)]
+def _ways_to_differ(weights: MatchWeights, min_odds: float) -> list[int]:
+    """The sets of fields, as bit masks over FIELDS, that a row can differ in and still reach `min_odds`."""
 
+    def is_possible(mask: int) -> bool:
+        aside = {name for bit, name in enumerate(FIELDS) if mask >> bit & 1}
+        best = (max(weights.same[name], weights.both_blank[name]) for name in FIELDS if name not in aside)
+        odds = weights.prior + sum(best) + sum(map(weights.mildest_difference, aside))
+        return odds >= min_odds and len(aside.intersection(BABY_FIELDS)) < 2
 
-def _match_keys(records: DataFrame, weights: MatchWeights, min_odds: float) -> DataFrame:
-    """For each way of differing that still leaves enough evidence, a key of the row's other fields.
+    return [0, *filter(is_possible, range(1, 1 << len(FIELDS)))]
 
-    The key is the XOR of those fields' digests. Setting a field aside costs what its agreement gains over
-    a difference, and a row can afford as much as it has to `spare` above the threshold.
-    """
-    digests = [F.xxhash64(F.lit(name), name) for name in FIELDS]
-    gains = [F.greatest(weights.agreement(name, F.col(name)) - weights.different[name], F.lit(0.0)) for name in FIELDS]
-    one, other = F.col("aside")[0], F.col("aside")[1]
-    key = F.col("whole").bitwiseXOR(F.get("digests", one)).bitwiseXOR(F.get("digests", other))
+
+def _match_keys(records: DataFrame, weights: MatchWeights, min_odds: float) -> DataFrame:
+    """For each way of differing that still leaves a row enough evidence, the XOR of its other fields' digests."""
+    digests, odds = [], F.lit(weights.prior)
+    for bit, name in enumerate(FIELDS):
+        aside = F.getbit("aside", F.lit(bit)) == 1
+        digests.append(F.when(aside, 0).otherwise(F.col(f"digest_{name}")))
+        odds += F.when(aside, weights.mildest_difference(name)).otherwise(F.col(f"agreement_{name}"))
     return (
         records.select(
             "row_id",
             "id_madre",
-            F.array(F.lit(0), *digests).alias("digests"),
-            F.array(F.lit(0), *gains).alias("gains"),
-            reduce(lambda left, right: left.bitwiseXOR(right), digests).alias("whole"),
-            (sum(gains) + (weights.prior + sum(weights.different.values()) - min_odds)).alias("spare"),
+            *[F.xxhash64(F.lit(name), name).alias(f"digest_{name}") for name in FIELDS],
+            *[weights.agreement(name, F.col(name)).alias(f"agreement_{name}") for name in FIELDS],
         )
-        .withColumn("aside", F.explode(F.lit(_ways_to_differ())))
-        .where(F.get("gains", one) + F.get("gains", other) <= F.col("spare"))
-        .select("row_id", "id_madre", key.alias("key"))
+        .withColumn("aside", F.explode(F.lit(_ways_to_differ(weights, min_odds))))
+        .where(odds >= min_odds)
+        .select("row_id", "id_madre", reduce(lambda left, right: left.bitwiseXOR(right), digests).alias("key"))
     )
 
 
 def probable_links(records: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
     """(`row_id`, `partner`, `probability`) links that connect every match of a row with a missing id.
 
-    All rows that share a key match each other, so each is linked to one of them only. A row whose mother is
+    Rows that share a key are alike enough, so each is compared with the first of them only. A row whose mother is
     known looks for a partner with the same mother and for one with none, never for one with another.
     """
     min_odds = math.log(min_probability / (1 - min_probability))
@@ -169,7 +214,7 @@ def probable_links(records: DataFrame, weights: MatchWeights, min_probability: f
     sought_keys = F.when(known, F.array(own_key, key)).otherwise(F.array(key))
     partners = _match_keys(doubtful, weights, min_odds).groupBy(own_key).agg(F.min("row_id").alias("partner"))
     seekers = _match_keys(records, weights, min_odds).select("row_id", F.explode(sought_keys).alias("key"))
-    cells = records.select("row_id", F.struct(*FIELDS))
+    cells = records.select("row_id", F.struct(CERTIFICATE, *FIELDS))
     return (
         join_summary(seekers, partners, "key", "inner")
         .where("row_id != partner")

@@ -10,7 +10,7 @@ from storkline.models.linkage import link_births
 from storkline.models.match_weights import link_probable_births
 from storkline.sources.tables import read_table
 from tests import by_hand
-from tests.support import assert_rows, birth, frame, of_query, table_rows
+from tests.support import HEADERS, assert_rows, birth, frame, of_query, table_rows
 
 
 def _births_by_hand(data_dir) -> list[set]:
@@ -69,6 +69,34 @@ def test_copies_without_ids_and_with_a_wrong_cell_find_their_birth(spark, sample
     assert sum(count > 1 for count in Counter(birth_id for birth_id, _ in mothers).values()) <= 0.01 * found
 
 
+def test_twins_stay_apart_while_reissues_and_rows_with_three_blank_fields_link(spark, sample_dir):
+    rows = table_rows(sample_dir, "birth_rows")
+    whole = [row for row in rows if row["numero_certificado"] and 2000 < (row["peso_gramos"] or 0) < 4500]
+    originals, blanks = Random(2).sample(whole, 700), dict.fromkeys(("edad_padre", "edad_madre", "semanas_gestacion"))
+    for row_id, row in enumerate(originals):
+        reissue = {"numero_certificado": -1 - row_id}
+        kinds = [reissue | {"peso_gramos": row["peso_gramos"] + 400}, reissue, blanks | {"numero_certificado": None}]
+        # The rest are sent again under their own certificates, and so teach that these cells get lost.
+        rows.append(row | {"row_id": row_id, "id_madre": None} | (kinds[row_id // 100] if row_id < 300 else blanks))
+    birth_of = {row.row_id: row.birth_id for row in link_probable_births(frame(spark, "birth_rows", rows)).collect()}
+
+    linked = Counter(n // 100 for n, row in enumerate(originals) if birth_of[n] == birth_of[row["row_id"]])
+    assert linked[0] <= 5 and linked[1] >= 95 and linked[2] >= 90
+
+
+def test_long_extracts_are_flagged_for_a_small_shift_only_where_their_hospital_is_steady(spark):
+    def cells(extract_id, number):
+        usual = 0.3 if extract_id < 10 else 0.1 + 0.04 * (extract_id - 10)
+        shares = {"edad_madre": 0.38 if extract_id == 0 else usual, "edad_padre": usual, "periodo_de_reporte": usual}
+        blanked = {name: None if number < 2000 * share else "12" for name, share in shares.items()}
+        return blanked | {"extract_id": extract_id, "hospital_id": extract_id // 10}
+
+    rows = [birth(2000 * extract + number, **cells(extract, number)) for extract in range(20) for number in range(2000)]
+    extracts = [{"extract_id": extract, "hospital_id": extract // 10, "headers": HEADERS} for extract in range(20)]
+    scores = score_extracts(frame(spark, "extracts", extracts), frame(spark, "birth_rows", rows))
+    assert_rows(scores.where("flagged").select("extract_id"), [(0,)])
+
+
 @of_query("extract_anomaly_scores")
 def test_every_extract_is_scored_and_few_are_flagged(result, data_dir):
     extracts = table_rows(data_dir, "extracts")
