@@ -12,12 +12,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +24,7 @@ from storkline.llm.addressable_codes import Codes, encode
 from storkline.llm.batches import MEMO_SLICE_BYTES, from_bytes, slices
 from storkline.llm.corpus import identity, whole_text
 from storkline.llm.tokenizing import shared_encoder
-from storkline.storage.filesystem import Location
+from storkline.storage.filesystem import Location, arrow_location
 from storkline.storage.scratch import scratch_scope, stage
 
 _MAGIC = b"DAC1"
@@ -34,13 +32,6 @@ _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4")])
 _SEGMENT_TEXT_BYTES = 1 << 20
 _SEGMENTS_PER_TASK = 64
 _LOOKUP_BLOCK_TOKENS = 1 << 18
-# Hadoop's names for file systems that Arrow calls otherwise.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def _arrow_location(uri: str) -> tuple[FileSystem, str]:
-    scheme, host, path, *_ = urlsplit(uri)
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{path}")
 
 
 def _segment(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray) -> bytes:
@@ -66,7 +57,7 @@ class Segment:
 
 @contextmanager
 def _open_segment(store_uri: str, name: str, offset: int) -> Iterator[Segment]:
-    system, folder = _arrow_location(store_uri)
+    system, folder = arrow_location(store_uri)
     with system.open_input_file(f"{folder}/{name}") as file:
         yield Segment(file, offset)
 
@@ -94,7 +85,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        part, (system, folder) = TaskContext.get().partitionId(), _arrow_location(uri)
+        part, (system, folder) = TaskContext.get().partitionId(), arrow_location(uri)
         name, start, written = f"tokens-{part:06d}-{uuid4().hex}.dac", 0, []
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{name}") as file:
