@@ -24,9 +24,12 @@ def document_id() -> Column:
 
 
 def identity() -> Column:
-    """A join key that is never null and differs for rows of different id or text. It sorts by id, null last."""
-    no_id = F.col("doc_id").isNull().alias("no_id")
-    return F.struct(no_id, document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
+    """A join key that is never null and differs for rows of different id or text. It sorts by id, null last.
+
+    It has the type that it gets back from Parquet, since a cast in a join would cost a further shuffle.
+    """
+    parts = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    return parts.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>").alias("identity")
 
 
 def whole_row() -> Column:
