@@ -98,6 +98,8 @@ class WordMemo:
     def __call__(self, words: pa.Array) -> pa.Array:
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow would otherwise hold on to that step's large hash table, even while the worker idles.
+        pa.default_memory_pool().release_unused()
         values = pa.concat_arrays([self._values, self._function(encoded.dictionary[known:])])
         self._words, self._values = encoded.dictionary, values
         # Frequent words are met early, so the latest are the ones to forget.
