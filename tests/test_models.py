@@ -205,6 +205,8 @@ def test_the_nowcast_restores_a_steady_pattern_of_delays(spark):
         birth(row_id, fecha_nacimiento=f"2024-{born:02d}-01", ingest_date=date(2024, reported, 5))
         for row_id, (born, reported) in enumerate(reports)
     ]
+    for uncertified in rows[1:3]:
+        uncertified["numero_certificado"] = None
     resent = birth(100, numero_certificado=0, fecha_nacimiento="2024-01-01", ingest_date=date(2024, 6, 5))
     unusable = [birth(101 + at, fecha_nacimiento=typed) for at, typed in enumerate(["2020-01-01", "2030-01-01", None])]
     estimates = nowcast_births(frame(spark, "birth_rows", [*rows, resent, *unusable]))
