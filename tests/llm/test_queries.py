@@ -14,7 +14,7 @@ import corpus_pipeline
 from storkline.llm import queries
 from storkline.llm.tokenizing import tokenizer_file
 from storkline.storage.scratch import stage
-from tests.llm.support import corpus, odd_rows, passed_through
+from tests.llm.support import ascii_lower, corpus, odd_rows, passed_through
 from tests.support import assert_rows, table_rows
 
 
@@ -78,14 +78,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     good = {row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"]}
     rows = [(row["doc_id"], row["text"], row["source"]) for row in table_rows(sample_dir, "documents")]
     original = max((row for row in rows if row[0] in good), key=lambda row: len(set(row[1].split())))
-    planted = [(5000, original[1].replace(" ", "", 1), None), (5001, original[1].lower(), None)]
+    planted = [(5000, original[1].replace(" ", "", 1), None), (5001, ascii_lower(original[1]), None)]
     docs, kept = corpus(spark, rows + planted + odd_rows()), []
     for _, apply_stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply_stage(spark, docs, sample_dir))
         kept.append(Counter(doc_id for doc_id, _ in passed_through(docs)))
 
     filtered, exact, near, mixed = kept
-    assert filtered > exact > near and set(mixed) < set(near)
+    assert filtered > exact > near
+    assert set(mixed) < set(near)
     assert max(mixed[doc_id] / near[doc_id] for doc_id in mixed) == 3
     assert [(ids[5000], ids[5001]) for ids in (filtered, exact, near)] == [(1, 1), (0, 1), (0, 0)]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir)
