@@ -35,6 +35,7 @@ _FURNITURE_WORDS = frozenset(
     pager pagination paywall popup promo recommended related replies reply respond search share sharing side sidebar
     signup social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
 )
+_CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Class names that tell a topic or a state, such as "tag-cookies" or "has-sidebar", and not what an element is.
@@ -48,7 +49,7 @@ class Element:
     def __init__(self, number: int, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
         self.number, self.tag, self.parent = number, tag, parent
         self.style_class = attributes.get("class") or ""
-        self.is_furniture, self.is_content = tag in _FURNITURE_TAGS, tag in ("article", "main")
+        self.is_furniture, self.is_content = tag in _FURNITURE_TAGS, tag in _CONTENT_TAGS
         self.hidden = tag in _NEVER_TEXT or "hidden" in attributes or (parent is not None and parent.hidden)
         self.linked = (tag == "a" and "href" in attributes) or (parent is not None and parent.linked)
         if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))):
@@ -61,6 +62,12 @@ class Element:
         self.box = parent.box if inline else self
         self.inline_furniture = inline and (self.is_furniture or parent.inline_furniture)
 
+    def forget_marks(self) -> None:
+        """Become the element of an author who tells content from furniture by neither tags nor names."""
+        if self.tag in _FURNITURE_TAGS or self.tag in _CONTENT_TAGS:
+            self.tag = "div"
+        self.is_furniture = self.is_content = False
+
 
 class Block(NamedTuple):
     """Text between two block boundaries, and the shares of it in links and in inline elements marked as furniture."""

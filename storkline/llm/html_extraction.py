@@ -5,7 +5,7 @@ source or the sink. Edges between neighbours in reading order and in the DOM cha
 a link between two paragraphs stays, while a list of links goes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from math import log1p
 from typing import NamedTuple
@@ -22,7 +22,10 @@ from storkline.llm.logistic import fit_logistic
 from storkline.llm.min_cut import source_side
 from storkline.operators.skew import spread
 
+TRAINING_PAGES = 1000
 MAX_TRAINING_BLOCKS = 100_000
+# Markup labels only the easy blocks. Without this pull to the defaults, the weights would outgrow the smoothness costs.
+_PULL_PER_MARKUP_LABEL = 0.005
 _CAPACITY_PER_LOG_ODDS = 10
 # What it costs to part adjacent blocks, by the steps up to their common ancestor, and siblings of one kind.
 _ADJACENCY_COSTS, _DISTANT_COST, _SIBLING_COST = (12, 12, 5), 2, 6
@@ -45,7 +48,7 @@ class BlockFeatures(NamedTuple):
     ends_sentence: float
 
 
-# Set by hand, as pages seldom come with labels. `fit_block_weights` adapts them where some do.
+# Set by hand. Training starts from these, and they stay in force for features that its pages do not show.
 DEFAULT_WEIGHTS = BlockFeatures(-3.5, 5.5, 1.0, -14.0, 4.0, -4.5, -8.0, 1.5, 0.5)
 
 
@@ -62,6 +65,7 @@ class _Layout:
         titles = self._totals(blocks, [count and block.element.tag == "h1" for block, count in zip(blocks, counted)])
         article = self._article(blocks, prose, counted, titles) or elements[0]
         self.in_article = self._within([article, *(box for box in self._boxes if _continues(box, article))])
+        self.article_is_marked = article.tag == "article"
         self.article_has_title = titles[article.number] > 0
 
     def _within(self, roots: list[Element]) -> list[bool]:
@@ -119,8 +123,8 @@ def _continues(box: Element, article: Element) -> bool:
     return alike and (bool(box.style_class) or box.tag in ("article", "section"))
 
 
-def _features(blocks: list[Block], elements: list[Element]) -> list[BlockFeatures]:
-    layout, features = _Layout(blocks, elements), []
+def _features(blocks: list[Block], layout: _Layout) -> list[BlockFeatures]:
+    features = []
     for text, element, link_share, furniture_share in blocks:
         number, is_title = element.number, element.tag == "h1"
         in_article = layout.in_article[number]
@@ -165,7 +169,7 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
 def main_text(html: str, weights: BlockFeatures = DEFAULT_WEIGHTS) -> str:
     """One page's content blocks, joined by line feeds."""
     blocks, elements = read_blocks(html)
-    log_odds = np.array(_features(blocks, elements), float).reshape(-1, len(weights)) @ weights
+    log_odds = np.array(_features(blocks, _Layout(blocks, elements)), float).reshape(-1, len(weights)) @ weights
     is_content = source_side(np.rint(_CAPACITY_PER_LOG_ODDS * log_odds).astype(int).tolist(), _smoothness_edges(blocks))
     return "\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
@@ -184,23 +188,73 @@ def extract_main_text(pages: DataFrame, weights: BlockFeatures = DEFAULT_WEIGHTS
     return spread(pages).withColumn("text", F.arrow_udf(extract, "string")(whole_text("html")))
 
 
-def fit_block_weights(pages: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS) -> BlockFeatures:
-    """Adapt the classifier to pages with their `html` and true `text`, on at most `max_blocks` of their blocks."""
+_Examples = Iterator[tuple[bool, BlockFeatures]]
 
-    def examples(html: pa.Array, texts: pa.Array) -> pa.Array:
-        def of_page(page: str, text: str) -> list[list[float]]:
-            (blocks, elements), lines = read_blocks(page), set(text.split("\n"))
-            pairs = zip(blocks, _features(blocks, elements))
-            return [list(map(float, (block.text in lines, *features))) for block, features in pairs]
 
-        return pa.array(map(of_page, html.to_pylist(), texts.to_pylist()), pa.list_(pa.list_(pa.float64())))
+def _labelled_by_text(html: str, text: str) -> _Examples:
+    (blocks, elements), lines = read_blocks(html), set(text.split("\n"))
+    return zip((block.text in lines for block in blocks), _features(blocks, _Layout(blocks, elements)))
 
-    blocks = F.posexplode(F.arrow_udf(examples, "array<array<double>>")(whole_text("html"), "text"))
+
+def _labelled_by_markup(html: str) -> _Examples:
+    """The blocks that a page with an <article> leaves in no doubt, each with the page's marks and without them."""
+    blocks, elements = read_blocks(html)
+    layout = _Layout(blocks, elements)
+    if not layout.article_is_marked:
+        return
+    with_marks = _features(blocks, layout)
+    for element in elements:
+        element.forget_marks()
+    blocks = [block._replace(furniture_share=0.0) for block in blocks]
+    for marked, bare in zip(with_marks, _features(blocks, _Layout(blocks, elements))):
+        if marked.in_furniture or not (marked.in_article or marked.near_article or marked.is_lone_title):
+            yield from ((False, marked), (False, bare))
+        elif marked.in_article and marked.link_share + marked.furniture_share < 0.5:
+            yield from ((True, marked), (True, bare))
+
+
+def _some_pages(pages: DataFrame, about_pages: int) -> DataFrame:
+    """About so many pages, chosen by a hash of their `html`, or all if there are not twice as many."""
+    return pages.where(F.pmod(F.xxhash64("html"), max(1, pages.count() // about_pages)) == 0)
+
+
+def _training_set(pages: DataFrame, label: Callable[..., _Examples], max_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of at most `max_blocks` of the examples that `label` makes of each row's columns."""
+
+    def examples(rows: pa.Array) -> pa.Array:
+        labelled = (label(**page) for page in rows.to_pylist())
+        lists = [[list(map(float, (is_content, *features))) for is_content, features in page] for page in labelled]
+        return pa.array(lists, pa.list_(pa.list_(pa.float64())))
+
+    blocks = F.posexplode(F.arrow_udf(examples, "array<array<double>>")(F.struct(*pages.columns)))
     sample = (
-        pages.where("text is not null")
-        .select(F.xxhash64("html").alias("page"), blocks.alias("place", "example"))
+        pages.select(F.xxhash64("html").alias("page"), blocks.alias("place", "example"))
         .orderBy(F.xxhash64("page", "place"))
         .limit(max_blocks)
     )
     rows = pc.list_flatten(sample.toArrow()["example"]).to_numpy().reshape(-1, 1 + len(DEFAULT_WEIGHTS))
-    return BlockFeatures(*fit_logistic(rows[:, 1:], rows[:, 0], np.array(DEFAULT_WEIGHTS)).tolist())
+    return rows[:, 1:], rows[:, 0]
+
+
+def fit_block_weights(
+    pages: DataFrame, about_pages: int = TRAINING_PAGES, max_blocks: int = MAX_TRAINING_BLOCKS
+) -> BlockFeatures:
+    """Train the classifier on at most `max_blocks` blocks of `about_pages` pages with `html` and their true `text`."""
+    known = _some_pages(pages.where("text is not null").select(whole_text("html"), "text"), about_pages)
+    features, labels = _training_set(known, _labelled_by_text, max_blocks)
+    return BlockFeatures(*fit_logistic(features, labels, np.array(DEFAULT_WEIGHTS)).tolist())
+
+
+def fit_to_markup(
+    pages: DataFrame, about_pages: int = TRAINING_PAGES, max_blocks: int = MAX_TRAINING_BLOCKS
+) -> BlockFeatures:
+    """Train the classifier without labels, on at most `max_blocks` blocks of `about_pages` pages.
+
+    An author who writes <article> has labelled the page. Its blocks are also shown with all such marks removed,
+    which teaches what length, links and position say on other pages. Repeated pages count once. Without any
+    marked page, the result is DEFAULT_WEIGHTS.
+    """
+    distinct = _some_pages(pages.select(whole_text("html")), about_pages).distinct()
+    features, labels = _training_set(distinct, _labelled_by_markup, max_blocks)
+    pull = 1 + _PULL_PER_MARKUP_LABEL * len(labels)
+    return BlockFeatures(*fit_logistic(features, labels, np.array(DEFAULT_WEIGHTS), pull).tolist())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storkline.llm.corpus import labelled_sample, read_corpus
 from storkline.llm.exact_dedup import exact_duplicates
-from storkline.llm.html_extraction import extract_main_text
+from storkline.llm.html_extraction import extract_main_text, fit_to_markup
 from storkline.llm.importance import fit_log_ratios, importance_resample
 from storkline.llm.line_dedup import kept_texts, line_keep_bitmaps
 from storkline.llm.mixing import Mix, cyclic_weights, plan_mix
@@ -64,8 +64,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
-    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    """The main text of every page, by a classifier that is trained on the pages' own markup."""
+    pages = read_corpus(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_to_markup(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

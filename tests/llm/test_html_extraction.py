@@ -7,7 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from storkline.llm.html_extraction import extract_main_text, fit_block_weights, main_text
+from storkline.llm.html_extraction import (
+    DEFAULT_WEIGHTS,
+    extract_main_text,
+    fit_block_weights,
+    fit_to_markup,
+    main_text,
+)
 from storkline.llm.min_cut import source_side
 from tests.llm.support import prose
 from tests.support import assert_rows
@@ -85,3 +91,18 @@ def test_labelled_pages_can_teach_it_to_keep_lists_of_links(spark):
     html, text = f"<article>{BODY}{LINKS}</article>", "\n".join([ARTICLE, *(f"Section {n}" for n in range(5))])
     pages = spark.createDataFrame(pa.table({"html": [html] * 30 + [None], "text": [text] * 30 + [None]}))
     assert (main_text(html), main_text(html, fit_block_weights(pages))) == (ARTICLE, text)
+
+
+def test_what_marked_pages_teach_holds_for_layouts_that_they_lack(spark, sample_dir):
+    weights = fit_to_markup(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+    title_apart = f"<main><h1>Title</h1><article><p>{ONE}</p><p>Of.</p><p>{TWO}</p></article></main>"
+    assert weights != DEFAULT_WEIGHTS
+    assert {main_text(html, weights) for html in (*LAYOUTS.values(), title_apart)} == {ARTICLE}
+
+
+def test_unmarked_pages_and_repeats_teach_nothing(spark):
+    def learnt(*html):
+        return fit_to_markup(spark.createDataFrame([(page, 0) for page in html], "html string, page int"))
+
+    assert learnt() == learnt(None, "", LAYOUTS["bare divs"]) == DEFAULT_WEIGHTS
+    assert learnt(LAYOUTS["semantic"]) == learnt(*[LAYOUTS["semantic"]] * 5) != DEFAULT_WEIGHTS
