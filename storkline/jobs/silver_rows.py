@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from storkline.contract import OK, Contract
 from storkline.errors import MissingInput
 from storkline.functions.dates import resolve_ingest_date
-from storkline.operators.conform import check, conform, enforce, split_by_rules
+from storkline.operators.conform import check, conform, enforce, rows_in_range, split_by_rules
 from storkline.register import BIRTHS, VERSION_ORDER
 from storkline.sources.tables import read_rows
 from storkline.storage.dated_folders import replace_dates
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table, is_clustered
+from storkline.storage.table import FILE_BYTES, Table, is_clustered
 
 logger = logging.getLogger(__name__)
 
@@ -114,6 +114,29 @@ def publish_with_quarantine(
     return _publish_dates(good, dates, silver_path), quarantine
 
 
+class BatchLoader:
+    """Loads silver in many small batches, and folds the files that they leave."""
+
+    def __init__(self, spark: SparkSession, silver_path: str, contract: Contract = BIRTHS):
+        self.silver, self._contract = Table(spark, silver_path, "ingest_date", ["_batch_id"]), contract
+
+    def append(self, raw: DataFrame, batch_id: int) -> None:
+        """Add the cleaned rows in range in one commit. A batch that comes again replaces its own rows."""
+        self.silver.publish(rows_in_range(raw, self._contract).withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Fold each date into one file per started `file_bytes`; its `files_before` and `files_after` in storage.
+
+        Once that is committed, the superseded files that this loader wrote are removed. Those of an earlier
+        loader stay, and `silver.unused_folders()` lists them. A stopped compaction is simply run again.
+        """
+        before = stage(self.silver.stored_files().select("ingest_date", F.col("files").alias("files_before")))
+        self.silver.compact(file_bytes)
+        self.silver.free_own_folders()
+        after = self.silver.stored_files().select("ingest_date", F.col("files").alias("files_after"))
+        return before.join(after, "ingest_date", "left").fillna({"files_after": 0})
+
+
 def publish_without_repeats(raw: DataFrame, table_path: str, contract: Contract = BIRTHS) -> DataFrame:
     """Publish the first of every group of rows that are equal once cleaned, however they were delivered.
 

@@ -7,11 +7,11 @@ from storkline.jobs import silver_files, silver_rows
 from storkline.jobs.ingest import ingest
 from storkline.operators.conform import conform
 from storkline.operators.sheets import conform_sheets, repair_headers, sheet_verdicts
-from storkline.register import CERTIFICATE, REGISTER_COLUMNS
+from storkline.register import CERTIFICATE, MEASURES, REGISTER_COLUMNS, TEXT_COLUMNS
 from storkline.sources.sheets import read_csv_texts, read_workbooks
 from storkline.sources.tables import read_table, table_path
 from storkline.storage.scratch import scratch_folder
-from storkline.storage.table import Table
+from storkline.storage.table import FILE_BYTES, Table
 
 
 def _sheet_rows(spark: SparkSession, silver_path: str, *origin: str) -> DataFrame:
@@ -41,6 +41,20 @@ def silver_plain_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("row_id", "ingest_date", CERTIFICATE, *REGISTER_COLUMNS, "peso_gramos")
 
 
+def silver_compaction(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Load silver in a batch per quarter of the day, then compact it; what each date holds, and in how many files."""
+    raw, loader = read_table(spark, data_dir, "birth_rows"), silver_rows.BatchLoader(spark, scratch_folder(spark))
+    for quarter in range(4):
+        loader.append(raw.where(F.floor(F.hour("received_at") / 6) == quarter), quarter)
+    files = loader.compact(file_bytes)
+    contents = loader.silver.read().groupBy("ingest_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(CERTIFICATE).alias("certificates"),
+        sum(F.count(name) for name in (*TEXT_COLUMNS, *MEASURES)).alias("filled_cells"),
+    )
+    return contents.join(files, "ingest_date")
+
+
 def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill silver; the rows and columns of every published date, from the commit log and without a scan."""
     silver_path = scratch_folder(spark)

@@ -54,6 +54,10 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self._path.toString()} to {target._path.toString()}")
 
+    def remove(self) -> None:
+        """Remove this folder with all in it. Only for folders that the caller itself has made in this run."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -84,5 +88,5 @@ class TemporaryFolder(Location):
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

@@ -4,13 +4,15 @@
     <table>/_commits/                                          the units that each finished run replaced
 
 A *unit* is what a run replaces as a whole: an ingest date, one dataset's share of a date, one landed file.
-Readers take each unit from the last commit that lists it. Nothing is overwritten or deleted, so a stopped
-run leaves the table as it was, and runs on different units may overlap in time.
+Readers take each unit from the last commit that lists it. Nothing is overwritten, so a stopped run leaves the
+table as it was, and runs on different units may overlap in time.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 from storkline.storage.commits import COMMIT_ID, CommitLog, commit_number, id_after
 from storkline.storage.filesystem import Location
 
+FILE_BYTES = 128 << 20
 # Compaction rewrites a keyed table's first run only once the later ones hold this share of its rows.
 _REWRITE_SHARE = 0.25
 
@@ -35,6 +38,7 @@ class _Folder(NamedTuple):
     """A partition folder that holds current rows. Unless it is `all_current`, it also holds replaced ones."""
 
     commit_id: str
+    partition: Hashable
     path: str
     all_current: bool
 
@@ -56,6 +60,7 @@ class Table:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
+    _own_runs: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -97,6 +102,7 @@ class Table:
         commit_id = id_after(head)
         folder = self._run_folder(commit_id)
         rows.write.options(**self.options).save(folder, self.file_format, partitionBy=self.partition_by)
+        self._own_runs.append(folder)
         return Written(commit_id, self._read_run(commit_id, rows.schema))
 
     def commit(
@@ -165,21 +171,26 @@ class Table:
             rows = rows.join(later, key, "left_anti").unionByName(latest)
         return rows.to(schema.toNullable())
 
-    def compact(self) -> None:
-        """Gather the partitions that lie scattered over several commits, and fold all logs into one.
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Leave each partition at most one file per started `file_bytes`, and fold all logs into one.
 
+        Only partitions with more files than that, or with replaced rows among their current ones, are rewritten.
         This keeps reads fast for a table that commits often. Run it while nothing else writes to the table.
         """
         if not self.unit:
             self._fold_runs()
             return
-        log = self.log()
-        commits = log.groupBy(self.partition_by).agg(F.count_distinct(COMMIT_ID).alias("commits"))
-        scattered = partition_values(commits.where("commits > 1"), self.partition_by)
-        written = self.write(self.read(scattered))
-        home = F.when(F.col(self.partition_by).isin(scattered), written.commit_id).otherwise(F.col(COMMIT_ID))
-        details = self._details(written, self.notes())
-        self.commits.append(written.commit_id, log.withColumn(COMMIT_ID, home), self.unit, details, whole=True)
+        head, files = self.commits.marker(), self._files_wanted(file_bytes)
+        if not files and head["read_from"] == head["id"]:
+            return
+        written = self.write(_dealt_into(self.read(files), self.partition_by, files), clustered=True)
+        home = F.when(F.col(self.partition_by).isin(list(files)), written.commit_id).otherwise(F.col(COMMIT_ID))
+        details = self._details(written, head["notes"]) | {"file_bytes": file_bytes}
+        self.commits.append(written.commit_id, self.log().withColumn(COMMIT_ID, home), self.unit, details, whole=True)
+
+    def stored_files(self) -> DataFrame:
+        """The number of data `files` and their `bytes` in each partition, superseded ones included."""
+        return self._file_totals([self.path])
 
     def unused_folders(self) -> list[str]:
         """Data folders that new readers no longer need, for a retention policy to remove.
@@ -187,12 +198,45 @@ class Table:
         These are replaced partitions and the leavings of stopped runs. A run in progress looks like a
         stopped one, so ask while nothing writes to the table.
         """
-        runs = self._subfolders(self.path, COMMIT_ID)
+        return self._unused_in(self._subfolders(self.path, COMMIT_ID))
+
+    def free_own_folders(self) -> None:
+        """Remove those unused folders that this very object wrote. What others wrote is never touched.
+
+        Call it while nothing writes to the table, and no reader that began before the last commit is running.
+        """
+        for folder in self._unused_in(self._own_runs):
+            Location(self.spark, folder).remove()
+
+    def _unused_in(self, runs: list[str]) -> list[str]:
         if not self.unit:
             return sorted(set(runs) - set(map(self._run_folder, self.commits.marker()["runs"])))
         live = {folder.path for folder in self._live_folders(None)}
         return [path for run in runs for path in self._subfolders(run, self.partition_by) if path not in live]
 
+    def _file_totals(self, folders: list[str]) -> DataFrame:
+        """Taken from the listing alone; no file is opened."""
+        kind = self._schema(self.commits.last_id())[self.partition_by].dataType
+        partition = F.regexp_extract("path", "=([^/=]+)/[^/]+$", 1).cast(kind).alias(self.partition_by)
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def _files_wanted(self, file_bytes: int) -> dict[Hashable, int]:
+        """The partitions to rewrite, each with the number of files that it should get.
+
+        Rows shrink when they are gathered, so what one compaction wrote is not held to its new size by the next.
+        """
+        folders = self._live_folders(None)
+        markers = {commit_id: self.commits.marker(commit_id) for commit_id in {folder.commit_id for folder in folders}}
+        mixed = {folder.partition for folder in folders if not folder.all_current}
+        loose = {folder.partition for folder in folders if markers[folder.commit_id].get("file_bytes", 0) < file_bytes}
+        paths = [folder.path for folder in folders if folder.partition in mixed or folder.partition in loose]
+        return {
+            partition: ceil(size / file_bytes)
+            for partition, files, size in (self._file_totals(paths).collect() if paths else [])
+            if partition in mixed or files > ceil(size / file_bytes)
+        }
+
     def _fold_runs(self) -> None:
         head = self.commits.marker()
         first, *later = head["runs"]
@@ -214,7 +258,7 @@ class Table:
             .where("live")
         )
         return [
-            _Folder(commit_id, f"{self._run_folder(commit_id)}/{self.partition_by}={value}", all_current)
+            _Folder(commit_id, value, f"{self._run_folder(commit_id)}/{self.partition_by}={value}", all_current)
             for commit_id, value, all_current, _ in sorted(folders.collect())
         ]
 
@@ -261,6 +305,18 @@ class Table:
         return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(f"{column}=")]
 
 
+def _dealt_into(rows: DataFrame, column: str, files: dict[Hashable, int]) -> DataFrame:
+    """Give each partition as many tasks as it should get files. The broadcast plan has one row per partition."""
+    if not files:
+        return rows
+    schema = StructType([rows.schema[column]]).add("_files", "integer").add("_first", "integer")
+    plan = list(zip(files, files.values(), accumulate(files.values(), initial=0)))
+    hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
+    task = F.col("_first") + F.pmod(F.hash(*hashable), "_files")
+    planned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan, schema)), column)
+    return planned.repartitionById(sum(files.values()), task).select(*rows.columns)
+
+
 def partition_values(rows: DataFrame, column: str = "ingest_date") -> list:
     """The sorted values of a partition column. The calendar bounds their number, not the data."""
     return sorted(value for (value,) in rows.select(column).distinct().dropna().collect())
