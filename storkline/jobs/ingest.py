@@ -42,6 +42,21 @@ def _publish(blocks: DataFrame, silver_path: str, contract: Contract) -> DataFra
     return checked.verdicts
 
 
+def _report(requested: DataFrame, manifest: DataFrame, verdicts: DataFrame, published: DataFrame) -> DataFrame:
+    """What the three logs say of each requested dataset and date. Stacked, they need one shuffle and no join."""
+    facts = requested.withColumn("is_requested", F.lit(True))
+    for log, names in ((manifest, ["file_name"]), (verdicts, ["verdict"]), (published, ["row_count", "column_count"])):
+        facts = facts.unionByName(log.select(*_PARTITION, *names), allowMissingColumns=True)
+    report = facts.groupBy(*_PARTITION).agg(
+        F.bool_or("is_requested").alias("is_requested"),
+        F.count("file_name").alias("raw_files"),
+        F.coalesce(F.max("verdict"), F.lit("missing_raw")).alias("status"),
+        F.max("row_count").alias("row_count"),
+        F.max("column_count").alias("column_count"),
+    )
+    return report.where("is_requested").drop("is_requested")
+
+
 def ingest(
     requests: DataFrame,
     sources: DataFrame,
@@ -64,16 +79,7 @@ def ingest(
     files = requested_files(requested, raw_path)
     named = with_digest(files.where(F.col("file_name") == source_name).select(*_PARTITION, "content"))
     verdicts = _publish(read_workbooks(named, sheet_name, only=requested), silver_path, contract)
-
-    raw_files = manifest.groupBy(*_PARTITION).agg(F.count("*").alias("raw_files"))
-    statuses = verdicts.select(*_PARTITION, F.col("verdict").alias("status"))
-    published = published_files(_silver(spark, silver_path)).select(*_PARTITION, "row_count", "column_count")
-    return (
-        requested.join(raw_files, _PARTITION, "left")
-        .join(statuses, _PARTITION, "left")
-        .join(published, _PARTITION, "left")
-        .fillna({"raw_files": 0, "status": "missing_raw"})
-    )
+    return _report(requested, manifest, verdicts, published_files(_silver(spark, silver_path)))
 
 
 def publish_landed(
