@@ -20,7 +20,7 @@ from storkline.llm.batches import MEMO_SLICE_BYTES, from_bytes, numbered, slices
 from storkline.llm.corpus import document_id, whole_row, whole_text
 from storkline.llm.ranks import with_rank
 from storkline.llm.tokenizing import shared_encoder
-from storkline.operators.skew import spread
+from storkline.operators.skew import join_summary, spread
 from storkline.storage.scratch import stage
 
 SEQUENCE_TOKENS = 2048
@@ -101,33 +101,40 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Set `sequence_id` (dense from 0) and `offset` (gapless from 0) for pieces with `doc_id`, `start` and `length`.
-
-    Other columns are carried along. Pieces of one length are dealt out in the order of a hash, which mixes the
-    corpus. Equal rows each get a place, and a length outside 1 to `capacity` is refused. The broadcast plan has
-    at most 2 × capacity patterns of at most √(2 × capacity) distinct lengths.
-    """
-    spark, rank = pieces.sparkSession, F.col("rank")
-    turn = F.xxhash64("doc_id", "start").alias("turn")
-    rows = stage(pieces.select(whole_row(), F.col("length").cast("bigint"), turn))
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(fitting).count().collect())
+def _places(lengths: DataFrame, capacity: int) -> DataFrame:
+    """The `sequence_id` and `offset` of each `piece`, from its `length` and its `turn` among those of that length."""
+    fitting, rank = F.when(F.col("length").between(1, capacity), F.col("length")), F.col("rank")
+    histogram = dict(lengths.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = spark.createDataFrame(_slots(shortest_pack_first(histogram, capacity)))
-
-    sequence_id = F.expr("first_sequence + (rank - first_rank) div repeats")
-    offset = F.expr("first_offset + (rank - first_rank) % repeats * length")
+    slots = lengths.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, capacity)))
     return (
-        with_rank(rows, ["turn"], by="length")
+        with_rank(lengths, ["turn"], by="length")
         .join(F.broadcast(slots), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
-        .select(F.col("row").withField("sequence_id", sequence_id).withField("offset", offset).alias("row"))
-        .select("row.*")
+        .selectExpr(
+            "piece",
+            "first_sequence + (rank - first_rank) div repeats AS sequence_id",
+            "first_offset + (rank - first_rank) % repeats * length AS offset",
+        )
     )
 
 
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Set `sequence_id` (dense from 0) and `offset` (gapless from 0) for pieces with `doc_id`, `start` and `length`.
+
+    Other columns, such as the ids, are carried along. They take no part in the ranking: they are written once and
+    shuffled at most once. Pieces of one length are dealt out in the order of a hash, which mixes the corpus. Equal
+    rows each get a place, and a length outside 1 to `capacity` is refused. The broadcast plan has at most
+    2 × capacity patterns of at most √(2 × capacity) distinct lengths.
+    """
+    piece, turn = F.monotonically_increasing_id().alias("piece"), F.xxhash64("doc_id", "start").alias("turn")
+    rows = stage(pieces.select(whole_row(), piece, F.col("length").cast("bigint"), turn))
+    placed = join_summary(rows.select("piece", "row"), _places(rows.drop("row"), capacity), "piece", "inner")
+    with_place = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return placed.select(with_place.alias("row")).select("row.*")
+
+
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens` without padding, the pieces' `offsets`, and `ids`.
 
