@@ -5,13 +5,16 @@ of `documents`, with any further columns unchanged. No rows in gives no rows out
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storkline.llm.corpus import read_corpus
 from storkline.llm.exact_dedup import drop_exact_duplicates
+from storkline.llm.packing import assemble_sequences, pack_pieces
 from storkline.llm.quality_rules import drop_low_quality, fit_quality_trees
-from storkline.llm.queries import packing_layout, weighted_mix
+from storkline.llm.queries import token_pieces, weighted_mix
 from storkline.llm.simhash import drop_near_duplicates
-from storkline.storage.scratch import stage
+from storkline.storage.scratch import scratch_folder, scratch_scope
+from storkline.storage.table import Table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence. A null or empty text is its end id alone."""
-    return packing_layout(docs)
+    """Every piece of every row, repeats included, with its `ids`, their checksum and its place in a sequence.
+
+    A null or empty text is its end id alone.
+    """
+    packed = pack_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -48,9 +55,35 @@ STAGES = [
 ]
 
 
+def _result_of(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    """What the last of these stages returns. Its input and working tables are freed once that is written."""
+    if not stages:
+        return read_corpus(spark, sf_dir)
+    *earlier, (name, apply_stage) = stages
+    path = f"{scratch_folder(spark)}/{name}"
+    with scratch_scope():
+        apply_stage(spark, _result_of(spark, earlier, sf_dir), sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = read_corpus(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's `documents`, and return the packed pieces.
+
+    Each result is written to the shared folder and read again. No more than two of them are held at a time.
+    """
+    return _result_of(spark, STAGES, sf_dir)
+
+
+def build_sequences(spark: SparkSession, data_dir: str, output_dir: str, pad_id: int = 0) -> DataFrame:
+    """Apply all stages and return the padded training sequences. A stopped build is simply started again.
+
+    Each stage's result, and last `sequences`, is committed as a table of that name below `output_dir`. A table that
+    is committed already is not built again, so take a new `output_dir` whenever the corpus has changed.
+    """
+    rows = read_corpus(spark, data_dir)
+    for name, apply_stage in STAGES:
+        table = Table(spark, f"{output_dir}/{name}")
+        with scratch_scope():
+            rows = table.read() if table.exists() else table.publish(apply_stage(spark, rows, data_dir))
+    sequences = Table(spark, f"{output_dir}/sequences")
+    return sequences.read() if sequences.exists() else sequences.publish(assemble_sequences(rows, pad_id))

@@ -126,12 +126,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids, in pieces that fit a sequence of 2,048."""
+    return cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing layout of all documents."""
-    return packing_layout(read_corpus(spark, data_dir))
+    """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = token_pieces(read_corpus(spark, data_dir))
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

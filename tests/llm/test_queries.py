@@ -14,8 +14,9 @@ import corpus_pipeline
 from storkline.llm import queries
 from storkline.llm.tokenizing import tokenizer_file
 from storkline.storage.scratch import stage
+from storkline.storage.table import Table
 from tests.llm.support import ascii_lower, corpus, odd_rows, passed_through
-from tests.support import assert_rows, table_rows
+from tests.support import Stopped, assert_rows, table_rows
 
 
 def outcomes(sample_dir, label, verdicts):
@@ -97,3 +98,29 @@ def test_the_pipeline_takes_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_pipeline_returns_every_id_and_holds_on_to_nothing_else(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("storkline.storage.scratch._shared_folder", lambda _: str(tmp_path))
+    pieces = corpus_pipeline.run(spark, sample_dir).collect()
+    assert [path.name for path in tmp_path.glob("*/*")] == ["packing"]
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    rows = table_rows(sample_dir, "documents")
+    ids = {row["doc_id"]: tokenizer.encode(row["text"] or "", add_special_tokens=False).ids + [1] for row in rows}
+    for piece in pieces:
+        assert np.frombuffer(piece.ids, "<u4").tolist() == ids[piece.doc_id][piece.start :][: piece.length]
+        assert zlib.crc32(piece.ids) == piece.ids_crc32
+    assert sum(piece.length for piece in pieces) == sum(len(ids[piece.doc_id]) for piece in pieces if not piece.start)
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path, stop_before_commit):
+    stop_before_commit(tmp_path / "source_mixing")
+    with pytest.raises(Stopped):
+        corpus_pipeline.build_sequences(spark, sample_dir, str(tmp_path))
+    sequences = corpus_pipeline.build_sequences(spark, sample_dir, str(tmp_path)).collect()
+
+    attempts = Counter(path.parent.name for path in tmp_path.glob("*/commit_id=*"))
+    assert attempts == dict.fromkeys([*dict(corpus_pipeline.STAGES), "sequences"], 1) | {"source_mixing": 2}
+    pieces = Table.open(spark, f"{tmp_path}/packing").read().collect()
+    assert sum(row.n_tokens for row in sequences) == sum(piece.length for piece in pieces) > 0
