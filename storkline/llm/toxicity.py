@@ -2,7 +2,8 @@
 
 Every word is matched with its nearest term. A match weighs what the labels say about that term at that edit
 distance, so a term with many innocent neighbours counts only when spelt right. The words around a match then
-scale it: quoting or reporting a term counts for little, and aiming it at the reader for more.
+scale it: quoting or reporting a term counts for little, and aiming it at the reader for more. The labels also
+decide how far a lone match is trusted, which in a long text may be chance.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -47,14 +48,14 @@ _EDGE_MARKS = _OPENING_MARKS + _CLOSING_MARKS + "#*$%&@^_`~-–—…¡¿"
 _OPENS, _CLOSES, _REPORTS, _ADDRESSES = 1, 2, 4, 8
 
 # A word is a term if its spread over the labels is e^10 times likelier for a word that stands in toxic text
-# nine times out of ten than for an ordinary word.
-_TERM_PURITY, _MIN_LOG_LIKELIHOOD = 0.9, 10.0
+# nine times out of ten than for an ordinary word. For a respelling or inflection of such a term, e^3 is enough.
+_TERM_PURITY, _MIN_LOG_LIKELIHOOD, _MIN_VARIANT_LOG_LIKELIHOOD = 0.9, 10.0, 3.0
 # How often abuse is assumed to be misspelt by one and two edits, beyond what the labels show.
 _MISSPELT_SHARES = (0.0, 0.1, 0.05)
 # A given term counts as if it had been seen in this share of the toxic documents, and at least this often.
 _SEED_SHARE, _SEED_DOCUMENTS = 0.05, 200
-# Before any labels: the intercept, and the factors of log(1 + evidence) and log(1 + words).
-_PRIOR_COEFFICIENTS = (-3.0, 2.0, 0.0)
+# Before any labels: the intercept, and the factors of the logarithms of evidence, corroboration and words.
+_PRIOR_COEFFICIENTS = (-3.0, 2.0, 0.0, 0.0)
 
 
 class Context(NamedTuple):
@@ -148,21 +149,24 @@ def _matches(texts: pa.Array, reader: Callable[[], WordMemo], context: Context)
 def _evidence(match: Callable[[pa.Array], _Matches], weights: np.ndarray) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         found, per_text = match(texts), partial(np.bincount, minlength=len(texts))
-        weighed = weights.ravel()[found.variants]
+        weighed, strongest = weights.ravel()[found.variants], np.zeros(len(texts))
+        evidence = per_text(found.owners, weighed * found.factors).astype(float)
+        np.maximum.at(strongest, found.owners, weighed * found.factors)
         return struct_array(
             n_words=found.word_counts,
             n_matches=per_text(found.owners[weighed > 0]),
             n_misspelt=per_text(found.owners[(weighed > 0) & (found.variants % (MAX_EDITS + 1) > 0)]),
             n_mentioned=per_text(found.owners[(weighed > 0) & (found.factors < 1)]),
-            evidence=per_text(found.owners, weighed * found.factors).astype(float),
+            evidence=evidence,
+            corroboration=evidence - strongest,
         )
 
-    columns = "n_words bigint, n_matches bigint, n_misspelt bigint, n_mentioned bigint, evidence double"
-    return of_text(weigh, columns, MEMO_SLICE_BYTES).alias("found")
+    counts = "n_words bigint, n_matches bigint, n_misspelt bigint, n_mentioned bigint"
+    return of_text(weigh, f"{counts}, evidence double, corroboration double", MEMO_SLICE_BYTES).alias("found")
 
 
 def _predictors() -> list[Column]:
-    return [F.lit(1.0), F.log1p("found.evidence"), F.log1p("found.n_words")]
+    return [F.lit(1.0), F.log1p("found.evidence"), F.log1p("found.corroboration"), F.log1p("found.n_words")]
 
 
 def _signatures(texts: pa.Array) -> pa.Array:
@@ -211,13 +215,17 @@ def _learn_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[
         return []
     per_toxic, per_clean = np.log([_TERM_PURITY / toxic_share, (1 - _TERM_PURITY) / (1 - toxic_share)]).tolist()
     log_likelihood = per_toxic * F.col("toxic") + per_clean * F.col("clean")
-    terms = (
+    candidates = (
         _documents_by_label(sample, bare_words, "string")
-        .where((log_likelihood >= _MIN_LOG_LIKELIHOOD) & F.length("item").between(1, MAX_TERM_LETTERS))
+        .where((log_likelihood >= _MIN_VARIANT_LOG_LIKELIHOOD) & F.length("item").between(1, MAX_TERM_LETTERS))
         .orderBy(log_likelihood.desc(), "item")
         .limit(max_terms)
+        .select("item", (log_likelihood >= _MIN_LOG_LIKELIHOOD).alias("is_sure"))
+        .collect()
     )
-    return [term for (term,) in terms.select("item").collect()]
+    words = pa.array([word for word, _ in candidates], pa.string())
+    nearest_sure, _ = LexiconTrie([word for word, is_sure in candidates if is_sure]).nearest(words)
+    return words.filter(nearest_sure >= 0).to_pylist()
 
 
 def _learn_weights(
@@ -274,8 +282,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every row by its text alone, without a shuffle.
 
     Returns `doc_id`, `score` (0 to 1), `n_words`, `n_matches`, how many of those are misspelt (`n_misspelt`) or
-    only quoted or reported (`n_mentioned`), and their summed `evidence`. A null or empty text has no evidence
-    and gets the score for that. Equal texts score the same.
+    only quoted or reported (`n_mentioned`), their summed `evidence`, and `corroboration`, which is that sum without
+    the strongest match. A null or empty text has no evidence and gets the score for that. Equal texts score the same.
     """
     reader = per_worker(documents.sparkSession, _word_reader, model.terms)
     found = _evidence(partial(_matches, reader=reader, context=model.context), model.weights)

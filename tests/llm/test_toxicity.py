@@ -61,6 +61,20 @@ def test_learnt_terms_are_caught_when_misspelt_but_not_when_quoted(spark):
     assert (scored[1].n_misspelt, scored[3].n_mentioned) == (2, 2)
 
 
+def test_a_rare_word_is_learnt_only_if_it_is_a_variant_of_a_term(spark):
+    insults = ["blockhead"] * 20 + ["blockheads giraffe"] * 2
+    rows = [(n, f"{prose(n)} {insult}") for n, insult in enumerate(insults + [""] * 300)]
+    labels = label_table(spark, "toxic", [(n, int(n < len(insults))) for n, _ in rows])
+    assert fit_toxicity(corpus(spark, rows), labels).terms == ["blockhead", "blockheads"]
+    assert fit_toxicity(corpus(spark, rows), labels, max_terms=1).terms == ["blockhead"]
+
+
+def test_only_further_matches_corroborate_the_strongest(spark):
+    model = fit_toxicity(corpus(spark, []), label_table(spark, "toxic", []), seed_terms=INSULTS)
+    none, one, two = sorted(score_toxicity(corpus(spark, enumerate([None, "dunce", "dunce nitwit"])), model).collect())
+    assert none.corroboration == one.corroboration == 0 < two.corroboration == one.evidence
+
+
 def test_seed_terms_work_without_labels_and_context_ends_with_its_text(spark):
     model = fit_toxicity(corpus(spark, []), label_table(spark, "toxic", []), seed_terms=["Dunce"])
     rows = [*odd_rows(), *[(1, 'he said "so'), (2, "dunce"), (3, 'then" you')] * 20]
