@@ -2,8 +2,12 @@
 
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last return rows
 of `documents`, with any further columns unchanged. No rows in gives no rows out.
+
+    spark-submit corpus_pipeline.py hdfs:///corpus hdfs:///corpus-build
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from storkline.llm.packing import assemble_sequences, pack_pieces
 from storkline.llm.quality_rules import drop_low_quality, fit_quality_trees
 from storkline.llm.queries import token_pieces, weighted_mix
 from storkline.llm.simhash import drop_near_duplicates
+from storkline.session import get_session
 from storkline.storage.scratch import scratch_folder, scratch_scope
 from storkline.storage.table import Table
 
@@ -87,3 +92,18 @@ def build_sequences(spark: SparkSession, data_dir: str, output_dir: str, pad_id:
             rows = table.read() if table.exists() else table.publish(apply_stage(spark, rows, data_dir))
     sequences = Table(spark, f"{output_dir}/sequences")
     return sequences.read() if sequences.exists() else sequences.publish(assemble_sequences(rows, pad_id))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Build the sequences, and print how many there are and how many tokens they hold."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="where each stage's table goes; name it again to resume a stopped build")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills up a sequence")
+    options = vars(parser.parse_args(arguments))
+    count, tokens = build_sequences(get_session(), **options).agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{count} sequences with {tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()
