@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from storkline.contract import OK, Contract
 from storkline.errors import ContractViolation, MissingInput
 from storkline.functions.dates import resolve_ingest_date
-from storkline.jobs.landing import land_file, land_resolved, read_raw_files, requested_files, resolve_requests
+from storkline.jobs.landing import (
+    land_file,
+    land_in_new_zone,
+    land_resolved,
+    read_raw_files,
+    requested_files,
+    resolve_requests,
+)
 from storkline.jobs.silver_files import (
     check_files,
     publish_files,
@@ -73,12 +80,16 @@ def ingest(
     """
     spark = requests.sparkSession
     resolved = stage(resolve_requests(requests, sources)).dropna(subset="ingest_date")
-    requested = resolved.select(*_PARTITION).distinct()
-    manifest = land_resolved(resolved, sources, raw_path)
+    requested = resolved.select(*_PARTITION)
+    if copies := land_in_new_zone(resolved, sources, raw_path):
+        # All that a first run lands was requested, so its bytes need not be joined with the requests again.
+        files, manifest, only = copies.files, copies.entries, None
+    else:
+        manifest, only = land_resolved(resolved, sources, raw_path), requested.distinct()
+        files = requested_files(only, raw_path)
 
-    files = requested_files(requested, raw_path)
     named = with_digest(files.where(F.col("file_name") == source_name).select(*_PARTITION, "content"))
-    verdicts = _publish(read_workbooks(named, sheet_name, only=requested), silver_path, contract)
+    verdicts = _publish(read_workbooks(named, sheet_name, only), silver_path, contract)
     return _report(requested, manifest, verdicts, published_files(_silver(spark, silver_path)))
 
 

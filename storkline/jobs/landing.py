@@ -8,6 +8,7 @@ as landed, for whichever dataset asks, until a packed file of the same name supe
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ _RAW_FILE = """
     file_name string, modified_at timestamp_ntz, content binary"""
 
 
+class Copies(NamedTuple):
+    """What one run landed: the `files` as stored, and their manifest `entries`."""
+
+    files: DataFrame
+    entries: DataFrame
+
+
 def raw_zone(spark: SparkSession, raw_path: str) -> Table:
     """The table of landed files. Each file is a unit of its own."""
     return Table(spark, raw_path, partition_by="ingest_date", split_by=["dataset_id", "file_name"])
@@ -127,21 +135,29 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> DataFrame:
-    """Write and commit the pending landings, and return their manifest entries.
+def _copy(pending: DataFrame, sources: DataFrame, zone: Table) -> Copies:
+    """Write and commit the pending landings.
 
     Sizes and digests are taken from the written copies. With nothing pending, nothing is written.
     """
     pending = stage(pending)
     landings, one_date = pending.agg(F.count("*"), F.min("ingest_date") == F.max("ingest_date")).first()
     if not landings:
-        return _described(_no_files(zone.spark))
+        return Copies(_no_files(zone.spark), _described(_no_files(zone.spark)))
     sources = sources.select("source_path", "modified_at", "content")
     if landings <= _FEW_LANDINGS:
         sources = sources.where(F.col("source_path").isin([row.source_path for row in pending.collect()]))
     join = join_bulky if landings > COPIES_PER_TASK else DataFrame.join
     written = zone.write(join(pending, sources, "source_path"), clustered=one_date)
-    return zone.commit(written, _described(written.rows))
+    return Copies(written.rows, zone.commit(written, _described(written.rows)))
+
+
+def land_in_new_zone(resolved: DataFrame, sources: DataFrame, raw_path: str) -> Copies | None:
+    """Land all that the resolved requests ask for, with nothing to look up. None if `raw_path` holds anything."""
+    zone = raw_zone(resolved.sparkSession, raw_path)
+    if zone.exists() or Location(zone.spark, raw_path).names():
+        return None
+    return _copy(pending_landings(resolved), sources, zone)
 
 
 def land_resolved(resolved: DataFrame, sources: DataFrame, raw_path: str, force: bool = False) -> DataFrame:
@@ -149,16 +165,16 @@ def land_resolved(resolved: DataFrame, sources: DataFrame, raw_path: str, force:
 
     Returns the manifest entries of the requested datasets and dates, with `is_new` true for those of this run.
     """
-    zone = raw_zone(resolved.sparkSession, raw_path)
-    if not zone.exists() and not Location(zone.spark, raw_path).names():
-        return _copy(pending_landings(resolved), sources, zone).withColumn("is_new", F.lit(True))
+    if copies := land_in_new_zone(resolved, sources, raw_path):
+        return copies.entries.withColumn("is_new", F.lit(True))
 
+    zone = raw_zone(resolved.sparkSession, raw_path)
     dates, requested = partition_values(resolved), resolved.select("dataset_id", "ingest_date").distinct()
     present = landed_files(zone, dates).select(*LANDING).join(requested, requested.columns, "left_semi")
     packed = manifest(zone, dates).join(present, LANDING, "left_semi")
     loose = _described(_loose_files(zone.spark, raw_path, dates)).join(requested, "ingest_date")
     held = stage(packed.unionByName(loose.join(present, LANDING, "left_anti"), allowMissingColumns=True))
-    new = _copy(pending_landings(resolved, None if force else held), sources, zone)
+    new = _copy(pending_landings(resolved, None if force else held), sources, zone).entries
     kept = held.join(new, LANDING, "left_anti").withColumn("is_new", F.lit(False))
     return kept.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
@@ -242,7 +258,7 @@ def resume_landing(requests: DataFrame, sources: DataFrame, entries: DataFrame,
     done = F.col("had_marker") & F.col("had_file")
     copies = _copy(pending_landings(resolved, landings.where(done)), sources, raw_zone(requests.sparkSession, raw_path))
     action = F.when(done, "skipped").when(F.col("sha256").isNotNull(), "landed").otherwise("missing_source")
-    return landings.join(copies, LANDING, "left").select(
+    return landings.join(copies.entries, LANDING, "left").select(
         *LANDING, "had_marker", "had_file", action.alias("action"), "source_path", "sha256"
     )
 
