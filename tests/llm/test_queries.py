@@ -8,6 +8,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -15,7 +16,7 @@ from storkline.llm import queries
 from storkline.llm.tokenizing import tokenizer_file
 from storkline.storage.scratch import stage
 from storkline.storage.table import Table
-from tests.llm.support import ascii_lower, corpus, odd_rows, passed_through
+from tests.llm.support import ascii_lower, corpus, odd_rows, passed_through, words_of
 from tests.support import Stopped, assert_rows, table_rows
 
 
@@ -94,6 +95,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == mixed
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_that_the_earlier_ones_would_drop(spark, sample_dir, name):
+    docs = corpus(spark, odd_rows()).withColumn("piece", F.create_map(F.lit("not"), F.lit("sortable")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    if name == "packing":
+        assert_rows(result.where("start = 0").select("doc_id"), [row[:1] for row in odd_rows()])
+        assert_rows(result.where("doc_tokens = 1").select("doc_id"), [(1000,), (1001,), (None,)])
+        return
+
+    kept = passed_through(result.drop("piece"))
+    wordless, repeats = [row[0] for row in kept if not words_of(row[1])], [row[0] for row in kept].count(1104)
+    if name == "source_mixing":
+        assert Counter(kept) == Counter(odd_rows())
+    else:
+        expected = {"quality_rules": ([], 3), "exact_dedup": ([1002], 1), "simhash_near_dedup": ([1000], 1)}
+        assert (wordless, repeats) == expected[name]
+
+
 def test_the_pipeline_takes_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
