@@ -12,7 +12,7 @@ from storkline.operators.versions import certified, last_versions
 from storkline.register import CERTIFICATE
 from storkline.storage.merge import merge
 from storkline.storage.scratch import stage
-from storkline.storage.table import Table, partition_values
+from storkline.storage.table import Table
 from storkline.streaming.running import start_batches
 
 
@@ -30,13 +30,14 @@ def start_upsert(raw: DataFrame, table_path: str, checkpoint_path: str, every: s
 def _unseen(births: DataFrame, seen: Table, batch_id: int) -> DataFrame:
     """The births that no other batch has brought.
 
-    Only the birth years of this batch are scanned, and only the rows of its own certificates leave the scan.
+    The scan skips other birth years than this batch's, and row groups outside its range of certificates.
     """
     if not seen.exists():
         return births
     births = stage(births)
-    same_years = seen.read(partition_values(births, "birth_year")).where(F.col("batch_id") != batch_id)
-    earlier = stage(same_years.join(births.select(CERTIFICATE).distinct(), CERTIFICATE, "left_semi"))
+    years, lowest, highest = births.agg(F.collect_set("birth_year"), F.min(CERTIFICATE), F.max(CERTIFICATE)).first()
+    nearby = seen.read(years).where(F.col(CERTIFICATE).between(lowest, highest) & (F.col("batch_id") != batch_id))
+    earlier = stage(nearby.join(births.select(CERTIFICATE).distinct(), CERTIFICATE, "left_semi"))
     return births.join(earlier, [births[name].eqNullSafe(earlier[name]) for name in births.columns], "left_anti")
 
 
