@@ -5,13 +5,15 @@ chance of its outcome (same value, both blank, different) between two rows of on
 two arbitrary rows. m is learnt from re-sent certificates and u from value frequencies.
 
 Two rows match if the odds pass the threshold, in however many fields they differ. Candidates are found without
-pairing rows up: they share a key made of the fields in which they agree.
+pairing rows up: they share a key made of the fields in which they agree. A row has up to hundreds of such keys, so
+they are made only where one of a few coarser blocks shows that another row could share them.
 
 Rows with two different certificates may also be twins, who share all that concerns the mother. Against that
 only the baby's own fields count, starting from how much commoner re-issues are than twins in the register.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +35,8 @@ FIELDS = (*BABY_FIELDS, "hospital_id", "birth_date", "place", "edad_madre", "eda
 _OUTCOMES = ("same", "both_blank", "different")
 # Weights this near are a fourth outcome, as a second weighing gives.
 _WEIGHT, _NEAR_GRAMS = "peso_gramos", 50
+# The block in which the rows of one mother meet. All others are bit masks over FIELDS.
+_BY_MOTHER = -1
 
 
 @dataclass(frozen=True)
@@ -181,23 +185,88 @@ def _ways_to_differ(weights: MatchWeights, min_odds: float) -> list[int]:
     return [0, *filter(is_possible, range(1, 1 << len(FIELDS)))]
 
 
-def _match_keys(records: DataFrame, weights: MatchWeights, min_odds: float) -> DataFrame:
-    """For each way of differing that still leaves a row enough evidence, the XOR of its other fields' digests."""
+def _fields_outside(mask: int) -> list[str]:
+    return [name for bit, name in enumerate(FIELDS) if not mask >> bit & 1]
+
+
+def _blocks(weights: MatchWeights, ways: list[int]) -> dict[int, list[int]]:
+    """A few wider masks, each with some `ways` that lie within it. Every way belongs to exactly one.
+
+    Rows that differ in one of a block's ways agree in all fields outside the block. A block is only so wide that
+    those fields still make a match as likely as not, so few rows share them by chance.
+    """
+    odds = [weights.prior + sum(map(weights.same.get, _fields_outside(mask))) for mask in range(1 << len(FIELDS))]
+    telling = sorted({*ways, *(mask for mask, left in enumerate(odds) if left >= 0)})
+    blocks = {}
+    while ways:
+        block = max(telling, key=lambda mask: (sum(way | mask == mask for way in ways), odds[mask]))
+        blocks[block] = [way for way in ways if way | block == block]
+        ways = [way for way in ways if way | block != block]
+    return blocks
+
+
+def _join_shuffled(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """An inner `join_summary` that broadcasts nothing. Spark takes exploded rows to be as few as before."""
+    return rows.join(stage(summary).hint("shuffle_hash"), key)
+
+
+def _is_partner_in(block: Column) -> Column:
+    """A row with a missing id is found by its mother if that is known, and in all other blocks if not."""
+    by_mother = block == _BY_MOTHER
+    return F.when(F.col("id_madre").isNull(), ~by_mother).otherwise(by_mother & F.col(CERTIFICATE).isNull())
+
+
+def _candidates(records: DataFrame, blocks: Iterable[int]) -> DataFrame:
+    """The records that meet another in some `blocks`, where at least one of those that meet can be a partner."""
+
+    def entry(block: int, key: Column) -> Column:
+        return F.struct(F.lit(block).alias("block"), key.alias("key"))
+
+    digests = [F.xxhash64(F.lit(name), name).alias(name) for name in FIELDS]
+    entries = [entry(block, F.xxhash64(F.lit(block), *_fields_outside(block))) for block in blocks]
+    mother = entry(_BY_MOTHER, F.when(F.col("id_madre").isNotNull(), F.xxhash64(F.lit(_BY_MOTHER), "id_madre")))
+    keyed = (
+        records.select("row_id", CERTIFICATE, "id_madre", *digests)
+        .select("row_id", CERTIFICATE, "id_madre", F.inline(F.array(mother, *entries)))
+        .where(F.col("key").isNotNull())
+    )
+    doubtful = keyed.where(F.col(CERTIFICATE).isNull() | F.col("id_madre").isNull())
+    firsts = doubtful.where(_is_partner_in(F.col("block"))).groupBy("key", "block").agg(F.min("row_id").alias("first"))
+    met = (
+        _join_shuffled(keyed.select("row_id", "key"), firsts, "key")
+        .where("row_id != first")
+        .select(F.explode(F.array("row_id", "first")).alias("row_id"), "block")
+        .groupBy("row_id")
+        .agg(F.collect_set("block").alias("blocks"))
+    )
+    return _join_shuffled(records, met, "row_id")
+
+
+def _match_keys(
+    candidates: DataFrame, blocks: dict[int, list[int]], weights: MatchWeights, min_odds: float
+) -> DataFrame:
+    """For each way in a row's blocks that still leaves it enough evidence, the XOR of its other fields' digests."""
     digests, odds = [], F.lit(weights.prior)
     for bit, name in enumerate(FIELDS):
         aside = F.getbit("aside", F.lit(bit)) == 1
         digests.append(F.when(aside, 0).otherwise(F.col(f"digest_{name}")))
         odds += F.when(aside, weights.mildest_difference(name)).otherwise(F.col(f"agreement_{name}"))
+    block, key = F.col("block"), reduce(lambda left, right: left.bitwiseXOR(right), digests)
+    ways = F.map_from_arrays(F.lit(list(blocks)), F.lit(list(blocks.values())))
     return (
-        records.select(
+        candidates.select(
             "row_id",
+            CERTIFICATE,
             "id_madre",
+            "blocks",
             *[F.xxhash64(F.lit(name), name).alias(f"digest_{name}") for name in FIELDS],
             *[weights.agreement(name, F.col(name)).alias(f"agreement_{name}") for name in FIELDS],
         )
-        .withColumn("aside", F.explode(F.lit(_ways_to_differ(weights, min_odds))))
+        .withColumn("block", F.explode("blocks"))
+        .withColumn("aside", F.explode(ways[block]))
         .where(odds >= min_odds)
-        .select("row_id", "id_madre", reduce(lambda left, right: left.bitwiseXOR(right), digests).alias("key"))
+        .withColumn("key", F.when(block == _BY_MOTHER, F.xxhash64(key, "id_madre")).otherwise(key))
+        .select("row_id", "key", _is_partner_in(block).alias("is_partner"))
     )
 
 
@@ -208,15 +277,15 @@ def probable_links(records: DataFrame, weights: MatchWeights, min_probability: f
     known looks for a partner with the same mother and for one with none, never for one with another.
     """
     min_odds = math.log(min_probability / (1 - min_probability))
-    doubtful = records.where(F.col(CERTIFICATE).isNull() | F.col("id_madre").isNull())
-    key, known = F.col("key"), F.col("id_madre").isNotNull()
-    own_key = F.when(known, F.xxhash64(key, "id_madre")).otherwise(key).alias("key")
-    sought_keys = F.when(known, F.array(own_key, key)).otherwise(F.array(key))
-    partners = _match_keys(doubtful, weights, min_odds).groupBy(own_key).agg(F.min("row_id").alias("partner"))
-    seekers = _match_keys(records, weights, min_odds).select("row_id", F.explode(sought_keys).alias("key"))
-    cells = records.select("row_id", F.struct(CERTIFICATE, *FIELDS))
+    ways = _ways_to_differ(weights, min_odds)
+    blocks = _blocks(weights, ways)
+    candidates = stage(_candidates(records, blocks))
+    keys = _match_keys(candidates, blocks | {_BY_MOTHER: ways}, weights, min_odds)
+    partners = keys.where("is_partner").groupBy("key").agg(F.min("row_id").alias("partner"))
+    # These cells take many times more room in memory than in the file whose size would decide on a broadcast.
+    cells = candidates.select("row_id", F.struct(CERTIFICATE, *FIELDS)).hint("merge")
     return (
-        join_summary(seekers, partners, "key", "inner")
+        _join_shuffled(keys, partners, "key")
         .where("row_id != partner")
         .select("row_id", "partner")
         .distinct()

@@ -7,8 +7,9 @@ import pytest
 
 from storkline.models.anomalies import score_extracts
 from storkline.models.linkage import link_births
-from storkline.models.match_weights import link_probable_births
+from storkline.models.match_weights import BABY_FIELDS, FIELDS, MatchWeights, link_probable_births, probable_links
 from storkline.sources.tables import read_table
+from storkline.storage.scratch import stage
 from tests import by_hand
 from tests.support import HEADERS, assert_rows, birth, frame, of_query, table_rows
 
@@ -84,6 +85,26 @@ def test_twins_stay_apart_while_reissues_and_rows_with_three_blank_fields_link(s
     assert linked[0] <= 5 and linked[1] >= 95 and linked[2] >= 90
 
 
+def test_every_way_to_differ_is_linked_and_no_keys_are_broadcast(spark):
+    same, blank, different = (dict.fromkeys(FIELDS, weight) for weight in (3.0, 0.0, -1.0))
+    weights = MatchWeights(-12.0, same, blank, different, near_weight=-1.0, two_certificates=20.0)
+    rows, expected = [], []
+    for mask in range(1 << len(FIELDS)):
+        differing = {name for bit, name in enumerate(FIELDS) if mask >> bit & 1}
+        for kind, mothers in enumerate([(0, 0), (0, None), (None, None), (0, 1)]):
+            one = 2 * (4 * mask + kind)
+            mother, other_mother = (None if number is None else one + number for number in mothers)
+            rows.append((one + 1, one, mother, *[100 * one for _ in FIELDS]))
+            rows.append((one, None, other_mother, *[100 * (one + (name in differing)) for name in FIELDS]))
+            if len(differing) <= 3 and len(differing.intersection(BABY_FIELDS)) < 2 and mothers != (0, 1):
+                expected.append((one + 1, one))
+    schema = ", ".join(f"{name} bigint" for name in ("row_id", "numero_certificado", "id_madre", *FIELDS))
+    links = probable_links(stage(spark.createDataFrame(rows, schema)), weights, 0.99)
+
+    assert_rows(links.select("row_id", "partner"), expected)
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_extracts_are_flagged_for_a_small_shift_only_where_their_hospital_is_steady(spark):
     def cells(extract_id, number):
         usual = 0.3 if extract_id < 10 else 0.1 + 0.04 * (extract_id - 10)
