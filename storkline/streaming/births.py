@@ -15,6 +15,8 @@ from storkline.storage.scratch import stage
 from storkline.storage.table import Table
 from storkline.streaming.running import start_batches
 
+_BIRTHS_PER_TASK = 500_000
+
 
 def start_upsert(raw: DataFrame, table_path: str, checkpoint_path: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of every certificate's latest version. Version order decides, so replays do no harm."""
@@ -28,13 +30,12 @@ def start_upsert(raw: DataFrame, table_path: str, checkpoint_path: str, every: s
 
 
 def _unseen(births: DataFrame, seen: Table, batch_id: int) -> DataFrame:
-    """The births that no other batch has brought.
+    """The births that no other batch has brought. `births` should be cheap to read again.
 
     The scan skips other birth years than this batch's, and row groups outside its range of certificates.
     """
     if not seen.exists():
         return births
-    births = stage(births)
     years, lowest, highest = births.agg(F.collect_set("birth_year"), F.min(CERTIFICATE), F.max(CERTIFICATE)).first()
     nearby = seen.read(years).where(F.col(CERTIFICATE).between(lowest, highest) & (F.col("batch_id") != batch_id))
     earlier = stage(nearby.join(births.select(CERTIFICATE).distinct(), CERTIFICATE, "left_semi"))
@@ -51,7 +52,8 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Keep a table of distinct certificates per hospital department and birth date, with 7-day totals.
 
-    The certificates counted so far are appended to `<table>/_seen`, so each batch adds only what is new.
+    The certificates counted so far are appended to `<table>/_seen`, so each batch adds only what is new. They are
+    written in ranges of bounded size, as a few birth years would each be sorted by one task.
     """
     counts = Table(raw.sparkSession, table_path)
     seen = Table(raw.sparkSession, f"{table_path}/_seen", "birth_year", ["batch_id"])
@@ -63,8 +65,10 @@ def start_daily_counts(
         if counts.notes().get("batch_id") == batch_id:
             return
         located = batch.dropna(subset="birth_date").join(departments, "hospital_id", "left")
-        births = located.select(CERTIFICATE, *day, F.year("birth_date").alias("birth_year")).distinct()
-        new = seen.publish(_unseen(births, seen, batch_id).withColumn("batch_id", F.lit(batch_id)))
+        births = stage(located.select(CERTIFICATE, *day, F.year("birth_date").alias("birth_year")).distinct())
+        tasks = births.count() // _BIRTHS_PER_TASK + 1
+        unseen = _unseen(births, seen, batch_id).repartitionByRange(tasks, "birth_year", CERTIFICATE, *day)
+        new = seen.publish(unseen.withColumn("batch_id", F.lit(batch_id)), clustered=True)
         tallies = new.select(*day, F.lit(1).alias("births"))
         if counts.exists():
             tallies = tallies.union(counts.read().select(*day, "births"))

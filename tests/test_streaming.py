@@ -1,5 +1,6 @@
 """Streams end in the same tables when their input comes in parts and they are killed in between."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from storkline.storage.table import Table
 from storkline.streaming import births, landing, monitors, running, silver
 from storkline.streaming.running import drain
 from tests import by_hand
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, birth, sql_rows, write_tables
 
 
 class Feed:
@@ -125,6 +126,19 @@ def test_daily_counts(feed):
     assert_rows(feed.output(), feed.expected("stream_daily_births"))
 
 
+def test_daily_counts_share_one_birth_year_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(births, "_BIRTHS_PER_TASK", 100, raising=False)
+    rows = [birth(n, numero_certificado=n % 1000, fecha_nacimiento="2023-12-01") for n in range(1500)]
+    data_dir, out = write_tables(tmp_path, birth_rows=rows), tmp_path / "out"
+    places = [read_table(spark, data_dir, name) for name in ("hospitals", "municipalities")]
+    stream = stream_table(spark, data_dir, "birth_rows")
+    drain(births.start_daily_counts(stream, *places, str(out), str(tmp_path / "checkpoint")))
+
+    assert_rows(Table.open(spark, str(out)).read(), [(None, date(2023, 12, 1), 1000, 1000)])
+    written = [pq.read_metadata(file).num_rows for file in out.glob("_seen/*/birth_year=2023/*.parquet")]
+    assert sum(written) == 1000 and max(written) <= 150
+
+
 def test_extract_completion(spark, feed):
     inputs = feed.stream("extracts"), feed.stream("birth_rows")
     for step in (feed.run, feed.replay):
