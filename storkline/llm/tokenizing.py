@@ -1,19 +1,22 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from storkline.llm.batches import WordMemo, from_bytes, per_worker, utf8_bytes
 
 _WORDS_PER_CALL = 512
 # Text on which tokens that reach across white space, or that mark the start of a text, would show.
 _PROBE = "It's one  of the Café's\n\nbest, in the end.\n\n  x = 12 345;\n\n\tDone!\n\nIt is   ΟΔΟΣ . .\nend "
+# Latin, Greek and Cyrillic letters. Unicode normalization composes none of them with a neighbour.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,19 +27,80 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, at_stops: bool) -> np.ndarray:
     """Cut between texts, and before every space or line feed that surely follows a visible character.
 
     White space beyond ASCII has the UTF-8 lead byte C2, E1, E2 or E3. A cut that is left out costs only time.
+    With `at_stops`, also cut between an ASCII letter and a full stop or comma.
     """
     gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
     before = [data[np.maximum(gaps - back, 0)] for back in (1, 2, 3)]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[gaps] = (before[0] > 0x20) & (before[1] != 0xC2) & ((before[2] < 0xE1) | (before[2] > 0xE3))
+    if at_stops:
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        lowered = data[np.maximum(stops - 1, 0)] | 0x20
+        cuts[stops] = (lowered >= ord("a")) & (lowered <= ord("z"))
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 
 
+def _portions(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
+
+def _id_lists(ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint32), *ids]))
+
+
+class _PlainWords:
+    """Hands words that are all letters, after at most one space or line feed, straight to a tokenizer's model.
+
+    Normalizing and splitting a word cost more than the model does, and mostly just respell it letter by letter.
+    That spelling is asked of the tokenizer once. The shortcut `applies` only where the tokenizer keeps letters
+    together, splits them from a full stop or comma, and has no added token that either could hide.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        letters = {letter: found[0] for letter in _LETTERS if len(found := self._pieces(letter)) == 1}
+        leads = {lead: found[0][:-1] for lead in " \n" if len(found := self._pieces(f"{lead}a")) == 1}
+        self._spelling = str.maketrans(letters | leads)
+        self.pattern = f"^(?:{'|'.join(leads)})?[{''.join(letters)}]+$"
+
+        alphabet = "".join(letters)
+        words = [alphabet + alphabet[::-1], *(f"{letter}a{letter * 3}" for letter in letters)]
+        respelt = [lead + word for lead in ("", *leads) for word in words]
+        ends = [stop + rest for stop in ".," for rest in ("", "a", "1", ".", "'s")]
+        self.applies = (
+            bool(letters)
+            and all(self._pieces(word) == [word.translate(self._spelling)] for word in respelt)
+            and all(self._pieces(f"a{end}") == self._pieces("a") + self._pieces(end) for end in ends)
+            and not any(map(self._could_hide, tokenizer.get_added_tokens_decoder().values()))
+        )
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words that match `pattern`."""
+        tokenize, ids, counts = self._tokenizer.model.tokenize, [], []
+        for some in _portions(words):
+            found = [tokenize(word.translate(self._spelling)) for word in some]
+            ids.append(np.array([token.id for tokens in found for token in tokens], np.uint32))
+            counts.append(np.fromiter(map(len, found), np.int64))
+        return _id_lists(ids, counts)
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    @staticmethod
+    def _could_hide(token: AddedToken) -> bool:
+        signs = {character for character in token.content if not (character.isalpha() or character.isspace())}
+        return token.normalized or not signs or not signs.isdisjoint(".,")
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
 
@@ -48,7 +112,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each)
+        self._plain = _PlainWords(self._tokenizer)
+        self._memo = WordMemo(self._encode_by_kind if self._plain.applies else self._encode_each)
         probe = pa.array([_PROBE])
         self.by_words = np.array_equal(self._encode_words(probe)[0], self._encode_texts(probe)[0])
 
@@ -63,18 +128,22 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = utf8_bytes(texts)
-        bounds = _word_bounds(data, text_bounds)
+        bounds = _word_bounds(data, text_bounds, self._plain.applies)
         ids = self._memo(from_bytes(data, bounds))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
 
+    def _encode_by_kind(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, self._plain.pattern).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._plain.encode(words.filter(plain)), self._encode_each(words.filter(~plain))])
+        return ids.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.uint32)], [[0]]
-        for start in range(0, len(pieces), _WORDS_PER_CALL):
-            some = pieces[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        ids, counts = [], []
+        for some in _portions(pieces):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts), dtype=np.int32), np.concatenate(ids))
+        return _id_lists(ids, counts)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:

@@ -1,13 +1,14 @@
 import io
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, pre_tokenizers
 
 from storkline.llm import batches
 from storkline.llm.addressable_codes import Codes, chunk_widths, encode
@@ -44,6 +45,38 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoder.encode(pa.array(["a\nb c"]), 1)[0].tolist() == tokenizer.encode("a\nb c").ids + [1]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_of_letters_go_straight_to_the_model(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder, text = Encoder(tokenizer.to_str()), "Storks nest, storks nest. Cigüeña ΠΕΛΑΡΓΟΣ аист 42nd"
+    encoder._tokenizer = watched = Mock(wraps=tokenizer)
+    assert encoder.encode(pa.array([text]), 2)[0].tolist() == tokenizer.encode(text).ids + [2]
+    assert [word for call in watched.encode.call_args_list for word in call.args[0]] == [" 42nd"]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_and_sign_is_encoded_as_in_a_whole_text(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    texts = ["_ __ a_\n_b, A_Z._ _. it's_,x.'s end\n".replace("_", chr(code)) for code in range(0x600)]
+    ids, bounds = Encoder(tokenizer.to_str()).encode(pa.array(texts), 2)
+    expected = [tokenizer.encode(text).ids + [2] for text in texts]
+    assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
+
+
+@pytest.mark.parametrize(
+    ("added", "split_at"), [("tork", None), ("e.g", None), (None, r"\s|(?=[A-Z.,])"), (None, r"\s")]
+)
+def test_a_tokenizer_that_splits_letters_or_joins_them_with_stops_keeps_its_ids(added, split_at):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), "storks, e.g. whiteStork nest."
+    if added:
+        tokenizer.add_tokens([AddedToken(added, normalized=False)])
+    else:
+        tokenizer.normalizer, tokenizer.pre_tokenizer = None, pre_tokenizers.Split(Regex(split_at), "removed")
+    encoder = Encoder(tokenizer.to_str())
+    assert encoder.by_words
+    assert encoder.encode(pa.array([text]), 2)[0].tolist() == tokenizer.encode(text).ids + [2]
+
+
 @given(st.lists(st.one_of(st.integers(0, 9), st.integers(0, 2**32 - 1)), max_size=60), st.integers(1, 30), st.data())
 def test_codes_give_back_any_range(values, repeats, data):
     ids = np.array(values * repeats, np.uint32)
