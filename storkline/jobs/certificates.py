Shuffle the rows of certificate_history once, by certificate

Symptom: certificate_history wrote and read 366 MB of shuffle for 47 MB of input (2 million rows).
Evidence: Whole rows were shuffled by certificate and day (135 MB), then by certificate with extra copies of the ten compared columns (231 MB).
Fix: One shuffle by certificate serves all windows. A count over the certificate column finds hot certificates, and only those are first reduced to a row a day, so they cannot swamp a task. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 563 -> 524 s, shuffle 3.82 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.63 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 2258 -> 2160 s, shuffle 23.77 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.89 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 772 -> 151 MB; with hot keys, at 1 GB of input CPU 548 -> 559 s, shuffle 3.79 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.63 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storkline.operators.conform import rows_in_range
-from storkline.operators.skew import top_rows
+from storkline.operators.conform import conform, rows_in_range
+from storkline.operators.skew import may_be_hot, top_rows
 from storkline.operators.versions import certified
 from storkline.register import CERTIFICATE, REGISTER_COLUMNS, VERSION_ORDER
 from storkline.storage.merge import merge
@@ -66,13 +66,20 @@ def upsert_certificates(raw: DataFrame, table_path: str) -> Table:
     return table
 
 
+def _last_of_each_day(states: DataFrame) -> DataFrame:
+    return top_rows(states, [CERTIFICATE, "valid_from"], [F.desc("row_id")])
+
+
 def _chain_versions(states: DataFrame) -> DataFrame:
-    """Keep a certificate's last state of each day, and number and date those that differ from the day before."""
+    """Keep a certificate's last state of each day, and number and date those that differ from the day before.
+
+    One shuffle by certificate serves all the windows.
+    """
     in_order = Window.partitionBy(CERTIFICATE).orderBy("valid_from")
     content, opens = F.struct(*REGISTER_COLUMNS), F.col("opens_version")
     valid_to = F.min(F.when(opens, F.col("valid_from"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
     return (
-        top_rows(states, [CERTIFICATE, "valid_from"], [F.desc("row_id")])
+        _last_of_each_day(states.repartition(CERTIFICATE))
         .withColumn("opens_version", ~content.eqNullSafe(F.lag(content).over(in_order)))
         .select(
             CERTIFICATE,
@@ -91,9 +98,13 @@ def extend_history(raw: DataFrame, table_path: str) -> Table:
     """Close and add versions in the stored history for these rows. Read it with `versions`.
 
     The table also keeps unchanged repeats, because one opens a version when a correction arrives before it.
+    A certificate's rows meet in one task, so a hot one is first reduced to its last row of each day.
     """
     table = Table(raw.sparkSession, table_path, key=[CERTIFICATE])
-    merge(table, _certified_versions(raw).withColumnRenamed("ingest_date", "valid_from"), _chain_versions)
+    states = _certified_versions(raw).withColumnRenamed("ingest_date", "valid_from")
+    # Counting rows out of range too does no harm, and spares reading any column but the certificate.
+    hot = may_be_hot(certified(conform(raw)), CERTIFICATE)
+    merge(table, states.where(~hot).unionByName(_last_of_each_day(states.where(hot))), _chain_versions)
     return table
 
 

@@ -12,6 +12,7 @@ MAX_CUTS = 131_071
 COPIES_PER_TASK = 1000
 _MAX_TASKS = 20_000
 _SALTS = 256
+_BUCKETS = 4096
 
 
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -45,6 +46,18 @@ def top_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Colum
     return limited(rows, *key)
 
 
+def may_be_hot(rows: DataFrame, key: str) -> Column:
+    """A condition on `key` that holds for the hot keys of `rows`, and for the few that share a hash bucket with one.
+
+    Rows are counted in a fixed number of buckets, so that little is shuffled or collected. No other key has
+    more rows than the average bucket and SLICE_ROWS together.
+    """
+    bucket = F.pmod(F.xxhash64(key), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = sum(sizes.values()) / _BUCKETS + SLICE_ROWS
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join rows with a table that has one row per key, typically an aggregate of the same rows.
 

@@ -12,7 +12,7 @@ from storkline.sources.tables import read_table, table_path
 from storkline.storage.table import Table
 from tests import by_hand
 from tests.awkward import DATES
-from tests.support import Stopped, assert_rows, birth, files_under, frame, sql_rows
+from tests.support import DAY_1, DAY_2, DAY_3, Stopped, assert_rows, birth, files_under, frame, sql_rows
 
 
 @pytest.fixture
@@ -21,6 +21,28 @@ def dates(spark, awkward_dir):
     return lambda *numbers: rows.where(F.col("ingest_date").isin([DATES[number] for number in numbers]))
 
 
+@pytest.fixture
+def odd_rows(spark):
+    """Made-up rows with null keys and texts, copies, and row ids that are used again."""
+    cells = [
+        (1, 10, DAY_1, "F"),
+        (1, 10, DAY_1, "F"),
+        (2, 10, DAY_1, None),
+        (1, 10, DAY_2, None),
+        (3, 10, DAY_3, "M"),
+        (4, 21, DAY_1, "F"),
+        (4, 20, DAY_1, "M"),
+        (4, None, DAY_1, "F"),
+        (None, 30, DAY_3, "F"),
+        (None, 31, DAY_3, "F"),
+        (5, 40, None, "F"),
+        (5, 40, None, "F"),
+        (6, 40, DAY_2, "M"),
+    ]
+    rows = [birth(row_id, numero_certificado=number, ingest_date=day, sexo=sex) for row_id, number, day, sex in cells]
+    return frame(spark, "birth_rows", rows)
+
+
 def test_certificates_merge_in_any_order_and_survive_a_stop(dates, awkward_dir, tmp_path, stop_before_commit):
     table = upsert_certificates(dates(1, 3), str(tmp_path))
     committed = table.read().collect()
@@ -44,6 +66,24 @@ def test_the_history_grows_date_by_date(dates, awkward_dir, tmp_path):
     assert_rows(versions(history, as_of=DATES[1]).select("row_id"), then)
 
 
+def test_the_history_of_odd_rows_and_of_none(odd_rows, tmp_path):
+    assert versions(extend_history(odd_rows.limit(0), str(tmp_path))).isEmpty()
+    history = versions(extend_history(odd_rows, str(tmp_path)))
+    assert_rows(
+        history.select("numero_certificado", "version_no", "row_id", "valid_from", "valid_to", "sexo"),
+        [
+            (10, 1, 2, DAY_1, DAY_3, None),
+            (10, 2, 3, DAY_3, None, "M"),
+            (20, 1, 4, DAY_1, None, "M"),
+            (21, 1, 4, DAY_1, None, "F"),
+            (30, 1, None, DAY_3, None, "F"),
+            (31, 1, None, DAY_3, None, "F"),
+            (40, 1, 5, None, DAY_2, "F"),
+            (40, 2, 6, DAY_2, None, "M"),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "read", "query"),
     [(upsert_certificates, Table.read, "births_upsert"), (extend_history, versions, "certificate_history")],

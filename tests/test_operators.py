@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storkline.operators.components import connected_components
 from storkline.operators.fuzzy import near_pairs
-from storkline.operators.skew import join_bulky, top_rows, with_previous
+from storkline.operators.skew import SLICE_ROWS, join_bulky, may_be_hot, top_rows, with_previous
 from tests import by_hand
 from tests.support import assert_rows
 
@@ -34,6 +34,15 @@ def test_top_rows_are_the_first_of_each_key(skewed, count):
     assert_rows(top_rows(skewed, ["key"], ["day", "id"], count), expected)
 
 
+def test_a_hot_key_is_singled_out_with_few_others(spark):
+    even = spark.range(6 * SLICE_ROWS).withColumn("key", F.col("id"))
+    assert even.where(may_be_hot(even, "key")).isEmpty()
+
+    uneven = even.withColumn("key", F.when(F.col("id") % 5 == 0, -1).otherwise(F.col("id")))
+    keys = {row.key for row in uneven.where(may_be_hot(uneven, "key")).collect()}
+    assert -1 in keys and len(keys) < 50
+
+
 def test_the_copies_of_a_much_wanted_row_are_made_in_many_tasks(spark, skewed):
     bulky = spark.range(40).select(F.col("id").alias("key"), F.md5(F.col("id").cast("string")).alias("content"))
     joined = join_bulky(skewed, bulky, "key", copies_per_task=200)

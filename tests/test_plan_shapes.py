@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from storkline.plans import gold, quality, silver
+from storkline.operators.skew import SLICE_ROWS
+from storkline.plans import certificates, gold, quality, silver
 from storkline.storage.table import Table
+from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, birth, sql_rows, write_tables
 
 
 @pytest.fixture
@@ -18,6 +21,23 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan):
+    """The plans of all rows that are written to tables or scratch space during the test."""
+    plans = []
+
+    def recording(write):
+        def recorded(writer, *arguments, **options):
+            plans.append(plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return recorded
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 def test_cleaning_needs_no_shuffle_and_no_python(spark, awkward_dir, plan):
     assert not re.search("Exchange|Python", plan(silver.silver_conform(spark, awkward_dir)))
 
@@ -39,3 +59,18 @@ def test_a_table_that_only_grows_is_read_without_a_join_and_pruned_by_partition(
         table.publish(spark.range(3).select(F.col("id").alias("day"), F.lit(sender).alias("sender")))
     steps = plan(table.read().where("day = 1 AND sender = 'a'"))
     assert "Join" not in steps and re.search(r"PartitionFilters: \[[^]]*day.*PushedFilters: \[[^]]*sender", steps)
+
+
+def test_the_history_is_built_with_one_shuffle(spark, awkward_dir, written_plans):
+    certificates.certificate_history(spark, awkward_dir)
+    (steps,) = written_plans
+    assert steps.count("Exchange") == steps.count("FileScan") == 1
+
+
+def test_a_hot_certificate_is_reduced_before_its_history_meets_in_one_task(spark, tmp_path, written_plans):
+    days = [DAY_1, DAY_2, DAY_3] * SLICE_ROWS
+    resent = [birth(n, numero_certificado=0, ingest_date=day, edad_padre=str(n)) for n, day in enumerate(days)]
+    data_dir = write_tables(tmp_path, birth_rows=[*resent, *map(birth, range(-500, 0))])
+    assert_rows(certificates.certificate_history(spark, data_dir), sql_rows("certificate_history", data_dir))
+    (steps,) = written_plans
+    assert re.search("Exchange hashpartitioning.numero_certificado.*valid_from.*\n.*WindowGroupLimit.*Partial", steps)
