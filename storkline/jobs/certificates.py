Shuffle whole rows only once in births_upsert

Symptom: births_upsert wrote and read 316 MB of shuffle for 47 MB of input (2 million rows).
Evidence: Whole rows were shuffled by ingest date and row id just to drop copies (144 MB), stored, and shuffled again by certificate (162 MB). Each shuffle came after a sort of the whole split.
Fix: Copies are found from the ids alone, and only dates that have any are shuffled to drop them. Other rows go straight to their certificate's task; hot certificates are folded first, as in the history. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 700 -> 613 s, shuffle 3.38 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.84 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2677 -> 2502 s, shuffle 20.53 -> 10.47 GB, spill 6.77 -> 0.22 GB, read 6.39 -> 5.13 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 1040 -> 671 MB; with hot keys, at 1 GB of input CPU 675 -> 648 s, shuffle 3.35 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.84 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -4,6 +4,7 @@ Rows keep arriving for weeks after their ingest date. Both tables end the same h
 merges, ordered or repeated.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,36 @@ def _certified_versions(raw: DataFrame) -> DataFrame:
     return certified(rows_in_range(raw)).select(*VERSION_COLUMNS)
 
 
+def _with_hot_reduced(rows: DataFrame, raw: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`reduce` the rows of the certificates that are hot in `raw`, so that each certificate fits in one task.
+
+    Rows out of range are counted too, which does no harm and spares reading any column but the certificate.
+    """
+    hot = may_be_hot(certified(conform(raw)), CERTIFICATE)
+    return rows.where(~hot).unionByName(reduce(rows.where(hot)))
+
+
+def _row_ids(rows: DataFrame) -> DataFrame:
+    """Every ingest date and row id once, with its number of `copies`.
+
+    Nearly all ids differ, and they are far larger in memory than in a shuffle. So they get as many tasks as the
+    rows have splits, where adaptive execution would pack them into few.
+    """
+    ids = rows.select(*VERSION_ORDER)
+    tasks = max(ids.rdd.getNumPartitions(), 1)
+    return ids.repartition(tasks, *VERSION_ORDER).groupBy(*VERSION_ORDER).agg(F.count("*").alias("copies"))
+
+
+def _without_copies(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row for each of `ids`: of several, that with the lowest certificate.
+
+    Only the ingest dates on which some id has several `copies` are shuffled. The calendar bounds their number.
+    """
+    days = [day for (day,) in ids.where("copies > 1").select("ingest_date").distinct().collect()]
+    may_repeat = F.coalesce(F.col("ingest_date").isin(days), F.lit(True))
+    return rows.where(~may_repeat).unionByName(stage(top_rows(rows.where(may_repeat), VERSION_ORDER, [CERTIFICATE])))
+
+
 def _as_single_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"first_ingest_date": F.col("ingest_date"), "versions": F.lit(1)})
 
@@ -45,24 +76,27 @@ def upsert_certificates(raw: DataFrame, table_path: str) -> Table:
 
     `<table>/_applied` lists the rows that each merge brought, so that none is counted twice. A merge's list
     counts once the table has committed its number; that of a stopped merge is replaced by the next.
+    Like a scan of files, `raw` must give the same rows whenever it is read.
     """
     table = Table(raw.sparkSession, table_path, key=[CERTIFICATE])
     applied = Table(raw.sparkSession, f"{table_path}/_applied", "ingest_date", ["merge_no"])
     merge_no = table.notes().get("merges", 0) + 1
-    new = top_rows(_certified_versions(raw), VERSION_ORDER, [CERTIFICATE])
+    new = _certified_versions(raw)
     if merge_no > 1:
         seen = applied.read(partition_values(raw)).where(F.col("merge_no") < merge_no)
-        new = new.join(seen, list(VERSION_ORDER), "left_anti")
-    new = stage(new)
-    if merge_no > 1 and new.isEmpty():
-        return table
+        new = stage(new.join(seen, list(VERSION_ORDER), "left_anti"))
+        if new.isEmpty():
+            return table
+    ids = stage(_row_ids(new))
 
-    listed, units = new.select(*VERSION_ORDER, F.lit(merge_no).alias("merge_no")), None
+    listed, units = ids.select(*VERSION_ORDER, F.lit(merge_no).alias("merge_no")), None
     if applied.notes().get("merges") == merge_no:
         stopped = applied.log().where(F.col("merge_no") == merge_no)
         units = stage(listed.select(*applied.unit).union(stopped.select(*applied.unit)).distinct())
     applied.publish(listed, units, {"merges": merge_no})
-    merge(table, _as_single_versions(new), _fold_versions, {"merges": merge_no})
+    arrivals = _with_hot_reduced(_as_single_versions(_without_copies(new, ids)), raw, _fold_versions)
+    # Folding all certificates before the shuffle would sort every input split to drop few rows.
+    merge(table, arrivals, lambda rows: _fold_versions(rows.repartition(CERTIFICATE)), {"merges": merge_no})
     return table
 
 
@@ -98,13 +132,10 @@ def extend_history(raw: DataFrame, table_path: str) -> Table:
     """Close and add versions in the stored history for these rows. Read it with `versions`.
 
     The table also keeps unchanged repeats, because one opens a version when a correction arrives before it.
-    A certificate's rows meet in one task, so a hot one is first reduced to its last row of each day.
     """
     table = Table(raw.sparkSession, table_path, key=[CERTIFICATE])
     states = _certified_versions(raw).withColumnRenamed("ingest_date", "valid_from")
-    # Counting rows out of range too does no harm, and spares reading any column but the certificate.
-    hot = may_be_hot(certified(conform(raw)), CERTIFICATE)
-    merge(table, states.where(~hot).unionByName(_last_of_each_day(states.where(hot))), _chain_versions)
+    merge(table, _with_hot_reduced(states, raw, _last_of_each_day), _chain_versions)
     return table
 
 

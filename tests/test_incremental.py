@@ -1,6 +1,7 @@
 """Stored tables end the same however the ingest dates are batched, repeated or interrupted."""
 
 from collections import Counter
+from tempfile import mkdtemp
 
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +59,19 @@ def test_certificates_merge_in_any_order_and_survive_a_stop(dates, awkward_dir,
     assert files_under(tmp_path) == before
 
 
+def test_a_row_id_counts_once_a_day_and_for_its_lowest_certificate(odd_rows, tmp_path):
+    def merged(*batches):
+        path = mkdtemp(dir=tmp_path)
+        for batch in batches:
+            table = upsert_certificates(batch, path)
+        return table.read().select("numero_certificado", "row_id", "first_ingest_date", "versions", "sexo")
+
+    expected = [(10, 3, DAY_1, 4, "M"), (20, 4, DAY_1, 1, "M"), (30, None, DAY_3, 1, "F"), (40, 6, DAY_2, 2, "M")]
+    assert_rows(merged(odd_rows), expected)
+    assert_rows(merged(odd_rows.limit(0), odd_rows.where("row_id < 5"), odd_rows), expected)
+    assert_rows(merged(odd_rows.distinct()), expected)
+
+
 def test_the_history_grows_date_by_date(dates, awkward_dir, tmp_path):
     then = versions(extend_history(dates(0, 1), str(tmp_path))).where("is_current").select("row_id").collect()
     for batch in (dates(1, 2, 3, 4), dates(3)):

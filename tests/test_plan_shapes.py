@@ -67,10 +67,19 @@ def test_the_history_is_built_with_one_shuffle(spark, awkward_dir, written_plans
     assert steps.count("Exchange") == steps.count("FileScan") == 1
 
 
-def test_a_hot_certificate_is_reduced_before_its_history_meets_in_one_task(spark, tmp_path, written_plans):
+def test_an_upsert_without_copies_shuffles_whole_rows_once(spark, awkward_dir, written_plans):
+    certificates.births_upsert(spark, awkward_dir)
+    (steps,) = [steps for steps in written_plans if "sexo" in steps and "FileScan" in steps]
+    assert steps.count("Exchange") == 1 and "Sort" not in steps.partition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    ("name", "reduction"),
+    [("births_upsert", "SortAggregate.*partial_max"), ("certificate_history", "WindowGroupLimit.*Partial")],
+)
+def test_a_hot_certificate_is_reduced_before_it_meets_in_one_task(spark, tmp_path, written_plans, name, reduction):
     days = [DAY_1, DAY_2, DAY_3] * SLICE_ROWS
     resent = [birth(n, numero_certificado=0, ingest_date=day, edad_padre=str(n)) for n, day in enumerate(days)]
     data_dir = write_tables(tmp_path, birth_rows=[*resent, *map(birth, range(-500, 0))])
-    assert_rows(certificates.certificate_history(spark, data_dir), sql_rows("certificate_history", data_dir))
-    (steps,) = written_plans
-    assert re.search("Exchange hashpartitioning.numero_certificado.*valid_from.*\n.*WindowGroupLimit.*Partial", steps)
+    assert_rows(getattr(certificates, name)(spark, data_dir), sql_rows(name, data_dir))
+    assert re.search(f"Exchange hashpartitioning.numero_certificado.*\n.*{reduction}", written_plans[-1])
