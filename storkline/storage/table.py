@@ -322,7 +322,15 @@ def partition_values(rows: DataFrame, column: str = "ingest_date") -> list:
     return sorted(value for (value,) in rows.select(column).distinct().dropna().collect())
 
 
-def is_clustered(rows: DataFrame, column: str = "ingest_date") -> bool:
-    """Whether writing these rows where they lie gives few more files than there are tasks and partitions."""
-    files = rows.select(F.spark_partition_id().alias("task"), column).distinct()
+def task_shares(rows: DataFrame, column: str = "ingest_date") -> DataFrame:
+    """The `row_count` that each `task` holds of each partition."""
+    return rows.groupBy(F.spark_partition_id().alias("task"), column).agg(F.count("*").alias("row_count"))
+
+
+def is_clustered(rows: DataFrame, column: str = "ingest_date", shares: DataFrame | None = None) -> bool:
+    """Whether writing these rows where they lie gives few more files than there are tasks and partitions.
+
+    Passing their stored `task_shares` saves the scan.
+    """
+    files = task_shares(rows, column) if shares is None else shares
     return files.agg(F.count("*") <= 2 * (F.approx_count_distinct("task") + F.approx_count_distinct(column))).first()[0]

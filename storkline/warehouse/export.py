@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from storkline.errors import IntegrityError
 from storkline.storage.scratch import scratch_scope, stage
-from storkline.storage.table import Table, is_clustered
+from storkline.storage.table import Table, is_clustered, task_shares
 
 # RFC 4180 quoting with LF between records. An empty field is null; cleaned text is never empty.
 DIALECT = {
@@ -36,18 +36,23 @@ def export_rows(rows: DataFrame, stage_path: str, dates: DataFrame | None = None
     """Export cleaned rows by ingest date, replacing earlier exports of those dates.
 
     Maps and lists are written as JSON. The files are read back, and committed only if every date has as many
-    rows as were offered. `dates` may list further ingest dates, whose earlier exports are emptied.
+    rows as were offered; a row without a date counts as lost. `dates` may list further ingest dates, whose earlier
+    exports are emptied.
     """
     options = DIALECT | {"maxRecordsPerFile": str(ROWS_PER_FILE)}
     table = Table(rows.sparkSession, stage_path, "ingest_date", file_format="csv", options=options)
     nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
-    written = table.write(rows.withColumns({name: F.to_json(name) for name in nested}), is_clustered(rows))
+    shares = stage(task_shares(rows))
+    clustered = is_clustered(rows, shares=shares)
+    written = table.write(rows.withColumns({name: F.to_json(name) for name in nested}), clustered)
     files = written.rows.select("ingest_date", F.input_file_name().alias("file"))
     manifest = stage(files.groupBy("ingest_date", "file").agg(F.count("*").alias("row_count")))
 
-    offered = rows.groupBy("ingest_date").agg(F.count("*").alias("offered"))
-    found = manifest.groupBy("ingest_date").agg(F.sum("row_count").alias("found"))
-    if flaw := offered.join(found, "ingest_date", "full").where("NOT offered <=> found").first():
+    offered = shares.select("ingest_date", F.col("row_count").alias("offered"))
+    found = manifest.dropna(subset="ingest_date").select("ingest_date", F.col("row_count").alias("found"))
+    by_date = offered.unionByName(found, allowMissingColumns=True).groupBy("ingest_date")
+    totals = by_date.agg(F.sum("offered").alias("offered"), F.sum("found").alias("found"))
+    if flaw := totals.where("NOT offered <=> found").first():
         raise IntegrityError(f"{flaw.ingest_date}: exported {flaw.offered} rows but read back {flaw.found}")
     if dates is not None:
         manifest = manifest.join(dates.select("ingest_date").distinct(), "ingest_date", "full").fillna({"row_count": 0})

@@ -1,10 +1,12 @@
 """The star schema, staged files and loads."""
 
 import csv
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from storkline.errors import IntegrityError
 from storkline.operators.versions import current_births
@@ -71,6 +73,39 @@ def test_a_repeated_export_replaces_its_dates_and_any_csv_reader_can_load_it(spa
     assert records == [(1, [["row_id", "note"], ["3", awkward]]), (1, [["row_id", "note"], ["2", ""]])]
 
 
+def test_an_export_reads_its_rows_twice_and_gathers_mixed_dates(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row_id):
+        reads.add(1)
+        return row_id, date(2024, 1, 1 + row_id % 10)
+
+    source = spark.sparkContext.range(200, numSlices=8).map(counted)
+    exported = export_rows(spark.createDataFrame(source, "row_id bigint, ingest_date date"), str(tmp_path))
+    assert reads.value == 2 * 200
+    assert_rows(files_to_load(exported).select("row_count"), [(20,)] * 10)
+
+
+def test_an_export_keeps_copies_and_nulls_and_may_be_empty(spark, tmp_path):
+    assert export_rows(notes(spark), str(tmp_path)).read().isEmpty()
+    rows = [(1, "a", DAY_1), (1, "a", DAY_1), (None, None, DAY_1), (1, None, DAY_2)]
+    assert_rows(export_rows(notes(spark, *rows), str(tmp_path)).read(), rows)
+
+
+def test_an_export_is_refused_if_a_row_has_no_date_or_comes_back_under_another(spark, tmp_path, monkeypatch):
+    exported = export_rows(notes(spark, (1, "old", DAY_1)), str(tmp_path))
+    with pytest.raises(IntegrityError, match="None: exported 1 rows but read back None"):
+        export_rows(notes(spark, (2, "a", DAY_1), (3, "b", None)), str(tmp_path))
+
+    def misfiled(table, rows, clustered, write=Table.write):
+        return write(table, rows.withColumn("ingest_date", F.lit(DAY_1)), clustered)
+
+    monkeypatch.setattr(Table, "write", misfiled)
+    with pytest.raises(IntegrityError, match="exported 1 rows but read back (2|None)"):
+        export_rows(notes(spark, (2, "a", DAY_1), (3, "b", DAY_2)), str(tmp_path))
+    assert_rows(exported.read(), [(1, "old", DAY_1)])
+
+
 def test_loading_again_replaces_dates_and_duplicates_nothing(spark, tmp_path):
     silver = Table(spark, str(tmp_path / "silver"), "ingest_date")
     silver.publish(notes(spark, (1, "a", DAY_1), (2, "a", DAY_2), (3, "a", DAY_3)))
